@@ -144,7 +144,7 @@ def _profile(spec: ModelSpec, examples: DataFrame) -> tuple[int, dict[str, float
     extent = Summarizer.metrics("min", "max").summary(F.col("vector"))
     means = (F.avg(target).alias(target) for target in spec.targets)
     # Grouping by a constant gives no row for no examples, on which a global summary would fail.
-    profile = examples.groupBy(F.lit(spec.name)).agg(F.count("*").alias("rows"), extent.alias("extent"), *means).first()
+    profile = examples.groupBy(F.lit(True)).agg(F.count("*").alias("rows"), extent.alias("extent"), *means).first()
     if profile is None:
         raise ValidationError(f"model '{spec.name}' has no rows to learn from")
     varying = profile.extent.min.toArray() < profile.extent.max.toArray()

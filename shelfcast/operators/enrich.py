@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast import keys
 from shelfcast.functions.calendar import calendar_fields
 from shelfcast.functions.stock import known, row_measures
-from shelfcast.operators.prices import repair_prices, with_price_level
+from shelfcast.operators.prices import repair_prices, with_product_price_level
 from shelfcast.operators.sheets import with_holidays, with_rate_in_force, with_weather
 from shelfcast.periods import ALL_TIME, Period
 
@@ -27,7 +27,7 @@ def with_novelty(rows: DataFrame, new_items: DataFrame) -> DataFrame:
 def with_search_interest(rows: DataFrame, subgroup_trends: DataFrame) -> DataFrame:
     """Add the subgroup's ``average_trend`` and ``trend_growth_rate`` of the day, or 0."""
     figures = ("average_trend", "trend_growth_rate")
-    interest = subgroup_trends.select("oper_day", "subgroup", *figures)
+    interest = subgroup_trends.select("oper_day", "subgroup", *figures).where("average_trend <> 0 OR trend_growth_rate <> 0")
     return rows.join(interest, ["oper_day", "subgroup"], "left").fillna(0.0, figures)
 
 
@@ -52,15 +52,15 @@ def enrich_panel(
 ) -> DataFrame:
     """The period's stock rows with repaired prices, row measures, calendar, outside signals and till sales.
 
-    ``stock`` must be the whole panel without copies, since a price may be repaired from any day.
+    ``stock`` must be the whole export, since a price may be repaired from any day.
     Price levels compare the prices as listed, before the repair. No side table adds or removes a row.
     """
     return (
         repair_prices(stock)
         .where(period.holds())
-        .transform(with_price_level, stock.where(period.holds()), price="listed_price")
         .transform(with_novelty, new_items)
         .transform(with_till_sales, daily_sales)
+        .transform(with_product_price_level, "listed_price")
         .transform(with_search_interest, subgroup_trends)
         .transform(with_day_signals, sheets)
         .withColumns({**calendar_fields(), **row_measures()})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +10,6 @@ from shelfcast.functions.exact import MONEY_PLACES, ticks
 from shelfcast.functions.stock import known
 from shelfcast.operators.joins import lookup
 
-PRODUCT_PEERS = (*keys.PAIR_DAY, "subgroup")
-SUBGROUP_PEERS = ("oper_day", "shop", "subgroup")
-
 _CODE_OF_PAIR = (*keys.PAIR, "goods_code")
 
 
@@ -23,7 +18,7 @@ def repair_prices(stock: DataFrame) -> DataFrame:
 
     A product's rows are taken by till code, then day. An unknown price takes the nearest earlier known
     one, or else the product's first. ``price_source`` says ``own``, ``forward`` or ``backward``, and
-    ``listed_price`` keeps the price as given.
+    ``listed_price`` keeps the price as given. Exact copies of a row count once.
 
     Rows are only ever sorted per till code. What carries over from one code to the next is worked out
     on a summary with one row per code, so a product with very many codes is not one large task.
@@ -33,7 +28,8 @@ def repair_prices(stock: DataFrame) -> DataFrame:
     earlier = F.coalesce(F.last(own, ignorenulls=True).over(by_day), "_carried")
     source = F.when(own.isNotNull(), "own").when(F.col("_earlier").isNotNull(), "forward").otherwise("backward")
     return (
-        stock.join(_prices_handed_over(stock), list(_CODE_OF_PAIR))
+        stock.distinct()
+        .join(_prices_handed_over(stock), list(_CODE_OF_PAIR))
         .withColumn("_earlier", earlier)
         .withColumns({"listed_price": F.col("price"), "price_source": source, "price": F.coalesce("_earlier", "_first")})
         .drop("_carried", "_first", "_earlier")
@@ -62,29 +58,37 @@ def unpriced_pairs(stock: DataFrame) -> DataFrame:
     return pairs.where(F.col("any_price").isNull()).select(*keys.PAIR)
 
 
-def with_price_level(
-    rows: DataFrame,
-    offers: DataFrame,
-    peers: Sequence[str] = PRODUCT_PEERS,
-    names: tuple[str, str] = ("category_avg_price", "price_level"),
-    price: str = "price",
-) -> DataFrame:
-    """Add the mean price of a row's peers, itself included, and its ``price`` relative to that mean.
+def with_product_price_level(rows: DataFrame, price: str = "price") -> DataFrame:
+    """Add ``category_avg_price``, the mean over the product's till codes in that shop, day and subgroup.
 
-    The peers are the rows of ``offers`` that agree in ``peers``, nulls included; ``rows`` must be among
-    them. An unknown price counts as 0, and the level is null where the mean is 0.
+    ``price_level`` is the row's price relative to that mean. An unknown price counts as 0, and the level
+    is null where the mean is 0. A group is one product's codes on one shelf on one day, so even a product
+    or shop that holds much of the data is spread over many groups.
     """
-    groups = offers.groupBy(*peers).agg(
-        F.expr(f"sum({ticks('coalesce(price, 0)', MONEY_PLACES)}) AS _peer_total"), F.count("*").alias("_peers")
-    )
-    # A row that is its own only peer needs no partner, which keeps the joined side small.
-    joined = lookup(rows, groups.where("_peers > 1"), peers, match_nulls=True)
-    own = ticks(f"coalesce({price}, 0)", MONEY_PLACES)
-    total, count = f"coalesce(_peer_total, {own})", "coalesce(_peers, 1)"
-    mean, level = names
-    return joined.withColumns(
+    peers = f"OVER (PARTITION BY {', '.join(keys.PAIR_DAY)}, subgroup)"
+    summed = rows.selectExpr("*", f"sum({_price_ticks(price)}) {peers} AS _total", f"count(*) {peers} AS _peers")
+    return _with_level(summed, price, "category_avg_price", "price_level")
+
+
+def with_subgroup_price_level(rows: DataFrame, offers: DataFrame) -> DataFrame:
+    """Like ``with_product_price_level``, among all ``offers`` of the subgroup in that shop and day.
+
+    A subgroup can be most of a shop, so its prices are summed first and joined back.
+    """
+    shelf = ("oper_day", "shop", "subgroup")
+    sums = offers.groupBy(*shelf).agg(F.expr(f"sum({_price_ticks('price')}) AS _total"), F.count("*").alias("_peers"))
+    summed = lookup(rows, sums, shelf, match_nulls=True)
+    return _with_level(summed, "price", "subgroup_avg_price", "subgroup_price_level")
+
+
+def _price_ticks(price: str) -> str:
+    return ticks(f"coalesce({price}, 0)", MONEY_PLACES)
+
+
+def _with_level(summed: DataFrame, price: str, mean: str, level: str) -> DataFrame:
+    return summed.withColumns(
         {
-            mean: F.expr(f"{total} / ({count} * 1e{MONEY_PLACES})"),
-            level: F.expr(f"try_divide({own} * {count}, {total}) + 0D"),
+            mean: F.expr(f"_total / (_peers * 1e{MONEY_PLACES})"),
+            level: F.expr(f"try_divide({_price_ticks(price)} * _peers, _total) + 0D"),
         }
-    ).drop("_peer_total", "_peers")
+    ).drop("_total", "_peers")

@@ -11,7 +11,6 @@ from shelfcast import features, keys
 from shelfcast.functions.stock import is_sell, known
 from shelfcast.jobs.panel import append_prepared_month, build_prepared_features
 from shelfcast.operators import baskets, series, sheets
-from shelfcast.operators.prices import repair_prices
 from shelfcast.periods import Period, month_start
 from shelfcast.plans import upstream
 from shelfcast.sources.scratch import materialize
@@ -74,7 +73,7 @@ def sliding_sequences(spark: SparkSession, data_dir: str, length: int = features
 
 
 def _repaired_offers(tables: RawTables) -> DataFrame:
-    repaired = repair_prices(tables.stock("goods_code_1c", "subgroup", "price"))
+    repaired = upstream.repaired_prices(tables, "subgroup")
     return materialize(repaired.select(*keys.ROW, "subgroup", F.col("price").cast("double")), "offers")
 
 

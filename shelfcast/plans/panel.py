@@ -39,14 +39,13 @@ def stock_row_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed price against the product's other till codes, and against its subgroup, in that shop and day."""
     stock = RawTables(spark, data_dir).stock("goods_code_1c", "subgroup", "price")
-    rows = prices.with_price_level(stock, stock)
-    rows = prices.with_price_level(rows, stock, prices.SUBGROUP_PEERS, ("subgroup_avg_price", "subgroup_price_level"))
+    rows = prices.with_subgroup_price_level(prices.with_product_price_level(stock), stock)
     return rows.drop("goods_code_1c", "subgroup", "price")
 
 
 def price_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock row's price, filled from its product's history where unknown, and where it came from."""
-    repaired = prices.repair_prices(RawTables(spark, data_dir).stock("goods_code_1c", "price"))
+    repaired = upstream.repaired_prices(RawTables(spark, data_dir))
     return repaired.select(*keys.ROW, "goods_code_1c", F.col("price").cast("double"), "price_source")
 
 
@@ -74,8 +73,7 @@ def novelty_trend_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_sales_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced stock row with its product's till sales of the day."""
     tables = RawTables(spark, data_dir)
-    priced = prices.repair_prices(tables.stock("goods_code_1c", "price"))
-    rows = enrich.with_till_sales(priced, upstream.daily_sales(tables))
+    rows = enrich.with_till_sales(upstream.repaired_prices(tables), upstream.daily_sales(tables))
     return rows.select(*dict.fromkeys((*keys.ROW, *schemas.DAILY_SALES.names)))
 
 

@@ -12,6 +12,7 @@ from shelfcast.jobs.sales import promoted_lines
 from shelfcast.operators import baskets, sales, scaling, sheets, trends
 from shelfcast.operators.enrich import enrich_panel
 from shelfcast.operators.prepare import prepare_features
+from shelfcast.operators.prices import repair_prices
 from shelfcast.periods import ALL_TIME, Period
 from shelfcast.sources import schemas
 from shelfcast.sources.scratch import materialize
@@ -35,10 +36,15 @@ def subgroup_trends(tables: RawTables) -> DataFrame:
     return trends.interest_by_subgroup(tables["keyword_groups"], history)
 
 
+def repaired_prices(tables: RawTables, *columns: str) -> DataFrame:
+    """The stock rows of priced products with their repaired price, their codes, and any further ``columns``."""
+    return repair_prices(tables["leftovers"].select(*keys.ROW, "goods_code_1c", "price", *columns))
+
+
 def enriched_rows(tables: RawTables, period: Period = ALL_TIME) -> DataFrame:
     """The enriched panel of a period."""
     panel = enrich_panel(
-        tables.stock(),
+        tables["leftovers"],
         sheets=day_sheets(tables),
         new_items=tables["new_items"],
         subgroup_trends=subgroup_trends(tables),
@@ -55,7 +61,8 @@ def stored_enriched_rows(tables: RawTables, period: Period = ALL_TIME) -> DataFr
 
 def prepare(enriched: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The prepared panel of a period, from stored enriched rows that include all earlier days."""
-    return conform(prepare_features(enriched, baskets.shop_baskets(enriched), period), schemas.PREPARED)
+    shop_baskets = materialize(baskets.shop_baskets(enriched), "baskets")
+    return conform(prepare_features(enriched, shop_baskets, period), schemas.PREPARED)
 
 
 def prepared_rows(tables: RawTables, period: Period = ALL_TIME) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 from shelfcast.errors import ValidationError
 from shelfcast.periods import ALL_TIME, Period
@@ -67,10 +67,12 @@ def _header(spark: SparkSession, export: str) -> tuple[str, ...]:
 
 
 def _strict_cast(field: StructField) -> Column:
-    """Spark's own CSV conversion would read ``1,5`` as 15 and round away surplus decimal places."""
+    """Spark's own CSV conversion would read ``1,5`` as 15, round away decimal places, and take a year for a day."""
     text, kind = f"`{field.name}`", field.dataType.simpleString()
     value = f"try_cast({text} AS {kind})"
     if isinstance(field.dataType, DecimalType):
         value = f"CASE WHEN {text} NOT RLIKE '[.][0-9]{{{field.dataType.scale}}}0*[1-9]' THEN {value} END"
+    elif isinstance(field.dataType, DateType):
+        value = f"CASE WHEN {text} RLIKE '[0-9]+-[0-9]+-[0-9]+' THEN {value} END"
     failure = f"raise_error(concat('column {field.name}: \"', {text}, '\" does not fit {kind}'))"
     return F.expr(f"CASE WHEN {text} <> '' THEN coalesce({value}, {failure}) END AS {text}")
