@@ -6,6 +6,9 @@ WORD_SCORES = ("score_0", "score_1", "score_2", "score_3", "score_4")
 # Averages and growth of these columns include the day itself. Those of sales end the row before.
 KNOWN_IN_ADVANCE = ("price", "currency_rate")
 
+# These columns come from a division, so their lags are rounded. All others have at most three places.
+QUOTIENTS = ("returns_rate", "sell_ratio", "average_trend", "trend_growth_rate")
+
 # Window lengths and shifts per source column, in rows of a series.
 MOVING_AVERAGES = {"till_count": (7, 30), "all_sales_count": (7, 30), "price": (7, 30), "currency_rate": (7,)}
 LAGS = {

@@ -46,8 +46,7 @@ def round_half_even(value: str, places: int) -> str:
     return from_ticks(f"if({halves} / 2e{places} = {number}, {halves} / 2, {number} * 1e{places})", places)
 
 
-def growth_percent(newer: str, older: str) -> str:
-    """The change from ``older`` to ``newer`` as a rounded percentage of ``newer``; 0 where undefined."""
-    new, old = ticks(newer, QUANTITY_PLACES), ticks(older, QUANTITY_PLACES)
-    percent_ticks = f"try_divide(({new} - {old}) * 100e{FEATURE_PLACES}, {new})"
-    return f"coalesce({from_ticks(percent_ticks, FEATURE_PLACES)}, 0D)"
+def growth_percent(newer_ticks: str, older_ticks: str) -> str:
+    """The change between two values as a rounded percentage of the newer one; 0 where that is undefined."""
+    percent_ticks = f"try_divide(({newer_ticks} - {older_ticks}) * 100e{FEATURE_PLACES}, {newer_ticks})"
+    return from_ticks(f"coalesce({percent_ticks}, 0D)", FEATURE_PLACES)

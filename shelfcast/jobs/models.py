@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import defaults, features
 from shelfcast.models.forecaster import Forecaster
-from shelfcast.models.inputs import Encoder, fit_category_vectors, model_rows, with_inputs
+from shelfcast.models.inputs import Encoder, fit_category_vectors, model_rows, with_normalized_inputs
 from shelfcast.models.model import Model
 from shelfcast.models.sequences import SEQUENCE_MODEL, sequence_samples
 from shelfcast.models.specs import WILL_IT_SELL, ModelSpec
@@ -122,7 +122,7 @@ def train_on_shards(warehouse: Warehouse, split: Split = Split()) -> dict[int, F
     vocabularies = materialize(vectors, "vocabularies", ("column_name",))
 
     def encoded(rows: DataFrame) -> DataFrame:
-        return with_inputs(rows, vocabularies, features.STOCK_CATEGORIES).select("is_sell", "inputs")
+        return with_normalized_inputs(rows, vocabularies, features.STOCK_CATEGORIES).select("is_sell", "inputs")
 
     validation = materialize(encoded(split.validation_rows(warehouse.normalized.read(split.holdout))), "validation")
     model, fits = untrained(WILL_IT_SELL), {}

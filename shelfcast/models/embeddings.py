@@ -69,8 +69,8 @@ def learn_embeddings(
 def _one_hot_examples(training: DataFrame, entries: DataFrame) -> DataFrame:
     """The targets, and ``features``: each category's slots and a spare one, then the numeric inputs."""
     ranges = materialize(scaling.fit_ranges(training, SCALED_INPUTS), "ranges")
-    scaled = scaling.scale(training.withColumns(date_features()), ranges, SCALED_INPUTS)
-    rows = vocabulary.with_entries(scaled, entries, CATEGORICAL_INPUTS, "slot")
+    rows = vocabulary.with_entries(training, entries, CATEGORICAL_INPUTS, "slot")
+    rows = scaling.with_ranges(rows, ranges, SCALED_INPUTS).withColumns(date_features())
     rows = rows.withColumn("numbers", array_to_vector(F.expr(numeric_inputs())))
     slots, hot = ([f"{name}_{suffix}" for name in CATEGORICAL_INPUTS] for suffix in ("slot", "hot"))
     stages = [

@@ -18,6 +18,15 @@ from shelfcast.models.specs import DEMAND_MODELS
 from shelfcast.models.training import Fit, train
 from shelfcast.session import run_together
 
+Gate = Literal["predicted", "expected", "actual", "none"]
+
+_GATES = {
+    "predicted": f"int(is_sell_predicted >= {SELL_THRESHOLD}D)",
+    "expected": "is_sell_predicted",
+    "actual": "is_sell",
+    "none": "1",
+}
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -40,26 +49,24 @@ class Forecaster:
         """Both models, in the order of the stages."""
         return self.will_it_sell, self.how_many
 
-    def predict_ungated(self, rows: DataFrame) -> DataFrame:
-        """Add the probability of selling, and the units that are expected if the product does sell."""
-        return self.how_many.predict(self.will_it_sell.predict(self.encoder.transform(rows)))
-
-    def predict(self, rows: DataFrame, gate: Literal["predicted", "expected", "actual"] = "predicted") -> DataFrame:
+    def predict(self, rows: DataFrame, gate: Gate = "predicted") -> DataFrame:
         """Add both stages' predictions to ``model_rows``, which may be a stream.
 
         Args:
             gate: How the first stage acts on the units. ``predicted`` zeroes them where a sale is less
                 likely than not. ``expected`` multiplies them by its probability, which is the right
                 figure to add up. ``actual`` zeroes them where the true label is 0, to judge the second
-                stage alone.
+                stage alone. ``none`` leaves them as the units expected if the product does sell.
         """
-        factor = {
-            "predicted": f"int(is_sell_predicted >= {SELL_THRESHOLD}D)",
-            "expected": "is_sell_predicted",
-            "actual": "is_sell",
-        }[gate]
-        names = (f"{target}_predicted" for target in self.how_many.spec.targets)
-        return self.predict_ungated(rows).withColumns({name: F.expr(f"{name} * {factor}") for name in names})
+        return self.predict_encoded(self.encoder.transform(rows), gate)
+
+    def predict_encoded(self, encoded: DataFrame, gate: Gate = "predicted") -> DataFrame:
+        """Like ``predict``, for rows that already have their ``inputs``."""
+        units = {
+            f"{target}_predicted": self.how_many.prediction(target) * F.expr(_GATES[gate])
+            for target in self.how_many.spec.targets
+        }
+        return self.will_it_sell.predict(encoded).withColumns(units)
 
     def predict_by_target(self, rows: DataFrame) -> DataFrame:
         """One ungated prediction per labelled row and target, where the row meets the model's condition."""
@@ -74,7 +81,7 @@ class Forecaster:
             for model in self.models
             for target in model.spec.targets
         )
-        stacked = self.predict_ungated(rows).select(*keys.ROW, F.inline(F.array(*entries)))
+        stacked = self.predict(rows, gate="none").select(*keys.ROW, F.inline(F.array(*entries)))
         return stacked.where("applies").drop("applies")
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -46,8 +46,14 @@ _SALES_LEVELS = {
     for feature, floor in (("ma_7", 0.1), ("ma_30", 0.1), ("lag_1", 1.0), ("lag_7", 1.0))
 }
 
+# Unscaled inputs that have no natural bound, with the value that stands for 100%.
+_RATE_UNITS = {"returns_rate_lag_1": 1, "all_sales_count_growth_rate_1": 100, "all_sales_count_growth_rate_7": 100}
+_PLAIN_INPUTS = tuple(name for name in features.NUMERIC_INPUTS if name not in (*SCALED_INPUTS, *_RATE_UNITS))
+
 INPUT_NAMES = (
-    *features.NUMERIC_INPUTS,
+    *SCALED_INPUTS,
+    *_PLAIN_INPUTS,
+    *_RATE_UNITS,
     *(f"{name}_level" for name in _SALES_LEVELS),
     *(f"{column}_{target}" for column in features.CATEGORICAL_INPUTS for target in features.TARGETS),
 )
@@ -95,31 +101,41 @@ def fit_category_vectors(rows: DataFrame, columns: Sequence[str] = features.CATE
     )
 
 
-def with_inputs(
-    scaled: DataFrame,
-    vocabularies: DataFrame,
-    categories: Sequence[str] = features.CATEGORICAL_INPUTS,
-    extras: Sequence[str] = (),
-) -> DataFrame:
-    """Gather already scaled numeric inputs, the ``extras`` columns and the category vectors into ``inputs``."""
+def numeric_inputs(*, already_scaled: bool = False) -> str:
+    """SQL for the array of numeric inputs, on rows with date features and, unless already scaled, their ranges.
+
+    A product without ranges counts as mid-range, and no single input may run away with a prediction.
+    """
+    positions = (name if already_scaled else scaling.scaled(name) for name in SCALED_INPUTS)
+    ranged = ", ".join(f"least(greatest(coalesce({position}, 0.5D), 0D), 1D)" for position in positions)
+    plain = ", ".join(f"coalesce(double({name}), 0D)" for name in _PLAIN_INPUTS)
+    rates = ", ".join(f"{name} / {unit}" for name, unit in _RATE_UNITS.items())
+    # The lambda also makes Spark generate this wide projection as small methods. Fused with the joins
+    # before it, it would be one method too large for the JVM to compile.
+    bounded_rates = f"transform(array({rates}), rate -> least(greatest(coalesce(rate, 0D), -2D), 2D))"
+    return f"concat(array({ranged}, {plain}), {bounded_rates})"
+
+
+def _with_numbers(ranged: DataFrame) -> DataFrame:
+    levels = ", ".join(f"ln(greatest({name}, 0) + {floor}D)" for name, floor in _SALES_LEVELS.items())
+    numbers = F.expr(f"concat({numeric_inputs()}, array({levels}))")
+    return ranged.withColumns(date_features()).withColumn("inputs", numbers)
+
+
+def _with_category_vectors(rows: DataFrame, categories: Sequence[str] = features.CATEGORICAL_INPUTS) -> DataFrame:
     vectors = ", ".join(f"coalesce({name}_vector, array_repeat(0D, {len(features.TARGETS)}))" for name in categories)
-    kept = (name for name in scaled.columns if name not in (*features.NUMERIC_INPUTS, *extras))
-    return with_entries(scaled, vocabularies, categories, "vector").selectExpr(
-        *kept, f"concat({numeric_inputs(extras)}, {vectors}) AS inputs"
-    )
+    return rows.withColumn("inputs", F.expr(f"concat(inputs, {vectors})"))
 
 
-def numeric_inputs(extras: Sequence[str] = ()) -> str:
-    """SQL for the array of already scaled numeric inputs, followed by the ``extras`` columns."""
-    return f"array({', '.join((*map(_bounded, features.NUMERIC_INPUTS), *extras))})"
+def with_inputs(attached: DataFrame) -> DataFrame:
+    """Add ``inputs`` to rows to which an encoder was attached. This needs no join."""
+    return _with_category_vectors(_with_numbers(attached))
 
 
-def _bounded(name: str) -> str:
-    """A product without ranges counts as mid-range, and no single input may run away with a prediction."""
-    if name in SCALED_INPUTS:
-        return f"least(greatest(coalesce({name}, 0.5D), 0D), 1D)"
-    unit = 100 if "_count_growth_rate_" in name else 1
-    return f"least(greatest(coalesce({name}, 0) / {unit}, -2D), 2D)"
+def with_normalized_inputs(normalized: DataFrame, vocabularies: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add ``inputs`` to rows of the normalized panel. Its sales are scaled, so their logarithms are left out."""
+    numbers = normalized.withColumn("inputs", F.expr(numeric_inputs(already_scaled=True)))
+    return _with_category_vectors(with_entries(numbers, vocabularies, categories, "vector"), categories)
 
 
 @dataclass(frozen=True)
@@ -142,11 +158,16 @@ class Encoder:
             )
         )
 
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Join each row's ranges and category vectors to it, for rows whose features will still change."""
+        with_vectors = with_entries(rows, self.vocabularies, features.CATEGORICAL_INPUTS, "vector")
+        return scaling.with_ranges(with_vectors, self.ranges, SCALED_INPUTS)
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the numeric inputs of ``model_rows``, which may be a stream, by ``inputs``; add ``known_series``."""
-        levels = {f"{name}_level": F.expr(f"ln(greatest({name}, 0) + {floor}D)") for name, floor in _SALES_LEVELS.items()}
-        scaled = scaling.scale(rows.withColumns(levels | date_features()), self.ranges, SCALED_INPUTS)
-        return with_inputs(scaled, self.vocabularies, extras=list(levels))
+        """Add ``inputs`` and ``known_series`` to ``model_rows``, which may be a stream."""
+        numbers = _with_numbers(scaling.with_ranges(rows, self.ranges, SCALED_INPUTS))
+        with_vectors = with_entries(numbers, self.vocabularies, features.CATEGORICAL_INPUTS, "vector")
+        return _with_category_vectors(with_vectors).selectExpr(*rows.columns, "known_series", "inputs")
 
     def save(self, folder: str) -> None:
         """Store both tables in ``folder``."""

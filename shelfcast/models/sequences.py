@@ -25,7 +25,7 @@ def sequence_samples(steps: DataFrame, length: int = features.HISTORY_ROWS) -> D
     its own, and can judge the last step against what is usual in the run. Laying all inputs of all
     steps side by side would make a round of training 150 times as costly.
     """
-    means = {f"mean_{position}": F.expr(f"avg(inputs[{position}])") for position in range(len(INPUT_NAMES))}
+    means = {f"mean_{position}": F.expr(f"avg(get(inputs, {position}))") for position in range(len(INPUT_NAMES))}
     history = F.expr(f"collect_list(inputs[{_SALES_BEFORE_STEP}])")
     runs = over_full_runs(steps.select(*keys.ROW, "is_sell", "inputs"), length, {**means, "history": history})
     return runs.selectExpr(*keys.ROW, "first_day", "is_sell", f"concat(inputs, array({', '.join(means)}), history) AS inputs")

@@ -22,7 +22,7 @@ class ModelSpec:
         condition: A SQL expression that picks the rows it learns from. Empty means all rows.
         family: ``binomial`` predicts a probability, and ``poisson`` a number of units.
         max_rounds: The most rounds of training.
-        penalty: How strongly each round is held back. A larger value learns more slowly and smoothly.
+        penalty: How strongly the first round is held back. A larger value learns more slowly and smoothly.
     """
 
     name: str

@@ -3,8 +3,9 @@
 A round fits a weighted ridge regression (MLlib) to what the model still gets wrong, and adds the result
 to its weights: Newton boosting with a linear learner (Friedman, Hastie and Tibshirani, 2000). The
 regression is solved from one distributed aggregation, so a handful of passes over the rows replaces the
-hundreds that gradient descent needs. Any model can be trained further, also on other rows, and only
-weights and losses ever leave the executors.
+hundreds that gradient descent needs. Its penalty halves from round to round, so the rounds lead from a
+smooth model to a close fit, and validation picks the point in between. Any model can be trained
+further, also on other rows, and only weights and losses ever leave the executors.
 """
 
 from __future__ import annotations
@@ -86,9 +87,13 @@ def untrained(spec: ModelSpec, target_means: dict[str, float] | None = None) ->
 
 def mean_loss(model: Model, encoded: DataFrame) -> float | None:
     """The model's loss over the rows that meet its condition, averaged over its targets; None without rows."""
-    spec = model.spec
-    loss = sum(spec.loss(target, f"{target}_predicted") for target in spec.targets) / len(spec.targets)
-    return model.predict(encoded.where(spec.applies())).agg(F.avg(loss)).first()[0]
+    return _loss(model, encoded.where(model.spec.applies()))
+
+
+def _loss(model: Model, examples: DataFrame) -> float | None:
+    targets = model.spec.targets
+    loss = sum(model.spec.loss(target, f"{target}_predicted") for target in targets) / len(targets)
+    return model.predict(examples).agg(F.avg(loss)).first()[0]
 
 
 def train(
@@ -116,13 +121,13 @@ def train(
             held_out = held_out if held_out.count() else examples
 
         def measured(number: int, model: Model) -> Round:
-            training_loss = mean_loss(model, examples) if measure_training_loss else None
-            return Round(number, model, training_loss, None if held_out is None else mean_loss(model, held_out))
+            training_loss = _loss(model, examples) if measure_training_loss else None
+            return Round(number, model, training_loss, None if held_out is None else _loss(model, held_out))
 
         rounds = [measured(0, start)] if start else []
-        model = start or untrained(spec, target_means)
+        model = Model(spec, start.weights) if start else untrained(spec, target_means)
         for number in range(1, spec.max_rounds + 1):
-            model = _next_round(spec, model, examples, varying)
+            model = _next_round(model, examples, varying, penalty=spec.penalty / 2 ** (number - 1))
             rounds.append(measured(number, model))
             if number - best_round(rounds).number == PATIENCE:
                 break
@@ -151,24 +156,25 @@ def _profile(spec: ModelSpec, examples: DataFrame) -> tuple[int, dict[str, float
     return profile.rows, {target: profile[target] for target in spec.targets}, varying
 
 
-def _next_round(spec: ModelSpec, model: Model, examples: DataFrame, varying: np.ndarray) -> Model:
+def _next_round(model: Model, examples: DataFrame, varying: np.ndarray, penalty: float) -> Model:
     if not varying.any():
         return model
+    spec = model.spec
     # A constant input says nothing, and would make the normal equations singular.
     slicer = VectorSlicer(inputCol="vector", outputCol="features", indices=np.flatnonzero(varying).tolist())
-    improve = partial(_improved_weights, spec, model, slicer.transform(examples), varying)
-    weights = run_together(examples.sparkSession, (partial(improve, target) for target in spec.targets))
+    examples = slicer.transform(examples)
+
+    def improved_weights(target: str) -> Weights:
+        residuals = examples.withColumn("expected", model.prediction(target)).selectExpr(
+            "features",
+            f"greatest({_VARIANCE[spec.family]}, abs({target} - expected) / {_LONGEST_STEP[spec.family]}) AS weight",
+            f"({target} - expected) / weight AS label",
+        )
+        ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False, weightCol="weight")
+        correction, current = ridge.fit(residuals), model.weights[target]
+        coefficients = np.array(current.coefficients or np.zeros(len(varying)))
+        coefficients[varying] += correction.coefficients.toArray()
+        return Weights(current.intercept + correction.intercept, tuple(coefficients.tolist()))
+
+    weights = run_together(examples.sparkSession, (partial(improved_weights, target) for target in spec.targets))
     return Model(spec, dict(zip(spec.targets, weights)))
-
-
-def _improved_weights(spec: ModelSpec, model: Model, examples: DataFrame, varying: np.ndarray, target: str) -> Weights:
-    residuals = examples.withColumn("expected", model.prediction(target)).selectExpr(
-        "features",
-        f"greatest({_VARIANCE[spec.family]}, abs({target} - expected) / {_LONGEST_STEP[spec.family]}) AS weight",
-        f"({target} - expected) / weight AS label",
-    )
-    ridge = LinearRegression(solver="normal", regParam=spec.penalty, standardization=False, weightCol="weight")
-    correction, current = ridge.fit(residuals), model.weights[target]
-    coefficients = np.array(current.coefficients or np.zeros(len(varying)))
-    coefficients[varying] += correction.coefficients.toArray()
-    return Weights(current.intercept + correction.intercept, tuple(coefficients.tolist()))

@@ -27,10 +27,10 @@ _PRICE_BAND = "int(signum(price) * floor(8 * log1p(abs(price))))"
 
 def _basket_price_points(offers: DataFrame, share: float) -> DataFrame:
     """Per price and shop in a basket: ``rows_before`` it in the ranking, and the rows ``taken`` from it."""
-    points = offers.where(F.col("subgroup").isNotNull()).groupBy(*_PRICE_POINT).agg(F.count("*").alias("offered"))
-    points = points.withColumn("band", F.expr(_PRICE_BAND))
-    room = F.floor(F.col("group_size") * share) - F.col("rows_before")
-    cheap_bands = bucket_offsets(points, _MARKET, "band", F.col("offered")).where(room > 0)
+    banded = offers.where(F.col("subgroup").isNotNull()).withColumn("band", F.expr(_PRICE_BAND))
+    points = banded.groupBy(*_PRICE_POINT, "band").agg(F.count("*").alias("offered"))
+    room = F.expr(f"floor(group_size * {share}D) - rows_before")
+    cheap_bands = bucket_offsets(banded, _MARKET, "band").where(room > 0)
     in_band = Window.partitionBy(*_MARKET, "band").orderBy("price", "shop").rowsBetween(Window.unboundedPreceding, 0)
     return (
         points.join(cheap_bands, [*_MARKET, "band"])

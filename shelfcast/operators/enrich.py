@@ -56,8 +56,7 @@ def enrich_panel(
     Price levels compare the prices as listed, before the repair. No side table adds or removes a row.
     """
     return (
-        repair_prices(stock)
-        .where(period.holds())
+        repair_prices(stock, period)
         .transform(with_novelty, new_items)
         .transform(with_till_sales, daily_sales)
         .transform(with_product_price_level, "listed_price")

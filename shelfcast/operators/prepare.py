@@ -38,19 +38,21 @@ def prepare_features(
         earlier: Enriched rows from before ``enriched``. Only the last rows of each series are used,
             however long ago they are, and only the columns that features look back on.
     """
-    required = _without_default(enriched)
+    # Everything that needs no history is settled before the window. That keeps the code which Spark
+    # generates for the wide rows after it small enough for the JVM to compile.
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _without_default(enriched)))
+    rows = enriched.withColumn("_kept", period.holds() & F.expr(_IN_STOCK) & complete).fillna(_DEFAULTS)
     if earlier is not None:
         history = newest_rows(earlier.select(*keys.ROW, *features.LAGS), features.HISTORY_ROWS)
-        enriched = enriched.unionByName(history, allowMissingColumns=True)
+        rows = rows.unionByName(history, allowMissingColumns=True)
     inflation = with_inflation(baskets).where(period.holds() & (F.col("day_inflation") != 0))
     inflation_key = ["oper_day", "shop", "subgroup"]
     return (
-        enriched.withColumns(series_features())
-        .where(period.holds())
-        .where(_IN_STOCK)
-        .dropna(subset=required)
+        rows.withColumns(series_features(default=0.0))
+        .where("_kept")
+        .drop("_kept")
         .join(inflation.select(*inflation_key, "day_inflation"), inflation_key, "left")
-        .fillna(_DEFAULTS | dict.fromkeys((*features.SERIES_FEATURES, "day_inflation"), 0.0))
+        .withColumn("day_inflation", F.zeroifnull("day_inflation"))
     )
 
 

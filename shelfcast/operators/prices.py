@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,45 +11,49 @@ from shelfcast import keys
 from shelfcast.functions.exact import MONEY_PLACES, ticks
 from shelfcast.functions.stock import known
 from shelfcast.operators.joins import lookup
+from shelfcast.periods import ALL_TIME, Period
 
 _CODE_OF_PAIR = (*keys.PAIR, "goods_code")
 
 
-def repair_prices(stock: DataFrame) -> DataFrame:
-    """Fill unknown prices from the same product in the same shop, and drop products never priced there.
+def repair_prices(stock: DataFrame, period: Period = ALL_TIME) -> DataFrame:
+    """The period's rows with unknown prices filled, without products that are never priced in their shop.
 
-    A product's rows are taken by till code, then day. An unknown price takes the nearest earlier known
-    one, or else the product's first. ``price_source`` says ``own``, ``forward`` or ``backward``, and
-    ``listed_price`` keeps the price as given. Exact copies of a row count once.
+    A product's rows in a shop, of all days, are taken by till code and then day. An unknown price takes
+    the nearest earlier known one, or else the product's first. ``price_source`` says ``own``, ``forward``
+    or ``backward``, and ``listed_price`` keeps the price as given. Exact copies of a row count once.
 
-    Rows are only ever sorted per till code. What carries over from one code to the next is worked out
-    on a summary with one row per code, so a product with very many codes is not one large task.
+    Only the period's rows are shuffled, and they are only ever sorted per till code. What carries over
+    from other days and codes comes from a summary with one row per code.
     """
     by_day = Window.partitionBy(*_CODE_OF_PAIR).orderBy("oper_day").rowsBetween(Window.unboundedPreceding, 0)
-    own = known("price")
-    earlier = F.coalesce(F.last(own, ignorenulls=True).over(by_day), "_carried")
-    source = F.when(own.isNotNull(), "own").when(F.col("_earlier").isNotNull(), "forward").otherwise("backward")
+    earlier = F.coalesce(F.last(known("price"), ignorenulls=True).over(by_day), "_carried")
+    source = F.expr("CASE WHEN price <> 0 THEN 'own' WHEN _earlier IS NOT NULL THEN 'forward' ELSE 'backward' END")
+    repaired = {"listed_price": F.col("price"), "price_source": source, "price": F.coalesce("_earlier", "_first")}
     return (
-        stock.distinct()
-        .join(_prices_handed_over(stock), list(_CODE_OF_PAIR))
+        stock.where(period.holds())
+        .distinct()
+        .join(_prices_handed_over(stock, period.start), list(_CODE_OF_PAIR))
         .withColumn("_earlier", earlier)
-        .withColumns({"listed_price": F.col("price"), "price_source": source, "price": F.coalesce("_earlier", "_first")})
+        .withColumns(repaired)
         .drop("_carried", "_first", "_earlier")
     )
 
 
-def _prices_handed_over(stock: DataFrame) -> DataFrame:
-    """Per till code of a priced product: the last price of its earlier codes, and the product's first price."""
+def _prices_handed_over(stock: DataFrame, start: date | None) -> DataFrame:
+    """Per till code of a priced product: the last price before its rows from ``start`` on, and the product's first."""
+    is_past = f"oper_day < DATE'{start}'" if start else "false"
     ends = stock.groupBy(*_CODE_OF_PAIR).agg(
         F.expr("min_by(price, if(price <> 0, oper_day, NULL)) AS opening"),
         F.expr("max_by(price, if(price <> 0, oper_day, NULL)) AS closing"),
+        F.expr(f"max_by(price, if(price <> 0 AND {is_past}, oper_day, NULL)) AS before_start"),
     )
     by_code = Window.partitionBy(*keys.PAIR).orderBy("goods_code")
     earlier_codes = by_code.rowsBetween(Window.unboundedPreceding, -1)
     all_codes = by_code.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return ends.select(
         *_CODE_OF_PAIR,
-        F.last("closing", ignorenulls=True).over(earlier_codes).alias("_carried"),
+        F.coalesce("before_start", F.last("closing", ignorenulls=True).over(earlier_codes)).alias("_carried"),
         F.first("opening", ignorenulls=True).over(all_codes).alias("_first"),
     ).where(F.col("_first").isNotNull())
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.chance import ticket
@@ -16,10 +16,10 @@ from shelfcast.functions.chance import ticket
 _BUCKETS_PER_TASK = 16
 
 
-def bucket_offsets(rows: DataFrame, group: Sequence[str], bucket: str, weight: Column) -> DataFrame:
+def bucket_offsets(rows: DataFrame, group: Sequence[str], bucket: str) -> DataFrame:
     """Per group and bucket: ``rows_before`` in the group's earlier buckets, and ``group_size`` in all."""
     whole_group = Window.partitionBy(*group)
-    sizes = rows.groupBy(*group, bucket).agg(F.sum(weight).alias("size"))
+    sizes = rows.groupBy(*group, bucket).agg(F.count("*").alias("size"))
     return sizes.select(
         *group,
         bucket,
@@ -38,7 +38,7 @@ def shuffle_rank(rows: DataFrame, key: Sequence[str], seed: int, purpose: str, g
     bucket_bits = (tasks * _BUCKETS_PER_TASK).bit_length()
     drawn = rows.withColumn("_ticket", ticket(key, seed, purpose))
     drawn = drawn.withColumn("_bucket", F.shiftright("_ticket", 64 - bucket_bits))
-    offsets = bucket_offsets(drawn, group, "_bucket", F.lit(1))
+    offsets = bucket_offsets(drawn, group, "_bucket")
     in_bucket = Window.partitionBy(*group, "_bucket").orderBy("_ticket", *key)
     return drawn.join(offsets, [*group, "_bucket"]).select(
         *rows.columns, (F.col("rows_before") + F.row_number().over(in_bucket)).alias("shuffle_rank"), "group_size"

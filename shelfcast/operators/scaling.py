@@ -57,17 +57,24 @@ def ranges_by_feature(ranges: DataFrame, columns: Sequence[str] = features.SCALE
     return ranges.selectExpr(*keys.PAIR, stacked, *others)
 
 
+def with_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the bounds of ``columns`` for each row's shop and product, and ``known_series``: whether it has any."""
+    known = ranges.selectExpr(*keys.PAIR, *_bounds(columns), "true AS known_series")
+    return rows.join(known, list(keys.PAIR), "left").fillna(False, "known_series")
+
+
+def scaled(name: str) -> str:
+    """SQL for a column on the scale of its range, on rows that have its bounds."""
+    return f"({name} - {name}_min) / {_width(name)}"
+
+
 def scale(rows: DataFrame, ranges: DataFrame, columns: Sequence[str] = features.SCALED) -> DataFrame:
     """Map each column's range onto 0 to 1, without clipping values outside it.
 
     ``known_series`` is added. Where it is false there are no ranges, and the scaled columns are null.
     """
-    known = ranges.selectExpr(*keys.PAIR, *_bounds(columns), "true AS known_series")
-    outputs = (
-        f"({name} - {name}_min) / {_width(name)} AS {name}" if name in columns else f"`{name}`" for name in rows.columns
-    )
-    joined = rows.join(known, list(keys.PAIR), "left")
-    return joined.selectExpr(*outputs, "known_series IS NOT NULL AS known_series")
+    outputs = (f"{scaled(name)} AS {name}" if name in columns else f"`{name}`" for name in rows.columns)
+    return with_ranges(rows, ranges, columns).selectExpr(*outputs, "known_series")
 
 
 def pairs_without_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -78,9 +85,8 @@ def pairs_without_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def unscale(rows: DataFrame, ranges: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The inverse of ``scale``. ``columns`` maps each scaled column to the feature whose range it is on."""
-    bounds = _bounds(list(dict.fromkeys(columns.values())))
     restored = {column: F.expr(f"{column} * {_width(name)} + {name}_min") for column, name in columns.items()}
-    return rows.join(ranges.select(*keys.PAIR, *bounds), list(keys.PAIR), "left").withColumns(restored).drop(*bounds)
+    return with_ranges(rows, ranges, sorted(set(columns.values()))).withColumns(restored).select(*rows.columns)
 
 
 def normalize(prepared: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -24,9 +24,10 @@ def by_day() -> WindowSpec:
     return Window.partitionBy(*keys.SERIES).orderBy("oper_day")
 
 
-def lagged(column: str, rows_back: int, places: int = FEATURE_PLACES) -> Column:
-    """The rounded value ``rows_back`` rows earlier, or later if negative; null outside the series."""
-    return F.expr(f"lag({exact.round_half_even(column, places)}, {rows_back}) OVER ({_BY_DAY})")
+def lagged(column: str, rows_back: int, places: int | None = None, default: float | None = None) -> Column:
+    """The value ``rows_back`` rows earlier, or later if negative, rounded to ``places``; else ``default``."""
+    value = _or_default(f"double({column})" if places is None else exact.round_half_even(column, places), default)
+    return F.expr(f"lag({value}, {rows_back}, {'NULL' if default is None else f'{default}D'}) OVER ({_BY_DAY})")
 
 
 def shifted_values(column: str, shifts: Sequence[int], places: int = FEATURE_PLACES) -> Column:
@@ -36,12 +37,20 @@ def shifted_values(column: str, shifts: Sequence[int], places: int = FEATURE_PLA
 
 def past_mean(column: str, length: int) -> Column:
     """The unrounded mean of the non-null values in the up to ``length`` rows before this one."""
-    return F.expr(f"{_mean_ticks(column, length, False)} / 1e{QUANTITY_PLACES}")
+    return F.expr(f"{_mean_ticks(column, length, including_today=False)} / 1e{QUANTITY_PLACES}")
 
 
-def moving_average(column: str, length: int, *, including_today: bool) -> Column:
-    """The rounded mean of the non-null values in up to ``length`` rows. One value is enough."""
-    return F.expr(exact.from_ticks(_mean_ticks(column, length, including_today), QUANTITY_PLACES))
+def moving_average(column: str, length: int, *, including_today: bool, default: float | None = None) -> Column:
+    """The rounded mean of the non-null values in up to ``length`` rows; ``default`` where there is none."""
+    mean = _or_default(_mean_ticks(column, length, including_today), default and default * 10**QUANTITY_PLACES)
+    return F.expr(exact.from_ticks(mean, QUANTITY_PLACES))
+
+
+def growth_rate(column: str, span: int, *, including_today: bool) -> Column:
+    """The change over ``span`` rows as a percentage of the newer value: today's, or that of ``span`` rows ago."""
+    newer, value = 0 if including_today else span, exact.ticks(column, QUANTITY_PLACES)
+    values = (f"lag({value}, {rows_back}) OVER ({_BY_DAY})" for rows_back in (newer, newer + span))
+    return F.expr(exact.growth_percent(*values))
 
 
 def _mean_ticks(column: str, length: int, including_today: bool) -> str:
@@ -49,22 +58,20 @@ def _mean_ticks(column: str, length: int, including_today: bool) -> str:
     return f"avg({exact.ticks(column, QUANTITY_PLACES)}) OVER ({_BY_DAY} ROWS BETWEEN {frame})"
 
 
-def growth_rate(column: str, span: int, *, including_today: bool) -> Column:
-    """The change over ``span`` rows as a percentage of the newer value: today's, or that of ``span`` rows ago."""
-    newer = 0 if including_today else span
-    values = (f"lag({column}, {rows_back}) OVER ({_BY_DAY})" for rows_back in (newer, newer + span))
-    return F.expr(exact.growth_percent(*values))
+def _or_default(value: str, default: float | None) -> str:
+    return value if default is None else f"coalesce({value}, {default}D)"
 
 
-def series_features(columns: Sequence[str] = tuple(features.LAGS)) -> dict[str, Column]:
+def series_features(columns: Sequence[str] = tuple(features.LAGS), default: float | None = None) -> dict[str, Column]:
     """The catalogue's moving averages, lags and growth rates of the given source columns, by name."""
     derived = {}
     for column in columns:
         today = column in features.KNOWN_IN_ADVANCE
+        places = FEATURE_PLACES if column in features.QUOTIENTS else None
         for length in features.MOVING_AVERAGES.get(column, ()):
-            derived[f"{column}_ma_{length}"] = moving_average(column, length, including_today=today)
+            derived[f"{column}_ma_{length}"] = moving_average(column, length, including_today=today, default=default)
         for rows_back in features.LAGS.get(column, ()):
-            derived[f"{column}_lag_{rows_back}"] = lagged(column, rows_back)
+            derived[f"{column}_lag_{rows_back}"] = lagged(column, rows_back, places, default)
         for span in features.GROWTH_RATES.get(column, ()):
             derived[f"{column}_growth_rate_{span}"] = growth_rate(column, span, including_today=today)
     return derived

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast import features, keys
 from shelfcast.defaults import HOLDOUT, SEED, TRAINING
 from shelfcast.functions.text import promotion_name
 from shelfcast.jobs.datasets import save_vocabularies, write_training_shards
+from shelfcast.models.export import training_sets
 from shelfcast.models.specs import DEMAND_MODELS, ModelSpec
 from shelfcast.operators import sampling, vocabulary
 from shelfcast.periods import Period
@@ -69,21 +68,7 @@ def model_inputs(spark: SparkSession, data_dir: str, specs: Sequence[ModelSpec]
     columns = (*categories, *features.NUMERIC_INPUTS, *features.TARGETS)
     rows = upstream.normalized_rows(RawTables(spark, data_dir), columns, _MODELLED)
     saved = save_vocabularies(Warehouse.scratch(spark), rows, categories)
-    coded = vocabulary.with_entries(rows, saved, categories, "code")
-
-    def doubles(names: Sequence[str]) -> str:
-        return f"array({', '.join(f'double({name})' for name in names)})"
-
-    def for_model(spec: ModelSpec) -> DataFrame:
-        return coded.where(spec.applies()).select(
-            F.lit(spec.name).alias("model_name"),
-            *keys.ROW,
-            F.array(*(f"{name}_code" for name in categories)).alias("codes"),
-            F.expr(doubles(features.NUMERIC_INPUTS)).alias("features"),
-            F.expr(doubles(spec.targets)).alias("targets"),
-        )
-
-    return reduce(DataFrame.union, map(for_model, specs))
+    return training_sets(rows, saved, specs)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

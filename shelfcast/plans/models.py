@@ -17,7 +17,7 @@ from shelfcast.models import evaluation
 from shelfcast.models.embeddings import learn_embeddings
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.horizon import forecast_ahead
-from shelfcast.models.inputs import Encoder
+from shelfcast.models.inputs import Encoder, model_rows
 from shelfcast.models.specs import HOW_MANY, WILL_IT_SELL, ModelSpec
 from shelfcast.models.training import train
 from shelfcast.periods import Period
@@ -29,10 +29,10 @@ from shelfcast.sources.warehouse import Warehouse
 _SPLIT = jobs.Split()
 
 # Where no rows are set aside to say when to stop, training ends while it is still far from overfitting.
-_UNVALIDATED_ROUNDS = 3
+_UNVALIDATED_ROUNDS = 2
 
 # The settings that are compared, as rounds and penalty: from one bold step to several careful ones.
-_CANDIDATES = ((1, 0.1), (2, 0.3), (3, 1.0), (4, 3.0))
+_CANDIDATES = ((1, 0.1), (2, 0.3), (2, 1.0), (3, 5.0))
 
 # A forecast into the future learns from this many days, and validates on the week that follows them.
 _RECENT_TRAINING = timedelta(days=60)
@@ -134,7 +134,7 @@ def model_settings_search(spark: SparkSession, data_dir: str, test_from: date =
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the will-it-sell model holds up when each month from April on is predicted from the two before it."""
-    rows = _model_rows(spark, data_dir, Period(TRAINING.start, YEAR.end))
+    rows = model_rows(upstream.prepared_rows(RawTables(spark, data_dir)))
     spec = replace(WILL_IT_SELL, max_rounds=_UNVALIDATED_ROUNDS)
     results = evaluation.backtest(spec, rows, Period(HOLDOUT.start, YEAR.end))
     return results.drop("target").withColumnRenamed("metric", "accuracy")

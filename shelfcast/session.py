@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feature jobs generate more classes than the default cache of 100 holds, and training reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a method above this size. Spark then generates several smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -104,7 +104,7 @@ def test_stored_forecasts_cover_unknown_series_and_can_be_repeated(trained):
 def test_gates(trained):
     april = SPLIT.holdout_rows(trained.rows)
     columns = ("is_sell", "is_sell_predicted", "till_count_predicted")
-    label, chance, units = np.array(values(trained.forecaster.predict_ungated(april), *columns)).T
+    label, chance, units = np.array(values(trained.forecaster.predict(april, "none"), *columns)).T
     for gate, factor in (("predicted", chance >= 0.5), ("expected", chance), ("actual", label)):
         assert values(trained.forecaster.predict(april, gate), "till_count_predicted") == pytest.approx(units * factor)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import month_of
 from shelfcast.jobs.sales import promoted_lines
 from shelfcast.operators import baskets
 from shelfcast.operators.joins import lookup
@@ -61,6 +62,15 @@ def test_all_history_features_share_one_shuffle_and_one_window(plan_of, trained)
     assert len(re.findall(r"Window .*goods_code", plan)) == 1
 
 
+def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, capsys, trained):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        as_written = upstream.prepare(trained.enriched).withColumn("ym", month_of()).sortWithinPartitions("ym")
+        for rows in (as_written, trained.forecaster.predict(trained.rows)):
+            rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, chain_dir, plan_of):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(promoted_lines(RawTables(spark, chain_dir), Period.months("2024-03")))
