@@ -17,7 +17,7 @@ _CYCLE_PLACES = 6
 
 def month_of(day: str = "oper_day") -> Column:
     """The ``YYYY-MM`` name of the month of a date or timestamp."""
-    return F.date_format(day, "yyyy-MM")
+    return F.date_format(F.to_date(day), "yyyy-MM")
 
 
 def calendar_fields(day: str = "oper_day") -> dict[str, Column]:

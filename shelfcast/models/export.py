@@ -19,7 +19,9 @@ def training_sets(normalized: DataFrame, vocabularies: DataFrame, specs: Sequenc
     Rows are coded and assembled once, however many models use them.
     """
     uses = (
-        F.struct(F.lit(spec.name).alias("name"), _doubles(spec.targets).alias("targets"), spec.applies().alias("applies"))
+        F.struct(
+            F.lit(spec.name).alias("name"), _doubles(spec.targets).alias("targets"), spec.applies().alias("applies")
+        )
         for spec in specs
     )
     assembled = with_entries(normalized, vocabularies, CATEGORICAL_INPUTS, "code").select(

@@ -20,7 +20,8 @@ from shelfcast.session import run_together
 
 Gate = Literal["predicted", "expected", "actual", "none"]
 
-_GATES = {
+# What each gate multiplies the second stage's units by.
+GATES = {
     "predicted": f"int(is_sell_predicted >= {SELL_THRESHOLD}D)",
     "expected": "is_sell_predicted",
     "actual": "is_sell",
@@ -63,7 +64,7 @@ class Forecaster:
     def predict_encoded(self, encoded: DataFrame, gate: Gate = "predicted") -> DataFrame:
         """Like ``predict``, for rows that already have their ``inputs``."""
         units = {
-            f"{target}_predicted": self.how_many.prediction(target) * F.expr(_GATES[gate])
+            f"{target}_predicted": self.how_many.prediction(target) * F.expr(GATES[gate])
             for target in self.how_many.spec.targets
         }
         return self.will_it_sell.predict(encoded).withColumns(units)

@@ -82,7 +82,10 @@ def fit_category_vectors(rows: DataFrame, columns: Sequence[str] = features.CATE
     sums = [
         F.count("*").alias("row_count"),
         F.sum("is_sell").alias("sold"),
-        *(F.expr(total(f"greatest({name}, 0) * is_sell", QUANTITY_PLACES)).alias(name) for name in features.COUNT_TARGETS),
+        *(
+            F.expr(total(f"greatest({name}, 0) * is_sell", QUANTITY_PLACES)).alias(name)
+            for name in features.COUNT_TARGETS
+        ),
     ]
     overall = rows.agg(*sums).first()
     if not overall.row_count:

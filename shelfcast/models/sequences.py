@@ -28,4 +28,5 @@ def sequence_samples(steps: DataFrame, length: int = features.HISTORY_ROWS) -> D
     means = {f"mean_{position}": F.expr(f"avg(get(inputs, {position}))") for position in range(len(INPUT_NAMES))}
     history = F.expr(f"collect_list(inputs[{_SALES_BEFORE_STEP}])")
     runs = over_full_runs(steps.select(*keys.ROW, "is_sell", "inputs"), length, {**means, "history": history})
-    return runs.selectExpr(*keys.ROW, "first_day", "is_sell", f"concat(inputs, array({', '.join(means)}), history) AS inputs")
+    inputs = F.expr(f"concat(inputs, array({', '.join(means)}), history)")
+    return runs.select(*keys.ROW, "first_day", "is_sell", inputs.alias("inputs"))

@@ -27,7 +27,8 @@ def with_novelty(rows: DataFrame, new_items: DataFrame) -> DataFrame:
 def with_search_interest(rows: DataFrame, subgroup_trends: DataFrame) -> DataFrame:
     """Add the subgroup's ``average_trend`` and ``trend_growth_rate`` of the day, or 0."""
     figures = ("average_trend", "trend_growth_rate")
-    interest = subgroup_trends.select("oper_day", "subgroup", *figures).where("average_trend <> 0 OR trend_growth_rate <> 0")
+    any_interest = subgroup_trends.where("average_trend <> 0 OR trend_growth_rate <> 0")
+    interest = any_interest.select("oper_day", "subgroup", *figures)
     return rows.join(interest, ["oper_day", "subgroup"], "left").fillna(0.0, figures)
 
 

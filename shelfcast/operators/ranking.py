@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.chance import ticket
+from shelfcast.sources.ordered import with_stored_position
+from shelfcast.sources.scratch import materialize
 
 _BUCKETS_PER_TASK = 16
 
@@ -43,3 +45,11 @@ def shuffle_rank(rows: DataFrame, key: Sequence[str], seed: int, purpose: str, g
     return drawn.join(offsets, [*group, "_bucket"]).select(
         *rows.columns, (F.col("rows_before") + F.row_number().over(in_bucket)).alias("shuffle_rank"), "group_size"
     )
+
+
+def rank_by_sorting(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``row_position`` in its group, for a few groups of any size and keys of any type.
+
+    The buckets are the files that a range-partitioned sort writes to a scratch table.
+    """
+    return with_stored_position(materialize(rows.orderBy(group, *order), "sorted", (group,)), [group])

@@ -60,12 +60,13 @@ def cut_into_chunks(
         f"greatest(1, group_size DIV {chunk_rows}) AS _chunks",
         "group_size DIV _chunks AS _short_size",
         "group_size % _chunks AS _long_chunks",
-        "greatest((shuffle_rank - 1) DIV (_short_size + 1), (shuffle_rank - 1 - _long_chunks) DIV _short_size) AS _chunk",
+        "shuffle_rank - 1 AS _before",
+        "if(_before < _long_chunks * (_short_size + 1),"
+        " _before DIV (_short_size + 1), (_before - _long_chunks) DIV _short_size) AS _chunk",
         "shuffle_rank - _chunk * _short_size - least(_chunk, _long_chunks) AS row_position",
+        f"(row_position - 1) DIV {batch_rows} + 1 AS batch_no",
     )
-    return placed.selectExpr(
-        *rows.columns, "int(_chunk + 1) AS chunk_no", "row_position", f"(row_position - 1) DIV {batch_rows} + 1 AS batch_no"
-    )
+    return placed.selectExpr(*rows.columns, "int(_chunk + 1) AS chunk_no", "row_position", "batch_no")
 
 
 def deal_into_shards(rows: DataFrame, shard_count: int, seed: int = SEED) -> DataFrame:

@@ -60,7 +60,7 @@ def ranges_by_feature(ranges: DataFrame, columns: Sequence[str] = features.SCALE
 def with_ranges(rows: DataFrame, ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the bounds of ``columns`` for each row's shop and product, and ``known_series``: whether it has any."""
     known = ranges.selectExpr(*keys.PAIR, *_bounds(columns), "true AS known_series")
-    return rows.join(known, list(keys.PAIR), "left").fillna(False, "known_series")
+    return rows.drop("known_series").join(known, list(keys.PAIR), "left").fillna(False, "known_series")
 
 
 def scaled(name: str) -> str:
@@ -101,7 +101,7 @@ def with_encoded_dates(prepared: DataFrame) -> DataFrame:
     return prepared.withColumns(cleaned | date_features())
 
 
-def has_drifted(old: tuple[str, str], new: tuple[str, str], threshold: float = DRIFT_THRESHOLD) -> str:
+def _has_drifted(old: tuple[str, str], new: tuple[str, str], threshold: float = DRIFT_THRESHOLD) -> str:
     """SQL for whether either bound of a range has moved by more than ``threshold`` of its old size."""
     moves = (f"abs({before} - {now}) / (abs({before}) + {EPSILON}D)" for before, now in zip(old, new))
     return " OR ".join(f"{move} > {threshold}D" for move in moves)
@@ -115,7 +115,7 @@ def range_drift(
     counts = []
     for name in columns:
         before, now = ((f"{side}.{name}_min", f"{side}.{name}_max") for side in ("old", "new"))
-        counts.append(f"count_if({has_drifted(before, now, threshold)}) AS {name}")
+        counts.append(f"count_if({_has_drifted(before, now, threshold)}) AS {name}")
     return (
         pairs.selectExpr("count(*) AS pairs_compared", *counts)
         .unpivot("pairs_compared", None, "column_name", "pairs_drifted")
@@ -123,6 +123,23 @@ def range_drift(
     )
 
 
+def compare_ranges(
+    saved: DataFrame, running: DataFrame, threshold: float = DRIFT_THRESHOLD, columns: Sequence[str] = features.SCALED
+) -> DataFrame:
+    """Per shop, product and feature with a running range: both ranges, and whether it has ``drifted``.
+
+    ``drifted`` is null where there is no saved range.
+    """
+
+    def by_feature(ranges: DataFrame, side: str) -> DataFrame:
+        bounds = ranges_by_feature(ranges, columns).where("min_value IS NOT NULL")
+        return bounds.withColumnsRenamed({"min_value": f"{side}_min", "max_value": f"{side}_max"})
+
+    both = by_feature(running, "running").join(by_feature(saved, "saved"), [*keys.PAIR, "column_name"], "left")
+    old, new = ("saved_min", "saved_max"), ("running_min", "running_max")
+    return both.selectExpr(*keys.PAIR, "column_name", *old, *new, f"{_has_drifted(old, new, threshold)} AS drifted")
+
+
 def fit_log_shifts(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """What to add to each column so that its least value, if negative, becomes 1."""
     shifts = (f"double(if(min({name}) < 0, 1 - min({name}), 0)) AS {name}" for name in columns)

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from shelfcast.functions.calendar import month_of
 from shelfcast.operators.quality import require_none
-from shelfcast.sources.ordered import rank_by_sorting
+from shelfcast.operators.ranking import rank_by_sorting
 
 # An embedding gets (number of values) ** exponent dimensions, at least 1 and at most the limit, plus one.
 _WIDTH_EXPONENT = 0.37

@@ -12,10 +12,12 @@ from shelfcast.defaults import SALES_PERIOD
 from shelfcast.functions.calendar import month_of
 from shelfcast.functions.exact import QUANTITY_PLACES, total
 from shelfcast.jobs.ingest import check_stock_values
-from shelfcast.jobs.sales import resolved_lines
+from shelfcast.jobs.sales import quarantine_malformed_lines, resolved_lines
 from shelfcast.operators import quality, sales, series
 from shelfcast.operators.joins import lookup
+from shelfcast.operators.prepare import incomplete_rows
 from shelfcast.operators.prices import unpriced_pairs
+from shelfcast.plans import upstream
 from shelfcast.sources.tables import RawTables
 from shelfcast.sources.warehouse import Warehouse
 
@@ -79,3 +81,20 @@ def stock_till_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, shop and product: the units sold according to the stock export, against those rung up."""
     tables = RawTables(spark, data_dir)
     return quality.reconcile_units(tables.stock("goods_code_1c", "all_sales_count"), resolved_lines(tables))
+
+
+def malformed_pack_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined receipt lines whose pack code has to be corrected before they count as sales."""
+    warehouse = Warehouse.scratch(spark)
+    quarantine_malformed_lines(RawTables(spark, data_dir), warehouse)
+    return warehouse.rejected_lines.read()
+
+
+def incomplete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The in-stock rows that never reach the models because they hold a null, and the columns to blame."""
+    return incomplete_rows(upstream.enriched_rows(RawTables(spark, data_dir))).select(*keys.ROW, "null_columns")
+
+
+def stock_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop and month from its first stock export to its last: on how many days the export is missing."""
+    return quality.month_coverage(RawTables(spark, data_dir)["leftovers"])

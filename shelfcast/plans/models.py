@@ -79,6 +79,13 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, period: Period = HOLD
     return warehouse.predictions.read()
 
 
+def forecast_against_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the models earn their keep: their error on the test month next to repeating or averaging past sales."""
+    rows = _model_rows(spark, data_dir)
+    forecaster, _ = Forecaster.train(_SPLIT.training_rows(rows), _SPLIT.validation_rows(rows))
+    return evaluation.against_naive_forecasts(forecaster, _SPLIT.holdout_rows(rows))
+
+
 def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction for the test month by the models as trained, and by the same models saved and loaded."""
     rows, warehouse = _model_rows(spark, data_dir), Warehouse.scratch(spark)
@@ -113,7 +120,9 @@ def shardwise_training(spark: SparkSession, data_dir: str) -> DataFrame:
         for shard, fit in jobs.train_on_shards(warehouse).items()
         for epoch in fit.rounds
     ]
-    return small_table(spark, epochs, "shard int, epoch int, shard_rows bigint, validation_loss double, is_kept boolean")
+    return small_table(
+        spark, epochs, "shard int, epoch int, shard_rows bigint, validation_loss double, is_kept boolean"
+    )
 
 
 def sequence_model_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,6 @@ def standalone(statement: str) -> str:
     return f"WITH {steps}\nSELECT * FROM (\n{statement})" if steps else statement
 
 
-def reference_sql(name: str) -> str:
+def statement_for(name: str) -> str:
     """The statement in ``<name>.sql``, ready to run."""
     return standalone(_text(name))

@@ -7,7 +7,8 @@ WITH scored AS (
     QUALIFY forecast IS NOT NULL AND all_sales_count IS NOT NULL AND (stock > 0 OR all_sales_count > 0)
 )
 SELECT
-    (3 - grouping(category) - grouping(goods_group) - grouping(subgroup))::INT AS depth, category, goods_group, subgroup,
+    (3 - grouping(category) - grouping(goods_group) - grouping(subgroup))::INT AS depth,
+    category, goods_group, subgroup,
     count(*) AS row_count, sum(all_sales_count)::DOUBLE AS actual_units, sum(forecast) AS forecast_units,
     avg(abs(all_sales_count - forecast)) AS mae, avg((all_sales_count - forecast) ** 2) AS mse
 FROM scored

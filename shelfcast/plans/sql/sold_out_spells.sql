@@ -10,5 +10,8 @@ WITH marked AS (
 SELECT
     shop, goods_code, min(oper_day) AS first_day, max(oper_day) AS last_day, count(*)::INT AS day_count,
     coalesce(sum(all_sales_count), 0)::DOUBLE AS sold_units, max(usual) FILTER (starts = 1) AS usual_units
-FROM (SELECT *, sum(starts) OVER (PARTITION BY shop, goods_code ORDER BY oper_day) AS spell FROM marked WHERE sold_out = 1)
+FROM (
+    SELECT *, sum(starts) OVER (PARTITION BY shop, goods_code ORDER BY oper_day) AS spell
+    FROM marked WHERE sold_out = 1
+)
 GROUP BY shop, goods_code, spell

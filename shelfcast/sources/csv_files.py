@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 from shelfcast.errors import ValidationError
 from shelfcast.periods import ALL_TIME, Period
 from shelfcast.sources import files, schemas
-from shelfcast.sources.monthly import monthly_outputs, output_month
+from shelfcast.sources.monthly import read_monthly_outputs
 from shelfcast.sources.tables import empty_table
 
 # RFC 4180: quotes are doubled, values may span lines, and white space belongs to the value.
@@ -27,34 +26,30 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error", partition_by: Seq
     rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path, mode=mode)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file, or a folder of them, binding columns by header name.
+def read_csv(spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True) -> DataFrame:
+    """Read an uncompressed CSV file, or a folder of them, binding columns by header name.
 
-    Empty values become null. A value that does not fit its declared type fails the read.
+    Empty values become null, and a value that does not fit its declared type fails the read. A file
+    whose values may span lines has to be read by one task; if none does, turn ``multi_line`` off and
+    Spark splits a large file over many.
     """
-    return _read(spark, [path], schema).drop("ym")
-
-
-def read_monthly_csv(spark: SparkSession, folder: str, schema: StructType, period: Period = ALL_TIME) -> DataFrame:
+    header = _header(spark, path)
+    if not header:
+        return empty_table(spark, schema)
+    if missing := [name for name in schema.names if name not in header]:
+        raise ValidationError(f"{path} lacks the columns {', '.join(missing)}")
+    # Spark binds a schema by position, so the file is read in its own order and converted by name.
+    as_text = schemas.schema(schemas.typed(schemas.STRING, *header))
+    rows = spark.read.options(**READ_OPTIONS).csv(path, schema=as_text, multiLine=multi_line)
+    return rows.select(*map(_strict_cast, schema))
+
+
+def read_monthly_csv(
+    spark: SparkSession, folder: str, schema: StructType, period: Period = ALL_TIME, *, multi_line: bool = True
+) -> DataFrame:
     """Read the exports named ``YYYY-MM`` that touch the period, like ``read_csv``; ``ym`` names the export."""
-    return _read(spark, [path for month, path in monthly_outputs(spark, folder) if period.touches(month)], schema)
-
-
-def _read(spark: SparkSession, exports: Iterable[str], schema: StructType) -> DataFrame:
-    """Spark binds CSV columns by position, so there is one scan per column order."""
-    exports_by_header = defaultdict(list)
-    for export in exports:
-        if header := _header(spark, export):
-            exports_by_header[header].append(export)
-
-    columns = [output_month().alias("ym"), *map(_strict_cast, schema)]
-    scans = [empty_table(spark, schemas.schema(schemas.schema(ym=schemas.STRING), schema))]
-    for header, paths in exports_by_header.items():
-        if missing := [name for name in schema.names if name not in header]:
-            raise ValidationError(f"{paths[0]} lacks the columns {', '.join(missing)}")
-        as_text = schemas.schema(schemas.typed(schemas.STRING, *header))
-        scans.append(spark.read.options(**READ_OPTIONS).csv(paths, schema=as_text).select(*columns))
-    return reduce(DataFrame.unionByName, scans)
+    read = partial(read_csv, spark, schema=schema, multi_line=multi_line)
+    return read_monthly_outputs(spark, folder, schema, period.touches, read)
 
 
 def _header(spark: SparkSession, export: str) -> tuple[str, ...]:

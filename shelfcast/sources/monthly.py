@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,20 +15,25 @@ from shelfcast.functions.calendar import month_of
 from shelfcast.periods import ALL_TIME, Period, month_name, month_start
 from shelfcast.sources import files, schemas
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import conform, empty_table
+from shelfcast.sources.tables import ParquetTable, conform, empty_table
 
 # A monthly output is a file or folder named 2024-01, 2024-01.<extension> or ym=2024-01.
-_OUTPUT_NAME = r"(?:ym=)?([0-9]{4}-(?:0[1-9]|1[0-2]))(?:\.\w+)?"
+_OUTPUT_NAME = re.compile(r"(?:ym=)?([0-9]{4}-(?:0[1-9]|1[0-2]))(?:\.\w+)?")
 
 
 @dataclass(frozen=True)
 class MonthlyStore:
-    """A Parquet table with one ``ym=YYYY-MM`` folder per month of ``day_column``."""
+    """A Parquet table with one ``ym=YYYY-MM`` folder per month of ``day_column``.
+
+    Attributes:
+        sparse: A month without rows is an ordinary result, as it is in a quarantine.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     day_column: str = "oper_day"
+    sparse: bool = False
 
     def months(self, period: Period = ALL_TIME) -> list[str]:
         """The stored months that touch the period, oldest first."""
@@ -43,36 +48,36 @@ class MonthlyStore:
         """All rows of the given stored months."""
         if not files.exists(self.spark, self.path):
             raise NotStoredError(f"nothing is stored at {self.path}; run the job that writes it first")
-        if not months:
-            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", skip_unreadable)
         return reader.parquet(*map(self._folder, months))
 
     def unreadable_files(self, period: Period = ALL_TIME) -> DataFrame:
-        """The ``path`` of each file of the period from which not a single row can be read."""
-        folders = [self._folder(month) for month in self.months(period)]
-        if not folders:
-            return empty_table(self.spark, schemas.schema(path=schemas.STRING))
-        path = F.col("_metadata.file_path").alias("path")
-        readable = self.read_months(self.months(period), skip_unreadable=True).select(path).distinct()
-        return self.spark.read.format("binaryFile").load(folders).select(path).join(readable, "path", "left_anti")
+        """The ``path`` of each file of the period that has no valid footer, or fewer readable rows than it states."""
+        months, path = self.months(period), F.col("_metadata.file_path").alias("path")
+        per_file = self.read_months(months, skip_unreadable=True).groupBy(path)
+        stated = per_file.agg(F.count("*").alias("rows"))
+        # Any hash is at least the least integer; the test is there to make Spark decode every column.
+        decoded = per_file.agg(F.count_if(F.hash(*self.schema.names) >= -(2**31)).alias("rows"))
+        listed = self.spark.read.format("binaryFile").load(list(map(self._folder, months))).select(path)
+        return listed.join(stated.intersect(decoded), "path", "left_anti")
 
     def replace(self, rows: DataFrame, period: Period = ALL_TIME, *, order_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the content of the period, and leave every other day as it is.
+        """Store the period's ``rows`` in place of those stored before, and leave every other day as it is.
 
-        Months outside the period keep their files. A stored month for which there are no rows any
-        more is emptied, so a rerun leaves nothing of an earlier run behind.
+        Months outside the period keep their files. A stored month for which there are no rows any more
+        becomes empty if the period has both ends or the store is sparse. Otherwise it stays, since the
+        input may simply no longer reach that far back.
         """
         rows = conform(rows, self.schema).where(period.holds(self.day_column))
         former_files = {month: self._files(month) for month in self.months(period)}
-        cut_months = [month for month in former_files if not period.covers(month)]
-        if cut_months:
+        if cut_months := [month for month in former_files if not period.covers(month)]:
             outside = self.read_months(cut_months).where(~period.holds(self.day_column))
             rows = rows.unionByName(materialize(outside, "kept-days"))
         self.write_months(rows, order_by=order_by)
-        for month, names in former_files.items():
-            if self._files(month) == names:
-                empty_table(self.spark, self.schema).write.parquet(self._folder(month), mode="overwrite")
+        if self.sparse or (period.start and period.end):
+            for month, names in former_files.items():
+                if names and self._files(month) == names:
+                    self._write_empty(month)
 
     def write_months(self, rows: DataFrame, *, order_by: Sequence[str] = ()) -> None:
         """Replace, whole, exactly those months in which ``rows`` has a row.
@@ -86,6 +91,11 @@ class MonthlyStore:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="ym")
 
+    def _write_empty(self, month: str) -> None:
+        """Without rows, a partitioned write leaves no file, where a plain one would leave an empty file."""
+        table = ParquetTable(self.spark, self._folder(month), self.schema, partition_by=(self.day_column,))
+        table.replace(empty_table(self.spark, self.schema))
+
     def _folder(self, month: str) -> str:
         return f"{self.path}/ym={month}"
 
@@ -93,17 +103,21 @@ class MonthlyStore:
         return files.list_names(self.spark, self._folder(month))
 
 
-def monthly_outputs(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """The month and the path of every monthly output in a folder. Other entries are ignored."""
+def read_monthly_outputs(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    wanted: Callable[[str], bool],
+    read: Callable[[str], DataFrame],
+) -> DataFrame:
+    """The rows of each ``wanted`` month's output in a folder, with its name as ``ym``. Other entries are ignored."""
     if not files.exists(spark, folder):
         raise NotStoredError(f"there is no folder {folder}")
-    matches = (re.fullmatch(_OUTPUT_NAME, name) for name in files.list_names(spark, folder))
-    return [(match[1], f"{folder}/{match[0]}") for match in matches if match]
-
-
-def output_month() -> Column:
-    """The name of the monthly output from which a row is being read."""
-    return F.regexp_extract("_metadata.file_path", rf".*/{_OUTPUT_NAME}(?:/[^/]+)?$", 1)
+    rows = empty_table(spark, schemas.schema(schemas.schema(ym=schemas.STRING), schema))
+    for name in files.list_names(spark, folder):
+        if (output := _OUTPUT_NAME.fullmatch(name)) and wanted(output[1]):
+            rows = rows.unionByName(read(f"{folder}/{name}").withColumn("ym", F.lit(output[1])))
+    return rows
 
 
 def read_month_range(
@@ -118,9 +132,9 @@ def read_month_range(
     first_day, _ = period.bounds()
     first_month = month_name(month_start(month_name(first_day), 0 if first_day.day == 1 else 1))
     earliest = month_start(first_month, -lookback_months)
-    paths = [path for month, path in monthly_outputs(spark, folder) if earliest <= month_start(month) < period.end]
-    if not paths or month_start(first_month) not in period:
-        labels = schemas.schema(ym=schemas.STRING, is_lookback=schemas.BOOLEAN)
-        return empty_table(spark, schemas.schema(labels, schema))
-    rows = spark.read.schema(schema).parquet(*paths).withColumn("ym", output_month())
+
+    def wanted(month: str) -> bool:
+        return month_start(first_month) in period and earliest <= month_start(month) < period.end
+
+    rows = read_monthly_outputs(spark, folder, schema, wanted, spark.read.schema(schema).parquet)
     return rows.select("ym", (F.col("ym") < first_month).alias("is_lookback"), *schema.names)

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import materialize
-
 
 def with_stored_position(stored: DataFrame, group: Sequence[str], name: str = "row_position") -> DataFrame:
     """Number the rows of each group from 1, in the order in which they are stored.
@@ -27,11 +25,3 @@ def with_stored_position(stored: DataFrame, group: Sequence[str], name: str = "r
     )
     positioned = rows.join(offsets, [*group, "_file"])
     return positioned.select(*stored.columns, F.expr("_before + _index + 1").alias(name))
-
-
-def rank_by_sorting(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``row_position`` in its group, for a few groups of any size and keys of any type.
-
-    The rows go through a range-partitioned sort into a scratch table, which fixes their order for good.
-    """
-    return with_stored_position(materialize(rows.orderBy(group, *order), "sorted", (group,)), [group])

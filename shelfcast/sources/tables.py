@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast import keys
@@ -23,18 +22,20 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A table of values that are already in hand, such as the losses of a fit. ``columns`` is a DDL list."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    schema, rows = StructType.fromDDL(columns), list(rows)
+    # From an Arrow table Spark builds a local relation, which needs no Python worker to be read.
+    table = pa.table({name: [row[position] for row in rows] for position, name in enumerate(schema.names)})
+    return spark.createDataFrame(table, schema)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, picked from ``rows`` by name and cast to their declared types."""
     present = dict(rows.dtypes)
-    wanted = ((field.name, field.dataType.simpleString()) for field in schema)
-    return rows.selectExpr(
-        *(f"`{name}`" if present.get(name) == kind else f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in wanted)
-    )
+
+    def column(name: str, kind: str) -> str:
+        return f"`{name}`" if present.get(name) == kind else f"CAST(`{name}` AS {kind}) AS `{name}`"
+
+    return rows.selectExpr(*(column(field.name, field.dataType.simpleString()) for field in schema))
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ class Warehouse:
         self.subgroup_trends = ParquetTable(spark, f"{root}/subgroup_trends", schemas.SUBGROUP_TRENDS)
 
         self.enriched = MonthlyStore(spark, f"{root}/enriched", schemas.ENRICHED)
-        self.baskets = MonthlyStore(spark, f"{root}/baskets", schemas.BASKETS)
+        self.baskets = MonthlyStore(spark, f"{root}/baskets", schemas.BASKETS, sparse=True)
         self.prepared = MonthlyStore(spark, f"{root}/prepared", schemas.PREPARED)
         self.ranges = VersionedTable(spark, f"{root}/ranges", schemas.RANGES)
         self.normalized = MonthlyStore(spark, f"{root}/normalized", schemas.NORMALIZED)
@@ -42,10 +42,12 @@ class Warehouse:
         self.predictions = MonthlyStore(spark, f"{root}/predictions", schemas.PREDICTIONS)
         self.progress = Versions(spark, f"{root}/progress")
 
-        self.rejected_lines = MonthlyStore(spark, f"{root}/quarantine/lines", schemas.POSITIONS, "date_commit")
+        self.rejected_lines = MonthlyStore(
+            spark, f"{root}/quarantine/lines", schemas.POSITIONS, "date_commit", sparse=True
+        )
         self.rejected_sheet_rows = ParquetTable(spark, f"{root}/quarantine/sheet_rows", schemas.DAY_SHEETS)
         self.incomplete_rows = MonthlyStore(
-            spark, f"{root}/quarantine/incomplete_rows", schema(schemas.ENRICHED, null_columns=STRING)
+            spark, f"{root}/quarantine/incomplete_rows", schema(schemas.ENRICHED, null_columns=STRING), sparse=True
         )
 
     @classmethod

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.calendar import month_of
+from shelfcast.session import changed_settings
 from shelfcast.sources.monthly import MonthlyStore
 from shelfcast.sources.tables import conform
 
@@ -29,7 +29,8 @@ def landed_files(spark: SparkSession, folder: str, schema: StructType, files_per
 
     ``files_per_batch`` bounds a batch, and with it the rows that one hot key can send to one task.
     """
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def on_each_batch(
@@ -57,18 +58,7 @@ def appended_rows(store: MonthlyStore) -> DataFrame:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output_path: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(spark):
+    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    # A query copies the session's settings when it starts, so they are needed only that long.
+    with changed_settings(spark, unset):
         return writer.start(checkpointLocation=f"{output_path}/_checkpoint")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only that long."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

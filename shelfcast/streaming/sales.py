@@ -13,7 +13,7 @@ from shelfcast.functions.calendar import month_of
 from shelfcast.operators import sales
 from shelfcast.periods import Period
 from shelfcast.session import run_together
-from shelfcast.sources import schemas
+from shelfcast.sources import files, schemas
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RawTables
 from shelfcast.sources.warehouse import Warehouse
@@ -51,6 +51,7 @@ def keep_daily_sales_current(
     )
     lines = sales.resolve_lines(sales.unpacked_lines(positions, period), stored_receipts, tables["goods"])
     figures = KeyedTable(spark, warehouse.stream_path("daily_sales"), schemas.DAILY_SALES, keys.PAIR_DAY)
+    files.make_folder(spark, warehouse.daily_sales.path)
 
     def store(changes: DataFrame, batch: int) -> None:
         months = [month for month, in figures.upsert(changes, batch).select(month_of()).distinct().collect()]
@@ -74,7 +75,9 @@ def match_receipts(
     Either side may come first, however late. Both feed one aggregation instead of a join, so a receipt
     is one running total however many lines it has, and one that lacks a side is visible at once.
     """
-    headers = purchases.selectExpr("uid_purchase", "date(oper_day) AS oper_day", "shop_number", "amount AS receipt_amount")
+    headers = purchases.selectExpr(
+        "uid_purchase", "date(oper_day) AS oper_day", "shop_number", "amount AS receipt_amount"
+    )
     parts = headers.unionByName(positions.select(*sales.LINE, "amount"), allowMissingColumns=True)
     receipts = (
         parts.dropDuplicates(list(sales.LINE))

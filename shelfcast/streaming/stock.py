@@ -85,7 +85,8 @@ def keep_next_day_features(stock: DataFrame, warehouse: Warehouse, every: str |
         changed = arrived.select(*keys.SERIES).distinct()
         remembered = table.read(before_batch=batch).join(changed, list(keys.SERIES), "left_semi")
         rows = arrived.unionByName(remembered.select(*keys.SERIES, F.inline("recent"))).distinct()
-        table.upsert(recent_history(rows, ["all_sales_count"]).withColumns(next_row_features(["all_sales_count"])), batch)
+        history = recent_history(rows, ["all_sales_count"])
+        table.upsert(history.withColumns(next_row_features(["all_sales_count"])), batch)
 
     return on_each_batch(stock.select(*keys.ROW, "all_sales_count"), update, table.path, every)
 
@@ -114,13 +115,7 @@ def watch_range_drift(
     """
     table = running_ranges(warehouse)
 
-    def by_measure(ranges: DataFrame, side: str) -> DataFrame:
-        bounds = scaling.ranges_by_feature(ranges, WATCHED_MEASURES).where("min_value IS NOT NULL")
-        return bounds.withColumnsRenamed({"min_value": f"{side}_min", "max_value": f"{side}_max"})
-
     def update(widened: DataFrame, batch: int) -> None:
-        both = by_measure(widened, "running").join(by_measure(saved_ranges, "saved"), list(table.key), "left")
-        drifted = scaling.has_drifted(("saved_min", "saved_max"), ("running_min", "running_max"), threshold)
-        table.upsert(both.withColumn("drifted", F.expr(drifted)), batch)
+        table.upsert(scaling.compare_ranges(saved_ranges, widened, threshold, WATCHED_MEASURES), batch)
 
     return on_each_batch(measure_ranges(stock), update, table.path, every)

@@ -35,13 +35,4 @@ def keep_trend_scores(
         .agg(F.count("score").alias("score_count"), F.avg("score").alias("average_trend"))
     )
     table, subgroups = trend_scores(warehouse), keyword_groups.select("subgroup", "keywords").distinct()
-
-    def update(changes: DataFrame, batch: int) -> None:
-        # Spark skips the other side of a join with an empty table, but the state must see every batch.
-        changes.persist().count()
-        try:
-            table.upsert(changes.join(subgroups, "keywords"), batch)
-        finally:
-            changes.unpersist()
-
-    return on_each_batch(per_response, update, table.path, every)
+    return on_each_batch(per_response.join(subgroups, "keywords"), table.upsert, table.path, every)

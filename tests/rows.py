@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -38,7 +37,8 @@ _DEFAULTS = {
     "day_sheets": {"row_no": 1},
     "keyword_groups": {"subgroup": "tea", "keywords": "green, black"},
     "trend_responses": {
-        "keywords": "green, black", "window_start": date(2024, 1, 1), "trend_date": date(2024, 1, 1), "keyword": "green",
+        "keywords": "green, black", "keyword": "green",
+        "window_start": date(2024, 1, 1), "trend_date": date(2024, 1, 1),
     },
 }
 A_RATE = {"sheet": "currency", "date_text": "1.1.2024", "usd": 450}
@@ -96,16 +96,3 @@ def values(rows: DataFrame, *columns: str, by: tuple[str, ...] = ("shop", "goods
 def data_files(folder: str | Path) -> dict[str, bytes]:
     """The content of every data file below a folder, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in sorted(Path(folder).rglob("part-*"))}
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

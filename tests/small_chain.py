@@ -18,6 +18,8 @@ _SUBGROUPS = ('tea, "loose"', " Tea\r\nbags ", "")
 _KEYWORDS = ("green, black ,green,,white,oolong", 'say "chai",\nmasala', "")
 _PROMOTIONS = ("DISCOUNT", "DISCOUNT", "BONUS", "discount", "DISCOUNT ", "Уценка", "", "0", None)
 _ODD_CODES = ("{}-6", "{}-0", "{}-0012", "{}-", "{}-1.5", "{}-x", "{}-12345", "{}-2-3", "{} ", "{}-2\n", "-4", "999")
+_TYPOS = ("30.02.2024", "2024-02-30", "1.1.24", " 1.1.2024", "1.1.2024\n", "2024-1-1", "2024-01-01 *", "sum", "", None)
+_HOLIDAY_FLAGS = ("holiday", "pre_holiday", "rescheduled_working_day")
 
 # Most days until mid-May and from late November; in between only a few, which leaves long gaps.
 _DAYS = (*range(136), 160, 181, 182, 183, 280, 281, *range(325, 366))
@@ -135,13 +137,12 @@ def _sheets(random: Random) -> list[dict]:
             weather = {"tavg": random.randint(-150, 300) / 10, "prcp": random.choice((0, 0, 2.5))}
             rows.append({"sheet": "weather", "date_text": str(when), **_with_nulls(random, weather, 0.05)})
         if random.random() < 0.15:
-            flags = {name: random.choice((0, 1, None)) for name in ("holiday", "pre_holiday", "rescheduled_working_day")}
+            flags = {name: random.choice((0, 1, None)) for name in _HOLIDAY_FLAGS}
             rows.append({"sheet": "holidays", "date_text": dotted, **flags})
-    typos = ("30.02.2024", "2024-02-30", "1.1.24", " 1.1.2024", "1.1.2024\n", "2024-1-1", "2024-01-01 *", "total", "", None)
     rows += [
         {"sheet": sheet, "date_text": text, "usd": 1, "tavg": 1, "holiday": 1}
         for sheet in ("currency", "weather", "holidays")
-        for text in typos
+        for text in _TYPOS
     ]
     rows.append({"sheet": "notes", "date_text": "1.1.2024"})
     return [{"row_no": number, **row} for number, row in enumerate(rows)]

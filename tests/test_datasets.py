@@ -15,10 +15,11 @@ from shelfcast.jobs.datasets import save_vocabularies, write_training_shards
 from shelfcast.operators import sampling, vocabulary
 from shelfcast.periods import Period
 from shelfcast.plans import datasets, upstream
-from shelfcast.plans.sql import reference_sql
+from shelfcast.plans.sql import statement_for
+from shelfcast.session import changed_settings
 from shelfcast.sources.tables import RawTables, small_table
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import frame, series, settings, values
+from tests.rows import frame, series, values
 
 MANY_SMALL_TASKS = {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -30,7 +31,7 @@ def assert_unrelated_to_day(rows: pd.DataFrame, column: str):
 
 def test_numbers_are_coded_as_numbers_and_text_bytewise(spark):
     rows = small_table(spark, [(10, "a"), (2, "Я"), (1, ""), (2, "B"), (-3, None)], "shop bigint, action_type string")
-    with settings(spark, MANY_SMALL_TASKS):
+    with changed_settings(spark, MANY_SMALL_TASKS):
         entries = vocabulary.build_vocabularies(rows, ["shop", "action_type"])
     assert values(entries, "code", "value", "row_count", by=("column_name",)) == [
         (0, "", 1), (1, "B", 1), (2, "a", 1), (3, "Я", 1), (0, "-3", 1), (1, "1", 1), (2, "2", 2), (3, "10", 1),
@@ -102,7 +103,7 @@ def test_chunks_are_near_equal_with_the_longer_ones_first(spark, rows, sizes):
 
 def test_a_shuffle_depends_on_the_seed_but_not_on_how_rows_are_split(spark, chain_dir):
     chunks = datasets.training_chunks(spark, chain_dir, chunk_rows=2000).toArrow()
-    with settings(spark, MANY_SMALL_TASKS):
+    with changed_settings(spark, MANY_SMALL_TASKS):
         resplit = RawTables(spark, chain_dir).stock(*keys.ROW).repartition(7)
         assert_same_rows(sampling.cut_into_chunks(resplit, 2000), chunks)
     with pytest.raises(AssertionError):
@@ -113,7 +114,7 @@ def test_a_shuffle_depends_on_the_seed_but_not_on_how_rows_are_split(spark, chai
 
 def test_shards_hold_an_equal_share_of_each_month_in_random_order(spark, chain_dir):
     dealt = datasets.training_shards_write(spark, chain_dir).toPandas()
-    prepared = run_sql(reference_sql("prepared_panel"), chain_dir).to_pandas()
+    prepared = run_sql(statement_for("prepared_panel"), chain_dir).to_pandas()
     expected = prepared[prepared.oper_day.map(TRAINING.__contains__)]
     columns = [*keys.ROW, "is_sell"]
     assert sorted(dealt[columns].values.tolist()) == sorted(expected[columns].values.tolist())

@@ -10,7 +10,7 @@ from shelfcast.errors import ValidationError
 from shelfcast.jobs.end_to_end import Progress, RunConfig, run_stages
 from shelfcast.periods import Period
 from shelfcast.plans.models import receipts_to_forecast_run
-from shelfcast.plans.sql import reference_sql
+from shelfcast.plans.sql import statement_for
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import data_files, raw_tables, series, values
 
@@ -22,7 +22,7 @@ def finished(warehouse):
 
 
 def test_a_stopped_and_restarted_run_stores_every_row_once(spark, chain_dir):
-    assert_same_rows(receipts_to_forecast_run(spark, chain_dir), run_sql(reference_sql("stored_row_counts"), chain_dir))
+    assert_same_rows(receipts_to_forecast_run(spark, chain_dir), run_sql(statement_for("stored_row_counts"), chain_dir))
 
 
 def test_a_failed_validation_stops_the_run_and_a_restart_skips_finished_stages(spark, tmp_path, warehouse):

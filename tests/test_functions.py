@@ -39,7 +39,8 @@ QUANTITIES = st.one_of(st.integers(-200, 200), st.integers(-(10**9), 10**9)).map
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(QUANTITIES, QUANTITIES), min_size=50, max_size=200))
 def test_ratios_and_growth_equal_exact_arithmetic(spark, pairs):
-    both = f"struct({exact.round_half_even(exact.quotient('b', 'a', 3), 3)}, {exact.growth_percent('a', 'b')})"
+    growth = exact.growth_percent(exact.ticks("a", 3), exact.ticks("b", 3))
+    both = f"struct({exact.round_half_even(exact.quotient('b', 'a', 3), 3)}, {growth})"
     expected = [
         (float(round(b / a, 3)), float(round(100 * (a - b) / a, 3))) if a else (None, 0)
         for a, b in (map(Fraction, pair) for pair in pairs)
@@ -73,9 +74,8 @@ def test_only_exact_real_dates_are_read(spark, parse, good, bad):
 def test_working_days(spark):
     holiday_monday, moved_saturday = (date(2024, 1, 1), 1, 0), (date(2024, 1, 6), 0, 1)
     sunday, tuesday = (date(2024, 1, 7), 0, 0), (date(2024, 1, 9), 0, 0)
-    days = small_table(
-        spark, [holiday_monday, moved_saturday, sunday, tuesday], "oper_day date, holiday int, rescheduled_working_day int"
-    )
+    columns = "oper_day date, holiday int, rescheduled_working_day int"
+    days = small_table(spark, [holiday_monday, moved_saturday, sunday, tuesday], columns)
     flagged = days.withColumns(calendar.working_day_flags())
     assert values(flagged, "is_working_day", "weekend") == [(0, 0), (1, 1), (0, 1), (1, 0)]
 

@@ -25,11 +25,11 @@ from tests.compare import assert_same_rows
 from tests.rows import day, raw_tables, series, values
 
 SPLIT = jobs.Split()
-PREDICTED = [f"{target}_predicted" for target in features.TARGETS]
 
 
 def examples(spark, inputs, labels):
-    return small_table(spark, zip(np.asarray(inputs, float).tolist(), map(float, labels)), "inputs array<double>, y double")
+    rows = zip(np.asarray(inputs, float).tolist(), map(float, labels))
+    return small_table(spark, rows, "inputs array<double>, y double")
 
 
 @pytest.mark.parametrize("family", ["binomial", "poisson"])
@@ -131,8 +131,9 @@ def test_the_stored_model_is_the_kept_round_and_not_the_last(spark, warehouse, t
 
 def test_sequence_samples_follow_time_and_stay_in_their_series(spark):
     width = len(INPUT_NAMES)
-    steps = [(day(n), shop, "001", n % 2, [float(10 * shop + n)] * width) for shop in (1, 2) for n in (7, 0, 3, 2)[: 6 - 2 * shop]]
-    table = small_table(spark, steps, "oper_day date, shop bigint, goods_code string, is_sell int, inputs array<double>")
+    days = {1: (7, 0, 3, 2), 2: (7, 0)}
+    steps = [(day(n), shop, "001", n % 2, [10.0 * shop + n] * width) for shop in days for n in days[shop]]
+    table = small_table(spark, steps, "oper_day date, shop int, goods_code string, is_sell int, inputs array<double>")
     samples = values(sequence_samples(table, length=3), "first_day", "is_sell", "inputs")
     assert samples[1] == (day(2), 1, [17] * width + [14] * width + [12, 13, 17]) and len(samples) == 2
 

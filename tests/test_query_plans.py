@@ -12,8 +12,9 @@ from shelfcast.operators.joins import lookup
 from shelfcast.operators.prepare import prepare_features
 from shelfcast.periods import Period
 from shelfcast.plans import audits, demand, history, panel, sales, upstream
+from shelfcast.session import changed_settings
 from shelfcast.sources.tables import RawTables
-from tests.rows import raw_tables, settings
+from tests.rows import raw_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 KILOBYTES_ARE_SKEW = {
@@ -48,8 +49,8 @@ def whole_feature_chain(spark, data_dir):
         demand.forecast_error_rollup, demand.new_item_ramp,
     ],
 )
-def test_no_python_no_all_pairs_no_single_task_and_only_calendars_are_forced_to_broadcast(spark, chain_dir, plan_of, query):
-    with settings(spark, NOTHING_IS_SMALL):
+def test_plans_stay_distributed_and_force_only_calendars_to_be_broadcast(spark, chain_dir, plan_of, query):
+    with changed_settings(spark, NOTHING_IS_SMALL):
         plan = plan_of(query(spark, chain_dir))
     assert not re.search("Python|InPandas|Cartesian|NestedLoop|ExistingRDD", plan)
     assert all(re.fullmatch(r"oper_day#\d+", key) for key in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan))
@@ -63,7 +64,7 @@ def test_all_history_features_share_one_shuffle_and_one_window(plan_of, trained)
 
 
 def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, capsys, trained):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         as_written = upstream.prepare(trained.enriched).withColumn("ym", month_of()).sortWithinPartitions("ym")
         for rows in (as_written, trained.forecaster.predict(trained.rows)):
             rows.explain("codegen")
@@ -72,7 +73,7 @@ def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, capsy
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, chain_dir, plan_of):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(promoted_lines(RawTables(spark, chain_dir), Period.months("2024-03")))
     for column in ("oper_day", "date_commit", "transaction_time"):
         assert f"LessThan({column},2024-04-01" in plan
@@ -81,7 +82,7 @@ def test_filters_and_column_choices_reach_the_scans(spark, chain_dir, plan_of):
 
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, plan_of):
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
-    with settings(spark, KILOBYTES_ARE_SKEW):
+    with changed_settings(spark, KILOBYTES_ARE_SKEW):
         joined = lookup(rows, rows.groupBy("key").agg(F.count("*").alias("rows")), ["key"])
         assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
@@ -89,8 +90,8 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark, plan_of):
 
 def test_a_receipt_and_product_with_a_third_of_the_lines_are_split_in_every_join(spark, tmp_path, plan_of):
     lines = [
-        {"uid_purchase": str(n % 3 and n), "goods_code": str(n % 3 and n), "position_order": n, "amount": n * 7919 % 10007}
-        for n in range(12_000)
+        {"uid_purchase": key, "goods_code": key, "position_order": n, "amount": n * 7919 % 10007}
+        for n, key in enumerate(str(n) if n % 3 else "0" for n in range(12_000))
     ]
     tables = raw_tables(
         spark,
@@ -99,7 +100,7 @@ def test_a_receipt_and_product_with_a_third_of_the_lines_are_split_in_every_join
         purchases=[{"uid_purchase": str(n), "purchase_number": n} for n in range(12_000)],
         goods=[{"goods_code": str(n)} for n in range(12_000)],
     )
-    with settings(spark, KILOBYTES_ARE_SKEW):
+    with changed_settings(spark, KILOBYTES_ARE_SKEW):
         resolved = promoted_lines(tables)
         assert len(resolved.collect()) == len(lines)
     split_keys = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)", plan_of(resolved))

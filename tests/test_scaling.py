@@ -68,15 +68,19 @@ def test_merging_month_by_month_equals_one_fit(prepared):
 def test_an_unreadable_file_fails_the_fit_unless_it_may_be_skipped(prepared):
     jobs.fit_saved_ranges(prepared)
     former = prepared.ranges.current()
-    # Deliberately corrupted content, made up for the test.
-    Path(prepared.prepared.path, "ym=2024-01", "part-broken.parquet").write_text("not a Parquet file")
+    january = Path(prepared.prepared.path, "ym=2024-01")
+    intact = next(january.glob("part-*")).read_bytes()
+    # Deliberately corrupted content, made up for the test: one file has no footer, and one no first page.
+    (january / "part-broken-footer.parquet").write_text("not a Parquet file")
+    (january / "part-broken-page.parquet").write_bytes(intact[:4] + bytes(200) + intact[204:])
     with pytest.raises(Exception, match="part-broken"):
         jobs.fit_saved_ranges(prepared)
     assert prepared.ranges.current() == former
 
     jobs.fit_saved_ranges(prepared, skip_unreadable=True)
     assert values(prepared.ranges.read(), "price_min", "price_max") == [(5, 5), (10, 40)]
-    assert [Path(path).name for path in values(prepared.report("unreadable_files"), "path")] == ["part-broken.parquet"]
+    reported = [Path(path).name for path in values(prepared.report("unreadable_files"), "path")]
+    assert reported == ["part-broken-footer.parquet", "part-broken-page.parquet"]
 
 
 def test_a_second_normalization_reuses_the_ranges_and_gives_the_same_rows(prepared, caplog):

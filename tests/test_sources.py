@@ -12,6 +12,7 @@ from shelfcast.errors import NotStoredError, ValidationError
 from shelfcast.functions.stock import is_sell
 from shelfcast.jobs import ingest
 from shelfcast.periods import Period
+from shelfcast.session import changed_settings
 from shelfcast.sources import schemas
 from shelfcast.sources.csv_files import read_csv, read_monthly_csv, write_csv
 from shelfcast.sources.database import TillDatabase
@@ -20,7 +21,7 @@ from shelfcast.sources.ordered import with_stored_position
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RawTables
 from tests.compare import assert_same_rows
-from tests.rows import arrow_table, data_files, day, frame, raw_tables, series, settings, values
+from tests.rows import arrow_table, data_files, day, frame, raw_tables, series, values
 
 NEW_ITEMS_HEADER = "is_new,goods_code_1c,shop,oper_day"
 
@@ -94,9 +95,12 @@ def test_replacing_a_period_keeps_other_days_and_clears_emptied_months(spark, tm
     store.replace(frame(spark, "leftovers", [{"oper_day": day(n)} for n in (2, 21)]), Period(day(10), day(80)))
     assert values(store.read(), "oper_day") == [day(1), day(21), day(85)]
 
+    store.replace(frame(spark, "leftovers", [{"oper_day": day(70)}]))
+    assert values(store.read(), "oper_day") == [day(1), day(21), day(70)]
+
 
 def test_sorted_months_read_in_file_name_order_are_in_series_order(spark, chain_dir, warehouse):
-    with settings(spark, {"spark.sql.shuffle.partitions": 30, "spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 30, "spark.sql.adaptive.enabled": "false"}):
         ingest.export_sorted_stock(RawTables(spark, chain_dir), warehouse)
     files = sorted(Path(warehouse.sorted_stock.path, "ym=2024-03").glob("part-*"))
     order = ("shop", "goods_code", "oper_day")
@@ -128,7 +132,8 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
 
 
 def test_a_database_extract_lands_each_row_of_the_period_once(spark, tmp_path, warehouse):
-    inside = [datetime(2024, 1, 1), datetime(2024, 4, 1), datetime(2024, 7, 2), datetime(2024, 12, 31, 23, 59, 59, 999999)]
+    slice_edges = [datetime(2024, 1, 1), datetime(2024, 4, 1), datetime(2024, 7, 2)]
+    inside = [*slice_edges, datetime(2024, 12, 31, 23, 59, 59, 999999)]
     outside = [datetime(2023, 12, 31, 23, 59, 59, 999999), datetime(2025, 1, 1)]
     receipt = {"uid_purchase": " ж 007 ", "amount": Decimal("-0.01"), "cash_number": None}
     tables = raw_tables(

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.defaults import HOLDOUT
 from shelfcast.plans import upstream
+from shelfcast.session import changed_settings
 from shelfcast.sources import schemas
 from shelfcast.sources.monthly import MonthlyStore
 from shelfcast.sources.tables import RawTables, conform, small_table
@@ -17,12 +18,12 @@ from shelfcast.streaming import sales, scoring, stock, trends
 from shelfcast.streaming.runtime import appended_rows, landed_files
 from shelfcast.streaming.upserts import KeyedTable
 from tests.compare import assert_same_rows
-from tests.rows import arrow_table, data_files, day, frame, raw_tables, series, settings, values
+from tests.rows import arrow_table, data_files, day, frame, raw_tables, series, values
 
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
 
