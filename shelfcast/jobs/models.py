@@ -1,7 +1,7 @@
 """Training, storing and applying the models.
 
 ``rows`` are ``model_rows`` of the prepared panel. They are read several times, so they should come from
-a stored table, as those of ``load_model_rows`` do. A training job stores a new version of its models;
+a stored table, as those of ``read_model_rows`` do. A training job stores a new version of its models;
 the former version stays current until the new one is complete.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast import defaults, features
+from shelfcast import defaults, features, keys
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.inputs import Encoder, fit_category_vectors, model_rows, with_normalized_inputs
 from shelfcast.models.model import Model
@@ -54,11 +54,21 @@ class Split:
         return self.holdout_rows(rows).where(stable_slice(self.seed) == "validation")
 
 
-def load_model_rows(prepared: DataFrame, period: Period) -> DataFrame:
+def stage_model_rows(prepared: DataFrame, period: Period) -> DataFrame:
     """The period's ``model_rows`` in a scratch table. ``prepared`` must include the days before the period."""
     return materialize(model_rows(prepared).where(period.holds()), "model-rows")
 
 
+def read_model_rows(warehouse: Warehouse, period: Period) -> DataFrame:
+    """``stage_model_rows`` of the stored prepared panel. Earlier days are cut down to each series' last promotion."""
+    rows = warehouse.prepared.read(period)
+    if period.start:
+        earlier = warehouse.prepared.read(Period(end=period.start)).groupBy(*keys.SERIES)
+        last = earlier.agg(F.expr("max(oper_day) AS oper_day"), F.expr("max_by(action_type, oper_day) AS action_type"))
+        rows = rows.unionByName(last, allowMissingColumns=True)
+    return stage_model_rows(rows, period)
+
+
 def train_demand_models(
     warehouse: Warehouse, rows: DataFrame, split: Split = Split()
 ) -> tuple[Forecaster, Sequence[Fit]]:

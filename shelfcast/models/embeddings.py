@@ -3,37 +3,40 @@
 They are learned by factorization machines (Rendle, 2010), in which the joint effect of any two inputs
 is the dot product of their vectors. Values that react alike to shops, prices, weather and weekdays end
 up close together.
+
+A value enters a machine twice: as a one-hot slot, and through the encoder's vector of how it sells. Its
+embedding is the sum of what both contribute. So values keep embeddings of their own even in a
+vocabulary so large that they have to share slots.
 """
 
 from __future__ import annotations
 
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
-from shelfcast.features import CATEGORICAL_INPUTS
-from shelfcast.functions.calendar import date_features
-from shelfcast.models.inputs import SCALED_INPUTS, numeric_inputs
+from shelfcast.features import CATEGORICAL_INPUTS, TARGETS
+from shelfcast.models.inputs import INPUT_NAMES, Encoder
 from shelfcast.models.specs import DEMAND_MODELS, ModelSpec
-from shelfcast.operators import scaling, vocabulary
+from shelfcast.operators import vocabulary
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
 
-# MLlib sends a machine's weights to every task, so their number must not grow with the data. A column
-# with more values than this shares each vector between the codes that are equal modulo this number.
-MAX_SLOTS = 2**15
+# MLlib sends a machine's weights to every task, so their number must not grow with the data.
+MAX_SLOTS = 2**13
 
 
 def learn_embeddings(
-    training: DataFrame, iterations: int = 30, seed: int = SEED, max_slots: int = MAX_SLOTS
+    training: DataFrame, iterations: int = 20, seed: int = SEED, max_slots: int = MAX_SLOTS
 ) -> DataFrame:
     """Per task (``model_name``) and value of each categorical input: its ``bias`` and its ``embedding``.
 
@@ -41,40 +44,57 @@ def learn_embeddings(
     vectors have the width that suits the largest vocabulary.
     """
     spark = training.sparkSession
-    entries = vocabulary.build_vocabularies(training, CATEGORICAL_INPUTS).withColumn("slot", F.col("code") % max_slots)
-    entries = materialize(entries, "vocabularies", ("column_name",))
+    encoder, coded = run_together(
+        spark, [lambda: Encoder.fit(training), lambda: vocabulary.build_vocabularies(training, CATEGORICAL_INPUTS)]
+    )
+    entries = coded.join(encoder.vocabularies.drop("row_count"), ["column_name", "value"])
+    entries = materialize(entries.withColumn("slot", F.col("code") % max_slots), "vocabularies", ("column_name",))
     sizes = vocabulary.vocabulary_sizes(entries, CATEGORICAL_INPUTS)
-    slots = [(name, slot) for name in CATEGORICAL_INPUTS for slot in range(min(sizes[name], max_slots) + 1)]
+    slot_counts = {name: min(size, max_slots) for name, size in sizes.items()}
     (width,) = spark.range(1).select(vocabulary.embedding_width(str(max(sizes.values())))).first()
-    examples = materialize(_one_hot_examples(training, entries), "examples")
+    examples = materialize(_with_slots(encoder.transform(training), entries).select(*TARGETS, "features"), "examples")
 
     def learn(spec: ModelSpec) -> DataFrame:
         target = F.col(spec.targets[0])
         machine, label = (FMClassifier, target) if spec.family == "binomial" else (FMRegressor, F.log1p(target))
         estimator = machine(factorSize=width, maxIter=iterations, stepSize=0.01, seed=seed)
         model = estimator.fit(examples.where(spec.applies()).withColumn("label", label))
-        learned = zip(slots, model.linear.toArray().tolist(), model.factors.toArray().tolist())
-        vectors = small_table(
-            spark,
-            [(*slot, bias, embedding) for slot, bias, embedding in learned],
-            "column_name string, slot int, bias double, embedding array<double>",
-        )
-        return entries.join(vectors, ["column_name", "slot"]).select(
-            F.lit(spec.name).alias("model_name"), "column_name", "value", "code", "row_count", "bias", "embedding"
-        )
+        weights = np.column_stack([model.linear.toArray(), model.factors.toArray()])
+        return _embed(entries, slot_counts, weights).select(F.lit(spec.name).alias("model_name"), "*")
 
     return reduce(DataFrame.union, run_together(spark, (partial(learn, spec) for spec in DEMAND_MODELS)))
 
 
-def _one_hot_examples(training: DataFrame, entries: DataFrame) -> DataFrame:
-    """The targets, and ``features``: each category's slots and a spare one, then the numeric inputs."""
-    ranges = materialize(scaling.fit_ranges(training, SCALED_INPUTS), "ranges")
-    rows = vocabulary.with_entries(training, entries, CATEGORICAL_INPUTS, "slot")
-    rows = scaling.with_ranges(rows, ranges, SCALED_INPUTS).withColumns(date_features())
-    rows = rows.withColumn("numbers", array_to_vector(F.expr(numeric_inputs())))
+def _with_slots(encoded: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``features``: the encoder's inputs, then each category's slots and a spare one."""
+    rows = vocabulary.with_entries(encoded, entries, CATEGORICAL_INPUTS, "slot")
+    rows = rows.withColumn("numbers", array_to_vector("inputs"))
     slots, hot = ([f"{name}_{suffix}" for name in CATEGORICAL_INPUTS] for suffix in ("slot", "hot"))
     stages = [
         OneHotEncoder(inputCols=slots, outputCols=hot, dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*hot, "numbers"], outputCol="features"),
+        VectorSizeHint(inputCol="numbers", size=len(INPUT_NAMES), handleInvalid="optimistic"),
+        VectorAssembler(inputCols=["numbers", *hot], outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(rows).transform(rows).select("is_sell", "all_sales_count", "features")
+    return Pipeline(stages=stages).fit(rows).transform(rows)
+
+
+def _embed(entries: DataFrame, slot_counts: dict[str, int], weights: np.ndarray) -> DataFrame:
+    """Each entry's bias and embedding, from ``weights``: per feature its linear weight, then its factors."""
+    own, shared, first_slot = [], [], len(INPUT_NAMES)
+    for name, count in slot_counts.items():
+        own += [(name, slot, weights[first_slot + slot].tolist()) for slot in range(count)]
+        shared.append((name, weights[[INPUT_NAMES.index(f"{name}_{target}") for target in TARGETS]].T.tolist()))
+        first_slot += count + 1
+    spark = entries.sparkSession
+    slots = small_table(spark, own, "column_name string, slot int, own array<double>")
+    columns = small_table(spark, shared, "column_name string, directions array<array<double>>")
+    dot = "aggregate(zip_with(vector, direction, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    return (
+        entries.join(slots, ["column_name", "slot"])
+        .join(columns, "column_name")
+        .withColumn("learned", F.expr(f"zip_with(own, directions, (weight, direction) -> weight + {dot})"))
+        .selectExpr(
+            "column_name", "value", "code", "row_count",
+            "learned[0] AS bias", "slice(learned, 2, size(learned)) AS embedding",
+        )
+    )

@@ -104,7 +104,7 @@ def fit_category_vectors(rows: DataFrame, columns: Sequence[str] = features.CATE
     )
 
 
-def numeric_inputs(*, already_scaled: bool = False) -> str:
+def _numeric_inputs(*, already_scaled: bool = False) -> str:
     """SQL for the array of numeric inputs, on rows with date features and, unless already scaled, their ranges.
 
     A product without ranges counts as mid-range, and no single input may run away with a prediction.
@@ -121,7 +121,7 @@ def numeric_inputs(*, already_scaled: bool = False) -> str:
 
 def _with_numbers(ranged: DataFrame) -> DataFrame:
     levels = ", ".join(f"ln(greatest({name}, 0) + {floor}D)" for name, floor in _SALES_LEVELS.items())
-    numbers = F.expr(f"concat({numeric_inputs()}, array({levels}))")
+    numbers = F.expr(f"concat({_numeric_inputs()}, array({levels}))")
     return ranged.withColumns(date_features()).withColumn("inputs", numbers)
 
 
@@ -137,7 +137,7 @@ def with_inputs(attached: DataFrame) -> DataFrame:
 
 def with_normalized_inputs(normalized: DataFrame, vocabularies: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Add ``inputs`` to rows of the normalized panel. Its sales are scaled, so their logarithms are left out."""
-    numbers = normalized.withColumn("inputs", F.expr(numeric_inputs(already_scaled=True)))
+    numbers = normalized.withColumn("inputs", F.expr(_numeric_inputs(already_scaled=True)))
     return _with_category_vectors(with_entries(numbers, vocabularies, categories, "vector"), categories)
 
 
@@ -151,15 +151,14 @@ class Encoder:
     @classmethod
     def fit(cls, training: DataFrame) -> Encoder:
         """Fit on ``model_rows``."""
-        return cls(
-            *run_together(
-                training.sparkSession,
-                [
-                    lambda: materialize(scaling.fit_ranges(training, SCALED_INPUTS), "ranges"),
-                    lambda: materialize(fit_category_vectors(training), "vocabularies", ("column_name",)),
-                ],
-            )
+        ranges, vocabularies = run_together(
+            training.sparkSession,
+            [
+                lambda: materialize(scaling.fit_ranges(training, SCALED_INPUTS), "ranges"),
+                lambda: materialize(fit_category_vectors(training), "vocabularies", ("column_name",)),
+            ],
         )
+        return cls(ranges, vocabularies)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join each row's ranges and category vectors to it, for rows whose features will still change."""

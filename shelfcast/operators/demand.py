@@ -12,7 +12,6 @@ from shelfcast.functions import losses
 from shelfcast.functions.calendar import month_of
 from shelfcast.functions.exact import QUANTITY_PLACES, total
 from shelfcast.functions.stock import is_sell
-from shelfcast.operators.joins import lookup
 from shelfcast.operators.series import by_day, past_mean
 
 # Each naive method predicts the mean of these rows of the series, counted from the row to predict.
@@ -83,15 +82,22 @@ def error_rollup(
 def new_item_ramp(stock: DataFrame, new_items: DataFrame) -> DataFrame:
     """Per category and week since a product's launch in a shop: how much and how often new products sell."""
     launches = new_items.where("is_new = 1").groupBy(*keys.PAIR).agg(F.min("oper_day").alias("launch"))
+    # Summed over its till codes first, a product has about one row per day, however many codes it has.
+    product_days = stock.groupBy(*keys.PAIR_DAY, "category").agg(
+        F.count("*").alias("rows"),
+        F.sum(is_sell()).alias("sold_rows"),
+        F.count("all_sales_count").alias("known_rows"),
+        F.expr(total("all_sales_count", QUANTITY_PLACES)).alias("units"),
+    )
     return (
-        lookup(stock, launches, keys.PAIR, "inner")
+        product_days.join(launches, list(keys.PAIR))
         .where("oper_day >= launch")
         .groupBy("category", F.expr("int(datediff(oper_day, launch) DIV 7) AS week_no"))
         .agg(
             F.count_distinct(*keys.PAIR).alias("pair_count"),
-            F.count("*").alias("row_count"),
-            F.expr(f"try_divide({total('all_sales_count', QUANTITY_PLACES)}, count(all_sales_count)) AS mean_units"),
-            F.avg(is_sell()).alias("sell_share"),
+            F.sum("rows").alias("row_count"),
+            F.expr(f"try_divide({total('units', QUANTITY_PLACES)}, sum(known_rows)) AS mean_units"),
+            (F.sum("sold_rows") / F.sum("rows")).alias("sell_share"),
         )
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import keys
@@ -58,10 +58,10 @@ def _prices_handed_over(stock: DataFrame, start: date | None) -> DataFrame:
     ).where(F.col("_first").isNotNull())
 
 
-def unpriced_pairs(stock: DataFrame) -> DataFrame:
-    """The shop and product pairs that ``repair_prices`` drops. Repeated rows make no difference."""
-    pairs = stock.groupBy(*keys.PAIR).agg(F.max(known("price")).alias("any_price"))
-    return pairs.where(F.col("any_price").isNull()).select(*keys.PAIR)
+def unpriced_pairs(stock: DataFrame, *aggregates: Column) -> DataFrame:
+    """The shop and product pairs that ``repair_prices`` drops, with any ``aggregates`` of their rows."""
+    pairs = stock.groupBy(*keys.PAIR).agg(F.max(known("price")).alias("_any_price"), *aggregates)
+    return pairs.where(F.col("_any_price").isNull()).drop("_any_price")
 
 
 def with_product_price_level(rows: DataFrame, price: str = "price") -> DataFrame:

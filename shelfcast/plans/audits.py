@@ -14,7 +14,6 @@ from shelfcast.functions.exact import QUANTITY_PLACES, total
 from shelfcast.jobs.ingest import check_stock_values
 from shelfcast.jobs.sales import quarantine_malformed_lines, resolved_lines
 from shelfcast.operators import quality, sales, series
-from shelfcast.operators.joins import lookup
 from shelfcast.operators.prepare import incomplete_rows
 from shelfcast.operators.prices import unpriced_pairs
 from shelfcast.plans import upstream
@@ -24,18 +23,12 @@ from shelfcast.sources.warehouse import Warehouse
 
 def unpriced_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that never have a price in a shop and are therefore dropped, with the sales lost that way."""
-    delivered = RawTables(spark, data_dir)["leftovers"]
-    dropped = lookup(delivered, unpriced_pairs(delivered), keys.PAIR, "left_semi")
-    return (
-        dropped.select(*keys.ROW, "goods_code_1c", "all_sales_count")
-        .distinct()
-        .groupBy(*keys.PAIR)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("oper_day").alias("first_day"),
-            F.max("oper_day").alias("last_day"),
-            F.expr(total("all_sales_count", QUANTITY_PLACES)).alias("all_sales_count"),
-        )
+    return unpriced_pairs(
+        RawTables(spark, data_dir).stock("goods_code_1c", "price", "all_sales_count"),
+        F.count("*").alias("row_count"),
+        F.min("oper_day").alias("first_day"),
+        F.max("oper_day").alias("last_day"),
+        F.expr(total("all_sales_count", QUANTITY_PLACES)).alias("all_sales_count"),
     )
 
 

@@ -73,8 +73,7 @@ def sliding_sequences(spark: SparkSession, data_dir: str, length: int = features
 
 
 def _repaired_offers(tables: RawTables) -> DataFrame:
-    repaired = upstream.repaired_prices(tables, "subgroup")
-    return materialize(repaired.select(*keys.ROW, "subgroup", F.col("price").cast("double")), "offers")
+    return materialize(upstream.offers(tables), "offers")
 
 
 def cheap_basket(spark: SparkSession, data_dir: str) -> DataFrame:

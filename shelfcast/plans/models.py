@@ -40,7 +40,7 @@ _WEEK = timedelta(days=7)
 
 
 def _model_rows(spark: SparkSession, data_dir: str, period: Period = _SPLIT.span()) -> DataFrame:
-    return jobs.load_model_rows(upstream.prepared_rows(RawTables(spark, data_dir), Period(end=period.end)), period)
+    return jobs.stage_model_rows(upstream.prepared_rows(RawTables(spark, data_dir), Period(end=period.end)), period)
 
 
 def _holdout_predictions(spec: ModelSpec, rows: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def week_ahead_forecast(spark: SparkSession, data_dir: str, origin: date | None
     last_week = Period.days(origin - _WEEK + timedelta(days=1), origin)
     training = Period(last_week.start - _RECENT_TRAINING, last_week.start)
     enriched = upstream.stored_enriched_rows(tables, Period(end=last_week.end))
-    rows = jobs.load_model_rows(upstream.prepare(enriched), training.spanning(last_week))
+    rows = jobs.stage_model_rows(upstream.prepare(enriched), training.spanning(last_week))
     forecaster, _ = Forecaster.train(rows.where(training.holds()), rows.where(last_week.holds()))
     return forecast_ahead(forecaster, enriched, upstream.day_sheets(tables), origin, _WEEK.days)
 

@@ -36,9 +36,15 @@ def subgroup_trends(tables: RawTables) -> DataFrame:
     return trends.interest_by_subgroup(tables["keyword_groups"], history)
 
 
-def repaired_prices(tables: RawTables, *columns: str) -> DataFrame:
+def repaired_prices(tables: RawTables, *columns: str, period: Period = ALL_TIME) -> DataFrame:
     """The stock rows of priced products with their repaired price, their codes, and any further ``columns``."""
-    return repair_prices(tables["leftovers"].select(*keys.ROW, "goods_code_1c", "price", *columns))
+    return repair_prices(tables["leftovers"].select(*keys.ROW, "goods_code_1c", "price", *columns), period)
+
+
+def offers(tables: RawTables, period: Period = ALL_TIME) -> DataFrame:
+    """What the cheap basket is picked from: each stock row's subgroup and repaired price."""
+    repaired = repaired_prices(tables, "subgroup", period=period)
+    return repaired.selectExpr(*keys.ROW, "subgroup", "double(price) AS price")
 
 
 def enriched_rows(tables: RawTables, period: Period = ALL_TIME) -> DataFrame:
@@ -66,8 +72,13 @@ def prepare(enriched: DataFrame, period: Period = ALL_TIME) -> DataFrame:
 
 
 def prepared_rows(tables: RawTables, period: Period = ALL_TIME) -> DataFrame:
-    """The prepared panel of a period, with all earlier days as its history."""
-    return prepare(stored_enriched_rows(tables, Period(end=period.end)), period)
+    """The prepared panel of a period, with all earlier days as its history.
+
+    It is one plan without a stored step, so Spark computes only the columns that the caller uses.
+    """
+    history = Period(end=period.end)
+    shop_baskets = baskets.shop_baskets(offers(tables, history))
+    return conform(prepare_features(enriched_rows(tables, history), shop_baskets, period), schemas.PREPARED)
 
 
 def with_prepared_panel(tables: RawTables) -> Warehouse:

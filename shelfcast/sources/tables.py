@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -61,14 +61,19 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder that holds each raw table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each raw table as ``<name>.parquet``, a file or a folder of files.
+
+    Attributes:
+        other_folders: The folder of each table that lies elsewhere, by name.
+    """
 
     spark: SparkSession
     folder: str
+    other_folders: Mapping[str, str] | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{(self.other_folders or {}).get(name, self.folder)}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it was delivered, repeated rows included."""

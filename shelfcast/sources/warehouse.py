@@ -8,7 +8,7 @@ from shelfcast.sources import schemas
 from shelfcast.sources.monthly import MonthlyStore
 from shelfcast.sources.schemas import BOOLEAN, INT, STRING, schema
 from shelfcast.sources.scratch import scratch_folder
-from shelfcast.sources.tables import ParquetTable
+from shelfcast.sources.tables import ParquetTable, RawTables
 from shelfcast.sources.trend_history import TrendHistory
 from shelfcast.sources.versions import VersionedTable, Versions
 
@@ -55,6 +55,15 @@ class Warehouse:
         """An empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def raw_tables(self, folder: str) -> RawTables:
+        """The raw tables in a folder, except that the latest extracts landed here take the place of theirs."""
+        landed = {}
+        if till_folder := self.till_extracts.current():
+            landed |= dict.fromkeys(schemas.TILL_TABLES, till_folder)
+        if stock_folder := self.stock_extracts.current():
+            landed |= dict.fromkeys(("leftovers", "new_items"), stock_folder)
+        return RawTables(self.spark, folder, landed)
+
     def models(self, name: str) -> Versions:
         """The versions of the models that are trained and stored together under ``name``."""
         return Versions(self.spark, f"{self.root}/models/{name}")

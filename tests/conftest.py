@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfcast.jobs.models import Split, load_model_rows, train_demand_models
+from shelfcast.jobs.models import Split, stage_model_rows, train_demand_models
 from shelfcast.plans import upstream
 from shelfcast.session import get_session
 from shelfcast.sources.tables import RawTables
@@ -47,6 +47,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def trained(spark, chain_dir) -> SimpleNamespace:
     """The made-up chain's enriched and model rows, the demand models trained on them, and their warehouse."""
     enriched = upstream.stored_enriched_rows(RawTables(spark, chain_dir))
-    rows, store = load_model_rows(upstream.prepare(enriched), Split().span()), Warehouse.scratch(spark)
+    rows, store = stage_model_rows(upstream.prepare(enriched), Split().span()), Warehouse.scratch(spark)
     forecaster, _ = train_demand_models(store, rows)
     return SimpleNamespace(enriched=enriched, rows=rows, forecaster=forecaster, warehouse=store)

@@ -17,6 +17,7 @@ from shelfcast.periods import Period
 from shelfcast.plans import datasets, upstream
 from shelfcast.plans.sql import statement_for
 from shelfcast.session import changed_settings
+from shelfcast.sources.ordered import with_stored_position
 from shelfcast.sources.tables import RawTables, small_table
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import frame, series, values
@@ -126,10 +127,24 @@ def test_shards_hold_an_equal_share_of_each_month_in_random_order(spark, chain_d
         assert_unrelated_to_day(shard, "row_position")
 
 
-def test_shards_keep_all_columns_and_a_rerun_leaves_no_old_shard(spark, chain_dir):
-    warehouse = upstream.with_normalized_panel(RawTables(spark, chain_dir), TRAINING.spanning(HOLDOUT))
-    write_training_shards(warehouse, Period.months("2024-01", "2024-04"))
-    assert warehouse.shards.read().agg(F.max("shard")).first()[0] == 3
-    write_training_shards(warehouse, TRAINING)
-    assert sorted(path.name for path in Path(warehouse.shards.path).glob("shard=*")) == ["shard=1", "shard=2"]
-    assert_same_rows(warehouse.shards.read().drop("shard"), warehouse.normalized.read(TRAINING))
+@pytest.fixture(scope="module")
+def normalized(spark, chain_dir):
+    return upstream.with_normalized_panel(RawTables(spark, chain_dir), TRAINING.spanning(HOLDOUT))
+
+
+def test_shards_keep_all_columns_and_a_rerun_leaves_no_old_shard(normalized):
+    write_training_shards(normalized, Period.months("2024-01", "2024-04"))
+    assert normalized.shards.read().agg(F.max("shard")).first()[0] == 3
+    write_training_shards(normalized, TRAINING)
+    assert sorted(path.name for path in Path(normalized.shards.path).glob("shard=*")) == ["shard=1", "shard=2"]
+    assert_same_rows(normalized.shards.read().drop("shard"), normalized.normalized.read(TRAINING))
+
+
+def test_the_stored_order_of_shards_does_not_depend_on_how_rows_are_split(spark, normalized):
+    def positions():
+        write_training_shards(normalized, TRAINING)
+        return with_stored_position(normalized.shards.read().select(*keys.ROW, "shard"), ["shard"]).toArrow()
+
+    in_few_files = positions()
+    with changed_settings(spark, MANY_SMALL_TASKS):
+        assert_same_rows(positions(), in_few_files)

@@ -85,6 +85,11 @@ def test_no_input_depends_on_the_sales_of_its_own_day_or_later(spark, tmp_path,
     assert len(quiet[0]) == len(INPUT_NAMES) and np.isfinite(busy).all()
 
 
+def test_rows_read_from_the_warehouse_get_the_promotion_from_before_their_period(warehouse, trained):
+    warehouse.prepared.replace(upstream.prepare(trained.enriched))
+    assert_same_rows(jobs.read_model_rows(warehouse, SPLIT.span()), trained.rows)
+
+
 def test_the_encoder_knows_only_the_training_rows(trained):
     encoder, training = trained.forecaster.encoder, SPLIT.training_rows(trained.rows)
     assert_same_rows(encoder.ranges.select(*keys.PAIR), training.select(*keys.PAIR).distinct())
@@ -154,8 +159,8 @@ def test_days_ahead_build_on_each_other_and_beat_a_constant(spark, chain_dir, tr
     assert fed_back[1:] == pytest.approx(predicted[:-1], abs=0.0005)
 
 
-def test_values_beyond_the_slot_limit_share_embeddings(trained):
+def test_values_that_share_a_slot_keep_embeddings_of_their_own(trained):
     learned = learn_embeddings(SPLIT.training_rows(trained.rows), iterations=2, max_slots=4)
     products = learned.where(f"model_name = '{WILL_IT_SELL.name}' AND column_name = 'goods_code_1c'")
     vectors = values(products, "embedding", by=("code",))
-    assert len(vectors) == 10 and vectors[:6] == vectors[4:] and len(set(map(tuple, vectors))) == 4
+    assert len(vectors) == len(set(map(tuple, vectors))) == 10

@@ -68,7 +68,8 @@ def test_a_failed_csv_ingest_keeps_the_earlier_tables(spark, tmp_path, warehouse
     new_items.write_text("shop\n1\n")
     with pytest.raises(ValidationError, match="lacks the columns oper_day"):
         ingest.ingest_stock_exports(exports, str(new_items), warehouse)
-    assert warehouse.stock_extracts.current() == landed.folder
+    assert warehouse.raw_tables("raw").path("leftovers") == landed.path("leftovers")
+    assert warehouse.raw_tables("raw").path("goods") == "raw/goods.parquet"
 
 
 def test_a_month_range_opens_only_its_months_and_tolerates_gaps(spark, tmp_path):
@@ -155,4 +156,4 @@ def test_a_database_extract_lands_each_row_of_the_period_once(spark, tmp_path, w
 
     with pytest.raises(Exception, match="does not exist"):
         ingest.extract_till_tables(TillDatabase(url, table_prefix="gone_"), warehouse, YEAR)
-    assert warehouse.till_extracts.current() == landed.folder
+    assert warehouse.raw_tables("raw").path("goods") == landed.path("goods")

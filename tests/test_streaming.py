@@ -94,6 +94,7 @@ def test_receipts_are_matched_whichever_side_comes_first(spark, tmp_path, wareho
     receipts.land([{}, {"uid_purchase": "r3", "amount": None}])
     lines.land([{"amount": 40}, {"position_order": 2, "amount": 60}, {"uid_purchase": "r2"}])
     assert statuses() == ["balanced", "balanced", "void"]
+    assert "RocksDB" in Path(sales.receipt_status(warehouse).path, "_checkpoint", "offsets", "0").read_text()
 
 
 def test_stock_rows_are_appended_once_or_quarantined(spark, tmp_path, warehouse):
