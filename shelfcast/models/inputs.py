@@ -39,11 +39,15 @@ MODEL_COLUMNS = tuple(
 )
 """The prepared columns that training and scoring need."""
 
-# What is added to recent sales before taking the logarithm. An average of 0 says more than one day of 0.
+# Recent sales in units, on the log scale of the models' scores. An average enters twice: its level
+# tells slow sellers apart, and its volume, which hardly moves below one unit a day, the fast ones.
+_SALES = ("all_sales_count", "till_count")
+_SALES_LAGS = [f"{column}_lag_{rows}" for column in _SALES for rows in features.LAGS[column]]
+_SALES_AVERAGES = [f"{column}_ma_{rows}" for column in _SALES for rows in features.MOVING_AVERAGES[column]]
 _SALES_LEVELS = {
-    f"{column}_{feature}": floor
-    for column in ("all_sales_count", "till_count")
-    for feature, floor in (("ma_7", 0.1), ("ma_30", 0.1), ("lag_1", 1.0), ("lag_7", 1.0))
+    **{f"{name}_level": f"ln(greatest({name}, 0) + 1)" for name in _SALES_LAGS},
+    **{f"{name}_level": f"ln(greatest({name}, 0) + 0.1D)" for name in _SALES_AVERAGES},
+    **{f"{name}_volume": f"2 * ln(greatest({name}, 0) + 2)" for name in _SALES_AVERAGES},
 }
 
 # Unscaled inputs that have no natural bound, with the value that stands for 100%.
@@ -54,7 +58,7 @@ INPUT_NAMES = (
     *SCALED_INPUTS,
     *_PLAIN_INPUTS,
     *_RATE_UNITS,
-    *(f"{name}_level" for name in _SALES_LEVELS),
+    *_SALES_LEVELS,
     *(f"{column}_{target}" for column in features.CATEGORICAL_INPUTS for target in features.TARGETS),
 )
 """What each position of an encoder's ``inputs`` holds."""
@@ -120,8 +124,7 @@ def _numeric_inputs(*, already_scaled: bool = False) -> str:
 
 
 def _with_numbers(ranged: DataFrame) -> DataFrame:
-    levels = ", ".join(f"ln(greatest({name}, 0) + {floor}D)" for name, floor in _SALES_LEVELS.items())
-    numbers = F.expr(f"concat({_numeric_inputs()}, array({levels}))")
+    numbers = F.expr(f"concat({_numeric_inputs()}, array({', '.join(_SALES_LEVELS.values())}))")
     return ranged.withColumns(date_features()).withColumn("inputs", numbers)
 
 
