@@ -38,6 +38,9 @@ PATIENCE = 2
 _VARIANCE = {"binomial": "expected * (1 - expected)", "poisson": "expected"}
 _LONGEST_STEP = {"binomial": 4, "poisson": 2}
 
+# An input that spreads less than this is constant, but for rounding.
+_LEAST_SPREAD = 1e-6
+
 
 @dataclass(frozen=True)
 class Round:
@@ -152,7 +155,7 @@ def _profile(spec: ModelSpec, examples: DataFrame) -> tuple[int, dict[str, float
     profile = examples.groupBy(F.lit(True)).agg(F.count("*").alias("rows"), extent.alias("extent"), *means).first()
     if profile is None:
         raise ValidationError(f"model '{spec.name}' has no rows to learn from")
-    varying = profile.extent.min.toArray() < profile.extent.max.toArray()
+    varying = profile.extent.max.toArray() - profile.extent.min.toArray() > _LEAST_SPREAD
     return profile.rows, {target: profile[target] for target in spec.targets}, varying
 
 

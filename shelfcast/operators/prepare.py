@@ -38,22 +38,21 @@ def prepare_features(
         earlier: Enriched rows from before ``enriched``. Only the last rows of each series are used,
             however long ago they are, and only the columns that features look back on.
     """
-    # Everything that needs no history is settled before the window. That keeps the code which Spark
-    # generates for the wide rows after it small enough for the JVM to compile.
+    inflation_key = ["oper_day", "shop", "subgroup"]
+    inflation = with_inflation(baskets).where(period.holds() & (F.col("day_inflation") != 0))
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _without_default(enriched)))
-    rows = enriched.withColumn("_kept", period.holds() & F.expr(_IN_STOCK) & complete).fillna(_DEFAULTS)
+    kept = period.holds() & F.expr(_IN_STOCK) & complete
+    # All that needs no history is settled before the window. Rows are then never shuffled at their full
+    # width, and the code that Spark generates for the wide rows stays small enough for the JVM to compile.
+    rows = (
+        enriched.join(inflation.select(*inflation_key, "day_inflation"), inflation_key, "left")
+        .withColumns({"_kept": kept, "day_inflation": F.zeroifnull("day_inflation")})
+        .withColumns({name: F.coalesce(name, F.lit(default)) for name, default in _DEFAULTS.items()})
+    )
     if earlier is not None:
         history = newest_rows(earlier.select(*keys.ROW, *features.LAGS), features.HISTORY_ROWS)
         rows = rows.unionByName(history, allowMissingColumns=True)
-    inflation = with_inflation(baskets).where(period.holds() & (F.col("day_inflation") != 0))
-    inflation_key = ["oper_day", "shop", "subgroup"]
-    return (
-        rows.withColumns(series_features(default=0.0))
-        .where("_kept")
-        .drop("_kept")
-        .join(inflation.select(*inflation_key, "day_inflation"), inflation_key, "left")
-        .withColumn("day_inflation", F.zeroifnull("day_inflation"))
-    )
+    return rows.withColumns(series_features(default=0.0)).where("_kept").drop("_kept")
 
 
 def incomplete_rows(enriched: DataFrame) -> DataFrame:

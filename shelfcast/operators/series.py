@@ -98,15 +98,11 @@ def over_full_runs(rows: DataFrame, length: int, aggregates: Mapping[str, Column
     return rows.withColumns({"first_day": first_day, **columns}).where(F.col("first_day").isNotNull())
 
 
-def sliding_sequences(rows: DataFrame, columns: Mapping[str, str], length: int = features.HISTORY_ROWS) -> DataFrame:
-    """Every full run of ``length`` rows, with one array per entry of ``columns`` (array name to source column).
-
-    Arrays are oldest first, and nulls keep their places.
-    """
+def sliding_sequences(rows: DataFrame, columns: Sequence[str], length: int = features.HISTORY_ROWS) -> DataFrame:
+    """Every full run of ``length`` rows, with each of ``columns`` as an array: oldest first, nulls in their places."""
     # ``collect_list`` skips nulls, but not a struct of nulls.
-    steps = F.collect_list(F.struct(*dict.fromkeys(columns.values())))
-    runs = over_full_runs(rows, length, {"_steps": steps})
-    return runs.withColumns({name: F.col("_steps")[source] for name, source in columns.items()}).drop("_steps")
+    runs = over_full_runs(rows, length, {"_steps": F.collect_list(F.struct(*columns))})
+    return runs.withColumns({name: F.col("_steps")[name] for name in columns}).drop("_steps")
 
 
 def missing_days(rows: DataFrame) -> DataFrame:

@@ -60,16 +60,26 @@ def lag_matrix(
     return stock.select(*keys.ROW, series.shifted_values(column, shifts, places).alias("shifted"))
 
 
-def sliding_sequences(spark: SparkSession, data_dir: str, length: int = features.HISTORY_ROWS) -> DataFrame:
-    """Every run of ``length`` rows of a series: its prices, the sales before each step, and the last row's label."""
-    steps = RawTables(spark, data_dir).stock("price", "all_sales_count").select(
+def sliding_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    length: int = features.HISTORY_ROWS,
+    of_each_step: Sequence[tuple[str, str]] = (("prices", "price"),),
+    before_each_step: Sequence[tuple[str, str]] = (("previous_sales", "all_sales_count"),),
+) -> DataFrame:
+    """Every run of ``length`` rows of a series: its prices, the sales before each step, and the last row's label.
+
+    The arrays are given as pairs of name and stock column. Those ``before_each_step`` are shifted by one
+    row, so that they do not hold the day to be predicted.
+    """
+    arrays = dict((*of_each_step, *before_each_step))
+    steps = RawTables(spark, data_dir).stock("all_sales_count", *arrays.values()).select(
         *keys.ROW,
-        F.col("price").cast("double"),
-        F.lag(F.col("all_sales_count").cast("double")).over(series.by_day()).alias("sales_before"),
+        *(F.col(column).cast("double").alias(name) for name, column in of_each_step),
+        *(series.lagged(column, 1).alias(name) for name, column in before_each_step),
         is_sell().alias("is_sell"),
     )
-    runs = series.sliding_sequences(steps, {"prices": "price", "previous_sales": "sales_before"}, length)
-    return runs.select(*keys.ROW, "first_day", "prices", "previous_sales", "is_sell")
+    return series.sliding_sequences(steps, list(arrays), length).select(*keys.ROW, "first_day", *arrays, "is_sell")
 
 
 def _repaired_offers(tables: RawTables) -> DataFrame:

@@ -27,10 +27,10 @@ def sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_export(spark: SparkSession, data_dir: str, period: Period = SALES_PERIOD) -> DataFrame:
     """What each shop sold of each product each day, and how much of it on promotion, as stored by month."""
     warehouse = Warehouse.scratch(spark)
-    export_daily_sales(RawTables(spark, data_dir), warehouse)
+    export_daily_sales(RawTables(spark, data_dir), warehouse, period)
     return warehouse.daily_sales.read().drop("run_no")
 
 

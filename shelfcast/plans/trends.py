@@ -20,10 +20,10 @@ def trend_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_requests(tables["keyword_groups"], tables["trend_responses"], YEAR)
 
 
-def trend_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_history_refresh(spark: SparkSession, data_dir: str, period: Period = YEAR) -> DataFrame:
     """The stored history of search interest per keyword string and day, after a first refresh."""
     tables, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    refresh_trend_history(tables["keyword_groups"], tables["trend_responses"], warehouse)
+    refresh_trend_history(tables["keyword_groups"], tables["trend_responses"], warehouse, period)
     return warehouse.trend_history.read().drop("run_no")
 
 

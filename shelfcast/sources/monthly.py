@@ -83,7 +83,8 @@ class MonthlyStore:
         """Replace, whole, exactly those months in which ``rows`` has a row.
 
         With ``order_by``, a month's files hold its rows in that order when read in name order. The
-        sort is range-partitioned, so a large month is spread over many tasks and files.
+        sort is range-partitioned, so a large month is spread over many tasks and files. Without it the
+        rows are not shuffled again, and each task writes one file for each month that it holds.
         """
         rows = conform(rows, self.schema).withColumn("ym", month_of(self.day_column))
         if order_by:

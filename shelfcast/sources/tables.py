@@ -13,6 +13,8 @@ from shelfcast import keys
 from shelfcast.errors import NotStoredError
 from shelfcast.sources import files, schemas
 
+_MARKER = "_SUCCESS"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any join or union."""
@@ -48,15 +50,18 @@ class ParquetTable:
     partition_by: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
-        """The stored rows; it is an error if the table was never written."""
-        if not files.exists(self.spark, self.path):
-            raise NotStoredError(f"nothing is stored at {self.path}; run the job that writes it first")
+        """The stored rows; it is an error if the table was never written, or only half."""
+        if not files.exists(self.spark, f"{self.path}/{_MARKER}"):
+            raise NotStoredError(f"no complete table is stored at {self.path}; run the job that writes it first")
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table. No partition of an earlier write remains."""
         writer = conform(rows, self.schema).write.option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).parquet(self.path, mode="overwrite")
+        # Spark writes the marker itself, unless the cluster has turned that off.
+        if not files.exists(self.spark, f"{self.path}/{_MARKER}"):
+            files.write_json(self.spark, f"{self.path}/{_MARKER}", {})
 
 
 @dataclass(frozen=True)

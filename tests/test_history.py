@@ -57,8 +57,8 @@ def test_shifts_do_not_wrap_around(spark):
 
 def test_sequences_are_full_runs_in_which_nulls_keep_their_places(spark):
     stock = frame(spark, "leftovers", series(stock=[1, None, 3, 4]) + series(shop=2, stock=[1, 2]))
-    runs = along.sliding_sequences(stock, {"stocks": "stock"}, length=3)
-    assert values(runs, "first_day", "stocks") == [(day(0), [1, None, 3]), (day(1), [None, 3, 4])]
+    runs = along.sliding_sequences(stock, ["stock"], length=3)
+    assert values(runs, "first_day", "stock") == [(day(0), [1, None, 3]), (day(1), [None, 3, 4])]
 
 
 def test_a_missing_day_ends_a_sold_out_spell(spark):

@@ -16,7 +16,7 @@ from shelfcast.models.embeddings import learn_embeddings
 from shelfcast.models.horizon import forecast_ahead
 from shelfcast.models.inputs import INPUT_NAMES, Encoder, model_rows
 from shelfcast.models.model import Model
-from shelfcast.models.sequences import sequence_samples
+from shelfcast.models.sequences import AVERAGED, sequence_samples
 from shelfcast.models.specs import HOW_MANY, WILL_IT_SELL, ModelSpec
 from shelfcast.models.training import mean_loss, train
 from shelfcast.plans import upstream
@@ -140,7 +140,7 @@ def test_sequence_samples_follow_time_and_stay_in_their_series(spark):
     steps = [(day(n), shop, "001", n % 2, [10.0 * shop + n] * width) for shop in days for n in days[shop]]
     table = small_table(spark, steps, "oper_day date, shop int, goods_code string, is_sell int, inputs array<double>")
     samples = values(sequence_samples(table, length=3), "first_day", "is_sell", "inputs")
-    assert samples[1] == (day(2), 1, [17] * width + [14] * width + [12, 13, 17]) and len(samples) == 2
+    assert samples[1] == (day(2), 1, [17] * width + [14] * len(AVERAGED) + [12, 13, 17]) and len(samples) == 2
 
 
 def test_days_ahead_build_on_each_other_and_beat_a_constant(spark, chain_dir, trained):

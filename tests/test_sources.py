@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,8 +19,8 @@ from shelfcast.sources.csv_files import read_csv, read_monthly_csv, write_csv
 from shelfcast.sources.database import TillDatabase
 from shelfcast.sources.monthly import MonthlyStore, read_month_range
 from shelfcast.sources.ordered import with_stored_position
-from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import RawTables
+from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.tables import ParquetTable, RawTables
 from tests.compare import assert_same_rows
 from tests.rows import arrow_table, data_files, day, frame, raw_tables, series, values
 
@@ -132,6 +133,23 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all((shared or "shelfcast-") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_a_half_written_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), schemas.schema(id=schemas.BIGINT))
+    with changed_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.replace(spark.range(3))
+    assert table.read().count() == 3
+    with pytest.raises(Exception, match="stopped midway"):
+        table.replace(spark.range(3).selectExpr("if(id < 2, id, raise_error('stopped midway')) AS id"))
+    with pytest.raises(NotStoredError):
+        table.read()
+
+
 def test_a_database_extract_lands_each_row_of_the_period_once(spark, tmp_path, warehouse):
     slice_edges = [datetime(2024, 1, 1), datetime(2024, 4, 1), datetime(2024, 7, 2)]
     inside = [*slice_edges, datetime(2024, 12, 31, 23, 59, 59, 999999)]
