@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import keys
 from shelfcast.functions.calendar import month_of
-from shelfcast.functions.exact import MONEY_PLACES, QUANTITY_PLACES, total
-from shelfcast.operators.joins import lookup
+from shelfcast.functions.exact import MONEY_PLACES, QUANTITY_PLACES, ticks, total
 
 
 def summarize(lines: DataFrame) -> DataFrame:
-    """Sold lines per month, shop and promotion type, with the type's share of all the shop's takings."""
+    """Sold lines per month, shop and promotion type, with the type's share of all the shop's takings.
+
+    The share is worked out on the sums, of which a shop has one per month and type.
+    """
     promoted = F.col("action_type").isNotNull()
     # Plain lines are needed only for the shop's total, so their ids are kept out of the distinct counts.
     per_type = lines.groupBy(month_of().alias("ym"), "shop", "action_type").agg(
@@ -22,9 +24,9 @@ def summarize(lines: DataFrame) -> DataFrame:
         F.expr(total("amount", MONEY_PLACES)).alias("amount"),
         F.expr(total("discount_value", MONEY_PLACES)).alias("discount_value"),
     )
-    per_shop = per_type.groupBy("ym", "shop").agg(F.expr(total("amount", MONEY_PLACES)).alias("takings"))
-    with_takings = lookup(per_type.where(promoted), per_shop, ("ym", "shop"))
-    return with_takings.withColumn("amount_share", F.try_divide("amount", "takings")).drop("takings")
+    takings = F.expr(f"sum({ticks('amount', MONEY_PLACES)})").over(Window.partitionBy("ym", "shop"))
+    share = F.try_divide(F.expr(ticks("amount", MONEY_PLACES)), takings)
+    return per_type.withColumn("amount_share", share).where(promoted)
 
 
 def uplift(daily_sales: DataFrame) -> DataFrame:
