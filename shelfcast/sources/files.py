@@ -84,14 +84,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file. It appears whole or not at all, so it can mark work as finished."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears whole or not at all, so it can mark work as finished."""
     folder, name = path.rsplit("/", 1)
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     if system.exists(location):
         raise FileExistsError(path)
     with closing(system.create(draft)) as stream:
-        stream.write(bytearray(json.dumps(content, indent=2, default=str), "utf-8"))
+        stream.write(bytearray(content))
     if not system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file, whole or not at all."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
