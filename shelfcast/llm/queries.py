@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import find_benchmark_overlap
 from shelfcast.llm.exact_dedup import group_exact_copies
+from shelfcast.llm.language_id import fit_language_model, identify_languages
+from shelfcast.llm.licenses import scan_licenses
+from shelfcast.llm.line_templates import find_template_lines
 from shelfcast.llm.packing import cut_into_pieces, pack_pieces
+from shelfcast.llm.quality import fit_quality_model, score_quality
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.simhash import group_near_duplicates
+from shelfcast.llm.style_tree import extract_main_text
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +22,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Marks the quarter of the documents, chosen by id, on which language identification is judged."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, as one line, and its length."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    articles = pages.select("page_id", "url", F.array_join("blocks", " ").alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models learned from the labelled documents that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    identified = identify_languages(documents, fit_language_model(documents.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from weak labels alone, and whether to keep it."""
+    documents = read_table(spark, data_dir, "documents")
+    return score_quality(documents, fit_quality_model(documents))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, in hex, and the smallest id that links of 2 bits reach."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
@@ -55,3 +85,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among all whose texts are equal but for white space."""
     return group_exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents, and which lines those were."""
+    cleaned = find_template_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("n_dropped", F.size("dropped_lines").cast("long"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's best-matching licence, or null, and all matches with their coverage and spans."""
+    best = F.get("matches", 0)
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", *(best[name].alias(name) for name in ("license_id", "coverage")), "matches")

@@ -41,7 +41,7 @@ ODD_ROWS = [
     (None, prose("no id", 60)),
     (None, prose("repeated", 60)),
     (None, None),
-    (-7, "Ünïcödé 文字 🙂 \x00 no break <|endoftext|> it's"),
+    (-7, "Ünïcödé 文字 🙂 \x00 no\u00a0break <|endoftext|> it's"),
     (2**62, "12 34 ... 56 !!!"),
     (8, "a" * 30_000),
     (9, "\n".join(prose(line, 90) for line in range(900))),

@@ -18,7 +18,7 @@ from shelfcast.llm.queries import packed_pieces
 from shelfcast.llm.strings import Strings
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
-FRAGMENTS = [" ", " ", "\n", "\t", " ", "　", "a", "the", "É", "文", "🙂", "'s", "'", "12", ".", "<|endoftext|>"]
+FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u3000", "a", "the", "É", "文", "🙂", "'s", "'", "12", ".", "<|endoftext|>"]
 
 
 @cache
