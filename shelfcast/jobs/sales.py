@@ -17,17 +17,17 @@ from shelfcast.sources.warehouse import Warehouse
 STORED_ORDER = ("goods_code_1c", "shop", "oper_day")
 
 
-def resolved_lines(tables: RawTables, period: Period = SALES_PERIOD, positions: DataFrame | None = None) -> DataFrame:
-    """Each sold line with its day, shop, product and units. ``positions`` may replace the table, as a stream."""
-    lines = sales.unpacked_lines(tables["positions"] if positions is None else positions, period)
+def resolved_lines(tables: RawTables, period: Period = SALES_PERIOD) -> DataFrame:
+    """Each sold line with its day, shop, product and units."""
+    lines = sales.unpacked_lines(tables["positions"], period)
     receipts = sales.paid_receipts(tables["purchases"], tables["shops"], period)
     return sales.resolve_lines(lines, receipts, tables["goods"])
 
 
-def promoted_lines(tables: RawTables, period: Period = SALES_PERIOD, positions: DataFrame | None = None) -> DataFrame:
+def promoted_lines(tables: RawTables, period: Period = SALES_PERIOD) -> DataFrame:
     """``resolved_lines`` with the promotion of each."""
     promotions = sales.line_promotions(tables["loy_transactions"], tables["loy_discount_position"], period)
-    return sales.with_promotions(resolved_lines(tables, period, positions), promotions)
+    return sales.with_promotions(resolved_lines(tables, period), promotions)
 
 
 def quarantine_malformed_lines(tables: RawTables, warehouse: Warehouse, period: Period = SALES_PERIOD) -> None:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast import keys
 from shelfcast.functions.calendar import calendar_fields
 from shelfcast.functions.stock import known, row_measures
-from shelfcast.operators.prices import repair_prices, with_product_price_level
+from shelfcast.operators.prices import with_product_price_level
 from shelfcast.operators.sheets import with_holidays, with_rate_in_force, with_weather
-from shelfcast.periods import ALL_TIME, Period
 
 
 def with_day_signals(rows: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -43,22 +42,14 @@ def with_till_sales(rows: DataFrame, daily_sales: DataFrame) -> DataFrame:
 
 
 def enrich_panel(
-    stock: DataFrame,
-    *,
-    sheets: DataFrame,
-    new_items: DataFrame,
-    subgroup_trends: DataFrame,
-    daily_sales: DataFrame,
-    period: Period = ALL_TIME,
+    repaired: DataFrame, *, sheets: DataFrame, new_items: DataFrame, subgroup_trends: DataFrame, daily_sales: DataFrame
 ) -> DataFrame:
-    """The period's stock rows with repaired prices, row measures, calendar, outside signals and till sales.
+    """The stock rows that ``repair_prices`` gives, with row measures, calendar, outside signals and till sales.
 
-    ``stock`` must be the whole export, since a price may be repaired from any day.
     Price levels compare the prices as listed, before the repair. No side table adds or removes a row.
     """
     return (
-        repair_prices(stock, period)
-        .transform(with_novelty, new_items)
+        repaired.transform(with_novelty, new_items)
         .transform(with_till_sales, daily_sales)
         .transform(with_product_price_level, "listed_price")
         .transform(with_search_interest, subgroup_trends)

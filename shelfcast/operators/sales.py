@@ -32,13 +32,17 @@ def paid_receipts(purchases: DataFrame, shops: DataFrame, period: Period) -> Dat
 
 
 def unpacked_lines(positions: DataFrame, period: Period) -> DataFrame:
-    """The lines committed in the period that sell something, with packs counted in single units."""
+    """The lines committed in the period that sell something, with packs counted in single units.
+
+    ``unit_ticks`` holds the units as a whole number of thousandths, which is exact where a double is not.
+    """
     selling = positions.where(period.holds("date_commit") & (F.col("quantity") > 0))
     lines = selling.select(*LINE, "goods_code", "quantity", "amount", "discount_value").distinct()
     return (
         lines.withColumns({"goods_code": base_code(), "pack_size": pack_size()})
         .where(F.col("pack_size").isNotNull())
-        .withColumn("units", F.expr(from_ticks(f"{ticks('quantity', QUANTITY_PLACES)} * pack_size", QUANTITY_PLACES)))
+        .withColumn("unit_ticks", F.expr(f"bigint({ticks('quantity', QUANTITY_PLACES)}) * pack_size"))
+        .withColumn("units", F.expr(from_ticks("unit_ticks", QUANTITY_PLACES)))
         .drop("quantity")
     )
 
@@ -70,10 +74,15 @@ def with_promotions(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     return lookup(lines, promotions, (*_PRINTED_RECEIPT, "position_order"))
 
 
+def promotions_by_line(promotions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``line_promotions`` under the key by which the tills know a line."""
+    return lookup(receipts, promotions, _PRINTED_RECEIPT, "inner").select(*LINE, "action_type")
+
+
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Units, takings, discounts and mean prices per day, shop and product, in all and on promotion.
 
-    Counts and prices are rounded half to even from the exact sums. ``lines`` may be a stream.
+    Counts and prices are rounded half to even from the exact sums.
     """
     units, paid = ticks("units", QUANTITY_PLACES), ticks("amount", MONEY_PLACES)
     totals = lines.groupBy(*keys.PAIR_DAY).agg(

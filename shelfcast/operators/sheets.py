@@ -9,6 +9,7 @@ from shelfcast.functions.calendar import dotted_date, iso_date, working_day_flag
 
 _HOLIDAY_FLAGS = ("holiday", "pre_holiday", "rescheduled_working_day")
 _MEASURES = ("usd", "tavg", "prcp")
+_LONGEST_FILLED_GAP = 31
 
 
 def _dated(day_sheets: DataFrame) -> DataFrame:
@@ -69,16 +70,22 @@ def with_quoted_rate(rows: DataFrame, sheets: DataFrame) -> DataFrame:
 def with_rate_in_force(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """Add ``currency_rate``: the latest usable quote up to the day, or the first one for earlier days.
 
-    Gaps are filled once, on the calendar, so a row's rate does not depend on which days its series
-    has. The rate is null only if there is no usable quote at all.
+    Gaps are filled once, on the calendar, so a row's rate does not depend on which days its series has.
+    Days in a gap of over a month are looked up among the few quotes that start one, so a mistyped year adds
+    no rows. The rate is null only if there is no usable quote at all.
     """
-    quotes = _sheet(sheets, "currency", "sheet", "usd").where("usd <> 0")
     next_quote = F.lead("oper_day").over(Window.partitionBy("sheet").orderBy("oper_day"))
-    in_force = quotes.withColumn("last_day", F.coalesce(F.date_sub(next_quote, 1), "oper_day")).select(
-        F.explode(F.sequence("oper_day", "last_day")).alias("oper_day"), F.col("usd").alias("currency_rate")
+    is_soon = F.datediff(next_quote, "oper_day") <= _LONGEST_FILLED_GAP
+    quotes = _sheet(sheets, "currency", "sheet", "usd").where("usd <> 0")
+    quotes = quotes.withColumn("last_day", F.when(is_soon, F.date_sub(next_quote, 1)))
+    in_force = quotes.selectExpr(
+        "explode(sequence(oper_day, coalesce(last_day, oper_day))) AS oper_day", "usd AS currency_rate"
+    )
+    lasting = quotes.selectExpr(
+        "min_by(usd, oper_day) AS first",
+        "sort_array(collect_list(if(last_day IS NULL, struct(oper_day, usd), NULL))) AS quotes",
     )
-    ends = quotes.selectExpr(
-        "struct(min(oper_day) AS first_day, min_by(usd, oper_day) AS first, max_by(usd, oper_day) AS last)"
-    ).scalar()
-    beyond_quotes = F.when(F.col("oper_day") < ends["first_day"], ends["first"]).otherwise(ends["last"])
-    return _join_by_day(rows, in_force).withColumn("currency_rate", F.coalesce("currency_rate", beyond_quotes))
+    lasting = lasting.selectExpr("struct(quotes.oper_day AS days, array_prepend(quotes.usd, first) AS rates)").scalar()
+    place = F.array_position(F.sort_array(F.array_append(lasting["days"], F.col("oper_day"))), F.col("oper_day"))
+    rate = F.coalesce("currency_rate", F.element_at(lasting["rates"], place.cast("int")))
+    return _join_by_day(rows, in_force).withColumn("currency_rate", rate)

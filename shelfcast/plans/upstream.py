@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 
 from shelfcast import features, keys
 from shelfcast.defaults import YEAR
+from shelfcast.jobs.datasets import write_training_shards
 from shelfcast.jobs.sales import promoted_lines
+from shelfcast.jobs.scaling import build_normalized_features
 from shelfcast.operators import baskets, sales, scaling, sheets, trends
 from shelfcast.operators.enrich import enrich_panel
 from shelfcast.operators.prepare import prepare_features
 from shelfcast.operators.prices import repair_prices
 from shelfcast.periods import ALL_TIME, Period
+from shelfcast.session import run_together
 from shelfcast.sources import schemas
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RawTables, conform
@@ -49,13 +52,16 @@ def offers(tables: RawTables, period: Period = ALL_TIME) -> DataFrame:
 
 def enriched_rows(tables: RawTables, period: Period = ALL_TIME) -> DataFrame:
     """The enriched panel of a period."""
+    return _enriched(tables, repair_prices(tables["leftovers"], period), daily_sales(tables))
+
+
+def _enriched(tables: RawTables, repaired: DataFrame, till_sales: DataFrame) -> DataFrame:
     panel = enrich_panel(
-        tables["leftovers"],
+        repaired,
         sheets=day_sheets(tables),
         new_items=tables["new_items"],
         subgroup_trends=subgroup_trends(tables),
-        daily_sales=daily_sales(tables),
-        period=period,
+        daily_sales=till_sales,
     )
     return conform(panel, schemas.ENRICHED)
 
@@ -74,11 +80,18 @@ def prepare(enriched: DataFrame, period: Period = ALL_TIME) -> DataFrame:
 def prepared_rows(tables: RawTables, period: Period = ALL_TIME) -> DataFrame:
     """The prepared panel of a period, with all earlier days as its history.
 
-    It is one plan without a stored step, so Spark computes only the columns that the caller uses.
+    Prices are repaired once, for the baskets and the panel. The till sales are summed meanwhile.
     """
     history = Period(end=period.end)
-    shop_baskets = baskets.shop_baskets(offers(tables, history))
-    return conform(prepare_features(enriched_rows(tables, history), shop_baskets, period), schemas.PREPARED)
+    repaired, till_sales = run_together(
+        tables.spark,
+        [
+            lambda: materialize(repair_prices(tables["leftovers"], history), "repaired"),
+            lambda: materialize(daily_sales(tables).where(history.holds()), "sales"),
+        ],
+    )
+    shop_baskets = baskets.shop_baskets(repaired.selectExpr(*keys.ROW, "subgroup", "double(price) AS price"))
+    return conform(prepare_features(_enriched(tables, repaired, till_sales), shop_baskets, period), schemas.PREPARED)
 
 
 def with_prepared_panel(tables: RawTables) -> Warehouse:
@@ -105,3 +118,11 @@ def with_normalized_panel(tables: RawTables, period: Period) -> Warehouse:
     warehouse = Warehouse.scratch(tables.spark)
     warehouse.normalized.replace(normalized_rows(tables, schemas.NORMALIZED.names, period), period)
     return warehouse
+
+
+def with_training_shards(tables: RawTables, period: Period) -> Warehouse:
+    """A scratch warehouse that holds the prepared panel, its ranges, the period normalized, and the shards."""
+    warehouse = with_prepared_panel(tables)
+    build_normalized_features(warehouse, period)
+    write_training_shards(warehouse)
+    return warehouse

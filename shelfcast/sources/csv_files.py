@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, StructField, StructType
 
 from shelfcast.errors import ValidationError
 from shelfcast.periods import ALL_TIME, Period
@@ -30,8 +30,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, multi_line:
     """Read an uncompressed CSV file, or a folder of them, binding columns by header name.
 
     Empty values become null, and a value that does not fit its declared type fails the read. A file
-    whose values may span lines has to be read by one task; if none does, turn ``multi_line`` off and
-    Spark splits a large file over many.
+    whose values may span lines has to be parsed by one task, and its rows are then spread over many. If
+    no value does, turn ``multi_line`` off and Spark splits the file itself.
     """
     header = _header(spark, path)
     if not header:
@@ -41,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, multi_line:
     # Spark binds a schema by position, so the file is read in its own order and converted by name.
     as_text = schemas.schema(schemas.typed(schemas.STRING, *header))
     rows = spark.read.options(**READ_OPTIONS).csv(path, schema=as_text, multiLine=multi_line)
-    return rows.select(*map(_strict_cast, schema))
+    return (rows.hint("rebalance") if multi_line else rows).select(*map(_strict_cast, schema))
 
 
 def read_monthly_csv(
@@ -61,13 +61,17 @@ def _header(spark: SparkSession, export: str) -> tuple[str, ...]:
     return ()
 
 
+def _whole_value_pattern(kind: DataType) -> str | None:
+    if isinstance(kind, DecimalType):
+        return f"[+-]?[0-9]*([.][0-9]{{0,{kind.scale}}}0*)?"
+    return "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" if isinstance(kind, DateType) else None
+
+
 def _strict_cast(field: StructField) -> Column:
     """Spark's own CSV conversion would read ``1,5`` as 15, round away decimal places, and take a year for a day."""
     text, kind = f"`{field.name}`", field.dataType.simpleString()
     value = f"try_cast({text} AS {kind})"
-    if isinstance(field.dataType, DecimalType):
-        value = f"CASE WHEN {text} NOT RLIKE '[.][0-9]{{{field.dataType.scale}}}0*[1-9]' THEN {value} END"
-    elif isinstance(field.dataType, DateType):
-        value = f"CASE WHEN {text} RLIKE '[0-9]+-[0-9]+-[0-9]+' THEN {value} END"
+    if pattern := _whole_value_pattern(field.dataType):
+        value = rf"CASE WHEN {text} RLIKE r'\A *({pattern}) *\z' THEN {value} END"
     failure = f"raise_error(concat('column {field.name}: \"', {text}, '\" does not fit {kind}'))"
     return F.expr(f"CASE WHEN {text} <> '' THEN coalesce({value}, {failure}) END AS {text}")

@@ -20,25 +20,36 @@ from shelfcast.sources.tables import ParquetTable, conform, empty_table
 # A monthly output is a file or folder named 2024-01, 2024-01.<extension> or ym=2024-01.
 _OUTPUT_NAME = re.compile(r"(?:ym=)?([0-9]{4}-(?:0[1-9]|1[0-2]))(?:\.\w+)?")
 
+# Is there once a write has succeeded. The folder alone may be what a failed first write left behind.
+_MARKER = "_COMPLETE"
+
 
 @dataclass(frozen=True)
 class MonthlyStore:
     """A Parquet table with one ``ym=YYYY-MM`` folder per month of ``day_column``.
 
     Attributes:
-        sparse: A month without rows is an ordinary result, as it is in a quarantine.
+        few_files: Shuffle rows by month before writing them, so that files are few and of even size.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     day_column: str = "oper_day"
-    sparse: bool = False
+    few_files: bool = False
+
+    def exists(self) -> bool:
+        """Whether the store was ever written successfully, if only with no rows."""
+        return files.exists(self.spark, f"{self.path}/{_MARKER}")
 
     def months(self, period: Period = ALL_TIME) -> list[str]:
         """The stored months that touch the period, oldest first."""
         return [month for month in files.partition_values(self.spark, self.path, "ym") if period.touches(month)]
 
+    def file_names(self, period: Period = ALL_TIME) -> dict[str, list[str]]:
+        """The files of each stored month that touches the period. Every write gives its files new names."""
+        return {month: files.list_names(self.spark, self._folder(month)) for month in self.months(period)}
+
     def read(self, period: Period = ALL_TIME, *, skip_unreadable: bool = False) -> DataFrame:
         """The rows of the period. Files of other months are neither listed nor opened."""
         rows = self.read_months(self.months(period), skip_unreadable=skip_unreadable)
@@ -46,7 +57,7 @@ class MonthlyStore:
 
     def read_months(self, months: Sequence[str], *, skip_unreadable: bool = False) -> DataFrame:
         """All rows of the given stored months."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             raise NotStoredError(f"nothing is stored at {self.path}; run the job that writes it first")
         reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", skip_unreadable)
         return reader.parquet(*map(self._folder, months))
@@ -64,33 +75,35 @@ class MonthlyStore:
     def replace(self, rows: DataFrame, period: Period = ALL_TIME, *, order_by: Sequence[str] = ()) -> None:
         """Store the period's ``rows`` in place of those stored before, and leave every other day as it is.
 
-        Months outside the period keep their files. A stored month for which there are no rows any more
-        becomes empty if the period has both ends or the store is sparse. Otherwise it stays, since the
-        input may simply no longer reach that far back.
+        Months outside the period keep their files. A month inside it for which there are no rows any more
+        becomes empty, so give the period a start if the input no longer reaches back to the oldest months.
         """
         rows = conform(rows, self.schema).where(period.holds(self.day_column))
-        former_files = {month: self._files(month) for month in self.months(period)}
+        former_files = self.file_names(period)
         if cut_months := [month for month in former_files if not period.covers(month)]:
             outside = self.read_months(cut_months).where(~period.holds(self.day_column))
             rows = rows.unionByName(materialize(outside, "kept-days"))
         self.write_months(rows, order_by=order_by)
-        if self.sparse or (period.start and period.end):
-            for month, names in former_files.items():
-                if names and self._files(month) == names:
-                    self._write_empty(month)
+        for month, names in self.file_names(period).items():
+            if names and names == former_files.get(month):
+                self._write_empty(month)
 
     def write_months(self, rows: DataFrame, *, order_by: Sequence[str] = ()) -> None:
         """Replace, whole, exactly those months in which ``rows`` has a row.
 
         With ``order_by``, a month's files hold its rows in that order when read in name order. The
-        sort is range-partitioned, so a large month is spread over many tasks and files. Without it the
-        rows are not shuffled again, and each task writes one file for each month that it holds.
+        sort is range-partitioned, so a large month is spread over many tasks and files. Without it and
+        ``few_files``, rows are not shuffled again, and each task writes a file for each month that it holds.
         """
         rows = conform(rows, self.schema).withColumn("ym", month_of(self.day_column))
         if order_by:
             rows = rows.orderBy("ym", *order_by)
+        elif self.few_files:
+            rows = rows.hint("rebalance", "ym")
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="ym")
+        if not self.exists():
+            files.write_json(self.spark, f"{self.path}/{_MARKER}", {})
 
     def _write_empty(self, month: str) -> None:
         """Without rows, a partitioned write leaves no file, where a plain one would leave an empty file."""
@@ -100,9 +113,6 @@ class MonthlyStore:
     def _folder(self, month: str) -> str:
         return f"{self.path}/ym={month}"
 
-    def _files(self, month: str) -> list[str]:
-        return files.list_names(self.spark, self._folder(month))
-
 
 def read_monthly_outputs(
     spark: SparkSession,

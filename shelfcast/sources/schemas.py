@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
     DecimalType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -105,6 +107,11 @@ KEYWORD_GROUPS = schema(subgroup=STRING, keywords=STRING)
 TREND_RESPONSES = schema(
     keywords=STRING, window_start=DATE, trend_date=DATE, keyword=STRING, score=INT, is_partial=BOOLEAN
 )
+PROMO_PLAN = schema(oper_day=DATE, shop=BIGINT, goods_code_1c=STRING, action_type=STRING)
+DAY_OUTLOOK = schema(
+    schema(issued_day=DATE, oper_day=DATE),
+    picked(DAY_SHEETS, "tavg", "prcp", "holiday", "pre_holiday", "rescheduled_working_day"),
+)
 
 TILL_TABLES = {
     "purchases": PURCHASES,
@@ -121,6 +128,8 @@ RAW_TABLES = {
     "day_sheets": DAY_SHEETS,
     "keyword_groups": KEYWORD_GROUPS,
     "trend_responses": TREND_RESPONSES,
+    "promo_plan": PROMO_PLAN,
+    "day_outlook": DAY_OUTLOOK,
 }
 
 _SALES_FIGURES = schema(
@@ -168,8 +177,18 @@ RANGES = schema(
     typed(DOUBLE, *(f"{name}_{bound}" for name in features.SCALED for bound in ("min", "max"))),
 )
 VOCABULARIES = schema(column_name=STRING, value=STRING, code=INT, row_count=BIGINT)
+CATEGORY_VECTORS = schema(
+    column_name=STRING, value=STRING, known_on=DATE, row_count=BIGINT, vector=ArrayType(FloatType())
+)
 
 _ROW = schema(oper_day=DATE, shop=BIGINT, goods_code=STRING)
 _PREDICTED = typed(DOUBLE, *(f"{target}_predicted" for target in features.TARGETS))
 SCORES = schema(_ROW, _PREDICTED)
 PREDICTIONS = schema(_ROW, schema(is_sell=INT, all_sales_count=DOUBLE), _PREDICTED)
+MODEL_SCORES = schema(schema(model_name=STRING, target=STRING), _ROW, actual=DOUBLE, predicted=DOUBLE)
+PROMOTION_FORECASTS = schema(
+    _ROW,
+    schema(action_type=STRING, all_sales_count=DOUBLE),
+    _PREDICTED,
+    typed(DOUBLE, "is_sell_unpromoted", "all_sales_count_unpromoted"),
+)

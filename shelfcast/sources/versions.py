@@ -23,13 +23,19 @@ class Versions:
     spark: SparkSession
     path: str
 
+    def folder(self, number: int) -> str:
+        """Where a version lies."""
+        return f"{self.path}/version={number}"
+
+    def current_number(self) -> int | None:
+        """The number of the newest complete version, if there is one."""
+        numbers = reversed(self._numbers())
+        return next((n for n in numbers if files.exists(self.spark, f"{self.folder(n)}/{_MARKER}")), None)
+
     def current(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        for number in reversed(self._numbers()):
-            folder = f"{self.path}/version={number}"
-            if files.exists(self.spark, f"{folder}/{_MARKER}"):
-                return folder
-        return None
+        number = self.current_number()
+        return None if number is None else self.folder(number)
 
     def require_current(self) -> str:
         """The folder of the newest complete version; it is an error if there is none."""
@@ -38,13 +44,20 @@ class Versions:
             raise NotStoredError(f"no complete version is stored at {self.path}")
         return folder
 
+    def next_number(self) -> int:
+        """The number of a version that does not exist yet."""
+        return max(self._numbers(), default=0) + 1
+
+    def publish(self, number: int) -> None:
+        """Mark a version as complete. Until then it is never current."""
+        files.write_json(self.spark, f"{self.folder(number)}/{_MARKER}", {"version": number})
+
     @contextmanager
     def new(self) -> Iterator[str]:
         """A fresh folder to fill. It becomes current only if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
-        folder = f"{self.path}/version={number}"
-        yield folder
-        files.write_json(self.spark, f"{folder}/{_MARKER}", {"version": number})
+        number = self.next_number()
+        yield self.folder(number)
+        self.publish(number)
 
     def _numbers(self) -> list[int]:
         return files.partition_numbers(self.spark, self.path, "version")

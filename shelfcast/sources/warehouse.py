@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast.sources import schemas
 from shelfcast.sources.monthly import MonthlyStore
@@ -14,42 +15,46 @@ from shelfcast.sources.versions import VersionedTable, Versions
 
 
 class Warehouse:
-    """The stored outputs of all jobs, under one root folder."""
+    """The stored outputs of all jobs, under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With ``few_files``, monthly outputs are shuffled once more to get few and large files. That pays where many
+    tasks write many months at once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, few_files: bool = False) -> None:
         self.spark = spark
         self.root = root
+        self.few_files = few_files
 
         self.till_extracts = Versions(spark, f"{root}/till_extracts")
         self.stock_extracts = Versions(spark, f"{root}/stock_extracts")
         self.day_sheets = ParquetTable(spark, f"{root}/day_sheets", schemas.CLEAN_SHEETS)
-        self.sorted_stock = MonthlyStore(spark, f"{root}/sorted_stock", schemas.LEFTOVERS)
-        self.daily_sales = MonthlyStore(spark, f"{root}/daily_sales", schema(schemas.DAILY_SALES, run_no=INT))
+        self.sorted_stock = self._monthly("sorted_stock", schemas.LEFTOVERS)
+        self.daily_sales = self._monthly("daily_sales", schema(schemas.DAILY_SALES, run_no=INT))
         self.trend_history = TrendHistory(spark, f"{root}/trend_history")
         self.subgroup_trends = ParquetTable(spark, f"{root}/subgroup_trends", schemas.SUBGROUP_TRENDS)
 
-        self.enriched = MonthlyStore(spark, f"{root}/enriched", schemas.ENRICHED)
-        self.baskets = MonthlyStore(spark, f"{root}/baskets", schemas.BASKETS, sparse=True)
-        self.prepared = MonthlyStore(spark, f"{root}/prepared", schemas.PREPARED)
+        self.enriched = self._monthly("enriched", schemas.ENRICHED)
+        self.prepared = self._monthly("prepared", schemas.PREPARED)
         self.ranges = VersionedTable(spark, f"{root}/ranges", schemas.RANGES)
-        self.normalized = MonthlyStore(spark, f"{root}/normalized", schemas.NORMALIZED)
-        self.normalized_new = MonthlyStore(
-            spark, f"{root}/normalized_new", schema(schemas.NORMALIZED, known_series=BOOLEAN)
-        )
+        self.normalized = self._monthly("normalized", schemas.NORMALIZED)
+        self.normalized_new = self._monthly("normalized_new", schema(schemas.NORMALIZED, known_series=BOOLEAN))
 
         self.shards = ParquetTable(spark, f"{root}/shards", schema(schemas.NORMALIZED, shard=INT), ("shard",))
         self.vocabularies = VersionedTable(spark, f"{root}/vocabularies", schemas.VOCABULARIES, ("column_name",))
-        self.predictions = MonthlyStore(spark, f"{root}/predictions", schemas.PREDICTIONS)
+        self.predictions = self._monthly("predictions", schemas.PREDICTIONS)
+        self.promotion_forecasts = self._monthly("promotion_forecasts", schemas.PROMOTION_FORECASTS)
         self.progress = Versions(spark, f"{root}/progress")
 
-        self.rejected_lines = MonthlyStore(
-            spark, f"{root}/quarantine/lines", schemas.POSITIONS, "date_commit", sparse=True
-        )
+        self.rejected_lines = self._monthly("quarantine/lines", schemas.POSITIONS, "date_commit")
         self.rejected_sheet_rows = ParquetTable(spark, f"{root}/quarantine/sheet_rows", schemas.DAY_SHEETS)
-        self.incomplete_rows = MonthlyStore(
-            spark, f"{root}/quarantine/incomplete_rows", schema(schemas.ENRICHED, null_columns=STRING), sparse=True
+        self.incomplete_rows = self._monthly(
+            "quarantine/incomplete_rows", schema(schemas.ENRICHED, null_columns=STRING)
         )
 
+    def _monthly(self, name: str, columns: StructType, day_column: str = "oper_day") -> MonthlyStore:
+        return MonthlyStore(self.spark, f"{self.root}/{name}", columns, day_column, self.few_files)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts as long as the application."""
@@ -65,9 +70,13 @@ class Warehouse:
         return RawTables(self.spark, folder, landed)
 
     def models(self, name: str) -> Versions:
-        """The versions of the models that are trained and stored together under ``name``."""
+        """The versions of the model of that name."""
         return Versions(self.spark, f"{self.root}/models/{name}")
 
+    def model_scores(self, name: str) -> MonthlyStore:
+        """The predictions of the model of that name."""
+        return self._monthly(f"model_scores/{name}", schemas.MODEL_SCORES)
+
     def stream_path(self, name: str) -> str:
         """The folder for a streaming job's output and checkpoint."""
         return f"{self.root}/streams/{name}"

@@ -40,6 +40,8 @@ _DEFAULTS = {
         "keywords": "green, black", "keyword": "green",
         "window_start": date(2024, 1, 1), "trend_date": date(2024, 1, 1),
     },
+    "promo_plan": {"oper_day": date(2024, 1, 1), "shop": 1, "goods_code_1c": "P1", "action_type": "DISCOUNT"},
+    "day_outlook": {"issued_day": date(2024, 1, 1), "oper_day": date(2024, 1, 2)},
 }
 A_RATE = {"sheet": "currency", "date_text": "1.1.2024", "usd": 450}
 

@@ -44,7 +44,7 @@ def write_small_chain(folder: Path) -> str:
         random.shuffle(rows)
     shops = [{"shop_number": 100 + shop, "shop": shop} for shop in SHOPS] + [{"shop_number": 201, "shop": 1}]
     goods = [{"goods_code": code, "goods_code_1c": product} for code, product in _PRODUCTS.items() if code != "008"]
-    return write_tables(folder, shops=shops, goods=goods, day_sheets=_sheets(random), **tables)
+    return write_tables(folder, shops=shops, goods=goods, day_sheets=_sheets(random), **tables, **_plans(random))
 
 
 def _with_nulls(random: Random, row: dict, share: float = 0.01) -> dict:
@@ -148,6 +148,24 @@ def _sheets(random: Random) -> list[dict]:
     return [{"row_no": number, **row} for number, row in enumerate(rows)]
 
 
+def _plans(random: Random) -> dict[str, list[dict]]:
+    promotions = [
+        {"oper_day": day(n), "shop": shop, "goods_code_1c": product, "action_type": random.choice(_PROMOTIONS)}
+        for n in range(380)
+        for shop in SHOPS
+        for product in sorted(set(_PRODUCTS.values()))
+        if random.random() < 0.2
+    ]
+    outlook = [
+        {"issued_day": day(n), "oper_day": day(n + ahead), "tavg": random.choice((None, n / 10)), "prcp": ahead}
+        | {name: random.choice((0, 0, 1, None)) for name in _HOLIDAY_FLAGS}
+        for n in range(350, 366)
+        for ahead in range(1, 11)
+        if random.random() < 0.3
+    ]
+    return {"promo_plan": promotions + promotions[::9], "day_outlook": outlook + outlook[::9]}
+
+
 def _responses(random: Random) -> list[dict]:
     return [
         {

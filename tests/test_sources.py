@@ -50,7 +50,8 @@ def test_a_single_csv_file_from_a_spreadsheet(spark, tmp_path):
 @pytest.mark.parametrize(
     ("kind", "text"),
     [(schemas.PRICE, '"1,5"'), (schemas.PRICE, "1.005"), (schemas.BIGINT, "1.5"), (schemas.DATE, "2024-02-30"),
-     (schemas.DATE, "2024"), (schemas.PRICE, "12345678901")],
+     (schemas.DATE, "2024"), (schemas.PRICE, "12345678901"), (schemas.DATE, "2024-01-05 garbage"),
+     (schemas.PRICE, "1e-3"), (schemas.PRICE, "12345e-3"), (schemas.PRICE, ".")],
 )
 def test_a_csv_value_that_does_not_fit_fails_the_read(spark, tmp_path, kind, text):
     (tmp_path / "data.csv").write_text(f"value\n{text}\n")
@@ -58,6 +59,15 @@ def test_a_csv_value_that_does_not_fit_fails_the_read(spark, tmp_path, kind, tex
         read_csv(spark, str(tmp_path / "data.csv"), schemas.schema(value=kind)).collect()
 
 
+def test_csv_rows_leave_the_parsing_task_before_they_are_converted(spark, tmp_path, capsys):
+    (tmp_path / "data.csv").write_text("value\n-.5\n+7.\n1.2500\n")
+    rows = read_csv(spark, str(tmp_path / "data.csv"), schemas.schema(value=schemas.PRICE))
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("does not fit") < plan.index("Exchange RoundRobin") < plan.index("FileScan csv")
+    assert values(rows, "value") == [-0.5, 1.25, 7]
+
+
 def test_a_failed_csv_ingest_keeps_the_earlier_tables(spark, tmp_path, warehouse):
     exports, new_items = str(tmp_path / "exports"), tmp_path / "new.csv"
     write_csv(frame(spark, "leftovers", [{}]), f"{exports}/2024-01")
@@ -97,8 +107,16 @@ def test_replacing_a_period_keeps_other_days_and_clears_emptied_months(spark, tm
     store.replace(frame(spark, "leftovers", [{"oper_day": day(n)} for n in (2, 21)]), Period(day(10), day(80)))
     assert values(store.read(), "oper_day") == [day(1), day(21), day(85)]
 
+    store.replace(frame(spark, "leftovers", [{"oper_day": day(40)}]), Period(start=day(31)))
+    assert values(store.read(), "oper_day") == [day(1), day(21), day(40)]
     store.replace(frame(spark, "leftovers", [{"oper_day": day(70)}]))
-    assert values(store.read(), "oper_day") == [day(1), day(21), day(70)]
+    assert values(store.read(), "oper_day") == [day(70)]
+
+
+def test_a_store_with_few_files_gathers_each_month(spark, tmp_path):
+    store = MonthlyStore(spark, str(tmp_path), schemas.LEFTOVERS, few_files=True)
+    store.replace(frame(spark, "leftovers", series(price=[1] * 60)).repartition(6, "oper_day"))
+    assert list(map(len, store.file_names().values())) == [1, 1]
 
 
 def test_sorted_months_read_in_file_name_order_are_in_series_order(spark, chain_dir, warehouse):
