@@ -1,4 +1,4 @@
-"""Joining an aggregate onto rows whose keys may be very unevenly spread."""
+"""Joins whose keys may be very unevenly spread, or whose sides differ greatly in size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The 8-byte hashes of at most this many keys are broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left", *, match_nulls: bool = False
@@ -26,3 +29,14 @@ def lookup(
     renamed = {name: f"_key_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """A large ``table`` cut down to the keys of a few ``rows``, of which there are at most ``row_count``.
+
+    Up to ``MAX_BROADCAST_KEYS``, that happens in the table's scan, before any shuffle. Beyond it, it is an
+    ordinary semi join. Keys are compared by hash, so very rarely all rows of another key come along too.
+    """
+    wanted = rows.select(F.xxhash64(*key).alias("_wanted"))
+    wanted = F.broadcast(wanted) if row_count <= MAX_BROADCAST_KEYS else wanted.distinct().hint("rebalance")
+    return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

@@ -102,15 +102,20 @@ def _silent_days(strings: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def interest_by_subgroup(keyword_groups: DataFrame, history: DataFrame) -> DataFrame:
-    """Each subgroup with the history of its keyword string, or one empty row if it has none.
+def for_each_subgroup(subgroups: DataFrame, per_day: DataFrame) -> DataFrame:
+    """Rows per keyword string and ``trend_date``, repeated for each subgroup that has the string.
 
     A string that very many subgroups share is small going into the join and large coming out, which
     adaptive execution cannot see. So the join is also keyed by the day of the month, to spread it.
     """
+    spread, key = subgroups.withColumn("_day", F.expr("explode(sequence(1, 31))")), ["keywords", "_day"]
+    return spread.join(per_day.withColumn("_day", F.dayofmonth("trend_date")), key).drop("_day")
+
+
+def interest_by_subgroup(keyword_groups: DataFrame, history: DataFrame) -> DataFrame:
+    """Each subgroup with the history of its keyword string, or one empty row if it has none."""
     subgroups = keyword_groups.select("subgroup", "keywords").distinct()
-    spread = subgroups.withColumn("day_of_month", F.expr("explode(sequence(1, 31))"))
-    answered = spread.join(history.withColumn("day_of_month", F.dayofmonth("trend_date")), ["keywords", "day_of_month"])
+    answered = for_each_subgroup(subgroups, history)
     without_history = subgroups.join(history.select("keywords").distinct(), "keywords", "left_anti")
     return answered.unionByName(without_history, allowMissingColumns=True).selectExpr(
         "subgroup", "keywords", "trend_date AS oper_day", "average_trend", "trend_growth_rate"

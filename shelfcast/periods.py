@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -83,3 +84,12 @@ class Period:
 
 
 ALL_TIME = Period()
+
+
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date or timestamp column falls on one of the days, as ranges that Parquet can skip by."""
+    days = set(days)
+    firsts = sorted(day for day in days if day - ONE_DAY not in days)
+    lasts = sorted(days - {day - ONE_DAY for day in days})
+    ranges = (f"`{column}` >= DATE'{first}' AND `{column}` < DATE'{last}' + 1" for first, last in zip(firsts, lasts))
+    return F.expr(" OR ".join(["false", *ranges]))

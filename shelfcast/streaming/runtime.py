@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,7 @@ from shelfcast.functions.calendar import month_of
 from shelfcast.session import changed_settings
 from shelfcast.sources.monthly import MonthlyStore
 from shelfcast.sources.tables import conform
+from shelfcast.streaming.upserts import KeyedTable
 
 # Without a watermark the state has an entry per key ever seen. RocksDB keeps it on disk instead of the
 # heap, and with a changelog a batch uploads only what it changed. The session's own settings win.
@@ -25,10 +27,7 @@ _STATE_SETTINGS = {
 
 
 def landed_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land anywhere below a folder, as a stream.
-
-    ``files_per_batch`` bounds a batch, and with it the rows that one hot key can send to one task.
-    """
+    """The Parquet files that land anywhere below a folder, as a stream of at most ``files_per_batch`` a time."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.parquet(folder)
 
@@ -44,6 +43,23 @@ def on_each_batch(
     return _start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), output_path, every)
 
 
+def first_deliveries(arrived: DataFrame, seen: KeyedTable, batch: int) -> DataFrame:
+    """The rows of a batch that are no copies, which are added to ``seen``.
+
+    Unlike a stream's own de-duplication, this drops copies before it shuffles, and it looks only at the seen
+    rows of the batch's days. No row is ever too late.
+    """
+    earlier = seen.sharing(arrived, seen.key, before_batch=batch)
+    return seen.upsert(conform(arrived, seen.schema).distinct().exceptAll(earlier), batch)
+
+
+def append_batch(rows: DataFrame, store: MonthlyStore, batch: int) -> None:
+    """Add a batch's rows to a store that no other job writes, in place of any from an earlier try."""
+    rows = conform(rows, store.schema).withColumns({"ym": month_of(store.day_column), "batch": F.lit(batch)})
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(store.path, mode="overwrite", partitionBy=["ym", "batch"])
+
+
 def append_by_month(stream: DataFrame, store: MonthlyStore, every: str | None) -> StreamingQuery:
     """Start appending to a store that no other job writes, each row exactly once. Read it with ``appended_rows``."""
     rows = conform(stream, store.schema).withColumn("ym", month_of(store.day_column))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,16 +13,23 @@ from pyspark.sql.types import DecimalType
 from shelfcast import keys
 from shelfcast.defaults import SALES_PERIOD
 from shelfcast.functions.calendar import month_of
+from shelfcast.functions.text import base_code
 from shelfcast.operators import sales
+from shelfcast.operators.joins import narrowed
 from shelfcast.periods import Period
 from shelfcast.session import run_together
-from shelfcast.sources import files, schemas
+from shelfcast.sources import schemas
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import RawTables
+from shelfcast.sources.tables import RawTables, empty_table
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.runtime import on_each_batch
+from shelfcast.streaming.runtime import first_deliveries, on_each_batch
 from shelfcast.streaming.upserts import KeyedTable
 
+_SOLD_LINES = schemas.schema(
+    schemas.picked(schemas.POSITIONS, *sales.LINE, "amount", "discount_value"),
+    schemas.picked(schemas.DAILY_SALES, *keys.PAIR_DAY, "action_type"),
+    units=schemas.DOUBLE,
+)
 _RECEIPT_STATUS = schemas.schema(
     uid_purchase=schemas.STRING,
     oper_day=schemas.DATE,
@@ -31,6 +41,20 @@ _RECEIPT_STATUS = schemas.schema(
 )
 
 
+def resolve_batch(
+    positions: DataFrame, receipts: DataFrame, promotions: DataFrame, goods: DataFrame, period: Period
+) -> DataFrame:
+    """A batch's sold lines with their day, shop, product and promotion; ``promotions`` are keyed by line.
+
+    Each static table is cut down to the batch's keys in its scan, so only what the batch needs is shuffled.
+    """
+    row_count, codes = positions.count(), positions.select(base_code().alias("goods_code"))
+    receipts, promotions = (narrowed(table, positions, ["uid_purchase"], row_count) for table in (receipts, promotions))
+    goods = narrowed(goods, codes, ["goods_code"], row_count)
+    lines = sales.resolve_lines(sales.unpacked_lines(positions, period), receipts, goods)
+    return lines.join(promotions, list(sales.LINE), "left")
+
+
 def keep_daily_sales_current(
     positions: DataFrame,
     tables: RawTables,
@@ -40,26 +64,33 @@ def keep_daily_sales_current(
 ) -> StreamingQuery:
     """Update the warehouse's daily sales from a stream of receipt lines, in place of the batch export.
 
-    The other till tables are read once, at the start. The state holds exact sums, so figures are rounded
-    only on their way out. After each batch, the months in which a day changed are stored again.
+    The other till tables are read once, at the start. Sold lines are stored by their key, so a copy changes
+    nothing. A batch sums up again only the days, shops and products that it touches, from their complete
+    lines, and only months with such a day are stored again.
     """
-    spark = warehouse.spark
+    spark, path = warehouse.spark, warehouse.stream_path("daily_sales")
     receipts = sales.paid_receipts(tables["purchases"], tables["shops"], period)
     promotions = sales.line_promotions(tables["loy_transactions"], tables["loy_discount_position"], period)
-    stored_receipts, stored_promotions = run_together(
-        spark, [lambda: materialize(receipts, "receipts"), lambda: materialize(promotions, "promotions")]
+    static = run_together(
+        spark,
+        [
+            lambda: materialize(receipts.select("uid_purchase", "oper_day", "shop"), "receipts"),
+            lambda: materialize(sales.promotions_by_line(promotions, receipts), "promotions"),
+        ],
     )
-    lines = sales.resolve_lines(sales.unpacked_lines(positions, period), stored_receipts, tables["goods"])
-    figures = KeyedTable(spark, warehouse.stream_path("daily_sales"), schemas.DAILY_SALES, keys.PAIR_DAY)
-    files.make_folder(spark, warehouse.daily_sales.path)
-
-    def store(changes: DataFrame, batch: int) -> None:
-        months = [month for month, in figures.upsert(changes, batch).select(month_of()).distinct().collect()]
-        if months:
-            current = figures.read().where(Period.months(min(months), max(months)).holds() & month_of().isin(months))
+    lines = KeyedTable(spark, f"{path}/lines", _SOLD_LINES, sales.LINE, day_column="oper_day")
+    figures = KeyedTable(spark, f"{path}/figures", schemas.DAILY_SALES, keys.PAIR_DAY, day_column="oper_day")
+    if not warehouse.daily_sales.exists():
+        warehouse.daily_sales.write_months(empty_table(spark, warehouse.daily_sales.schema))
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        sold = lines.upsert(resolve_batch(arrived, *static, tables["goods"], period), batch)
+        changed = figures.upsert(sales.daily_sales(lines.sharing(sold, keys.PAIR_DAY)), batch)
+        if months := changed.agg(F.collect_set(month_of())).first()[0]:
+            current = figures.read().where(reduce(or_, (Period.months(month).holds() for month in months)))
             warehouse.daily_sales.write_months(current.withColumn("run_no", F.lit(batch + 1)))
 
-    return on_each_batch(sales.daily_sales(sales.with_promotions(lines, stored_promotions)), store, figures.path, every)
+    return on_each_batch(positions, store, path, every)
 
 
 def receipt_status(warehouse: Warehouse) -> KeyedTable:
@@ -72,22 +103,13 @@ def match_receipts(
 ) -> StreamingQuery:
     """Keep, for each receipt, whether its lines have arrived and add up to its total.
 
-    Either side may come first, however late. Both feed one aggregation instead of a join, so a receipt
-    is one running total however many lines it has, and one that lacks a side is visible at once.
+    Either side may come first, however late. Both are added to one running total per receipt instead of being
+    joined, so a receipt is one row however many lines it has, and one that lacks a side is visible at once.
     """
-    headers = purchases.selectExpr(
-        "uid_purchase", "date(oper_day) AS oper_day", "shop_number", "amount AS receipt_amount"
-    )
-    parts = headers.unionByName(positions.select(*sales.LINE, "amount"), allowMissingColumns=True)
-    receipts = (
-        parts.dropDuplicates(list(sales.LINE))
-        .groupBy("uid_purchase")
-        .agg(
-            *(F.max(name).alias(name) for name in ("oper_day", "shop_number", "receipt_amount")),
-            F.count("position_order").alias("line_count"),
-            F.zeroifnull(F.sum("amount")).alias("line_amount"),
-        )
-    )
+    headers = purchases.selectExpr("uid_purchase", "oper_day AS sent", "shop_number", "amount AS receipt_amount")
+    lines = positions.selectExpr(*sales.LINE, "date_commit AS sent", "amount")
+    parts, table = headers.unionByName(lines, allowMissingColumns=True), receipt_status(warehouse)
+    seen = KeyedTable(warehouse.spark, f"{table.path}/seen", parts.schema, sales.LINE, day_column="sent")
     status = (
         F.when(F.col("oper_day").isNull(), "no_receipt")
         .when(F.col("line_count") == 0, "no_lines")
@@ -95,5 +117,17 @@ def match_receipts(
         .when(F.col("receipt_amount") == F.col("line_amount"), "balanced")
         .otherwise("unbalanced")
     )
-    table = receipt_status(warehouse)
-    return on_each_batch(receipts.withColumn("status", status), table.upsert, table.path, every)
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        added = first_deliveries(arrived, seen, batch).selectExpr(
+            "uid_purchase", "if(position_order IS NULL, date(sent), NULL) AS oper_day", "shop_number", "receipt_amount",
+            "int(position_order IS NOT NULL) AS line_count", "coalesce(amount, 0) AS line_amount",
+        )
+        so_far = table.sharing(added, table.key, before_batch=batch).drop("status")
+        totals = added.unionByName(so_far).groupBy("uid_purchase").agg(
+            *(F.max(name).alias(name) for name in ("oper_day", "shop_number", "receipt_amount")),
+            *(F.sum(name).alias(name) for name in ("line_count", "line_amount")),
+        )
+        table.upsert(totals.withColumn("status", status), batch)
+
+    return on_each_batch(parts, update, table.path, every)

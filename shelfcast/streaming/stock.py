@@ -16,7 +16,7 @@ from shelfcast.operators.series import recent_history
 from shelfcast.sources.monthly import MonthlyStore
 from shelfcast.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, ENRICHED, LEFTOVERS, STRING, picked, schema, typed
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.runtime import append_by_month, on_each_batch
+from shelfcast.streaming.runtime import append_batch, first_deliveries, on_each_batch
 from shelfcast.streaming.upserts import KeyedTable
 
 WATCHED_MEASURES = ("price", "all_sales_count", "all_sales_amount")
@@ -50,22 +50,20 @@ def unpriced_stock(warehouse: Warehouse) -> MonthlyStore:
     return MonthlyStore(warehouse.spark, warehouse.stream_path("unpriced_stock"), LEFTOVERS)
 
 
-def enrich_stock(
-    stock: DataFrame, sheets: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> list[StreamingQuery]:
+def enrich_stock(stock: DataFrame, sheets: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each new stock row with its measures and daily signals, or quarantine it if it has no price.
 
     Prices are not repaired here, since a repair can depend on rows that have yet to arrive.
     """
-    priced = stock.where(known("price").isNotNull()).select(
-        *keys.ROW, "price", "stock", "all_sales_count", "all_returns_count"
-    )
-    enriched = with_day_signals(priced.dropDuplicates(list(keys.ROW)), sheets).withColumns(row_measures())
-    unpriced = stock.where(known("price").isNull()).dropDuplicates(list(keys.ROW))
-    return [
-        append_by_month(enriched, enriched_stock(warehouse), every),
-        append_by_month(unpriced, unpriced_stock(warehouse), every),
-    ]
+    seen = KeyedTable(warehouse.spark, warehouse.stream_path("seen_stock"), LEFTOVERS, keys.ROW, day_column="oper_day")
+
+    def append(arrived: DataFrame, batch: int) -> None:
+        new, is_priced = first_deliveries(arrived, seen, batch), known("price").isNotNull()
+        enriched = with_day_signals(new.where(is_priced), sheets).withColumns(row_measures())
+        append_batch(enriched, enriched_stock(warehouse), batch)
+        append_batch(new.where(~is_priced), unpriced_stock(warehouse), batch)
+
+    return on_each_batch(stock, append, seen.path, every)
 
 
 def next_day_features(warehouse: Warehouse) -> KeyedTable:
@@ -82,8 +80,7 @@ def keep_next_day_features(stock: DataFrame, warehouse: Warehouse, every: str |
     table = next_day_features(warehouse)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        changed = arrived.select(*keys.SERIES).distinct()
-        remembered = table.read(before_batch=batch).join(changed, list(keys.SERIES), "left_semi")
+        remembered = table.sharing(arrived, keys.SERIES, before_batch=batch)
         rows = arrived.unionByName(remembered.select(*keys.SERIES, F.inline("recent"))).distinct()
         history = recent_history(rows, ["all_sales_count"])
         table.upsert(history.withColumns(next_row_features(["all_sales_count"])), batch)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema
+from shelfcast.operators.trends import for_each_subgroup
+from shelfcast.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TREND_RESPONSES, schema
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.runtime import on_each_batch
 from shelfcast.streaming.upserts import KeyedTable
@@ -29,10 +30,14 @@ def keep_trend_scores(
     if it lands last.
     """
     day = ("keywords", "window_start", "trend_date")
-    per_response = (
-        responses.dropDuplicates([*day, "keyword"])
-        .groupBy(*day)
-        .agg(F.count("score").alias("score_count"), F.avg("score").alias("average_trend"))
-    )
     table, subgroups = trend_scores(warehouse), keyword_groups.select("subgroup", "keywords").distinct()
-    return on_each_batch(per_response.join(subgroups, "keywords"), table.upsert, table.path, every)
+    answers = KeyedTable(
+        warehouse.spark, f"{table.path}/answers", TREND_RESPONSES, (*day, "keyword"), day_column="trend_date"
+    )
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        touched = answers.sharing(answers.upsert(arrived.distinct(), batch), day)
+        means = touched.groupBy(*day).agg(F.count("score").alias("score_count"), F.avg("score").alias("average_trend"))
+        table.upsert(for_each_subgroup(subgroups, means), batch)
+
+    return on_each_batch(responses, update, table.path, every)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.joins import narrowed
+from shelfcast.periods import on_days
 from shelfcast.sources import files, schemas
 from shelfcast.sources.tables import ParquetTable, conform, empty_table
 
@@ -19,12 +22,15 @@ class KeyedTable:
     """A table with one current row per key.
 
     Each batch writes its changed rows to a ``batch=N`` folder of its own, and reading takes each key's
-    newest row. So an upsert costs as much as the change, not as the table, and doing it twice is
-    harmless. Every ``compact_every`` batches the whole table is written instead; folders before that
-    one are no longer read and may be expired.
+    newest row. So an upsert costs as much as the change, not as the table, and doing it twice is harmless.
+
+    Every ``compact_every`` folders are merged into one, every ``compact_every`` of those into one again, and
+    so on. A row is thus rewritten a logarithmic number of times. Merged folders may be expired.
 
     Attributes:
         lowest_wins: Columns by which a row with a lower value beats a newer one.
+        day_column: A date or time that never changes for a key. Files are sorted by it, so that a look-up
+            skips the row groups and pages of other days.
     """
 
     spark: SparkSession
@@ -32,39 +38,55 @@ class KeyedTable:
     schema: StructType
     key: tuple[str, ...]
     lowest_wins: tuple[str, ...] = ()
+    day_column: str | None = None
     compact_every: int = 16
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or those that were current when a batch began."""
         return self._winners(self._versions(before_batch))
 
+    def sharing(self, rows: DataFrame, columns: Sequence[str], before_batch: int | None = None) -> DataFrame:
+        """Like ``read``, but ``narrowed`` to the values that ``rows`` have in ``columns``, which no upsert changes."""
+        days = [F.collect_set(F.to_date(self.day_column))] if self.day_column else []
+        row_count, *days = rows.agg(F.count("*"), *days).first()
+        versions = self._versions(before_batch)
+        if self.day_column:
+            versions = versions.where(on_days(self.day_column, *days))
+        return self._winners(narrowed(versions, rows, columns, row_count))
+
     def upsert(self, changes: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's changed rows, and return the rows that were written."""
-        whole = (batch + 1) % self.compact_every == 0
-        if whole:
-            newest = conform(changes, self.schema).withColumn("batch", F.lit(batch))
-            changes = self._winners(self._versions(batch).unionByName(newest))
-        written = ParquetTable(self.spark, self._folder(batch), self.schema)
-        written.replace(changes)
-        files.write_json(self.spark, f"{written.path}/{_MARKER}", {"whole_table": whole})
-        return written.read()
-
-    def _versions(self, before_batch: int | None) -> DataFrame:
+        """Store a batch's changed rows, and return those that were stored."""
+        span = 1
+        while (batch + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        rows = conform(changes, self.schema).withColumn("_batch", F.lit(batch))
+        if span > 1:
+            rows = self._winners(self._versions(batch, batch + 1 - span).unionByName(rows), "_batch")
+        written = ParquetTable(self.spark, self._folder(batch), self._numbered)
+        written.replace(rows.sortWithinPartitions(self.day_column) if self.day_column else rows)
+        files.write_json(self.spark, f"{written.path}/{_MARKER}", {"first_batch": batch + 1 - span})
+        return written.read().where(F.col("_batch") == batch).drop("_batch")
+
+    @property
+    def _numbered(self) -> StructType:
+        return schemas.schema(self.schema, _batch=schemas.BIGINT)
+
+    def _versions(self, before_batch: int | None, first_batch: int = 0) -> DataFrame:
         folders = []
         for batch in reversed(files.partition_numbers(self.spark, self.path, "batch")):
             marker = f"{self._folder(batch)}/{_MARKER}"
-            if (before_batch is None or batch < before_batch) and files.exists(self.spark, marker):
+            wanted = batch >= first_batch and (before_batch is None or batch < before_batch)
+            if wanted and files.exists(self.spark, marker):
                 folders.append(self._folder(batch))
-                if files.read_json(self.spark, marker)["whole_table"]:
-                    break
-        numbered = schemas.schema(self.schema, batch=schemas.BIGINT)
+                before_batch = files.read_json(self.spark, marker)["first_batch"]
         if not folders:
-            return empty_table(self.spark, numbered)
-        return self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
+            return empty_table(self.spark, self._numbered)
+        return self.spark.read.schema(self._numbered).parquet(*folders)
 
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        standing = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.lowest_wins, F.desc("batch")))
-        return versions.withColumn("_standing", standing).where("_standing = 1").select(*self.schema.names)
+    def _winners(self, versions: DataFrame, *more_columns: str) -> DataFrame:
+        standing = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.lowest_wins, F.desc("_batch")))
+        winners = versions.withColumn("_standing", standing).where("_standing = 1")
+        return winners.select(*self.schema.names, *more_columns)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

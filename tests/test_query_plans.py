@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_of
 from shelfcast.jobs.sales import promoted_lines
-from shelfcast.operators import baskets
+from shelfcast.operators import baskets, joins
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.prepare import prepare_features
-from shelfcast.periods import Period
+from shelfcast.periods import ALL_TIME, Period
 from shelfcast.plans import audits, demand, history, panel, sales, upstream
 from shelfcast.session import changed_settings
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RawTables
+from shelfcast.streaming.sales import resolve_batch
 from tests.rows import raw_tables
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -105,3 +107,26 @@ def test_a_receipt_and_product_with_a_third_of_the_lines_are_split_in_every_join
         assert len(resolved.collect()) == len(lines)
     split_keys = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)", plan_of(resolved))
     assert {"uid_purchase", "goods_code", "shop_number"} <= set(split_keys)
+
+
+@pytest.mark.parametrize("broadcast_keys", [100_000, 10])
+def test_a_stream_batch_shuffles_no_whole_static_table_and_splits_hot_keys(spark, plan_of, monkeypatch, broadcast_keys):
+    def table(rows, *columns):
+        return materialize(spark.range(0, rows, numPartitions=8).selectExpr(*columns), "table")
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    uid, hot = "string(id) AS uid_purchase", "string(if(id % 3 = 0, 0, id))"
+    batch = table(
+        12_000, f"{hot} AS uid_purchase", f"{hot} AS goods_code", "id AS position_order", "1 AS quantity",
+        "id * 7919 % 10007 AS amount", "0 AS discount_value", "DATE'2024-01-01' AS date_commit",
+    )
+    receipts = table(30_000, uid, "DATE'2024-01-01' AS oper_day", "1 AS shop")
+    promotions = table(30_000, uid, "id AS position_order", "'A' AS action_type")
+    goods = table(30_000, "string(id) AS goods_code", "'P' AS goods_code_1c")
+    with changed_settings(spark, KILOBYTES_ARE_SKEW):
+        resolved = resolve_batch(batch, receipts, promotions, goods, ALL_TIME)
+        assert len(resolved.collect()) == 12_000
+    plan = plan_of(resolved).split("Initial Plan")[0]
+    assert {"uid_purchase", "goods_code"} <= set(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)", plan))
+    cut_in_scan = re.findall(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*(?:Filter|Project|ToRow).*\n)*?.*FileScan", plan)
+    assert len(cut_in_scan) == (3 if broadcast_keys > 12_000 else 0)

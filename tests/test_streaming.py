@@ -53,6 +53,27 @@ def test_a_keyed_table_keeps_the_newest_rows_across_compactions_and_replays(spar
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
 
 
+def test_merging_folders_returns_only_the_changes_and_leaves_older_folders_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schemas.schema(key=schemas.INT), ("key",), compact_every=2)
+    for batch in range(6):
+        assert values(table.upsert(small_table(spark, [(batch,)], "key int"), batch), "key") == [batch]
+    assert values(table.read(), "key") == list(range(6))
+    assert values(spark.read.parquet(f"{tmp_path}/batch=5"), "key") == [4, 5]
+
+
+def test_seventeen_batches_leave_an_untouched_month_alone(spark, tmp_path, warehouse):
+    march = {"uid_purchase": "r2", "oper_day": datetime(2024, 3, 1)}
+    tables, inbox = raw_tables(spark, tmp_path / "raw", purchases=[{}, march]), Inbox(spark, tmp_path, "positions")
+    inbox.land([{"uid_purchase": "r2"}])
+    sales.keep_daily_sales_current(inbox.stream, tables, warehouse).awaitTermination()
+    march_files = data_files(f"{warehouse.daily_sales.path}/ym=2024-03")
+    for number in range(16):
+        inbox.land([{"position_order": number % 15}])
+    sales.keep_daily_sales_current(inbox.stream, tables, warehouse).awaitTermination()
+    assert values(warehouse.daily_sales.read(), "till_count", "run_no") == [(15, 17), (1, 1)]
+    assert data_files(f"{warehouse.daily_sales.path}/ym=2024-03") == march_files
+
+
 def test_streamed_daily_sales_equal_the_batch_ones(spark, tmp_path, chain_dir, warehouse):
     tables, inbox = RawTables(spark, chain_dir), Inbox(spark, tmp_path, "positions")
     lines = pq.read_table(tables.path("positions"))
@@ -102,8 +123,7 @@ def test_stock_rows_are_appended_once_or_quarantined(spark, tmp_path, warehouse)
     rows = series(30, price=[5, 0, 7, None])
     for part in (rows[1:], rows):
         inbox.land(part)
-        for query in stock.enrich_stock(inbox.stream, sheets, warehouse):
-            query.awaitTermination()
+        stock.enrich_stock(inbox.stream, sheets, warehouse).awaitTermination()
     enriched = stock.enriched_stock(warehouse)
     assert enriched.months() == ["2024-01", "2024-02"]
     assert values(appended_rows(enriched), "price", "currency_rate", "sell_ratio") == [(5, 450, 0.05), (7, 450, 0.05)]
