@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,7 @@ from shelfcast.jobs import ingest
 from shelfcast.jobs.panel import build_enriched_panel
 from shelfcast.jobs.sales import export_daily_sales
 from shelfcast.jobs.trends import update_search_interest
-from shelfcast.operators import enrich, prices, sheets
+from shelfcast.operators import enrich, outlook, prices, sheets
 from shelfcast.plans import upstream
 from shelfcast.session import run_together
 from shelfcast.sources import schemas
@@ -100,3 +104,20 @@ def sell_label_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{scratch_folder(spark, 'labelled')}/leftovers"
     ingest.backfill_columns(spark, RawTables(spark, data_dir).path("leftovers"), target, {"is_sell": is_sell()})
     return spark.read.parquet(target)
+
+
+def week_ahead_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    origins: Sequence[date] = (date(2024, 12, 24), date(2024, 12, 31)),
+    days: int = 7,
+    ended_after_days: int = outlook.ENDED_AFTER_DAYS,
+) -> DataFrame:
+    """Each series' coming days with what is known at each origin: last price, planned promotion and outlook."""
+    tables = RawTables(spark, data_dir)
+    known = tables["leftovers"], tables["promo_plan"], tables["day_outlook"]
+    weeks = (outlook.days_ahead(*known, origin, days, ended_after_days) for origin in sorted(set(origins)))
+    return reduce(DataFrame.unionByName, weeks).select(
+        "origin_day", *keys.ROW, "horizon", "last_day", "is_active", "goods_code_1c", "price", "action_type",
+        "temperature", "prcp", "holiday", "pre_holiday", "weekend", "is_working_day",
+    )
