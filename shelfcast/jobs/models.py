@@ -1,4 +1,4 @@
-"""Training, storing and applying the models.
+"""Training the models, and storing and loading them by name.
 
 ``rows`` are ``model_rows`` of the prepared panel. They are read several times, so they should come from
 a stored table, as those of ``read_model_rows`` do. A training job stores a new version of its models;
@@ -9,22 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast import defaults, features, keys
+from shelfcast import defaults, keys
+from shelfcast.errors import ValidationError
 from shelfcast.models.forecaster import Forecaster
-from shelfcast.models.inputs import Encoder, fit_category_vectors, model_rows, with_normalized_inputs
-from shelfcast.models.model import Model
-from shelfcast.models.sequences import SEQUENCE_MODEL, sequence_samples
-from shelfcast.models.specs import WILL_IT_SELL, ModelSpec
-from shelfcast.models.training import Fit, train, untrained
+from shelfcast.models.inputs import MODEL_COLUMNS, Encoder, model_rows
+from shelfcast.models.predictor import Predictor, train_predictors
+from shelfcast.models.sequences import sequence_samples
+from shelfcast.models.specs import DEMAND_MODELS, SHARDWISE, ModelSpec
+from shelfcast.models.training import Fit, train
 from shelfcast.operators.sampling import stable_slice
-from shelfcast.operators.scaling import pairs_without_ranges
+from shelfcast.operators.series import newest_rows
 from shelfcast.periods import Period
 from shelfcast.session import run_together
-from shelfcast.sources import files
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import Warehouse
 
@@ -59,93 +60,79 @@ def stage_model_rows(prepared: DataFrame, period: Period) -> DataFrame:
     return materialize(model_rows(prepared).where(period.holds()), "model-rows")
 
 
-def read_model_rows(warehouse: Warehouse, period: Period) -> DataFrame:
-    """``stage_model_rows`` of the stored prepared panel. Earlier days are cut down to each series' last promotion."""
-    rows = warehouse.prepared.read(period)
-    if period.start:
-        earlier = warehouse.prepared.read(Period(end=period.start)).groupBy(*keys.SERIES)
-        last = earlier.agg(F.expr("max(oper_day) AS oper_day"), F.expr("max_by(action_type, oper_day) AS action_type"))
-        rows = rows.unionByName(last, allowMissingColumns=True)
-    return stage_model_rows(rows, period)
+def read_model_rows(warehouse: Warehouse, period: Period, earlier_rows: int = 0) -> DataFrame:
+    """``stage_model_rows`` of the stored prepared panel, with up to ``earlier_rows`` before the period per series."""
+    rows = warehouse.prepared.read(period).select(*MODEL_COLUMNS)
+    if not period.start:
+        return stage_model_rows(rows, period)
+    # One row more is read than is wanted, for the promotion that it hands on to the next.
+    earlier = warehouse.prepared.read(Period(end=period.start))
+    earlier = earlier.select(*(MODEL_COLUMNS if earlier_rows else (*keys.ROW, "action_type")))
+    rows = model_rows(rows.unionByName(newest_rows(earlier, earlier_rows + 1), allowMissingColumns=True))
+    wanted = rows.where(period.holds())
+    if earlier_rows:
+        wanted = wanted.union(newest_rows(rows.where(~period.holds()), earlier_rows))
+    return materialize(wanted, "model-rows")
 
 
-def train_demand_models(
-    warehouse: Warehouse, rows: DataFrame, split: Split = Split()
-) -> tuple[Forecaster, Sequence[Fit]]:
-    """Train the will-it-sell and how-many models with early stopping, and store them with their encoder."""
-    forecaster, fits = Forecaster.train(split.training_rows(rows), split.validation_rows(rows))
-    with warehouse.models("demand").new() as folder:
-        forecaster.save(warehouse.spark, folder)
-    return forecaster, fits
+def store_model(warehouse: Warehouse, predictor: Predictor) -> Predictor:
+    """Store a model with its encoder as the current version of its name, and return it."""
+    with warehouse.models(predictor.model.spec.name).new() as folder:
+        predictor.save(warehouse.spark, folder)
+    return predictor
 
 
-def load_forecaster(warehouse: Warehouse) -> Forecaster:
-    """The demand models that were stored last."""
-    return Forecaster.load(warehouse.spark, warehouse.models("demand").require_current())
+def load_model(warehouse: Warehouse, name: str) -> Predictor:
+    """The current version of any stored model."""
+    return Predictor.load(warehouse.spark, warehouse.models(name).require_current())
 
 
-def forecast_months(warehouse: Warehouse, rows: DataFrame, period: Period = defaults.HOLDOUT) -> None:
-    """Score the period's rows with the stored demand models, and store both stages' predictions by month.
+def load_forecaster(warehouse: Warehouse, specs: Sequence[ModelSpec] = DEMAND_MODELS) -> Forecaster:
+    """The current versions of a will-it-sell and a how-many model."""
+    return Forecaster(*(load_model(warehouse, spec.name) for spec in specs))
 
-    Products that the models never saw in a shop are scored too, and reported as ``unknown_series``.
-    """
-    forecaster, scored = load_forecaster(warehouse), rows.where(period.holds())
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.predictions.replace(forecaster.predict(scored), period),
-            lambda: warehouse.write_report("unknown_series", pairs_without_ranges(scored, forecaster.encoder.ranges)),
-        ],
-    )
-
-
-def train_single_model(warehouse: Warehouse, spec: ModelSpec, rows: DataFrame, split: Split = Split()) -> Fit:
-    """Train one model, recording both losses of every round, and store the best round under the model's name."""
-    training = split.training_rows(rows)
-    encoder = Encoder.fit(training)
-    validation = encoder.transform(split.validation_rows(rows))
-    fit = train(spec, encoder.transform(training), validation, measure_training_loss=True)
-    _store(warehouse, encoder, fit.model)
-    return fit
-
-
-def train_sequence_model(warehouse: Warehouse, rows: DataFrame, split: Split = Split()) -> DataFrame:
-    """Train and store the will-it-sell model on runs of each series, and return the scored holdout samples.
-
-    A sample belongs to the day on which it ends, so ``rows`` should reach back before the training days.
-    """
-    encoder = Encoder.fit(split.training_rows(rows))
-    samples = materialize(sequence_samples(encoder.transform(rows)).where(split.span().holds()), "samples")
-    fit = train(SEQUENCE_MODEL, split.training_rows(samples), split.validation_rows(samples))
-    _store(warehouse, encoder, fit.model)
-    return fit.model.predict(split.holdout_rows(samples)).drop("inputs")
 
+def train_demand_models(
+    warehouse: Warehouse, rows: DataFrame, split: Split = Split(), specs: Sequence[ModelSpec] = DEMAND_MODELS
+) -> Forecaster:
+    """Train a will-it-sell and a how-many model with early stopping, and store each with their encoder."""
+    predictors = train_predictors(specs, split.training_rows(rows), split.validation_rows(rows))
+    return Forecaster(*run_together(warehouse.spark, (partial(store_model, warehouse, each) for each in predictors)))
 
-def train_on_shards(warehouse: Warehouse, split: Split = Split()) -> dict[int, Fit]:
-    """Train one will-it-sell model on the stored shards in turn, each starting from the best model so far.
 
-    The inputs are the normalized ones, without ``action_type``, which would give the label away. The
-    model kept from the last shard is stored as ``shardwise``, with its vocabularies.
-    """
-    spark, shards = warehouse.spark, warehouse.shards.read()
-    vectors = fit_category_vectors(shards, features.STOCK_CATEGORIES)
-    vocabularies = materialize(vectors, "vocabularies", ("column_name",))
+def train_single_model(
+    warehouse: Warehouse, spec: ModelSpec, rows: DataFrame, split: Split = Split()
+) -> tuple[Predictor, Fit]:
+    """Train one model with early stopping, store its best round, and return that with the course of training.
 
-    def encoded(rows: DataFrame) -> DataFrame:
-        return with_normalized_inputs(rows, vocabularies, features.STOCK_CATEGORIES).select("is_sell", "inputs")
+    A sample of a sequence model belongs to the day on which it ends, so its ``rows`` should reach back before
+    the training days.
+    """
+    encoder = Encoder.fit(split.training_rows(rows))
+    samples = encoder.transform(rows)
+    if spec.sequence_length > 1:
+        samples = sequence_samples(materialize(samples, "steps"), spec.sequence_length)
+    fit = train(spec, split.training_rows(samples), split.validation_rows(samples))
+    return store_model(warehouse, Predictor(encoder, fit.model)), fit
 
-    validation = materialize(encoded(split.validation_rows(warehouse.normalized.read(split.holdout))), "validation")
-    model, fits = untrained(WILL_IT_SELL), {}
-    for shard in files.partition_numbers(spark, warehouse.shards.path, "shard"):
-        fits[shard] = train(WILL_IT_SELL, encoded(shards.where(F.col("shard") == shard)), validation, start=model)
-        model = fits[shard].model
-    with warehouse.models("shardwise").new() as folder:
-        vocabularies.write.parquet(f"{folder}/vocabularies", partitionBy="column_name")
-        model.save(spark, folder)
-    return fits
 
+def train_on_shards(
+    warehouse: Warehouse, spec: ModelSpec = SHARDWISE, split: Split = Split()
+) -> tuple[Predictor, dict[int, Fit]]:
+    """Train one model on the stored shards in turn, each starting from the best model so far, and store the last.
 
-def _store(warehouse: Warehouse, encoder: Encoder, model: Model) -> None:
-    with warehouse.models(model.spec.name).new() as folder:
-        encoder.save(folder)
-        model.save(warehouse.spark, folder)
+    Inputs and targets are the normalized ones, without ``action_type``, which would give the label away. A shard
+    without a row that meets the model's condition is skipped.
+    """
+    shards = warehouse.shards.read()
+    encoder = Encoder.fit(shards, normalized_by=warehouse.ranges.read())
+    validation = split.validation_rows(warehouse.normalized.read(split.holdout)).where(spec.applies())
+    validation = materialize(encoder.transform_normalized(validation), "validation")
+    model, fits = None, {}
+    for shard in sorted(shards.where(spec.applies()).agg(F.collect_set("shard")).first()[0]):
+        training = encoder.transform_normalized(shards.where(F.col("shard") == shard))
+        fits[shard] = train(spec, training, validation, start=model, first_round=0)
+        model = fits[shard].model
+    if model is None:
+        raise ValidationError(f"no shard holds a row for model '{spec.name}'")
+    return store_model(warehouse, Predictor(encoder, model)), fits

@@ -1,100 +1,123 @@
-"""Dense vectors for shops, products, hierarchy levels and promotion types.
+"""A vector for every shop, product, hierarchy level and promotion type: the first layer of the models.
 
-They are learned by factorization machines (Rendle, 2010), in which the joint effect of any two inputs
-is the dot product of their vectors. Values that react alike to shops, prices, weather and weekdays end
-up close together.
+A value's vector says how its rows sell against their series' recent averages, and how that changes with each
+circumstance of the day: weekday, promotion, price, weather, holiday. Each element is a ridge-penalized Newton
+step on the value's own rows, like the random coefficients of a mixed model (Zhang and others, 2016). The models
+take its dot product with the day's circumstances, so two products can respond in opposite ways.
 
-A value enters a machine twice: as a one-hot slot, and through the encoder's vector of how it sells. Its
-embedding is the sum of what both contribute. So values keep embeddings of their own even in a
-vocabulary so large that they have to share slots.
+A training row gets the vectors as they stood on the evening before, so it never sees its own sales. Vectors are
+rows of a table that is fitted and joined by Spark; no two values share one, however many there are.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from datetime import date
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import SEED
-from shelfcast.features import CATEGORICAL_INPUTS, TARGETS
-from shelfcast.models.inputs import INPUT_NAMES, Encoder
-from shelfcast.models.specs import DEMAND_MODELS, ModelSpec
-from shelfcast.operators import vocabulary
-from shelfcast.session import run_together
-from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import small_table
-
-# MLlib sends a machine's weights to every task, so their number must not grow with the data.
-MAX_SLOTS = 2**13
+from shelfcast.features import CATEGORICAL_INPUTS
+from shelfcast.functions.calendar import date_features
+from shelfcast.operators.vocabulary import category_values
+
+USUAL_UNITS = "((greatest(all_sales_count_ma_7, 0) + greatest(all_sales_count_ma_30, 0)) / 2 + 0.1D)"
+"""What a series' history suggests. If units are geometric, this is also the odds of selling any."""
+
+CIRCUMSTANCES = {
+    "on_weekend": "double(weekend)",
+    "on_promotion": "double(action_type <> '')",
+    "price_rise": "2 * tanh(5 * coalesce(try_divide(price - price_ma_30, abs(price) + abs(price_ma_30)), 0))",
+    "warmth": "tanh((temperature - 10) / 20)",
+    "rain": "log1p(greatest(prcp, 0)) / 2",
+    "on_holiday": "double(holiday)",
+    "early_in_week": "day_of_week_sin * (1 - weekend)",
+}
+
+# Per task: a row's residual against the usual units, and its weight. One bulk purchase counts as a good day.
+TASKS = {
+    "is_sell": ("is_sell - usual_units / (1 + usual_units)", "usual_units / pow(1 + usual_units, 2)"),
+    "count": ("is_sell * least(all_sales_count / (1 + usual_units) - 1, 3)", "double(is_sell)"),
+}
+_WIDTH = 1 + len(CIRCUMSTANCES)
+
+# A value needs rows of this much weight to get half of the response that they show.
+_PRIOR_WEIGHT = 30
+# A series' averages catch up with a lasting change of level, so only part of a past one carries over.
+_LEVEL_SHARE = 0.5
+
+FINAL = date.max
+"""The ``known_on`` of the vectors that were learned from all training days."""
+
+
+def with_circumstances(rows: DataFrame) -> DataFrame:
+    """Add ``usual_units`` and each of the ``CIRCUMSTANCES``; one that is unknown is 0."""
+    formulas = {"usual_units": USUAL_UNITS, **CIRCUMSTANCES}
+    return rows.withColumns({name: F.expr(f"coalesce({formula}, 0D)") for name, formula in formulas.items()})
+
+
+def learn_vectors(training: DataFrame) -> DataFrame:
+    """Per ``column_name`` and ``value``: the ``vector`` and ``row_count`` as ``known_on`` each later day it occurs."""
+    terms, elements = {"row_count": "1"}, []
+    for task in TASKS:
+        r, w = f"{task}_r", f"{task}_w"
+        terms |= {r: r, w: w}
+        for z in CIRCUMSTANCES:
+            terms |= {f"{r}_{z}": f"{r} * {z}", f"{w}_{z}": f"{w} * {z}", f"{w}_{z}_2": f"{w} * {z} * {z}"}
+        means = {z: f"{w}_{z} / greatest({w}, 1e-9)" for z in CIRCUMSTANCES}
+        slopes = {
+            z: f"({r}_{z} - {r} * {mean}) / ({w}_{z}_2 - {w}_{z} * {mean} + {_PRIOR_WEIGHT})"
+            for z, mean in means.items()
+        }
+        at_means = " + ".join(f"{slopes[z]} * {means[z]}" for z in CIRCUMSTANCES)
+        elements += [f"{_LEVEL_SHARE}D * {r} / ({w} + {_PRIOR_WEIGHT}) - ({at_means})", *slopes.values()]
+
+    errors = {f"{task}_{part}": F.expr(sql) for task, pair in TASKS.items() for part, sql in zip("rw", pair)}
+    rows = with_circumstances(training.withColumns(date_features())).withColumns(errors)
+    by_day = "PARTITION BY column_name, value ORDER BY oper_day"
+    return (
+        category_values(rows, CATEGORICAL_INPUTS, "oper_day", *CIRCUMSTANCES, *errors)
+        .groupBy("column_name", "value", "oper_day")
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+        .selectExpr(
+            "column_name",
+            "value",
+            f"lead(oper_day, 1, DATE'{FINAL}') OVER ({by_day}) AS known_on",
+            *(f"sum({name}) OVER ({by_day} ROWS UNBOUNDED PRECEDING) AS {name}" for name in terms),
+        )
+        .withColumn("vector", F.expr(f"CAST(array({', '.join(elements)}) AS array<float>)"))
+        .select("column_name", "value", "known_on", "row_count", "vector")
+    )
 
 
-def learn_embeddings(
-    training: DataFrame, iterations: int = 20, seed: int = SEED, max_slots: int = MAX_SLOTS
-) -> DataFrame:
-    """Per task (``model_name``) and value of each categorical input: its ``bias`` and its ``embedding``.
+def with_vectors(rows: DataFrame, vectors: DataFrame, last_training_day: date | None) -> DataFrame:
+    """Add ``X_vector`` for each categorical input X; null for an unseen value.
 
-    One machine learns whether a row sells, and one the logarithm of the units on selling days. All
-    vectors have the width that suits the largest vocabulary.
+    Rows up to ``last_training_day`` get the vectors known on their day, and all others the final ones.
     """
-    spark = training.sparkSession
-    encoder, coded = run_together(
-        spark, [lambda: Encoder.fit(training), lambda: vocabulary.build_vocabularies(training, CATEGORICAL_INPUTS)]
-    )
-    entries = coded.join(encoder.vocabularies.drop("row_count"), ["column_name", "value"])
-    entries = materialize(entries.withColumn("slot", F.col("code") % max_slots), "vocabularies", ("column_name",))
-    sizes = vocabulary.vocabulary_sizes(entries, CATEGORICAL_INPUTS)
-    slot_counts = {name: min(size, max_slots) for name, size in sizes.items()}
-    (width,) = spark.range(1).select(vocabulary.embedding_width(str(max(sizes.values())))).first()
-    examples = materialize(_with_slots(encoder.transform(training), entries).select(*TARGETS, "features"), "examples")
-
-    def learn(spec: ModelSpec) -> DataFrame:
-        target = F.col(spec.targets[0])
-        machine, label = (FMClassifier, target) if spec.family == "binomial" else (FMRegressor, F.log1p(target))
-        estimator = machine(factorSize=width, maxIter=iterations, stepSize=0.01, seed=seed)
-        model = estimator.fit(examples.where(spec.applies()).withColumn("label", label))
-        weights = np.column_stack([model.linear.toArray(), model.factors.toArray()])
-        return _embed(entries, slot_counts, weights).select(F.lit(spec.name).alias("model_name"), "*")
-
-    return reduce(DataFrame.union, run_together(spark, (partial(learn, spec) for spec in DEMAND_MODELS)))
-
-
-def _with_slots(encoded: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``features``: the encoder's inputs, then each category's slots and a spare one."""
-    rows = vocabulary.with_entries(encoded, entries, CATEGORICAL_INPUTS, "slot")
-    rows = rows.withColumn("numbers", array_to_vector("inputs"))
-    slots, hot = ([f"{name}_{suffix}" for name in CATEGORICAL_INPUTS] for suffix in ("slot", "hot"))
-    stages = [
-        OneHotEncoder(inputCols=slots, outputCols=hot, dropLast=False, handleInvalid="keep"),
-        VectorSizeHint(inputCol="numbers", size=len(INPUT_NAMES), handleInvalid="optimistic"),
-        VectorAssembler(inputCols=["numbers", *hot], outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(rows).transform(rows)
-
-
-def _embed(entries: DataFrame, slot_counts: dict[str, int], weights: np.ndarray) -> DataFrame:
-    """Each entry's bias and embedding, from ``weights``: per feature its linear weight, then its factors."""
-    own, shared, first_slot = [], [], len(INPUT_NAMES)
-    for name, count in slot_counts.items():
-        own += [(name, slot, weights[first_slot + slot].tolist()) for slot in range(count)]
-        shared.append((name, weights[[INPUT_NAMES.index(f"{name}_{target}") for target in TARGETS]].T.tolist()))
-        first_slot += count + 1
-    spark = entries.sparkSession
-    slots = small_table(spark, own, "column_name string, slot int, own array<double>")
-    columns = small_table(spark, shared, "column_name string, directions array<array<double>>")
-    dot = "aggregate(zip_with(vector, direction, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-    return (
-        entries.join(slots, ["column_name", "slot"])
-        .join(columns, "column_name")
-        .withColumn("learned", F.expr(f"zip_with(own, directions, (weight, direction) -> weight + {dot})"))
-        .selectExpr(
-            "column_name", "value", "code", "row_count",
-            "learned[0] AS bias", "slice(learned, 2, size(learned)) AS embedding",
-        )
+    if last_training_day:
+        day = f"if(oper_day <= DATE'{last_training_day}', oper_day, DATE'{FINAL}')"
+    else:
+        day = f"DATE'{FINAL}'"
+    for name in CATEGORICAL_INPUTS:
+        own = vectors.where(f"column_name = '{name}'").selectExpr("value", "known_on", f"vector AS {name}_vector")
+        rows = rows.join(own, F.expr(f"string({name}) = value AND known_on = {day}"), "left").drop("value", "known_on")
+    return rows
+
+
+def effect(column: str, task: str) -> str:
+    """SQL for what a row's value of ``column`` adds to the task's score in the row's circumstances."""
+    first = list(TASKS).index(task) * _WIDTH
+    terms = (f"{column}_vector[{first + n}] * {z}" for n, z in enumerate(["1D", *CIRCUMSTANCES]))
+    return f"coalesce({' + '.join(terms)}, 0D)"
+
+
+def final_embeddings(vectors: DataFrame, task: str) -> DataFrame:
+    """Each value's ``bias`` for a task, and its ``embedding``: one response for each of the ``CIRCUMSTANCES``."""
+    first = list(TASKS).index(task) * _WIDTH
+    return vectors.where(f"known_on = DATE'{FINAL}'").selectExpr(
+        "column_name",
+        "value",
+        "row_count",
+        f"double(vector[{first}]) AS bias",
+        f"CAST(slice(vector, {first + 2}, {len(CIRCUMSTANCES)}) AS array<double>) AS embedding",
     )

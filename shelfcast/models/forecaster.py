@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast import keys
+from shelfcast.errors import ValidationError
 from shelfcast.functions.losses import SELL_THRESHOLD
 from shelfcast.models.inputs import Encoder
-from shelfcast.models.model import Model
-from shelfcast.models.specs import DEMAND_MODELS
-from shelfcast.models.training import Fit, train
-from shelfcast.session import run_together
+from shelfcast.models.predictor import Predictor
 
 Gate = Literal["predicted", "expected", "actual", "none"]
 
@@ -31,25 +26,28 @@ GATES = {
 
 @dataclass(frozen=True)
 class Forecaster:
-    """The will-it-sell and how-many models, with the encoder that they share."""
+    """The will-it-sell and how-many models."""
 
-    encoder: Encoder
-    will_it_sell: Model
-    how_many: Model
-
-    @classmethod
-    def train(cls, training: DataFrame, validation: DataFrame | None = None) -> tuple[Forecaster, Sequence[Fit]]:
-        """Fit the encoder and then, independently of each other, both models on ``model_rows``."""
-        encoder = Encoder.fit(training)
-        encoded = [encoder.transform(rows) for rows in (training, validation) if rows is not None]
-        fits = run_together(training.sparkSession, (partial(train, spec, *encoded) for spec in DEMAND_MODELS))
-        return cls(encoder, *(fit.model for fit in fits)), fits
+    will_it_sell: Predictor
+    how_many: Predictor
 
     @property
-    def models(self) -> tuple[Model, Model]:
-        """Both models, in the order of the stages."""
+    def stages(self) -> tuple[Predictor, Predictor]:
+        """Both models, in order."""
         return self.will_it_sell, self.how_many
 
+    @property
+    def trained_together(self) -> bool:
+        """Whether the models share their encoder. They do not once only one of them has been replaced."""
+        return self.will_it_sell.encoder.fit_id == self.how_many.encoder.fit_id
+
+    @property
+    def encoder(self) -> Encoder:
+        """The shared encoder; it is an error if there is none."""
+        if not self.trained_together:
+            raise ValidationError("this needs two models that were trained together")
+        return self.will_it_sell.encoder
+
     def predict(self, rows: DataFrame, gate: Gate = "predicted") -> DataFrame:
         """Add both stages' predictions to ``model_rows``, which may be a stream.
 
@@ -59,39 +57,17 @@ class Forecaster:
                 figure to add up. ``actual`` zeroes them where the true label is 0, to judge the second
                 stage alone. ``none`` leaves them as the units expected if the product does sell.
         """
-        return self.predict_encoded(self.encoder.transform(rows), gate)
+        if self.trained_together:
+            return self.predict_encoded(self.encoder.transform(rows), gate)
+        for stage in self.stages:
+            rows = stage.model.predict(stage.encoder.transform(rows)).drop("inputs")
+        return self._gated(rows, gate)
 
     def predict_encoded(self, encoded: DataFrame, gate: Gate = "predicted") -> DataFrame:
         """Like ``predict``, for rows that already have their ``inputs``."""
-        units = {
-            f"{target}_predicted": self.how_many.prediction(target) * F.expr(GATES[gate])
-            for target in self.how_many.spec.targets
-        }
-        return self.will_it_sell.predict(encoded).withColumns(units)
-
-    def predict_by_target(self, rows: DataFrame) -> DataFrame:
-        """One ungated prediction per labelled row and target, where the row meets the model's condition."""
-        entries = (
-            F.struct(
-                F.lit(target).alias("target"),
-                F.lit(model.spec.name).alias("model_name"),
-                F.lit(model.spec.condition).alias("row_condition"),
-                F.col(f"{target}_predicted").alias("predicted"),
-                model.spec.applies().alias("applies"),
-            )
-            for model in self.models
-            for target in model.spec.targets
-        )
-        stacked = self.predict(rows, gate="none").select(*keys.ROW, F.inline(F.array(*entries)))
-        return stacked.where("applies").drop("applies")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the encoder and both models in an empty folder."""
-        self.encoder.save(folder)
-        for model in self.models:
-            model.save(spark, folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Forecaster:
-        """The forecaster stored in ``folder``."""
-        return cls(Encoder.load(spark, folder), *(Model.load(spark, folder, spec.name) for spec in DEMAND_MODELS))
+        first, second = (stage.model.predictions(encoded.sparkSession) for stage in self.stages)
+        return self._gated(encoded.withColumns(first | second).drop("inputs"), gate)
+
+    def _gated(self, predicted: DataFrame, gate: Gate) -> DataFrame:
+        names = (f"{target}_predicted" for target in self.how_many.model.spec.targets)
+        return predicted.withColumns({name: F.expr(f"{name} * {GATES[gate]}") for name in names})

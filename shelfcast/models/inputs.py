@@ -1,10 +1,11 @@
 """Turning prepared rows into the fixed-length ``inputs`` array that the models read.
 
-The array has three parts:
+The array holds:
 
 * the 42 numeric inputs, scaled to the range that the product had in its shop during training;
 * the logarithms of the recent sales in units, which tell the level of a series even if it is new;
-* for each of the six categorical inputs, a vector that says how rows with that value sold in training.
+* the day's circumstances, and products of the main ones with each other and with that level;
+* for each of the six categorical inputs, the effect of its value's vector in those circumstances.
 
 Ranges and category vectors are tables that are joined to the rows. So the array, and with it a model,
 has the same size for ten products as for a hundred million.
@@ -12,8 +13,10 @@ has the same size for ten products as for a hundred million.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
+from datetime import date
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +24,14 @@ from pyspark.sql import functions as F
 from shelfcast import features, keys
 from shelfcast.errors import NotStoredError, ValidationError
 from shelfcast.functions.calendar import date_features
-from shelfcast.functions.exact import QUANTITY_PLACES, total
 from shelfcast.functions.text import promotion_name
+from shelfcast.models import embeddings
 from shelfcast.operators import scaling
 from shelfcast.operators.series import by_day
-from shelfcast.operators.vocabulary import category_values, with_entries
 from shelfcast.session import run_together
-from shelfcast.sources import files
+from shelfcast.sources import files, schemas
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import ParquetTable
 
 SCALED_INPUTS = tuple(name for name in features.NUMERIC_INPUTS if name in features.SCALED)
 
@@ -39,32 +42,35 @@ MODEL_COLUMNS = tuple(
 )
 """The prepared columns that training and scoring need."""
 
-# Recent sales in units, on the log scale of the models' scores. An average enters twice: its level
-# tells slow sellers apart, and its volume, which hardly moves below one unit a day, the fast ones.
-_SALES = ("all_sales_count", "till_count")
-_SALES_LAGS = [f"{column}_lag_{rows}" for column in _SALES for rows in features.LAGS[column]]
-_SALES_AVERAGES = [f"{column}_ma_{rows}" for column in _SALES for rows in features.MOVING_AVERAGES[column]]
-_SALES_LEVELS = {
-    **{f"{name}_level": f"ln(greatest({name}, 0) + 1)" for name in _SALES_LAGS},
-    **{f"{name}_level": f"ln(greatest({name}, 0) + 0.1D)" for name in _SALES_AVERAGES},
-    **{f"{name}_volume": f"2 * ln(greatest({name}, 0) + 2)" for name in _SALES_AVERAGES},
-}
-
 # Unscaled inputs that have no natural bound, with the value that stands for 100%.
 _RATE_UNITS = {"returns_rate_lag_1": 1, "all_sales_count_growth_rate_1": 100, "all_sales_count_growth_rate_7": 100}
-_PLAIN_INPUTS = tuple(name for name in features.NUMERIC_INPUTS if name not in (*SCALED_INPUTS, *_RATE_UNITS))
-
-INPUT_NAMES = (
-    *SCALED_INPUTS,
-    *_PLAIN_INPUTS,
-    *_RATE_UNITS,
-    *_SALES_LEVELS,
-    *(f"{column}_{target}" for column in features.CATEGORICAL_INPUTS for target in features.TARGETS),
-)
-"""What each position of an encoder's ``inputs`` holds."""
-
-# A category's own sales are mixed with this many average rows, so that a rare value stays near the average.
-_PRIOR_ROWS = 20
+_INTERACTING = ("ln(usual_units) / 2", "on_weekend", "on_promotion", "price_rise")
+
+
+def _numeric_input(name: str) -> tuple[float, str]:
+    if name in SCALED_INPUTS:
+        return 0.3, f"{name}_scaled"
+    if name in _RATE_UNITS:
+        return 0.2, f"least(greatest(coalesce({name} / {_RATE_UNITS[name]}, 0D), -2D), 2D)"
+    return 0.1 if "month" in name else 0.7, f"coalesce({name}, 0)"
+
+
+def _input_formulas() -> list[tuple[float, str]]:
+    """Each input's emphasis and SQL. Training holds back the weight of an input more, the less its emphasis."""
+    formulas = list(map(_numeric_input, features.NUMERIC_INPUTS))
+    for sales in ("all_sales_count", "till_count"):
+        formulas += [(0.3, f"ln(greatest({sales}_lag_{rows}, 0) + 1)") for rows in features.LAGS[sales]]
+        # An average enters twice: its level tells slow sellers apart, and its volume the fast ones.
+        for emphasis, average in ((0.5, f"greatest({sales}_ma_7, 0)"), (1.0, f"greatest({sales}_ma_30, 0)")):
+            formulas += [(emphasis, f"ln({average} + 0.1D)"), (emphasis, f"2 * ln({average} + 2)")]
+    return [
+        *formulas,
+        *((1.0, name) for name in embeddings.CIRCUMSTANCES),
+        *((0.5, f"{first} * {second}") for first, second in combinations(_INTERACTING, 2)),
+        *((1.0, embeddings.effect(name, task)) for name in features.CATEGORICAL_INPUTS for task in embeddings.TASKS),
+        (1.0, "ln(usual_units)"),
+        (1.0, "ln(1 + usual_units)"),
+    ]
 
 
 def model_rows(prepared: DataFrame) -> DataFrame:
@@ -77,113 +83,109 @@ def model_rows(prepared: DataFrame) -> DataFrame:
     return prepared.select(*MODEL_COLUMNS).withColumn("action_type", previous_action)
 
 
-def fit_category_vectors(rows: DataFrame, columns: Sequence[str] = features.CATEGORICAL_INPUTS) -> DataFrame:
-    """The vocabularies of ``columns``, each value with its ``row_count`` and ``vector``.
-
-    The vector has one element per target: the log odds ratio of selling, and the log ratios of the
-    units on selling days, each against the average row. So all zeros, which an unseen value gets, is neutral.
-    """
-    sums = [
-        F.count("*").alias("row_count"),
-        F.sum("is_sell").alias("sold"),
-        *(
-            F.expr(total(f"greatest({name}, 0) * is_sell", QUANTITY_PLACES)).alias(name)
-            for name in features.COUNT_TARGETS
-        ),
-    ]
-    overall = rows.agg(*sums).first()
-    if not overall.row_count:
-        raise ValidationError("there are no rows to learn from")
-    share = (overall.sold + 1) / (overall.row_count + 2)
-    odds = f"(sold + {_PRIOR_ROWS * share}D) / (row_count - sold + {_PRIOR_ROWS * (1 - share)}D)"
-    elements = [f"ln({odds} / {share / (1 - share)}D)"]
-    for name in features.COUNT_TARGETS:
-        mean = (overall[name] + 1) / (overall.sold + 1)
-        elements.append(f"ln(({name} / {mean}D + {_PRIOR_ROWS}) / (sold + {_PRIOR_ROWS}))")
-    return (
-        category_values(rows, columns, *features.TARGETS)
-        .groupBy("column_name", "value")
-        .agg(*sums)
-        .selectExpr("column_name", "value", "row_count", f"array({', '.join(elements)}) AS vector")
-    )
+def received_columns(name: str) -> tuple[str, ...]:
+    """The columns of ``as_received`` rows through which one of the 48 inputs reaches a model."""
+    if name in features.CATEGORICAL_INPUTS:
+        return name, f"{name}_vector"
+    return (name, f"{name}_scaled") if name in SCALED_INPUTS else (name,)
 
 
-def _numeric_inputs(*, already_scaled: bool = False) -> str:
-    """SQL for the array of numeric inputs, on rows with date features and, unless already scaled, their ranges.
+def as_received(rows: DataFrame, *, already_scaled: bool = False) -> DataFrame:
+    """Add the date features, and ``X_scaled`` for each scaled input X, to rows that have their ranges.
 
     A product without ranges counts as mid-range, and no single input may run away with a prediction.
     """
-    positions = (name if already_scaled else scaling.scaled(name) for name in SCALED_INPUTS)
-    ranged = ", ".join(f"least(greatest(coalesce({position}, 0.5D), 0D), 1D)" for position in positions)
-    plain = ", ".join(f"coalesce(double({name}), 0D)" for name in _PLAIN_INPUTS)
-    rates = ", ".join(f"{name} / {unit}" for name, unit in _RATE_UNITS.items())
-    # The lambda also makes Spark generate this wide projection as small methods. Fused with the joins
-    # before it, it would be one method too large for the JVM to compile.
-    bounded_rates = f"transform(array({rates}), rate -> least(greatest(coalesce(rate, 0D), -2D), 2D))"
-    return f"concat(array({ranged}, {plain}), {bounded_rates})"
-
+    positions = {name: name if already_scaled else scaling.scaled(name) for name in SCALED_INPUTS}
+    bounded = {f"{name}_scaled": f"least(greatest(coalesce({sql}, 0.5D), 0D), 1D)" for name, sql in positions.items()}
+    return rows.withColumns({name: F.expr(sql) for name, sql in bounded.items()} | date_features())
 
-def _with_numbers(ranged: DataFrame) -> DataFrame:
-    numbers = F.expr(f"concat({_numeric_inputs()}, array({', '.join(_SALES_LEVELS.values())}))")
-    return ranged.withColumns(date_features()).withColumn("inputs", numbers)
 
+def with_inputs(received: DataFrame) -> DataFrame:
+    """Add ``inputs`` to ``as_received`` rows that have their category vectors. This needs no join."""
+    values = ", ".join(f"float({emphasis}D * {sql})" for emphasis, sql in _input_formulas())
+    # The empty lambda keeps this wide projection out of whole-stage code generation, which would fuse it with
+    # the joins before it into one method too large for the JVM to compile.
+    nothing = "filter(array(float(usual_units)), value -> false)"
+    return embeddings.with_circumstances(received).withColumn("inputs", F.expr(f"concat(array({values}), {nothing})"))
 
-def _with_category_vectors(rows: DataFrame, categories: Sequence[str] = features.CATEGORICAL_INPUTS) -> DataFrame:
-    vectors = ", ".join(f"coalesce({name}_vector, array_repeat(0D, {len(features.TARGETS)}))" for name in categories)
-    return rows.withColumn("inputs", F.expr(f"concat(inputs, {vectors})"))
 
-
-def with_inputs(attached: DataFrame) -> DataFrame:
-    """Add ``inputs`` to rows to which an encoder was attached. This needs no join."""
-    return _with_category_vectors(_with_numbers(attached))
-
-
-def with_normalized_inputs(normalized: DataFrame, vocabularies: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Add ``inputs`` to rows of the normalized panel. Its sales are scaled, so their logarithms are left out."""
-    numbers = normalized.withColumn("inputs", F.expr(_numeric_inputs(already_scaled=True)))
-    return _with_category_vectors(with_entries(numbers, vocabularies, categories, "vector"), categories)
+def _without_promotions(normalized: DataFrame) -> DataFrame:
+    """The normalized panel has the day's own promotion, which would give the label away."""
+    return normalized.withColumn("action_type", F.lit(""))
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The ranges and vocabularies that were fitted on a model's training rows."""
+    """The ranges and category vectors that were fitted on a model's training rows.
+
+    Attributes:
+        fit_id: Is equal for copies of one encoder, so that models which share it can share its work.
+        normalized: The model learned from the normalized panel, and sees only scaled figures.
+        last_training_day: Rows up to this day see only what earlier days taught. A loaded encoder has none.
+    """
 
     ranges: DataFrame
-    vocabularies: DataFrame
+    vectors: DataFrame
+    fit_id: str
+    normalized: bool = False
+    last_training_day: date | None = None
 
     @classmethod
-    def fit(cls, training: DataFrame) -> Encoder:
-        """Fit on ``model_rows``."""
-        ranges, vocabularies = run_together(
-            training.sparkSession,
+    def fit(cls, training: DataFrame, normalized_by: DataFrame | None = None) -> Encoder:
+        """Fit on ``model_rows``, or on normalized rows if the ranges that they were ``normalized_by`` are given."""
+        normalized = normalized_by is not None
+        rows = _without_promotions(training) if normalized else training
+        ranges, vectors, last_day = run_together(
+            rows.sparkSession,
             [
-                lambda: materialize(scaling.fit_ranges(training, SCALED_INPUTS), "ranges"),
-                lambda: materialize(fit_category_vectors(training), "vocabularies", ("column_name",)),
+                lambda: normalized_by if normalized else materialize(scaling.fit_ranges(rows, SCALED_INPUTS), "ranges"),
+                lambda: materialize(embeddings.learn_vectors(rows), "vectors", ("column_name",)),
+                lambda: rows.agg(F.max("oper_day")).first()[0],
             ],
         )
-        return cls(ranges, vocabularies)
+        if last_day is None:
+            raise ValidationError("there are no rows to learn from")
+        return cls(ranges, vectors, uuid.uuid4().hex, normalized, last_day)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Join each row's ranges and category vectors to it, for rows whose features will still change."""
-        with_vectors = with_entries(rows, self.vocabularies, features.CATEGORICAL_INPUTS, "vector")
-        return scaling.with_ranges(with_vectors, self.ranges, SCALED_INPUTS)
+        """Join each row's ranges and final category vectors to it, for rows whose features will still change."""
+        return scaling.with_ranges(embeddings.with_vectors(rows, self.vectors, None), self.ranges, SCALED_INPUTS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``inputs`` and ``known_series`` to ``model_rows``, which may be a stream."""
-        numbers = _with_numbers(scaling.with_ranges(rows, self.ranges, SCALED_INPUTS))
-        with_vectors = with_entries(numbers, self.vocabularies, features.CATEGORICAL_INPUTS, "vector")
-        return _with_category_vectors(with_vectors).selectExpr(*rows.columns, "known_series", "inputs")
+        """Add ``inputs`` to ``model_rows``, which may be a stream."""
+        if self.normalized:
+            return self.transform_normalized(scaling.scale(rows, self.ranges, SCALED_INPUTS))
+        with_vectors = embeddings.with_vectors(rows, self.vectors, self.last_training_day)
+        received = as_received(scaling.with_ranges(with_vectors, self.ranges, SCALED_INPUTS))
+        return with_inputs(received).select(*rows.columns, "inputs")
+
+    def transform_normalized(self, rows: DataFrame) -> DataFrame:
+        """Add ``inputs`` to rows of the normalized panel."""
+        with_vectors = embeddings.with_vectors(_without_promotions(rows), self.vectors, self.last_training_day)
+        return with_inputs(as_received(with_vectors, already_scaled=True)).select(*rows.columns, "inputs")
 
     def save(self, folder: str) -> None:
-        """Store both tables in ``folder``."""
-        self.ranges.write.parquet(f"{folder}/ranges")
-        self.vocabularies.write.parquet(f"{folder}/vocabularies", partitionBy="column_name")
+        """Store the ranges and the final vectors in ``folder``."""
+        spark, final = self.ranges.sparkSession, self.vectors.where(f"known_on = DATE'{embeddings.FINAL}'")
+        ranges, vectors = _tables(spark, folder, self.ranges.columns)
+        run_together(spark, [lambda: ranges.replace(self.ranges), lambda: vectors.replace(final)])
+        described = {"fit_id": self.fit_id, "normalized": self.normalized, "range_columns": self.ranges.columns}
+        files.write_json(spark, f"{folder}/encoder.json", described | {"inputs": _input_formulas()})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoder:
-        """The encoder stored in ``folder``."""
-        paths = (f"{folder}/ranges", f"{folder}/vocabularies")
-        for path in paths:
-            if not files.exists(spark, path):
-                raise NotStoredError(f"the encoder table {path} is missing")
-        return cls(*(spark.read.parquet(path) for path in paths))
+        """The encoder stored in ``folder``. It is refused if it made other inputs than this library makes."""
+        if not files.exists(spark, f"{folder}/encoder.json"):
+            raise NotStoredError(f"no encoder is stored in {folder}")
+        stored = files.read_json(spark, f"{folder}/encoder.json")
+        if list(map(tuple, stored["inputs"])) != _input_formulas():
+            raise ValidationError(f"the model in {folder} was trained on other inputs; train it again")
+        ranges, vectors = _tables(spark, folder, stored["range_columns"])
+        return cls(ranges.read(), vectors.read(), stored["fit_id"], stored["normalized"])
+
+
+def _tables(spark: SparkSession, folder: str, range_columns: list[str]) -> tuple[ParquetTable, ParquetTable]:
+    return (
+        ParquetTable(spark, f"{folder}/ranges", schemas.picked(schemas.RANGES, *range_columns)),
+        ParquetTable(spark, f"{folder}/vectors", schemas.CATEGORY_VECTORS, ("column_name",)),
+    )

@@ -2,71 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotStoredError
 from shelfcast.models.specs import ModelSpec
+from shelfcast.shipping import ship_package
 from shelfcast.sources import files
 
 # Scores are cut off here, which keeps every prediction finite and above 0.
 _SCORE_LIMIT = 25.0
 
 
-@dataclass(frozen=True)
-class Weights:
-    """A target's score is the intercept plus each input times its coefficient."""
-
-    intercept: float
-    coefficients: tuple[float, ...] = ()
-
-    def score(self) -> Column:
-        """The score of a row's ``inputs``. Without coefficients it is the intercept alone."""
-        if not self.coefficients:
-            return F.lit(self.intercept)
-        coefficients = ", ".join(f"{value!r}D" for value in self.coefficients)
-        terms = f"zip_with(inputs, array({coefficients}), (input, coefficient) -> input * coefficient)"
-        return F.expr(f"aggregate({terms}, {self.intercept!r}D, (score, term) -> score + term)")
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long lists of numbers, or of lists of numbers, as the rows of a matrix."""
+    values = lists
+    while pa.types.is_list(values.type):
+        values = values.flatten()
+    return values.to_numpy().astype(np.float32, copy=False).reshape(len(lists), -1)
 
 
 @dataclass(frozen=True)
 class Model:
-    """A generalized linear model per target: a score is the log odds of selling, or the log of the units."""
+    """The output layer: per target, a score that is the log odds of selling or the log of the units.
+
+    Attributes:
+        weights: Per target, the intercept followed by a coefficient for each input.
+        training_rows: How many rows the model last learned from.
+        target_means: Their mean of each target, which is the constant that the model has to beat.
+    """
 
     spec: ModelSpec
-    weights: Mapping[str, Weights]
+    weights: list[list[float]]
+    training_rows: int
+    target_means: list[float]
+
+    def expected(self, inputs: np.ndarray) -> np.ndarray:
+        """A probability or a number of units for each row of ``inputs`` and each target."""
+        weights = np.array(self.weights).T
+        scores = (weights[0] + inputs @ weights[1:]).clip(-_SCORE_LIMIT, _SCORE_LIMIT)
+        return 1 / (1 + np.exp(-scores)) if self.spec.family == "binomial" else np.exp(scores)
+
+    def predictions(self, spark: SparkSession) -> dict[str, Column]:
+        """``<target>_predicted`` for each target, from one matrix product per batch of ``inputs``."""
+        ship_package(spark)
+        names = [f"{target}_predicted" for target in self.spec.targets]
+
+        @F.arrow_udf(", ".join(f"{name} double" for name in names))
+        def predicted(inputs: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(list(self.expected(as_matrix(inputs)).T), names)
 
-    def prediction(self, target: str) -> Column:
-        """A probability or a number of units. It is a plain expression, so it works on streams too."""
-        score = F.least(F.greatest(self.weights[target].score(), F.lit(-_SCORE_LIMIT)), F.lit(_SCORE_LIMIT))
-        return 1 / (1 + F.exp(-score)) if self.spec.family == "binomial" else F.exp(score)
+        together = predicted("inputs")
+        return {name: together[name] for name in names}
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add ``<target>_predicted`` for each target to rows that have ``inputs``."""
-        return encoded.withColumns({f"{target}_predicted": self.prediction(target) for target in self.spec.targets})
+        """Add the ``predictions`` to rows that have ``inputs``. They may be a stream."""
+        return encoded.withColumns(self.predictions(encoded.sparkSession))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model under its name in ``folder``. The metadata goes last, and marks it as complete."""
-        home = f"{folder}/{self.spec.name}"
-        files.write_json(spark, f"{home}/weights.json", {name: asdict(each) for name, each in self.weights.items()})
-        files.write_json(spark, f"{home}/metadata.json", asdict(self.spec))
+        """Store the model in ``folder``. The metadata goes last, and marks it as complete."""
+        learned = asdict(self)
+        metadata = learned.pop("spec")
+        files.write_json(spark, f"{folder}/weights.json", learned)
+        files.write_json(spark, f"{folder}/metadata.json", metadata)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, name: str) -> Model:
-        """The model stored under ``name`` in ``folder``."""
+    def load(cls, spark: SparkSession, folder: str) -> Model:
+        """The model stored in ``folder``."""
 
         def read(part: str) -> dict:
-            path = f"{folder}/{name}/{part}.json"
+            path = f"{folder}/{part}.json"
             if not files.exists(spark, path):
-                raise NotStoredError(f"the {part} of model '{name}' is missing: there is no {path}")
+                raise NotStoredError(f"the model's {part} is missing: there is no {path}")
             return files.read_json(spark, path)
 
         metadata = read("metadata")
-        weights = {
-            target: Weights(stored["intercept"], tuple(stored["coefficients"]))
-            for target, stored in read("weights").items()
-        }
-        return cls(ModelSpec(**metadata | {"targets": tuple(metadata["targets"])}), weights)
+        return cls(ModelSpec(**metadata | {"targets": tuple(metadata["targets"])}), **read("weights"))

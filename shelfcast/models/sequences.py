@@ -1,44 +1,19 @@
-"""Inputs for a will-it-sell model that sees a whole run of a series instead of one row."""
+"""Samples for a model that sees a whole run of a series instead of one row."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast import features, keys
-from shelfcast.models.inputs import INPUT_NAMES
-from shelfcast.models.specs import WILL_IT_SELL
-from shelfcast.operators.series import by_day, over_full_runs
-
-SEQUENCE_MODEL = replace(WILL_IT_SELL, name="is_sell_sequence")
-
-_FIXED = {f"{column}_{target}" for column in features.STOCK_CATEGORIES for target in features.TARGETS}
-AVERAGED = tuple(position for position, name in enumerate(INPUT_NAMES) if name not in _FIXED)
-"""The inputs that change from step to step. Shop, product and hierarchy are told by the last step."""
-
-_SALES_BEFORE_STEP = INPUT_NAMES.index("all_sales_count_lag_1_level")
+from shelfcast import features
+from shelfcast.operators.series import over_full_runs
 
 
 def sequence_samples(steps: DataFrame, length: int = features.HISTORY_ROWS) -> DataFrame:
-    """One sample per run of ``length`` encoded rows of a series, named and labelled by its last row.
+    """One sample per run of ``length`` encoded rows of a series: its last row, with the run's ``first_day``.
 
-    A sample's ``inputs`` are those of its last step, the changing ones averaged over all steps, and the
-    sales before each step in time order. The model thus weighs every position of the sales history on
-    its own, and can judge the last step against what is usual in the run. Laying all inputs of all
-    steps side by side would make a round of training over a hundred times as costly.
+    A sample's ``inputs`` are all inputs of all its steps, oldest first, so a model has a weight for each input
+    at each position.
     """
-    # A mean comes from two running totals, so each step is added up once and not once per sample.
-    so_far = by_day().rowsBetween(Window.unboundedPreceding, 0)
-    totals = F.array(*(F.expr(f"sum(get(inputs, {position}))").over(so_far) for position in AVERAGED))
-    means = f"zip_with(totals, coalesce(earlier, array()), (now, before) -> (now - coalesce(before, 0)) / {length})"
-    return (
-        steps.select(*keys.ROW, "is_sell", "inputs")
-        # Shuffling first means that the inputs are unpacked after the shuffle, and cross it only once.
-        .repartition(*keys.SERIES)
-        .withColumn("totals", totals)
-        .withColumn("earlier", F.lag("totals", length).over(by_day()))
-        .transform(over_full_runs, length, {"history": F.expr(f"collect_list(inputs[{_SALES_BEFORE_STEP}])")})
-        .selectExpr(*keys.ROW, "first_day", "is_sell", f"concat(inputs, {means}, history) AS inputs")
-    )
+    runs = over_full_runs(steps, length, {"steps": F.collect_list("inputs")})
+    return runs.drop("inputs").withColumnRenamed("steps", "inputs")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column
@@ -23,6 +23,10 @@ class ModelSpec:
         family: ``binomial`` predicts a probability, and ``poisson`` a number of units.
         max_rounds: The most rounds of training.
         penalty: How strongly the first round is held back. A larger value learns more slowly and smoothly.
+        start_input: The position of an input that is already a rough score. Training starts from it, or else
+            from a constant.
+        sequence_length: How many consecutive rows of a series make one sample.
+        promotions: Whose ``action_type`` a row carries: the ``previous`` row's, or the one ``planned`` for its day.
     """
 
     name: str
@@ -30,7 +34,10 @@ class ModelSpec:
     condition: str
     family: Literal["binomial", "poisson"]
     max_rounds: int
-    penalty: float = 1.0
+    penalty: float = 0.5
+    start_input: int | None = None
+    sequence_length: int = 1
+    promotions: Literal["previous", "planned"] = "previous"
 
     def applies(self) -> Column:
         """Whether a row meets the condition."""
@@ -45,6 +52,14 @@ class ModelSpec:
         return (losses.accuracy if self.family == "binomial" else losses.absolute_error)(target, predicted)
 
 
-WILL_IT_SELL = ModelSpec("is_sell", ("is_sell",), "", "binomial", max_rounds=5)
-HOW_MANY = ModelSpec("count", features.COUNT_TARGETS, "is_sell == 1", "poisson", max_rounds=10)
+# An encoder's last two inputs are the scores that a series' recent averages suggest.
+WILL_IT_SELL = ModelSpec("is_sell", ("is_sell",), "", "binomial", max_rounds=5, start_input=-2)
+HOW_MANY = ModelSpec("count", features.COUNT_TARGETS, "is_sell == 1", "poisson", max_rounds=10, start_input=-1)
 DEMAND_MODELS = (WILL_IT_SELL, HOW_MANY)
+
+PLANNING_MODELS = tuple(replace(spec, name=f"planned_{spec.name}", promotions="planned") for spec in DEMAND_MODELS)
+SEQUENCE_MODEL = replace(WILL_IT_SELL, name="sequence", sequence_length=features.HISTORY_ROWS)
+
+# Shards hold scaled sales, whose averages suggest no score.
+SHARDWISE = replace(WILL_IT_SELL, name="shardwise", penalty=0.1, start_input=None)
+SHARDWISE_COUNT = replace(HOW_MANY, name="shardwise_count", penalty=0.1, start_input=None)

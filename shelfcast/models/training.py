@@ -1,55 +1,54 @@
 """Training a model in rounds, with early stopping.
 
-A round fits a weighted ridge regression (MLlib) to what the model still gets wrong, and adds the result
-to its weights: Newton boosting with a linear learner (Friedman, Hastie and Tibshirani, 2000). The
-regression is solved from one distributed aggregation, so a handful of passes over the rows replaces the
-hundreds that gradient descent needs. Its penalty halves from round to round, so the rounds lead from a
-smooth model to a close fit, and validation picks the point in between. Any model can be trained
-further, also on other rows, and only weights and losses ever leave the executors.
+A round fits a weighted ridge regression to what the model still gets wrong, and adds the result to its
+weights: Newton boosting with a linear learner (Friedman, Hastie and Tibshirani, 2000). One distributed pass
+over the rows gives the normal equations of all targets and the losses of the round before, so a handful of
+passes replaces the hundreds that gradient descent needs. The penalty falls from round to round, so the rounds
+lead from a smooth model to a close fit, and validation picks the point in between. Any model can be trained
+further, also on other rows, and only sums of a fixed size ever leave the executors.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ValidationError
 from shelfcast.functions.losses import PROBABILITY_FLOOR
-from shelfcast.models.model import Model, Weights
+from shelfcast.models.model import Model, as_matrix
 from shelfcast.models.specs import ModelSpec
-from shelfcast.session import run_together
+from shelfcast.shipping import ship_package
+
+log = logging.getLogger(__name__)
 
 # Training stops after this many rounds in a row without a better validation loss.
 PATIENCE = 2
 
-# Per family: the variance of a target given its prediction, and the most that one row may ask a
-# round to move its score. The limit damps the first rounds without changing where training ends up.
-_VARIANCE = {"binomial": "expected * (1 - expected)", "poisson": "expected"}
+# The most that one row may ask a round to move its score. The limit damps the first rounds without
+# changing where training ends up.
 _LONGEST_STEP = {"binomial": 4, "poisson": 2}
-
-# An input that spreads less than this is constant, but for rounding.
-_LEAST_SPREAD = 1e-6
+_PENALTY_DECAY = 1.5
+_BLOCK_VALUES = 1 << 22
 
 
 @dataclass(frozen=True)
 class Round:
-    """The model after a round, and those of its losses that were measured."""
+    """The model after a round, and its losses. The validation loss is None if there were no rows for it."""
 
     number: int
     model: Model
-    training_loss: float | None = None
-    validation_loss: float | None = None
+    training_loss: float
+    validation_loss: float | None
 
 
 @dataclass(frozen=True)
@@ -58,12 +57,13 @@ class Fit:
 
     rounds: Sequence[Round]
     training_rows: int
-    target_means: dict[str, float]
 
     @property
     def kept(self) -> Round:
         """The earliest round with the lowest validation loss, or the last one if there was no validation."""
-        return best_round(self.rounds)
+        if self.rounds[-1].validation_loss is None:
+            return self.rounds[-1]
+        return min(self.rounds, key=lambda each: each.validation_loss)
 
     @property
     def model(self) -> Model:
@@ -71,32 +71,95 @@ class Fit:
         return self.kept.model
 
 
-def best_round(rounds: Sequence[Round]) -> Round:
-    """The earliest round with the lowest validation loss, or the last one if there was no validation."""
-    if rounds[-1].validation_loss is None:
-        return rounds[-1]
-    return min(rounds, key=lambda each: each.validation_loss)
+class _Block(NamedTuple):
+    validates: bool
+    inputs: np.ndarray
+    targets: np.ndarray
 
 
-def untrained(spec: ModelSpec, target_means: dict[str, float] | None = None) -> Model:
-    """A model that always predicts the given means, or a score of 0 without them."""
+def _pack(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in partition:
+        inputs, targets = as_matrix(batch["inputs"]), as_matrix(batch["targets"])
+        for rows in np.array_split(np.arange(len(batch)), inputs.size // _BLOCK_VALUES + 1):
+            cells = {"size": len(rows), "inputs": inputs[rows].tobytes(), "targets": targets[rows].tobytes()}
+            yield pa.RecordBatch.from_pylist([cells])
 
-    def score(mean: float) -> float:
-        against = 1 - mean if spec.family == "binomial" else 1
-        return math.log(max(mean, PROBABILITY_FLOOR) / max(against, PROBABILITY_FLOOR))
 
-    return Model(spec, {name: Weights(score(target_means[name]) if target_means else 0.0) for name in spec.targets})
+def _unpack(row: Row) -> _Block:
+    inputs, targets = (np.frombuffer(row[name], np.float32).reshape(row.size, -1) for name in ("inputs", "targets"))
+    return _Block(row.validates, inputs, targets.astype(float))
+
+
+def _blocks(spec: ModelSpec, training: DataFrame, validation: DataFrame | None) -> RDD:
+    """The examples as matrices, so that a round converts no rows, and its sums can be added up in a tree."""
+
+    def packed(encoded: DataFrame, validates: bool) -> DataFrame:
+        examples = encoded.where(spec.applies()).select("inputs", F.array(*spec.targets).alias("targets"))
+        blocks = examples.mapInArrow(_pack, "size long, inputs binary, targets binary")
+        return blocks.withColumn("validates", F.lit(validates))
+
+    blocks = packed(training, False)
+    return (blocks if validation is None else blocks.union(packed(validation, True))).rdd.map(_unpack)
+
 
+def _total(parts: RDD, length: int) -> tuple:
+    def add_up(left: tuple, right: tuple) -> tuple:
+        return tuple(map(add, left, right))
 
-def mean_loss(model: Model, encoded: DataFrame) -> float | None:
-    """The model's loss over the rows that meet its condition, averaged over its targets; None without rows."""
-    return _loss(model, encoded.where(model.spec.applies()))
+    return parts.treeAggregate((0,) * length, add_up, add_up)
 
 
-def _loss(model: Model, examples: DataFrame) -> float | None:
-    targets = model.spec.targets
-    loss = sum(model.spec.loss(target, f"{target}_predicted") for target in targets) / len(targets)
-    return model.predict(examples).agg(F.avg(loss)).first()[0]
+def _rough_model(spec: ModelSpec, n_inputs: int) -> Model:
+    weights = np.zeros((len(spec.targets), 1 + n_inputs))
+    if spec.start_input is not None:
+        weights[:, 1:][:, spec.start_input] = 1
+    return Model(spec, weights.tolist(), 0, [])
+
+
+def _first_model(spec: ModelSpec, blocks: RDD) -> Model:
+    """The spec's rough score, or a constant, shifted to about each target's training mean."""
+
+    def sums(block: _Block) -> tuple:
+        expected = _rough_model(spec, block.inputs.shape[1]).expected(block.inputs)
+        return len(block.inputs), block.inputs.size, block.targets.sum(axis=0), expected.sum(axis=0)
+
+    def score(mean: np.ndarray) -> np.ndarray:
+        against = 1 - mean if spec.family == "binomial" else 1
+        return np.log(np.maximum(mean, PROBABILITY_FLOOR) / np.maximum(against, PROBABILITY_FLOOR))
+
+    rows, values, actual, expected = _total(blocks.filter(lambda block: not block.validates).map(sums), 4)
+    if not rows:
+        raise ValidationError(f"model '{spec.name}' has no rows to learn from")
+    weights = np.array(_rough_model(spec, values // rows).weights)
+    weights[:, 0] = score(actual / rows) - score(expected / rows)
+    return Model(spec, weights.tolist(), rows, (actual / rows).tolist())
+
+
+def _measure(model: Model, block: _Block) -> tuple:
+    """A block's rows and loss, each as training and validation, and its part of the normal equations."""
+    actual, expected = block.targets, model.expected(block.inputs)
+    if model.spec.family == "binomial":
+        chance = np.where(actual == 1, expected, 1 - expected).clip(PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)
+        losses, variance = -np.log(chance), expected * (1 - expected)
+    else:
+        losses, variance = (actual - expected) ** 2, expected
+    side = np.array([not block.validates, block.validates])
+    rows, loss = side * len(actual), side * losses.mean(axis=1).sum()
+    if block.validates:
+        return rows, loss, 0, 0
+    design = np.insert(block.inputs, 0, 1, axis=1)
+    weights = np.maximum(variance, abs(actual - expected) / _LONGEST_STEP[model.spec.family])
+    weighted = (design * root[:, None] for root in np.sqrt(weights.T, dtype=np.float32))
+    return rows, loss, np.stack([each.T @ each for each in weighted]), (actual - expected).T @ design
+
+
+def _improved(model: Model, curvatures: np.ndarray, gradients: np.ndarray, penalty: float) -> Model:
+    """One ridge step for each target. In a sequence, the older a step is, the more its weights are held back."""
+    steps, weights = model.spec.sequence_length, np.array(model.weights)
+    shares = np.diag(np.append(0.0, np.repeat(np.arange(steps, 0, -1) ** 1.5, (weights.shape[1] - 1) // steps)))
+    for own, curvature, gradient in zip(weights, curvatures, gradients):
+        own += np.linalg.solve(curvature + penalty * curvature[0, 0] * shares, gradient)
+    return replace(model, weights=weights.tolist())
 
 
 def train(
@@ -105,79 +168,42 @@ def train(
     validation: DataFrame | None = None,
     *,
     start: Model | None = None,
-    measure_training_loss: bool = False,
+    first_round: int = 1,
 ) -> Fit:
     """Train on the encoded rows that meet the spec's condition.
 
     Args:
-        validation: Encoded rows that only decide when to stop and which round to keep. Without them
-            all rounds are run. If none of them meets the condition, the training rows decide.
-        start: A model to train further. It takes part as round 0, so it is kept if no round beats it.
-        measure_training_loss: Also record each round's loss on the training rows, for one more pass each.
+        validation: Encoded rows that only decide when to stop and which round to keep. Without them, or if
+            none meets the condition, there is no validation loss and all rounds are run.
+        start: A model to train further.
+        first_round: With 0, the model as it starts takes part too, and is kept if no round beats it.
     """
-    with ExitStack() as cached:
-        examples = cached.enter_context(_cached_examples(spec, training))
-        row_count, target_means, varying = _profile(spec, examples)
-        held_out = None
-        if validation is not None:
-            held_out = cached.enter_context(_cached_examples(spec, validation))
-            held_out = held_out if held_out.count() else examples
-
-        def measured(number: int, model: Model) -> Round:
-            training_loss = _loss(model, examples) if measure_training_loss else None
-            return Round(number, model, training_loss, None if held_out is None else _loss(model, held_out))
-
-        rounds = [measured(0, start)] if start else []
-        model = Model(spec, start.weights) if start else untrained(spec, target_means)
-        for number in range(1, spec.max_rounds + 1):
-            model = _next_round(model, examples, varying, penalty=spec.penalty / 2 ** (number - 1))
-            rounds.append(measured(number, model))
-            if number - best_round(rounds).number == PATIENCE:
-                break
-    return Fit(rounds, row_count, target_means)
-
-
-@contextmanager
-def _cached_examples(spec: ModelSpec, encoded: DataFrame) -> Iterator[DataFrame]:
-    """Every round reads the same rows. The cache keeps its lineage, so a lost executor only costs time."""
-    examples = encoded.where(spec.applies()).select(*spec.targets, array_to_vector("inputs").alias("vector")).persist()
+    ship_package(training.sparkSession)
+    # Every round reads the same rows. The cache keeps its lineage, so a lost executor only costs time.
+    blocks = _blocks(spec, training, validation).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield examples.withColumn("inputs", F.unwrap_udt("vector")["values"])
+        model, rounds = _first_model(spec, blocks), []
+        model = replace(model, weights=start.weights) if start else model
+        fit = Fit(rounds, model.training_rows)
+        for number in range(spec.max_rounds + 1):
+            rows, loss, curvatures, gradients = _total(blocks.map(partial(_measure, model)), 4)
+            if number >= first_round:
+                rounds.append(Round(number, model, *(float(a / n) if n else None for a, n in zip(loss, rows))))
+                if number in (fit.kept.number + PATIENCE, spec.max_rounds):
+                    break
+            model = _improved(model, curvatures, gradients, spec.penalty / _PENALTY_DECAY**number)
     finally:
-        examples.unpersist()
+        blocks.unpersist()
+    if validation is not None and fit.kept.validation_loss is None:
+        log.warning("no validation row meets the condition of model '%s', so all its rounds were run", spec.name)
+    return fit
 
 
-def _profile(spec: ModelSpec, examples: DataFrame) -> tuple[int, dict[str, float], np.ndarray]:
-    """The number of rows, each target's mean, and for each input whether it varies."""
-    extent = Summarizer.metrics("min", "max").summary(F.col("vector"))
-    means = (F.avg(target).alias(target) for target in spec.targets)
-    # Grouping by a constant gives no row for no examples, on which a global summary would fail.
-    profile = examples.groupBy(F.lit(True)).agg(F.count("*").alias("rows"), extent.alias("extent"), *means).first()
-    if profile is None:
+def train_on_all_rows(spec: ModelSpec, training: DataFrame) -> Fit:
+    """Train without rows of later days: the last fifth of the days chooses the rounds, then all days are fitted."""
+    first, last = training.where(spec.applies()).agg(F.min("oper_day"), F.max("oper_day")).first()
+    if first is None:
         raise ValidationError(f"model '{spec.name}' has no rows to learn from")
-    varying = profile.extent.max.toArray() - profile.extent.min.toArray() > _LEAST_SPREAD
-    return profile.rows, {target: profile[target] for target in spec.targets}, varying
-
-
-def _next_round(model: Model, examples: DataFrame, varying: np.ndarray, penalty: float) -> Model:
-    if not varying.any():
-        return model
-    spec = model.spec
-    # A constant input says nothing, and would make the normal equations singular.
-    slicer = VectorSlicer(inputCol="vector", outputCol="features", indices=np.flatnonzero(varying).tolist())
-    examples = slicer.transform(examples)
-
-    def improved_weights(target: str) -> Weights:
-        residuals = examples.withColumn("expected", model.prediction(target)).selectExpr(
-            "features",
-            f"greatest({_VARIANCE[spec.family]}, abs({target} - expected) / {_LONGEST_STEP[spec.family]}) AS weight",
-            f"({target} - expected) / weight AS label",
-        )
-        ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False, weightCol="weight")
-        correction, current = ridge.fit(residuals), model.weights[target]
-        coefficients = np.array(current.coefficients or np.zeros(len(varying)))
-        coefficients[varying] += correction.coefficients.toArray()
-        return Weights(current.intercept + correction.intercept, tuple(coefficients.tolist()))
-
-    weights = run_together(examples.sparkSession, (partial(improved_weights, target) for target in spec.targets))
-    return Model(spec, dict(zip(spec.targets, weights)))
+    is_early = F.col("oper_day") <= last - (last - first) // 5
+    trial = train(spec, training.where(is_early), training.where(~is_early))
+    return train(replace(spec, max_rounds=trial.kept.number), training)

@@ -2,40 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import keys
 from shelfcast.defaults import HOLDOUT, TRAINING, YEAR
-from shelfcast.jobs import end_to_end
+from shelfcast.jobs import end_to_end, scoring
 from shelfcast.jobs import models as jobs
-from shelfcast.jobs.datasets import write_training_shards
+from shelfcast.jobs.retraining import Retraining, retrain_on_drift
 from shelfcast.models import evaluation
-from shelfcast.models.embeddings import learn_embeddings
+from shelfcast.models.embeddings import final_embeddings
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.horizon import forecast_ahead
+from shelfcast.models.importance import permutation_importance
 from shelfcast.models.inputs import Encoder, model_rows
-from shelfcast.models.specs import HOW_MANY, WILL_IT_SELL, ModelSpec
-from shelfcast.models.training import train
+from shelfcast.models.predictor import Predictor, train_predictors
+from shelfcast.models.specs import (
+    DEMAND_MODELS,
+    HOW_MANY,
+    PLANNING_MODELS,
+    SEQUENCE_MODEL,
+    SHARDWISE_COUNT,
+    WILL_IT_SELL,
+    ModelSpec,
+)
+from shelfcast.operators.outlook import with_planned_promotions
 from shelfcast.periods import Period
 from shelfcast.plans import upstream
+from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.tables import RawTables, small_table
 from shelfcast.sources.warehouse import Warehouse
 
 _SPLIT = jobs.Split()
+_AUTUMN_RETRAINING = Retraining(training=Period.months("2024-10", "2024-11"), test=Period.months("2024-12"))
 
-# Where no rows are set aside to say when to stop, training ends while it is still far from overfitting.
-_UNVALIDATED_ROUNDS = 2
+# The settings that are compared: from bold rounds to careful ones. Each may use all of the model's rounds.
+_CANDIDATE_PENALTIES = (0.02, 0.1, 0.5, 2.5)
 
-# The settings that are compared, as rounds and penalty: from one bold step to several careful ones.
-_CANDIDATES = ((1, 0.1), (2, 0.3), (2, 1.0), (3, 5.0))
-
-# A forecast into the future learns from this many days, and validates on the week that follows them.
-_RECENT_TRAINING = timedelta(days=60)
 _WEEK = timedelta(days=7)
 
 
@@ -43,11 +52,25 @@ def _model_rows(spark: SparkSession, data_dir: str, period: Period = _SPLIT.span
     return jobs.stage_model_rows(upstream.prepared_rows(RawTables(spark, data_dir), Period(end=period.end)), period)
 
 
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _stored_and_loaded(rows: DataFrame) -> Forecaster:
+    warehouse = Warehouse.scratch(rows.sparkSession)
+    jobs.train_demand_models(warehouse, rows)
+    return jobs.load_forecaster(warehouse)
+
+
+def _with_predicted_before(scores: DataFrame, trained: Iterable[Predictor], rows: DataFrame) -> DataFrame:
+    key = ["model_name", "target", *keys.ROW]
+    before = _stacked(predictor.predict_by_target(rows, HOLDOUT) for predictor in trained)
+    return scores.join(before.select(*key, F.col("predicted").alias("predicted_before")), key)
+
+
 def _holdout_predictions(spec: ModelSpec, rows: DataFrame) -> DataFrame:
-    training = _SPLIT.training_rows(rows)
-    encoder = Encoder.fit(training)
-    model = train(replace(spec, max_rounds=_UNVALIDATED_ROUNDS), encoder.transform(training)).model
-    scored = model.predict(encoder.transform(_SPLIT.holdout_rows(rows)))
+    (predictor,) = train_predictors([spec], _SPLIT.training_rows(rows))
+    scored = predictor.predict(rows, HOLDOUT)
     return scored.select(*keys.ROW, *spec.targets, *(f"{target}_predicted" for target in spec.targets))
 
 
@@ -58,14 +81,14 @@ def sell_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, till and promoted units for each selling row of the test month, which takes no part in the fit."""
-    return _holdout_predictions(HOW_MANY, _model_rows(spark, data_dir)).where(HOW_MANY.applies())
+    return _holdout_predictions(HOW_MANY, _model_rows(spark, data_dir))
 
 
 def demand_models_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store both models; per target, their loss on the test month next to that of a constant."""
     rows = _model_rows(spark, data_dir)
-    forecaster, fits = jobs.train_demand_models(Warehouse.scratch(spark), rows)
-    return evaluation.scorecards(fits, forecaster.encoder.transform(_SPLIT.holdout_rows(rows))).selectExpr(
+    stages = jobs.train_demand_models(Warehouse.scratch(spark), rows).stages
+    return _stacked(evaluation.scorecard(stage, _SPLIT.holdout_rows(rows)) for stage in stages).selectExpr(
         "model_name", "target", "row_condition", "training_rows",
         "test_rows AS april_rows", "baseline_loss", "model_loss AS april_loss", "metric AS april_metric",
     )
@@ -75,32 +98,42 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, period: Period = HOLD
     """The stored predictions of both stored models for a period: whether each row sells, then how many units."""
     rows, warehouse = _model_rows(spark, data_dir, _SPLIT.span().spanning(period)), Warehouse.scratch(spark)
     jobs.train_demand_models(warehouse, rows)
-    jobs.forecast_months(warehouse, rows, period)
+    scoring.forecast_months(warehouse, rows, period)
     return warehouse.predictions.read()
 
 
+def nonlinear_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected sales of each row of the test month with its planned promotion, and without one.
+
+    The models learn from the promotion plan, and each product has its own response to it.
+    """
+    rows, plan = _model_rows(spark, data_dir), RawTables(spark, data_dir)["promo_plan"].where(_SPLIT.span().holds())
+    warehouse, planned = Warehouse.scratch(spark), materialize(with_planned_promotions(rows, plan), "planned")
+    jobs.train_demand_models(warehouse, planned, specs=PLANNING_MODELS)
+    scoring.forecast_promotions(warehouse, rows, plan)
+    return warehouse.promotion_forecasts.read()
+
+
 def forecast_against_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the models earn their keep: their error on the test month next to repeating or averaging past sales."""
     rows = _model_rows(spark, data_dir)
-    forecaster, _ = Forecaster.train(_SPLIT.training_rows(rows), _SPLIT.validation_rows(rows))
+    forecaster = Forecaster(*train_predictors(DEMAND_MODELS, _SPLIT.training_rows(rows), _SPLIT.validation_rows(rows)))
     return evaluation.against_naive_forecasts(forecaster, _SPLIT.holdout_rows(rows))
 
 
 def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction for the test month by the models as trained, and by the same models saved and loaded."""
     rows, warehouse = _model_rows(spark, data_dir), Warehouse.scratch(spark)
-    trained, _ = jobs.train_demand_models(warehouse, rows)
-    before = trained.predict_by_target(_SPLIT.holdout_rows(rows))
-    after = jobs.load_forecaster(warehouse).predict_by_target(_SPLIT.holdout_rows(rows))
-    key = [*keys.ROW, "target"]
-    return after.join(before.select(*key, F.col("predicted").alias("predicted_before")), key).select(
-        *key, "model_name", "row_condition", "predicted_before", F.col("predicted").alias("predicted_after")
+    trained = jobs.train_demand_models(warehouse, rows)
+    loaded = _stacked(stage.predict_by_target(rows, HOLDOUT) for stage in jobs.load_forecaster(warehouse).stages)
+    return _with_predicted_before(loaded, trained.stages, rows).selectExpr(
+        *keys.ROW, "target", "model_name", "row_condition", "predicted_before", "predicted AS predicted_after"
     )
 
 
 def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses of each round of the how-many model, and which round was kept and stored."""
-    fit = jobs.train_single_model(Warehouse.scratch(spark), HOW_MANY, _model_rows(spark, data_dir))
+    _, fit = jobs.train_single_model(Warehouse.scratch(spark), HOW_MANY, _model_rows(spark, data_dir))
     return small_table(
         spark,
         [
@@ -113,11 +146,10 @@ def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shardwise_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation loss of each epoch when one will-it-sell model is trained shard after shard."""
-    warehouse = upstream.with_normalized_panel(RawTables(spark, data_dir), _SPLIT.span())
-    write_training_shards(warehouse)
+    _, fits = jobs.train_on_shards(upstream.with_training_shards(RawTables(spark, data_dir), _SPLIT.span()))
     epochs = [
         (shard, epoch.number, fit.training_rows, epoch.validation_loss, epoch is fit.kept)
-        for shard, fit in jobs.train_on_shards(warehouse).items()
+        for shard, fit in fits.items()
         for epoch in fit.rounds
     ]
     return small_table(
@@ -125,10 +157,63 @@ def shardwise_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shardwise_count_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The losses on the scaled targets after each epoch, when one how-many model is trained shard after shard."""
+    warehouse = upstream.with_training_shards(RawTables(spark, data_dir), _SPLIT.span())
+    predictor, fits = jobs.train_on_shards(warehouse, SHARDWISE_COUNT)
+    epochs = [(shard, fit, epoch) for shard, fit in fits.items() for epoch in fit.rounds]
+    april = warehouse.normalized.read(HOLDOUT)
+    encoded = predictor.encoder.transform_normalized(april)
+    losses = evaluation.mean_losses([epoch.model for _, _, epoch in epochs], encoded)
+    baseline = evaluation.constant_loss(SHARDWISE_COUNT, warehouse.shards.read(), april)
+    return small_table(
+        spark,
+        [
+            (shard, epoch.number, fit.training_rows, epoch.validation_loss, loss, baseline, epoch is fit.kept)
+            for (shard, fit, epoch), loss in zip(epochs, losses)
+        ],
+        "shard int, epoch int, shard_rows bigint,"
+        " validation_loss double, april_loss double, baseline_loss double, is_kept boolean",
+    )
+
+
 def sequence_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of selling at the end of each 30-row run that ends in the test month."""
     rows = _model_rows(spark, data_dir, Period(end=HOLDOUT.end))
-    return jobs.train_sequence_model(Warehouse.scratch(spark), rows)
+    predictor, _ = jobs.train_single_model(Warehouse.scratch(spark), SEQUENCE_MODEL, rows)
+    return predictor.predict(rows, HOLDOUT).select(*keys.ROW, "first_day", "is_sell", "is_sell_predicted")
+
+
+def stored_models_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test month as scored by four stored models, each known only by name, next to their scores before saving."""
+    warehouse = upstream.with_training_shards(RawTables(spark, data_dir), _SPLIT.span())
+    rows = jobs.read_model_rows(warehouse, Period(end=HOLDOUT.end))
+    forecaster, (sequence, _), (shardwise, _) = run_together(
+        spark,
+        [
+            lambda: jobs.train_demand_models(warehouse, rows),
+            lambda: jobs.train_single_model(warehouse, SEQUENCE_MODEL, rows),
+            lambda: jobs.train_on_shards(warehouse),
+        ],
+    )
+    trained = {predictor.model.spec.name: predictor for predictor in (*forecaster.stages, sequence, shardwise)}
+    run_together(spark, (partial(scoring.score_stored_model, warehouse, name, HOLDOUT) for name in trained))
+    scores = _stacked(warehouse.model_scores(name).read() for name in trained)
+    return _with_predicted_before(scores, trained.values(), rows)
+
+
+def drift_retrain_run(spark: SparkSession, data_dir: str, plan: Retraining = _AUTUMN_RETRAINING) -> DataFrame:
+    """How the spring models and, after drift, those retrained in autumn do in December, and which ones serve."""
+    warehouse = upstream.with_prepared_panel(RawTables(spark, data_dir))
+    jobs.train_demand_models(warehouse, jobs.read_model_rows(warehouse, _SPLIT.span()))
+    return retrain_on_drift(warehouse, plan)
+
+
+def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each stored demand model does on the test month when one of its 48 inputs is permuted."""
+    rows = _model_rows(spark, data_dir)
+    april, stages = _SPLIT.holdout_rows(rows), _stored_and_loaded(rows).stages
+    return _stacked(run_together(spark, (partial(permutation_importance, stage, april) for stage in stages)))
 
 
 def model_settings_search(spark: SparkSession, data_dir: str, test_from: date = date(2024, 4, 16)) -> DataFrame:
@@ -137,36 +222,39 @@ def model_settings_search(spark: SparkSession, data_dir: str, test_from: date =
     encoded = Encoder.fit(_SPLIT.training_rows(rows)).transform(rows).select("oper_day", "is_sell", "inputs")
     encoded = materialize(encoded, "encoded")
     periods = (TRAINING, Period(HOLDOUT.start, test_from), Period(test_from, HOLDOUT.end))
-    candidates = [replace(WILL_IT_SELL, max_rounds=rounds, penalty=penalty) for rounds, penalty in _CANDIDATES]
+    candidates = [replace(WILL_IT_SELL, penalty=penalty) for penalty in _CANDIDATE_PENALTIES]
     return evaluation.search_settings(candidates, *(encoded.where(period.holds()) for period in periods))
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the will-it-sell model holds up when each month from April on is predicted from the two before it."""
     rows = model_rows(upstream.prepared_rows(RawTables(spark, data_dir)))
-    spec = replace(WILL_IT_SELL, max_rounds=_UNVALIDATED_ROUNDS)
-    results = evaluation.backtest(spec, rows, Period(HOLDOUT.start, YEAR.end))
+    results = evaluation.backtest(WILL_IT_SELL, rows, Period(HOLDOUT.start, YEAR.end))
     return results.drop("target").withColumnRenamed("metric", "accuracy")
 
 
 def category_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector learned for each shop, product, hierarchy level and promotion type, for each of the two tasks."""
-    return learn_embeddings(_model_rows(spark, data_dir, TRAINING))
+    """The vector by which each stored demand model knows each shop, product, hierarchy level and promotion type."""
+    stages = {stage.model.spec.name: stage for stage in _stored_and_loaded(_model_rows(spark, data_dir)).stages}
+    return _stacked(
+        final_embeddings(stage.encoder.vectors, name).select(F.lit(name).alias("model_name"), "*")
+        for name, stage in stages.items()
+    )
 
 
 def week_ahead_forecast(spark: SparkSession, data_dir: str, origin: date | None = None) -> DataFrame:
     """Every series' expected sales on the seven days after ``origin``, by default the last day of the data.
 
-    The models learn from the latest two months, so they know the current season and assortment.
+    The models learn from all days before the last week, which decides when they stop.
     """
     tables = RawTables(spark, data_dir)
     origin = origin or tables["leftovers"].agg(F.max("oper_day")).first()[0]
     last_week = Period.days(origin - _WEEK + timedelta(days=1), origin)
-    training = Period(last_week.start - _RECENT_TRAINING, last_week.start)
+    training = Period(end=last_week.start)
     enriched = upstream.stored_enriched_rows(tables, Period(end=last_week.end))
     rows = jobs.stage_model_rows(upstream.prepare(enriched), training.spanning(last_week))
-    forecaster, _ = Forecaster.train(rows.where(training.holds()), rows.where(last_week.holds()))
-    return forecast_ahead(forecaster, enriched, upstream.day_sheets(tables), origin, _WEEK.days)
+    stages = train_predictors(DEMAND_MODELS, rows.where(training.holds()), rows.where(last_week.holds()))
+    return forecast_ahead(Forecaster(*stages), enriched, upstream.day_sheets(tables), origin, _WEEK.days)
 
 
 def receipts_to_forecast_run(spark: SparkSession, data_dir: str, stop_after: str = "enriched_panel_build") -> DataFrame:

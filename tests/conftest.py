@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the shared sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
@@ -48,5 +50,5 @@ def trained(spark, chain_dir) -> SimpleNamespace:
     """The made-up chain's enriched and model rows, the demand models trained on them, and their warehouse."""
     enriched = upstream.stored_enriched_rows(RawTables(spark, chain_dir))
     rows, store = stage_model_rows(upstream.prepare(enriched), Split().span()), Warehouse.scratch(spark)
-    forecaster, _ = train_demand_models(store, rows)
+    forecaster = train_demand_models(store, rows)
     return SimpleNamespace(enriched=enriched, rows=rows, forecaster=forecaster, warehouse=store)

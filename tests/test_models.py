@@ -9,18 +9,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import features, keys
-from shelfcast.defaults import HOLDOUT
+from shelfcast.defaults import HOLDOUT, TRAINING
 from shelfcast.errors import NotStoredError, ValidationError
 from shelfcast.jobs import models as jobs
-from shelfcast.models.embeddings import learn_embeddings
+from shelfcast.jobs import scoring
+from shelfcast.jobs.retraining import Retraining, retrain_on_drift
+from shelfcast.models.embeddings import final_embeddings
+from shelfcast.models.evaluation import mean_losses
 from shelfcast.models.horizon import forecast_ahead
-from shelfcast.models.inputs import INPUT_NAMES, Encoder, model_rows
+from shelfcast.models.importance import permutation_importance
+from shelfcast.models.inputs import MODEL_COLUMNS, Encoder, model_rows
 from shelfcast.models.model import Model
-from shelfcast.models.sequences import AVERAGED, sequence_samples
-from shelfcast.models.specs import HOW_MANY, WILL_IT_SELL, ModelSpec
-from shelfcast.models.training import mean_loss, train
+from shelfcast.models.sequences import sequence_samples
+from shelfcast.models.specs import HOW_MANY, PLANNING_MODELS, ModelSpec
+from shelfcast.models.training import train
+from shelfcast.periods import Period
 from shelfcast.plans import upstream
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RawTables, small_table
+from shelfcast.sources.versions import Versions
 from tests.compare import assert_same_rows
 from tests.rows import day, raw_tables, series, values
 
@@ -41,9 +48,9 @@ def test_training_reaches_the_maximum_likelihood_weights(spark, family):
     labels = random.binomial(1, truth) if family == "binomial" else random.poisson(truth)
 
     spec = ModelSpec("planted", ("y",), "", family, max_rounds=8, penalty=0.01)
-    weights = train(spec, examples(spark, inputs, labels)).model.weights["y"]
-    assert weights.coefficients == pytest.approx([0.8, -0.5, 0], abs=0.1)
-    gradient = inputs.T @ (labels - mean(inputs @ weights.coefficients + weights.intercept)) / len(labels)
+    ((intercept, *coefficients),) = train(spec, examples(spark, inputs, labels)).model.weights
+    assert coefficients == pytest.approx([0.8, -0.5, 0], abs=0.1)
+    gradient = inputs.T @ (labels - mean(inputs @ coefficients + intercept)) / len(labels)
     assert gradient == pytest.approx([0, 0, 0], abs=1e-5)
 
 
@@ -53,7 +60,7 @@ def test_training_stops_two_rounds_after_the_best_one(spark):
     fit = train(spec, training, opposite)
     assert [each.number for each in fit.rounds] == [1, 2, 3] and fit.kept.number == 1
 
-    further = train(spec, training, opposite, start=fit.model)
+    further = train(spec, training, opposite, start=fit.model, first_round=0)
     assert [each.number for each in further.rounds] == [0, 1, 2] and further.model == fit.model
 
 
@@ -61,8 +68,9 @@ def test_degenerate_training_sets(spark):
     spec = ModelSpec("toy", ("y",), "y < 5", "poisson", max_rounds=2)
     never_sold, lone_row = examples(spark, [[0], [1]], [0, 0]), examples(spark, [[1]], [3])
     for rows, expected in ((never_sold, [0, 0]), (lone_row, [3])):
-        model = train(spec, rows, validation=rows.where("false")).model
-        assert values(model.predict(rows), "y_predicted") == pytest.approx(expected, abs=1e-6)
+        fit = train(spec, rows, validation=rows.where("false"))
+        assert [each.validation_loss for each in fit.rounds] == [None, None]
+        assert values(fit.model.predict(rows), "y_predicted") == pytest.approx(expected, abs=1e-6)
     with pytest.raises(ValidationError, match="no rows to learn from"):
         train(spec, examples(spark, [[1]], [9]))
 
@@ -82,7 +90,49 @@ def test_no_input_depends_on_the_sales_of_its_own_day_or_later(spark, tmp_path,
 
     quiet, busy = inputs("quiet", 0), inputs("busy", 19)
     assert quiet[:4] == busy[:4] and quiet[4] != busy[4]
-    assert len(quiet[0]) == len(INPUT_NAMES) and np.isfinite(busy).all()
+    assert len(quiet[0]) > len(features.NUMERIC_INPUTS) and np.isfinite(busy).all()
+
+
+def test_refitting_on_changed_sales_leaves_the_inputs_of_that_day_and_earlier_ones(trained):
+    def inputs(training):
+        found = values(Encoder.fit(training).transform(training), "oper_day", "inputs")
+        return np.array([when <= date(2024, 3, 5) for when, _ in found]), np.array([row for _, row in found])
+
+    training = SPLIT.training_rows(trained.rows)
+    flipped = {name: F.expr(f"if(oper_day = '2024-03-05', 1 - is_sell, {name})") for name in features.TARGETS}
+    (early, before), (_, after) = inputs(training), inputs(training.withColumns(flipped))
+    assert after[early] == pytest.approx(before[early], abs=1e-7)
+    assert abs(after[~early] - before[~early]).max() > 0.01
+
+
+def test_products_respond_oppositely_and_lie_next_to_their_like(spark, warehouse):
+    # Made-up demand: all products sell on half of the days, even ones on weekends and odd ones in the week.
+    # Promotions help only the even ones.
+    chance = "if(product % 2 = 0, if(weekend = 1, 0.9, 0.28), if(weekend = 1, 0.1, 0.66))"
+    given = spark.range(20 * 4 * 90).selectExpr(
+        "id % 20 AS product", "id DIV 20 % 4 AS shop", "DATE'2024-02-01' + int(id DIV 80) AS oper_day",
+        "string(product) AS goods_code", "string(product) AS goods_code_1c", "int(weekday(oper_day) > 4) AS weekend",
+        "if(pmod(hash(id, 1), 5) = 0, 'SALE', '') AS action_type",
+        f"int(pmod(hash(id), 100) < 100 * {chance} + if(action_type = 'SALE' AND product % 2 = 0, 35, 0)) AS is_sell",
+        "0.8D AS all_sales_count_ma_7", "0.8D AS all_sales_count_ma_30",
+        *(f"double(is_sell) AS {name}" for name in features.COUNT_TARGETS),
+    )
+    rows = materialize(given.withColumns({n: F.lit(0.0) for n in MODEL_COLUMNS if n not in given.columns}), "rows")
+    jobs.train_demand_models(warehouse, rows, specs=PLANNING_MODELS)
+    scoring.forecast_promotions(warehouse, rows, rows.select(*keys.PAIR_DAY, "action_type"))
+    april = warehouse.promotion_forecasts.read().join(rows.select(*keys.ROW, "product", "weekend"), list(keys.ROW))
+    april = april.toPandas()
+    by_weekend = april.pivot_table("is_sell_unpromoted", "product", "weekend")
+    assert ((by_weekend[1] - by_weekend[0]) * np.resize([1, -1], 20) > 0.1).all()
+    uplift = (april.is_sell_predicted - april.is_sell_unpromoted)[april.action_type != ""]
+    even, odd = uplift.groupby(april["product"] % 2).mean()
+    assert even > odd + 0.05
+
+    stored = final_embeddings(jobs.load_model(warehouse, "planned_is_sell").encoder.vectors, "is_sell")
+    products = stored.where("column_name = 'goods_code_1c'").withColumn("n", F.col("value").cast("int"))
+    vectors = np.array(values(products, "embedding", by=("n",)))
+    neighbours = np.linalg.norm(vectors[:, None] - vectors, axis=2).argsort(axis=1)[:, 1:4]
+    assert (neighbours % 2 == np.arange(20)[:, None] % 2).all()
 
 
 def test_rows_read_from_the_warehouse_get_the_promotion_from_before_their_period(warehouse, trained):
@@ -93,14 +143,14 @@ def test_rows_read_from_the_warehouse_get_the_promotion_from_before_their_period
 def test_the_encoder_knows_only_the_training_rows(trained):
     encoder, training = trained.forecaster.encoder, SPLIT.training_rows(trained.rows)
     assert_same_rows(encoder.ranges.select(*keys.PAIR), training.select(*keys.PAIR).distinct())
-    counted = encoder.vocabularies.groupBy("column_name").agg(F.sum("row_count").alias("rows"))
+    counted = final_embeddings(encoder.vectors, "is_sell").groupBy("column_name").agg(F.sum("row_count").alias("rows"))
     assert dict(counted.collect()) == dict.fromkeys(features.CATEGORICAL_INPUTS, training.count())
 
 
 def test_stored_forecasts_cover_unknown_series_and_can_be_repeated(trained):
     warehouse = trained.warehouse
     for _ in range(2):
-        jobs.forecast_months(warehouse, trained.rows, HOLDOUT)
+        scoring.forecast_months(warehouse, trained.rows, HOLDOUT)
     stored = warehouse.predictions.read()
     assert_same_rows(stored, trained.forecaster.predict(SPLIT.holdout_rows(trained.rows)).select(*stored.columns))
     assert set(values(warehouse.report("unknown_series"), "goods_code_1c")) == {"Ж013"}
@@ -117,30 +167,39 @@ def test_gates(trained):
 def test_a_missing_model_or_metadata_is_named(spark, tmp_path, warehouse, trained):
     with pytest.raises(NotStoredError, match="no complete version"):
         jobs.load_forecaster(warehouse)
-    trained.forecaster.how_many.save(spark, str(tmp_path))
-    assert Model.load(spark, str(tmp_path), "count") == trained.forecaster.how_many
-    Path(tmp_path, "count", "metadata.json").unlink()
-    with pytest.raises(NotStoredError, match="metadata of model 'count'"):
-        Model.load(spark, str(tmp_path), "count")
+    with pytest.raises(NotStoredError, match="models/crystal_ball"):
+        scoring.score_stored_model(trained.warehouse, "crystal_ball", HOLDOUT)
+    trained.forecaster.how_many.model.save(spark, str(tmp_path))
+    assert Model.load(spark, str(tmp_path)) == trained.forecaster.how_many.model
+    Path(tmp_path, "metadata.json").unlink()
+    with pytest.raises(NotStoredError, match="metadata is missing"):
+        Model.load(spark, str(tmp_path))
     with pytest.raises(NotStoredError, match="encoder"):
         Encoder.load(spark, str(tmp_path))
 
 
 def test_the_stored_model_is_the_kept_round_and_not_the_last(spark, warehouse, trained):
-    fit = jobs.train_single_model(warehouse, replace(HOW_MANY, penalty=0.01), trained.rows)
+    _, fit = jobs.train_single_model(warehouse, replace(HOW_MANY, penalty=0.01), trained.rows)
     folder = warehouse.models("count").require_current()
     validation = Encoder.load(spark, folder).transform(SPLIT.validation_rows(trained.rows))
     assert fit.kept is not fit.rounds[-1]
-    assert mean_loss(Model.load(spark, folder, "count"), validation) == pytest.approx(fit.kept.validation_loss)
+    assert mean_losses([Model.load(spark, folder)], validation) == pytest.approx([fit.kept.validation_loss])
 
 
 def test_sequence_samples_follow_time_and_stay_in_their_series(spark):
-    width = len(INPUT_NAMES)
     days = {1: (7, 0, 3, 2), 2: (7, 0)}
-    steps = [(day(n), shop, "001", n % 2, [10.0 * shop + n] * width) for shop in days for n in days[shop]]
+    steps = [(day(n), shop, "001", n % 2, [10.0 * shop + n, -n]) for shop in days for n in days[shop]]
     table = small_table(spark, steps, "oper_day date, shop int, goods_code string, is_sell int, inputs array<double>")
     samples = values(sequence_samples(table, length=3), "first_day", "is_sell", "inputs")
-    assert samples[1] == (day(2), 1, [17] * width + [14] * len(AVERAGED) + [12, 13, 17]) and len(samples) == 2
+    assert samples[1] == (day(2), 1, [[12, -2], [13, -3], [17, -7]]) and len(samples) == 2
+
+
+def test_a_sequence_model_learns_from_the_order_of_earlier_steps(spark):
+    steps = np.random.default_rng(0).normal(size=(1000, 5, 2))
+    rows = zip(steps.tolist(), (steps[:, 1, 1] > steps[:, 2, 1]).astype(int).tolist())
+    samples = small_table(spark, rows, "inputs array<array<double>>, y int")
+    model = train(ModelSpec("toy", ("y",), "", "binomial", max_rounds=5, sequence_length=5), samples).model
+    assert model.predict(samples).where("int(y_predicted > 0.5) = y").count() > 900
 
 
 def test_days_ahead_build_on_each_other_and_beat_a_constant(spark, chain_dir, trained):
@@ -159,8 +218,40 @@ def test_days_ahead_build_on_each_other_and_beat_a_constant(spark, chain_dir, tr
     assert fed_back[1:] == pytest.approx(predicted[:-1], abs=0.0005)
 
 
-def test_values_that_share_a_slot_keep_embeddings_of_their_own(trained):
-    learned = learn_embeddings(SPLIT.training_rows(trained.rows), iterations=2, max_slots=4)
-    products = learned.where(f"model_name = '{WILL_IT_SELL.name}' AND column_name = 'goods_code_1c'")
-    vectors = values(products, "embedding", by=("code",))
-    assert len(vectors) == len(set(map(tuple, vectors))) == 10
+def test_an_ended_series_keeps_its_rows_and_gets_no_demand(spark, chain_dir, trained):
+    enriched = trained.enriched.where("shop <> 2 OR oper_day <= '2024-03-17'")
+    sheets = upstream.day_sheets(RawTables(spark, chain_dir))
+    forecast = forecast_ahead(trained.forecaster, enriched, sheets, date(2024, 3, 31), days=1)
+    found = values(forecast, "shop", "is_active", "all_sales_count_predicted")
+    assert {(shop, active, units > 0) for shop, active, units in found} == {
+        (1, True, True), (2, False, False), (10, True, True),
+    }
+
+
+def test_importance_does_not_depend_on_how_the_rows_are_split(trained):
+    april, predictor = SPLIT.holdout_rows(trained.rows), trained.forecaster.how_many
+    assert_same_rows(permutation_importance(predictor, april), permutation_importance(predictor, april.repartition(5)))
+
+
+def test_retraining_needs_drift_and_a_stop_leaves_the_former_models_in_service(warehouse, trained, monkeypatch, caplog):
+    warehouse.prepared.replace(upstream.prepare(trained.enriched))
+    good, count = trained.forecaster.stages
+    # Made-up weights that any retrained model beats.
+    inverted = replace(good.model, weights=(-np.array(good.model.weights)).tolist())
+    for predictor in (replace(good, model=inverted), count):
+        jobs.store_model(warehouse, predictor)
+    plan = Retraining(Period(day(121), day(123)), Period(day(123), day(136)), TRAINING)
+
+    calm = retrain_on_drift(warehouse, replace(plan, drift_threshold=1e15))
+    assert values(calm, "version", "drifted_features", "is_current") == [(1, 0, True)] * 2
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(Versions, "publish")
+        retrain_on_drift(warehouse, plan)
+    assert warehouse.models("is_sell").current_number() == 1 and "has drifted" in caplog.text
+
+    warehouse.models("is_sell").publish(2)
+    mixed, april = jobs.load_forecaster(warehouse), SPLIT.holdout_rows(trained.rows)
+    assert not mixed.trained_together
+    for stage, name in zip(mixed.stages, ("is_sell_predicted", "till_count_predicted")):
+        together = mixed.predict(april, gate="none").where(stage.model.spec.applies())
+        assert_same_rows(together.select(*keys.ROW, name), stage.predict(april).select(*keys.ROW, name))
