@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.piece_lattice import PieceVocabulary
 from shelfcast.llm.strings import SPACE, Strings, alphabet, ranges
 from shelfcast.llm.tokens import tokenizer_file
-from shelfcast.llm.workers import CHUNK_BYTES, map_texts, ship_package, struct_array, utf8
+from shelfcast.llm.workers import CHUNK_BYTES, map_texts, struct_array, utf8
+from shelfcast.shipping import ship_package
 from shelfcast.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -107,7 +108,7 @@ def fit_language_model(
     """Learn from the whole ``text`` of every row that has a text and a ``lang``. Repeated rows count each time.
 
     Args:
-        vocabulary_path: A SentencePiece model, whose pieces but not scores are used; ``piece_bpe_32k.model`` by default.
+        vocabulary_path: A SentencePiece model, ``piece_bpe_32k.model`` by default. Only its pieces are used.
         max_languages: More labels are refused, which bounds the model at 128 MB with the default vocabulary.
     """
     spark = documents.sparkSession

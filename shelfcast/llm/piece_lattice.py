@@ -30,7 +30,8 @@ class PieceVocabulary:
     def from_sentencepiece(cls, path: str) -> PieceVocabulary:
         """The ordinary pieces of a SentencePiece model, with a space for its mark of a word's start."""
         model = SentencePieceProcessor(model_file=path)
-        ordinary = (n for n in range(len(model)) if not (model.is_control(n) or model.is_unknown(n) or model.is_byte(n)))
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = (n for n in range(len(model)) if not any(is_special(n) for is_special in special))
         return cls(model.id_to_piece(n).replace("▁", " ").encode() for n in ordinary)
 
     def _arcs(self, words: Strings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -28,7 +28,8 @@ from xxhash import xxh3_64_intdigest
 from shelfcast.llm.difference_cover import later_occurrences
 from shelfcast.llm.strings import Strings, batches, lists_by_owner, merge_spans, offsets_of
 from shelfcast.llm.winnowing import Picks, winnow
-from shelfcast.llm.workers import CHUNK_BYTES, ship_package, struct_array, utf8
+from shelfcast.llm.workers import CHUNK_BYTES, struct_array, utf8
+from shelfcast.shipping import ship_package
 
 _ROW_BYTES = 32
 _SORTED_AT_ONCE = 1 << 17

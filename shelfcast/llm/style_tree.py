@@ -19,8 +19,9 @@ from xxhash import xxh3_64_intdigest
 
 from shelfcast.llm.html_outline import Hint, read_outline
 from shelfcast.llm.page_pruning import Measured, block_key, main_blocks
-from shelfcast.llm.workers import ship_package, utf8
+from shelfcast.llm.workers import utf8
 from shelfcast.operators.joins import lookup
+from shelfcast.shipping import ship_package
 from shelfcast.sources.scratch import materialize
 
 _SHAPE = "content long, nodes array<struct<node: long, style: long, blocks: array<struct<block: long, chars: int>>>>"

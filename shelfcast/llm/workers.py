@@ -2,43 +2,19 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable
-from pathlib import Path
-from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.strings import Strings
-from shelfcast.sources import files
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.shipping import ship_package
 
 # Text handled at once. A task's working arrays are a small multiple of this, or of its longest text.
 CHUNK_BYTES = 4 << 20
 
-_shipped_to = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on every executor, present and future, once per application.
-
-    A library that was itself imported from an archive came through ``--py-files`` and is there already.
-    """
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{package.name}-modules.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _shipped_to.add(spark.sparkContext)
-
 
 def utf8(column: str) -> Column:
     """A text column as valid UTF-8 bytes. A null is empty, and a broken sequence becomes U+FFFD."""

@@ -23,7 +23,7 @@ def plain_templates(lines):
     for variants in leaves.values():
         support, enough = Counter(pair for tokens in variants for pair in enumerate(tokens)), max(3, len(variants) / 5)
         for tokens in variants:
-            general = tuple(token if at < 2 or support[at, token] >= enough else "<*>" for at, token in enumerate(tokens))
+            general = tuple(word if at < 2 or support[at, word] >= enough else "<*>" for at, word in enumerate(tokens))
             if len(general) - general.count("<*>") >= max(3, len(general) / 2):
                 learned[tokens] = general
     return {line: learned.get(masked[line], masked[line]) if line in masked else line for line in lines}
@@ -53,7 +53,7 @@ def test_templates_with_numbers_and_with_words_as_fields_go_and_the_rest_stays(s
 
     own = {n: f"Of the {prose(n, 6)}\n\n{n} {n + 7}  {n * n}\nYes.\n  {prose(-n, 40)} " for n in range(1, 31)}
     rows = [
-        (n, f"Posted by {name(n)} in the {name(n + 99)} forum\n{text}\n Page {n}\tof 30\r\nMail us at {name(n)}@a.example")
+        (n, f"Posted by {name(n)} in the {name(n + 99)} forum\n{text}\n Page {n}\tof 30\r\nMail to {name(n)}@a.test")
         for n, text in own.items()
     ]
     assert bag(find_template_lines(documents(spark, rows))) == bag((n, text, 8, [0, 6, 7]) for n, text in own.items())

@@ -68,7 +68,7 @@ def test_entropy_removes_a_template_that_has_no_telling_markup(spark):
 
 
 def test_importance_is_the_entropy_to_the_base_of_the_page_count(spark):
-    pages = [f"<h1>{word}</h1><div>{'xy'[n % 2]}</div><pre>same</pre>{'<ul>' * (n < 1)}" for n, word in enumerate("abcd")]
+    pages = [f"<h1>{word}</h1><div>{'xy'[n % 2]}</div><pre>z</pre>{'<ul>' * (n < 1)}" for n, word in enumerate("abcd")]
     table = documents(spark, [(n, "site.example/", page) for n, page in enumerate(pages)], PAGE_COLUMNS)
     measured = {row.node: row for row in build_style_trees(table).collect()}
     root, *children = (measured[node.key] for node in read_outline(pages[1]).nodes)
