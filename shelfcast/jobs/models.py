@@ -113,7 +113,7 @@ def train_single_model(
     if spec.sequence_length > 1:
         samples = sequence_samples(materialize(samples, "steps"), spec.sequence_length)
     fit = train(spec, split.training_rows(samples), split.validation_rows(samples))
-    return store_model(warehouse, Predictor(encoder, fit.model)), fit
+    return store_model(warehouse, Predictor(encoder.finished(), fit.model)), fit
 
 
 def train_on_shards(
@@ -135,4 +135,4 @@ def train_on_shards(
         model = fits[shard].model
     if model is None:
         raise ValidationError(f"no shard holds a row for model '{spec.name}'")
-    return store_model(warehouse, Predictor(encoder, model)), fits
+    return store_model(warehouse, Predictor(encoder.finished(), model)), fits

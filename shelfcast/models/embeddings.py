@@ -20,7 +20,8 @@ from shelfcast.features import CATEGORICAL_INPUTS
 from shelfcast.functions.calendar import date_features
 from shelfcast.operators.vocabulary import category_values
 
-USUAL_UNITS = "((greatest(all_sales_count_ma_7, 0) + greatest(all_sales_count_ma_30, 0)) / 2 + 0.1D)"
+_BLEND = {"all_sales_count_lag_1": 0.1, "all_sales_count_ma_7": 0.55, "all_sales_count_ma_30": 0.35}
+USUAL_UNITS = " + ".join(["0.1D", *(f"{share}D * greatest({name}, 0)" for name, share in _BLEND.items())])
 """What a series' history suggests. If units are geometric, this is also the odds of selling any."""
 
 CIRCUMSTANCES = {

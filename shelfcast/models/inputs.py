@@ -14,7 +14,7 @@ has the same size for ten products as for a hundred million.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import combinations
 
@@ -49,7 +49,7 @@ _INTERACTING = ("ln(usual_units) / 2", "on_weekend", "on_promotion", "price_rise
 
 def _numeric_input(name: str) -> tuple[float, str]:
     if name in SCALED_INPUTS:
-        return 0.3, f"{name}_scaled"
+        return 0.15, f"{name}_scaled"
     if name in _RATE_UNITS:
         return 0.2, f"least(greatest(coalesce({name} / {_RATE_UNITS[name]}, 0D), -2D), 2D)"
     return 0.1 if "month" in name else 0.7, f"coalesce({name}, 0)"
@@ -61,12 +61,12 @@ def _input_formulas() -> list[tuple[float, str]]:
     for sales in ("all_sales_count", "till_count"):
         formulas += [(0.3, f"ln(greatest({sales}_lag_{rows}, 0) + 1)") for rows in features.LAGS[sales]]
         # An average enters twice: its level tells slow sellers apart, and its volume the fast ones.
-        for emphasis, average in ((0.5, f"greatest({sales}_ma_7, 0)"), (1.0, f"greatest({sales}_ma_30, 0)")):
+        for emphasis, average in ((0.2, f"greatest({sales}_ma_7, 0)"), (0.3, f"greatest({sales}_ma_30, 0)")):
             formulas += [(emphasis, f"ln({average} + 0.1D)"), (emphasis, f"2 * ln({average} + 2)")]
     return [
         *formulas,
         *((1.0, name) for name in embeddings.CIRCUMSTANCES),
-        *((0.5, f"{first} * {second}") for first, second in combinations(_INTERACTING, 2)),
+        *((0.2, f"{first} * {second}") for first, second in combinations(_INTERACTING, 2)),
         *((1.0, embeddings.effect(name, task)) for name in features.CATEGORICAL_INPUTS for task in embeddings.TASKS),
         (1.0, "ln(usual_units)"),
         (1.0, "ln(1 + usual_units)"),
@@ -121,7 +121,7 @@ class Encoder:
     Attributes:
         fit_id: Is equal for copies of one encoder, so that models which share it can share its work.
         normalized: The model learned from the normalized panel, and sees only scaled figures.
-        last_training_day: Rows up to this day see only what earlier days taught. A loaded encoder has none.
+        last_training_day: Rows up to this day see only what earlier days taught. A ``finished`` one has none.
     """
 
     ranges: DataFrame
@@ -147,6 +147,10 @@ class Encoder:
             raise ValidationError("there are no rows to learn from")
         return cls(ranges, vectors, uuid.uuid4().hex, normalized, last_day)
 
+    def finished(self) -> Encoder:
+        """The encoder as it is stored and scores: with the final vectors for rows of any day."""
+        return replace(self, last_training_day=None)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join each row's ranges and final category vectors to it, for rows whose features will still change."""
         return scaling.with_ranges(embeddings.with_vectors(rows, self.vectors, None), self.ranges, SCALED_INPUTS)

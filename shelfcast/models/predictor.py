@@ -80,8 +80,10 @@ def train_predictors(
 
     def predictor(spec: ModelSpec) -> Predictor:
         if validation is None:
-            return Predictor(encoder, train_on_all_rows(spec, encoded).model)
-        return Predictor(encoder, train(spec, encoded.where("NOT validates"), encoded.where("validates")).model)
+            fit = train_on_all_rows(spec, encoded)
+        else:
+            fit = train(spec, encoded.where("NOT validates"), encoded.where("validates"))
+        return Predictor(encoder.finished(), fit.model)
 
     try:
         encoded.count()

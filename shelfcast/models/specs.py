@@ -61,5 +61,5 @@ PLANNING_MODELS = tuple(replace(spec, name=f"planned_{spec.name}", promotions="p
 SEQUENCE_MODEL = replace(WILL_IT_SELL, name="sequence", sequence_length=features.HISTORY_ROWS)
 
 # Shards hold scaled sales, whose averages suggest no score.
-SHARDWISE = replace(WILL_IT_SELL, name="shardwise", penalty=0.1, start_input=None)
-SHARDWISE_COUNT = replace(HOW_MANY, name="shardwise_count", penalty=0.1, start_input=None)
+SHARDWISE = replace(WILL_IT_SELL, name="shardwise", penalty=0.02, start_input=None)
+SHARDWISE_COUNT = replace(HOW_MANY, name="shardwise_count", penalty=0.02, start_input=None)
