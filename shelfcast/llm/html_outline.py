@@ -30,9 +30,10 @@ _ENDS_OPEN = {
     **dict.fromkeys((*HEADINGS, "p"), HEADINGS),
 }
 
-# ARIA roles, and words in class names and ids, by which sites mark what is not the article.
+# ARIA roles, and words in class names and ids, by which sites mark the parts of a page.
 _FURNITURE_ROLES = frozenset("alert alertdialog complementary contentinfo dialog menu navigation search".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _FURNITURE_WORDS = frozenset(
     """
     ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
@@ -113,7 +114,8 @@ class _Open(NamedTuple):
 def _describe(tag: str, markup: str) -> tuple[str, Hint]:
     """The label and hint of an element with these attributes."""
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(markup)}
-    names = _STATE_CLASS.sub("", f"{given.get('class', '')} {given.get('id', '')}")
+    # A heading's id is an anchor made from its text, and says nothing about its role.
+    names = _STATE_CLASS.sub("", f"{given.get('class', '')} {'' if tag in HEADINGS else given.get('id', '')}")
     words, role = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}, given.get("role")
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
     if hidden or tag in _FURNITURE or role in _FURNITURE_ROLES:
@@ -122,10 +124,12 @@ def _describe(tag: str, markup: str) -> tuple[str, Hint]:
         hint = Hint.MAIN
     elif tag == "form" or words & _FURNITURE_WORDS:
         hint = Hint.LIKELY_FURNITURE
-    elif tag == "header" or role == "banner" or words & _HEADER_WORDS and tag not in PROSE:
-        hint = Hint.HEADER
+    elif "article" in (tag, role):
+        hint = Hint.ARTICLE
+    elif tag == "header" or role == "banner" or words & _HEADER_WORDS and tag not in PARAGRAPHS:
+        hint = Hint.NONE if words & _ARTICLE_WORDS else Hint.HEADER
     else:
-        hint = Hint.ARTICLE if "article" in (tag, role) else Hint.NONE
+        hint = Hint.NONE
     return " ".join([tag, *sorted(words)]), hint
 
 
@@ -176,9 +180,10 @@ class _Builder:
         elif tag not in _NEVER_OPEN and (tag == "a" or not attributes.endswith("/")):
             if tag == "a":
                 self.end("a")
-            top = self._open[-1]
-            unread = top.unread or tag in _UNREAD
-            unread = unread or _describe(tag, attributes)[1] in (Hint.FURNITURE, Hint.LIKELY_FURNITURE)
+            top, (_, hint) = self._open[-1], _describe(tag, attributes)
+            # In a code listing, a class such as ``comment`` only colours the text.
+            marked = hint is Hint.FURNITURE or hint is Hint.LIKELY_FURNITURE and top.node.tag != "pre"
+            unread = top.unread or tag in _UNREAD or marked
             if unread or tag == "a":
                 self._push(_Open(tag, top.node, unread, top.linked or "href" in attributes.lower()))
 

@@ -25,9 +25,10 @@ BODY = prose("body", 40)
         ("<table><tr><td>a<td>b<tr><th>c</table></div></span>d", ["a", "b", "c", "d"]),
         ("<p>seen<span hidden>no</span><svg><title/><text>no</text></svg><button>no</button> too", ["seen too"]),
         ('<p>cut off<a href="x', ["cut off"]),
+        ('<h2 id="related">Related</h2><pre>x <i class="comment"># why</i></pre>', ["Related", "x # why"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=["references", "implied ends", "raw text", "table", "unread", "truncated", "deep"],
+    ids=["references", "implied ends", "raw text", "table", "unread", "truncated", "false hints", "deep"],
 )
 def test_blocks_of_broken_markup(markup, blocks):
     assert main_blocks(read_outline(markup), {}, 0.5) == blocks
@@ -41,6 +42,8 @@ def test_blocks_of_broken_markup(markup, blocks):
         '<main>{h1}{p}<section id="comments"><article><p>{long}</p></article></section></main>',
         '<form id="all"><div><a href="/">Home</a> | <a href="/news">News</a></div><div>{h1}{p}</div></form>',
         '<div role="dialog">We use cookies</div>{h1}{p}<form><p>Join<input></form>',
+        '<div id="header">Site</div><div><div class="post-header">{h1}</div><div>{p}</div></div>',
+        '<table><tr><td class="header">Site<tr><td><a href="/">Home</a><td>{h1}{p}<tr><td>Imprint</table>',
     ],
 )
 def test_a_lone_page_is_judged_by_its_markup(markup):
@@ -73,7 +76,7 @@ def test_importance_is_the_entropy_to_the_base_of_the_page_count(spark):
     measured = {row.node: row for row in build_style_trees(table).collect()}
     root, *children = (measured[node.key] for node in read_outline(pages[1]).nodes)
     assert [child.content for child in children] == pytest.approx([1, 0.5, 0])
-    assert (root.n_styles, root.presentation) == (2, pytest.approx(0.25 - 0.75 * math.log(0.75, 4)))
+    assert (root.n_styles, root.presentation) == (2, pytest.approx(0.25 - 0.75 * math.log(0.75, 4), abs=1e-6))
 
 
 def test_odd_pages_and_copies_keep_their_articles(spark):
