@@ -169,7 +169,7 @@ def test_a_half_written_table_is_not_taken_for_an_empty_one(spark, tmp_path):
 
 
 def test_a_database_extract_lands_each_row_of_the_period_once(spark, tmp_path, warehouse):
-    slice_edges = [datetime(2024, 1, 1), datetime(2024, 4, 1), datetime(2024, 7, 2)]
+    slice_edges = [datetime(2024, 1, 1), datetime(2024, 4, 1, 12), datetime(2024, 7, 2)]
     inside = [*slice_edges, datetime(2024, 12, 31, 23, 59, 59, 999999)]
     outside = [datetime(2023, 12, 31, 23, 59, 59, 999999), datetime(2025, 1, 1)]
     receipt = {"uid_purchase": " ж 007 ", "amount": Decimal("-0.01"), "cash_number": None}
@@ -178,14 +178,19 @@ def test_a_database_extract_lands_each_row_of_the_period_once(spark, tmp_path, w
         tmp_path / "raw",
         purchases=[{**receipt, "oper_day": moment} for moment in (inside + outside) * 2],
         loy_discount_position=[{"transaction_id": number} for number in (-5, 0, 1, 1, 7, 20)],
+        goods=[{"goods_code": code} for code in ("", "0007", "25", "250000000", "9 x", "Ж")],
     )
     # An embedded database stands in for the till database. It lives in this process and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     for name in schemas.TILL_TABLES:
-        tables[name].write.jdbc(url, name)
+        comparable = {"createTableColumnTypes": "goods_code VARCHAR(20)"} if name == "goods" else {}
+        tables[name].write.options(**comparable).jdbc(url, name)
 
-    landed = ingest.extract_till_tables(TillDatabase(url), warehouse, YEAR)
+    for name in ("positions", "goods"):
+        assert TillDatabase(url, slices=48).read(spark, name, Period.days(day(0), day(0))).rdd.getNumPartitions() == 48
+    landed = ingest.extract_till_tables(TillDatabase(url, slices=4), warehouse, YEAR)
+    assert_same_rows(landed["goods"], tables["goods"])
     assert values(landed["purchases"], "oper_day") == sorted(inside * 2)
     assert_same_rows(landed["purchases"], tables["purchases"].where(YEAR.holds()))
     assert_same_rows(landed["loy_discount_position"], tables["loy_discount_position"])
