@@ -79,10 +79,7 @@ def train_predictors(
     encoded = encoder.transform(rows).select(*{"oper_day", "validates", "inputs", *named}).persist()
 
     def predictor(spec: ModelSpec) -> Predictor:
-        if validation is None:
-            fit = train_on_all_rows(spec, encoded)
-        else:
-            fit = train(spec, encoded.where("NOT validates"), encoded.where("validates"))
+        fit = train_on_all_rows(spec, encoded) if validation is None else train(spec, encoded, F.col("validates"))
         return Predictor(encoder.finished(), fit.model)
 
     try:

@@ -11,6 +11,7 @@ further, also on other rows, and only sums of a fixed size ever leave the execut
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -20,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ValidationError
@@ -39,6 +40,7 @@ PATIENCE = 2
 _LONGEST_STEP = {"binomial": 4, "poisson": 2}
 _PENALTY_DECAY = 1.5
 _BLOCK_VALUES = 1 << 22
+_SUMS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,12 @@ class _Block(NamedTuple):
 def _pack(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in partition:
         inputs, targets = as_matrix(batch["inputs"]), as_matrix(batch["targets"])
-        for rows in np.array_split(np.arange(len(batch)), inputs.size // _BLOCK_VALUES + 1):
-            cells = {"size": len(rows), "inputs": inputs[rows].tobytes(), "targets": targets[rows].tobytes()}
-            yield pa.RecordBatch.from_pylist([cells])
+        sides = batch["validates"].to_numpy(zero_copy_only=False)
+        for validates in set(sides.tolist()):
+            side = np.flatnonzero(sides == validates)
+            for rows in np.array_split(side, len(side) * inputs.shape[1] // _BLOCK_VALUES + 1):
+                cells = {"inputs": inputs[rows].tobytes(), "targets": targets[rows].tobytes()}
+                yield pa.RecordBatch.from_pylist([{"validates": validates, "size": len(rows), **cells}])
 
 
 def _unpack(row: Row) -> _Block:
@@ -90,23 +95,25 @@ def _unpack(row: Row) -> _Block:
     return _Block(row.validates, inputs, targets.astype(float))
 
 
-def _blocks(spec: ModelSpec, training: DataFrame, validation: DataFrame | None) -> RDD:
+def _blocks(spec: ModelSpec, training: DataFrame, validation: DataFrame | Column | None) -> RDD:
     """The examples as matrices, so that a round converts no rows, and its sums can be added up in a tree."""
 
-    def packed(encoded: DataFrame, validates: bool) -> DataFrame:
-        examples = encoded.where(spec.applies()).select("inputs", F.array(*spec.targets).alias("targets"))
-        blocks = examples.mapInArrow(_pack, "size long, inputs binary, targets binary")
-        return blocks.withColumn("validates", F.lit(validates))
+    def examples(encoded: DataFrame, validates: Column) -> DataFrame:
+        targets = F.array(*spec.targets).alias("targets")
+        return encoded.where(spec.applies()).select("inputs", targets, validates.alias("validates"))
 
-    blocks = packed(training, False)
-    return (blocks if validation is None else blocks.union(packed(validation, True))).rdd.map(_unpack)
+    rows = examples(training, validation if isinstance(validation, Column) else F.lit(False))
+    if isinstance(validation, DataFrame):
+        rows = rows.union(examples(validation, F.lit(True)))
+    return rows.mapInArrow(_pack, "validates boolean, size long, inputs binary, targets binary").rdd.map(_unpack)
 
 
 def _total(parts: RDD, length: int) -> tuple:
     def add_up(left: tuple, right: tuple) -> tuple:
         return tuple(map(add, left, right))
 
-    return parts.treeAggregate((0,) * length, add_up, add_up)
+    depth = math.ceil(math.log(max(parts.getNumPartitions(), 2), _SUMS_PER_TASK))
+    return parts.treeAggregate((0,) * length, add_up, add_up, depth)
 
 
 def _rough_model(spec: ModelSpec, n_inputs: int) -> Model:
@@ -165,7 +172,7 @@ def _improved(model: Model, curvatures: np.ndarray, gradients: np.ndarray, penal
 def train(
     spec: ModelSpec,
     training: DataFrame,
-    validation: DataFrame | None = None,
+    validation: DataFrame | Column | None = None,
     *,
     start: Model | None = None,
     first_round: int = 1,
@@ -173,8 +180,8 @@ def train(
     """Train on the encoded rows that meet the spec's condition.
 
     Args:
-        validation: Encoded rows that only decide when to stop and which round to keep. Without them, or if
-            none meets the condition, there is no validation loss and all rounds are run.
+        validation: Encoded rows, or a mark on some of ``training``, that only decide when to stop and which
+            round to keep. If none meets the condition, there is no validation loss and all rounds are run.
         start: A model to train further.
         first_round: With 0, the model as it starts takes part too, and is kept if no round beats it.
     """
@@ -204,6 +211,5 @@ def train_on_all_rows(spec: ModelSpec, training: DataFrame) -> Fit:
     first, last = training.where(spec.applies()).agg(F.min("oper_day"), F.max("oper_day")).first()
     if first is None:
         raise ValidationError(f"model '{spec.name}' has no rows to learn from")
-    is_early = F.col("oper_day") <= last - (last - first) // 5
-    trial = train(spec, training.where(is_early), training.where(~is_early))
+    trial = train(spec, training, F.col("oper_day") > last - (last - first) // 5)
     return train(replace(spec, max_rounds=trial.kept.number), training)

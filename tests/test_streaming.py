@@ -61,6 +61,20 @@ def test_merging_folders_returns_only_the_changes_and_leaves_older_folders_alone
     assert values(spark.read.parquet(f"{tmp_path}/batch=5"), "key") == [4, 5]
 
 
+def test_a_batch_is_joined_with_adaptive_execution(spark, tmp_path, warehouse, monkeypatch, capsys):
+    def explained(*arguments):
+        lines = resolve(*arguments)
+        lines.explain()
+        return lines
+
+    tables, inbox = raw_tables(spark, tmp_path / "raw", purchases=[{}]), Inbox(spark, tmp_path, "positions")
+    resolve = sales.resolve_batch
+    monkeypatch.setattr(sales, "resolve_batch", explained)
+    inbox.land([{}])
+    sales.keep_daily_sales_current(inbox.stream, tables, warehouse).awaitTermination()
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+
+
 def test_seventeen_batches_leave_an_untouched_month_alone(spark, tmp_path, warehouse):
     march = {"uid_purchase": "r2", "oper_day": datetime(2024, 3, 1)}
     tables, inbox = raw_tables(spark, tmp_path / "raw", purchases=[{}, march]), Inbox(spark, tmp_path, "positions")
