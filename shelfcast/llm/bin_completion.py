@@ -56,7 +56,12 @@ class _Stock:
         if total == 0:
             yield ()
         choices = self.present & (2 << min(total, largest)) - 1
+        if not choices:
+            return
+        # The first item is at least the mean of as many as can fit, and leaves room for the smallest or none.
         smallest = _lowest_bit(choices)
+        choices &= -1 << -(-total // (total // smallest))
+        choices &= (2 << total - smallest) - 1 | 1 << total
         while choices and self.steps_left > 0:
             size = choices.bit_length() - 1
             choices ^= 1 << size
@@ -85,6 +90,7 @@ class _Stock:
         room = self.capacity - largest
         self._add(largest, -1)
         for waste in range(min(max_waste, room) + 1):
+            self.steps_left -= 1
             for chosen in self._subsets(room - waste, largest):
                 if not self._is_dominated(chosen, waste):
                     yield (largest, *chosen)
