@@ -20,7 +20,6 @@ from xxhash import xxh3_64_intdigest
 from shelfcast.llm.html_outline import Hint, read_outline
 from shelfcast.llm.page_pruning import Measured, block_key, main_blocks
 from shelfcast.llm.workers import utf8
-from shelfcast.operators.joins import lookup
 from shelfcast.shipping import ship_package
 from shelfcast.sources.scratch import materialize
 
@@ -67,23 +66,31 @@ def build_style_trees(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     shapes = pages.select(_host(), shapes_of(utf8("html")).alias("shape")).where("host <> ''")
     shapes = materialize(shapes.groupBy("host", "shape.content").agg(F.min("shape.nodes").alias("nodes")), "shapes")
-    places, n, log_pages = shapes.select("host", F.inline("nodes")), F.col("count"), F.log("pages")
+    sites = materialize(shapes.groupBy("host").agg(F.count("*").alias("site")).where("site > 1"), "sites")
+    places = shapes.join(sites, "host").select("host", "site", F.inline("nodes"))
+    node, n = ("host", "site", "node"), F.col("count")
 
-    styles = places.groupBy("host", "node", "style").count().groupBy("host", "node").agg(
-        F.sum(n).alias("pages"), F.count("*").alias("n_styles"), F.sum(n * F.log(n)).alias("sameness")
+    # Styles and blocks are each summed up per node before they meet, so a node's blocks never share a task.
+    styles = places.groupBy(*node, "style").count().groupBy(*node).agg(
+        F.sum(n).alias("pages"), F.count("*").alias("n_styles"), (F.sum(n * F.log(n)) / F.sum(n)).alias("style_reuse")
     )
-    styles = lookup(styles.where("pages > 1"), shapes.groupBy("host").agg(F.count("*").alias("site")), ["host"])
-    styles = styles.where(f"pages >= greatest(least({_MIN_PAGES}, site), site * {min_share})").withColumn(
-        "presentation", 1 - F.col("sameness") / F.col("pages") / log_pages
-    )
-    blocks = places.select("host", "node", F.inline_outer("blocks")).groupBy("host", "node", "block").agg(
+    blocks = places.select(*node, F.inline("blocks")).groupBy(*node, "block").agg(
         F.count("*").alias("count"), F.sum("chars").alias("chars")
     )
     is_fixed = n >= F.greatest(F.lit(_MIN_PAGES), _FIXED_SHARE * F.col("site"))
-    return lookup(blocks, styles, ["host", "node"], "inner").groupBy("host", "node", "n_styles", "presentation").agg(
-        F.coalesce(1 - F.sum(F.col("chars") * F.log(n) / log_pages) / F.sum("chars"), F.lit(1.0)).alias("content"),
+    contents = blocks.groupBy(*node).agg(
+        (F.sum(F.col("chars") * F.log(n)) / F.sum("chars")).alias("block_reuse"),
         F.sort_array(F.collect_list(F.when(is_fixed, F.col("block")))).alias("fixed_blocks"),
     )
+    common = styles.where(f"pages >= greatest(least({_MIN_PAGES}, site), site * {min_share})")
+    return common.join(contents, list(node), "left").select(
+        "host",
+        "node",
+        "n_styles",
+        F.round(1 - F.col("style_reuse") / F.log("pages"), 6).alias("presentation"),
+        F.round(1 - F.zeroifnull("block_reuse") / F.log("pages"), 6).alias("content"),
+        F.coalesce("fixed_blocks", F.array()).alias("fixed_blocks"),
+    )
 
 
 @lru_cache(maxsize=128)
@@ -104,7 +111,6 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, style_trees
     """
     ship_package(pages.sparkSession)
     nodes = build_style_trees(pages) if style_trees is None else style_trees
-    nodes = nodes.withColumns({name: F.round(name, 6) for name in ("presentation", "content")})
     trees = nodes.groupBy("host").agg(F.to_json(F.collect_list(F.struct("node", *Measured._fields))).alias("tree"))
 
     @F.arrow_udf("array<string>")
