@@ -26,6 +26,8 @@ from shelfcast.sources.scratch import materialize
 
 _SEED = 42
 _COUNTED_AT_ONCE = 2**16 - 1
+_NEVER_SPLIT = 128
+_SHARDS_PER_TASK = 4
 
 
 def simhash(text: bytes, shingle_words: int = 3) -> int:
@@ -81,15 +83,15 @@ def _join_tries(buckets: pa.Table, max_distance: int) -> pa.Table:
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int = 50_000) -> DataFrame:
     """Add ``root`` to a table with distinct values of ``fingerprint``; it is shared by all that are connected.
 
-    ``max_bucket`` bounds the trie that one task joins, and does not change the result.
+    No trie is larger than ``max_bucket``, or than a task's even share of the fingerprints. Neither changes the
+    result.
     """
-    max_bucket = max(max_bucket, 2**max_distance)
-    buckets = _buckets(fingerprints, max_distance, max_bucket)
     n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(F.xxhash64("mask", "bits"), F.lit(max(buckets.count() // max_bucket + 1, n_tasks)))
-    links = buckets.withColumn("shard", shard).groupBy("shard").applyInArrow(
-        lambda part: _join_tries(part, max_distance), "a long, b long"
-    )
+    even_share = max(fingerprints.count() // n_tasks, _NEVER_SPLIT)
+    buckets = _buckets(fingerprints, max_distance, max(min(max_bucket, even_share), 2**max_distance))
+    n_shards = max(buckets.count() // max_bucket + 1, _SHARDS_PER_TASK * n_tasks)
+    shards = buckets.withColumn("shard", F.pmod(F.xxhash64("mask", "bits"), F.lit(n_shards))).groupBy("shard")
+    links = shards.applyInArrow(lambda shard: _join_tries(shard, max_distance), "a long, b long")
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     return fingerprints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
