@@ -10,6 +10,9 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfcast.llm.strings import Strings
 
+# Adding a probability this much smaller, in logarithms, does not change a double.
+_NEGLIGIBLE = -40.0
+
 
 class PieceVocabulary:
     """Pieces in a byte trie. Every single byte is a piece too, so any word can be spelled."""
@@ -55,7 +58,10 @@ class PieceVocabulary:
         totals = np.full((len(words.data) + len(words), *log_probs.shape[1:]), -np.inf)
         totals[sources] = 0
         for before, after, pieces in arcs:
-            totals[after] = np.logaddexp(totals[after], totals[before] + log_probs[pieces])
+            # This is ``np.logaddexp``, from functions that NumPy vectorizes.
+            known, added = totals.take(after, axis=0), totals.take(before, axis=0) + log_probs.take(pieces, axis=0)
+            larger = np.maximum(known, added)
+            totals[after] = larger + np.log(1 + np.exp(np.maximum(np.minimum(known, added) - larger, _NEGLIGIBLE)))
         return totals
 
     def log_likelihoods(self, words: Strings, log_probs: np.ndarray) -> np.ndarray:
