@@ -56,6 +56,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits. Eight that count are already beyond the last code point.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 
 
@@ -142,7 +144,7 @@ class _Builder:
     def text(self, source: str) -> None:
         top = self._open[-1]
         if not top.unread:
-            self._parts.append(unescape(source))
+            self._parts.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source) if "&#" in source else source))
             if top.linked:
                 top.node.link_chars += len(" ".join(self._parts[-1].split()))
 

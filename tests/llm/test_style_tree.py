@@ -93,6 +93,11 @@ def test_odd_pages_and_copies_keep_their_articles(spark):
     assert bag(found) == bag((page_id, url, blocks) for page_id, url, _, blocks in cases)
 
 
+def test_numeric_references_of_any_length_are_decoded():
+    page = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#x{'f' * 5000}; &#0; &#128578;1 &#233</p>"
+    assert [text for _, text in read_outline(page).blocks] == ["A \ufffd \ufffd \ufffd 🙂1 é"]
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(documents(spark, [], PAGE_COLUMNS)).collect() == []
 
