@@ -23,6 +23,8 @@ from shelfcast.sources.scratch import materialize
 
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
+# The copies of one piece are numbered in runs of this length, which are spread over the tasks.
+_COPIES_PER_RUN = 10_000
 
 
 def _cut(texts: Strings, definition: str, max_tokens: int, end_id: int, with_ids: bool) -> pa.Array:
@@ -71,6 +73,18 @@ def cut_into_pieces(
     return documents.select(F.col("doc_id").cast("long"), F.inline_outer(pieces))
 
 
+def deal_pieces(pieces: DataFrame, n_shards: int) -> DataFrame:
+    """The pieces with their ``shard``. Identical ones are counted and numbered, so that they spread like any others."""
+    counted = materialize(pieces.groupBy(*_PIECE_COLUMNS).count(), "distinct-pieces")
+    firsts = F.expr(f"sequence(1L, count - 1, {_COPIES_PER_RUN}L)")
+    runs = counted.where("count > 1").withColumn("first", F.explode(firsts)).repartition(*_PIECE_COLUMNS, "first")
+    numbers = F.expr(f"sequence(first, least(first + {_COPIES_PER_RUN}, count) - 1)")
+    originals = counted.select(*_PIECE_COLUMNS, F.lit(None).cast("long").alias("copy"))
+    numbered = originals.unionByName(runs.select(*_PIECE_COLUMNS, F.explode(numbers).alias("copy")))
+    shard = F.pmod(F.xxhash64(*_PIECE_COLUMNS, "copy"), F.lit(n_shards))
+    return numbered.select(*_PIECE_COLUMNS, shard.alias("shard"))
+
+
 def _pack_shard(pieces: pa.Table, max_tokens: int, steps_per_piece: int, n_shards: int) -> pa.Table:
     pieces = pieces.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "start", "ids_crc32")])
     lengths = pieces["length"].to_numpy()
@@ -103,8 +117,7 @@ def pack_pieces(
     ship_package(pieces.sparkSession)
     pieces = materialize(pieces.select(*_PIECE_COLUMNS), "pieces")
     n_shards = pieces.count() // shard_pieces + 1
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*_PIECE_COLUMNS), F.lit(n_shards)))
-    return dealt.groupBy("shard").applyInArrow(
+    return deal_pieces(pieces, n_shards).groupBy("shard").applyInArrow(
         lambda shard: _pack_shard(shard, max_tokens, steps_per_piece, n_shards),
         f"doc_id long, {_PIECE}, sequence_id long, offset long",
     )

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import tokens
 from shelfcast.llm.bin_completion import best_fit_decreasing, complete_bins, fewest_possible_bins
-from shelfcast.llm.packing import cut_into_pieces, pack_pieces, training_sequences
+from shelfcast.llm.packing import cut_into_pieces, deal_pieces, pack_pieces, training_sequences
 from shelfcast.llm.queries import packed_pieces
 from shelfcast.llm.strings import Strings
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
@@ -118,3 +118,15 @@ def test_query_on_the_sample_reaches_the_lower_bound(spark, sample_dir, sample_r
     packed = packed_pieces(spark, sample_dir).collect()
     assert_well_packed(packed, sample_rows)
     assert len({row.sequence_id for row in packed}) == fewest_possible_bins([row.length for row in packed], 2048)
+
+
+def test_identical_pieces_spread_over_the_shards_and_are_all_packed(spark):
+    pieces = spark.range(30_000).selectExpr(
+        "if(id < 20002, NULL, id) AS doc_id", "0 AS piece", "0L AS start", "512L AS length", "1L AS ids_crc32"
+    )
+    sizes = [row["count"] for row in deal_pieces(pieces, 10).groupBy("shard").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 3300
+    packed = pack_pieces(pieces, shard_pieces=3001).collect()
+    assert bag(row[:5] for row in packed) == bag(pieces)
+    assert len({(row.sequence_id, row.offset) for row in packed}) == 30_000
+    assert len({row.sequence_id for row in packed}) < 7500 + 10
