@@ -37,7 +37,7 @@ _SORTED_AT_ONCE = 1 << 17
 
 def _in_order(block: pa.Table) -> tuple[pa.Array, Strings]:
     """A block's ids and texts, earliest first. A position in these texts names a place in the block."""
-    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    block = block.sort_by([(name, "ascending") for name in ("doc_id", "checksum", "text")])
     return block["doc_id"].combine_chunks(), Strings.of(block["text"])
 
 
@@ -126,7 +126,7 @@ class _Steps:
 
     def find_repeats(self, pieces: pa.Table) -> pa.Table:
         """The stretches of a shard's windows that also occur earlier."""
-        pieces = pieces.sort_by([(name, "ascending") for name in ("key", "doc_id", "start")])
+        pieces = pieces.sort_by([(name, "ascending") for name in ("key", "doc_id", "block", "start")])
         keys, blocks, starts, counts = (pieces[name].to_numpy() for name in ("key", "block", "start", "n_windows"))
         texts = Strings.of(pieces["piece"])
         firsts = np.unique(texts.distinct()[1], return_index=True)[1]
@@ -164,6 +164,17 @@ class _Steps:
         })
 
 
+def deal_into_blocks(documents: DataFrame, n_blocks: int) -> DataFrame:
+    """Each row's ``doc_id``, its ``text`` as bytes, the ``checksum`` of both, and its ``block``.
+
+    Blocks are ranges of the checksum. So rows with one id, or with none, spread over all blocks, and ordering them
+    by block and then within the block gives the same order for any number of blocks.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    rows = rows.withColumn("checksum", F.crc32(F.concat(utf8("doc_id"), "text")))
+    return rows.withColumn("block", F.shiftright(F.col("checksum") * n_blocks, 32))
+
+
 def remove_repeats(
     documents: DataFrame, min_bytes: int = 100, *, block_bytes: int = CHUNK_BYTES, max_anchor_count: int = 10_000
 ) -> DataFrame:
@@ -174,8 +185,8 @@ def remove_repeats(
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``removed`` (maximal runs, as ``start`` and ``end``
     byte offsets) and ``kept`` (the remaining bytes; a cut may split a character). A null text is empty. Null ids
-    come last, rows with one id are ordered by text, and a repeated row is a later copy of itself. No rows give
-    no rows.
+    come last, rows with one id are ordered by the CRC-32 of id and text and then by text, and a repeated row is a
+    later copy of itself. No rows give no rows.
 
     Args:
         block_bytes: The text that one task holds at a time. It does not change the result.
@@ -184,12 +195,11 @@ def remove_repeats(
     if min_bytes < 2:
         raise ValueError("a repeated passage must be at least 2 bytes long")
     ship_package(documents.sparkSession)
-    rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     n_blocks = (documents.agg(F.sum(F.octet_length(utf8("text")) + _ROW_BYTES)).first()[0] or 0) // block_bytes + 1
     steps = _Steps(min_bytes, n_blocks, max_anchor_count)
 
     def blocks():
-        return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
+        return deal_into_blocks(documents, n_blocks).groupBy("block")
 
     counted = blocks().applyInArrow(
         lambda block: steps.count_anchors(block), "shard long, anchors array<long>, counts array<int>, block long"

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -11,15 +12,20 @@ from hypothesis import strategies as st
 
 from shelfcast.llm.difference_cover import later_occurrences, suffix_array
 from shelfcast.llm.queries import repeated_passages
-from shelfcast.llm.repeats import remove_repeats
+from shelfcast.llm.repeats import deal_into_blocks, remove_repeats
 from shelfcast.llm.strings import Strings
 from tests.llm.corpus import ODD_ROWS, bag, documents, id_order, prose
 
 
+def corpus_order(row):
+    doc_id, data = row
+    return id_order(doc_id), zlib.crc32((b"" if doc_id is None else b"%d" % doc_id) + data), data
+
+
 def brute_force(rows, length):
     seen, results = set(), []
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    for doc_id, data in sorted(encoded, key=lambda row: (id_order(row[0]), row[1])):
+    for doc_id, data in sorted(encoded, key=corpus_order):
         gone = bytearray(len(data))
         for start in range(len(data) - length + 1):
             if data[start : start + length] in seen:
@@ -66,6 +72,14 @@ def test_odd_tables(spark, rows):
     assert removed(spark, rows, 100, block_bytes=100_000) == brute_force(rows, 100)
 
 
+def test_rows_with_one_id_or_none_spread_over_blocks_and_keep_their_order(spark):
+    rows = [((7, None)[n % 2], f"{prose(n, 10)} {prose(n % 15, 30)}") for n in range(400)]
+    sizes = deal_into_blocks(documents(spark, rows), 10).groupBy("block").count().collect()
+    assert sorted(size.block for size in sizes) == list(range(10))
+    assert max(size["count"] for size in sizes) < 70
+    assert removed(spark, rows, 100, block_bytes=9000) == brute_force(rows, 100)
+
+
 def test_the_documents_are_shuffled_once(spark, sample_dir, capsys):
     result = repeated_passages(spark, sample_dir)
     result.collect()
