@@ -32,11 +32,12 @@ class TemplateSettings:
     Attributes:
         min_documents: A template recurs if this many different texts have it. Copies of a document count once.
         depth: The leading tokens that choose a line's leaf.
-        min_tokens: Shorter lines, such as ``Yes.`` or ``}``, recur by chance and always stay.
+        min_tokens: Shorter lines, such as ``Yes.`` or ``}``, also recur by chance, so they need more texts.
         max_tree_tokens: Longer lines are sentences, not forms. They match if equal but for the variable tokens.
         min_fixed_share: A template with fewer fixed tokens is too vague. Its lines match only their exact copies.
         min_support: The share of a leaf's different lines that makes a token fixed.
         min_variants: The least number of different lines that does so.
+        short_factor: A line of under ``min_tokens`` recurs if this many times ``min_documents`` texts have it.
     """
 
     min_documents: int = 10
@@ -46,6 +47,7 @@ class TemplateSettings:
     min_fixed_share: float = 0.5
     min_support: float = 0.2
     min_variants: int = 3
+    short_factor: int = 5
 
 
 def _text_key() -> Column:
@@ -61,12 +63,11 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     spaced = F.split(F.regexp_replace("text", _ODD_SPACING, " "), "\n")
     keyed = documents.select("doc_id", _text_key(), "text")
     lines = keyed.select("doc_id", "text_key", F.posexplode(spaced).alias("line_no", "line"))
-    enough_tokens = F.substring_index("line", " ", settings.min_tokens - 1) != F.col("line")
-    lines = lines.withColumn("line", F.trim("line")).where(enough_tokens)
+    lines = lines.withColumn("line", F.trim("line")).where(F.col("line") != "")
     masked = F.when(F.col("line").rlike(_VARIABLE_SIGN), F.regexp_replace("line", _VARIABLE_TOKEN, WILDCARD))
     lines = lines.withColumn("masked", masked.otherwise(F.col("line")))
-    is_short = F.substring_index("masked", " ", settings.max_tree_tokens) == F.col("masked")
-    lines = lines.withColumn("tokens", F.when(is_short | (F.col("masked") != F.col("line")), F.split("masked", " ")))
+    fits_tree = F.substring_index("masked", " ", settings.max_tree_tokens) == F.col("masked")
+    lines = lines.withColumn("tokens", F.when(fits_tree | (F.col("masked") != F.col("line")), F.split("masked", " ")))
     n_tokens = F.array_size("tokens")
     is_vague = _n_fixed("tokens") < settings.min_fixed_share * n_tokens
     in_tree = ~is_vague & n_tokens.between(settings.depth + 2, settings.max_tree_tokens)
@@ -74,7 +75,8 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
         "doc_id",
         "text_key",
         "line_no",
-        (~is_short).alias("is_long"),
+        (F.substring_index("line", " ", settings.min_tokens - 1) == F.col("line")).alias("is_short"),
+        (~fits_tree).alias("is_long"),
         F.xxhash64(F.when(is_vague, F.col("line")).otherwise(F.col("masked"))).alias("template"),
         F.when(in_tree, F.xxhash64(n_tokens, F.slice("tokens", 1, settings.depth))).alias("leaf"),
         F.when(in_tree, F.col("masked")).alias("masked"),
@@ -106,7 +108,7 @@ def _generalize(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     placed = placed.withColumn("tokens", F.when(F.isnotnull("fixed"), F.transform(F.split("masked", " "), generalized)))
     least = F.greatest(F.lit(settings.depth + 1), settings.min_fixed_share * F.array_size("tokens"))
     learned = F.when(_n_fixed("tokens") >= least, F.xxhash64(F.array_join("tokens", " ")))
-    columns = ("doc_id", "text_key", "line_no", "is_long", "template")
+    columns = ("doc_id", "text_key", "line_no", "is_short", "is_long", "template")
     placed = placed.withColumn("template", F.coalesce(learned, "template"))
     return placed.select(*columns).unionByName(lines.where("leaf IS NULL").select(*columns))
 
@@ -115,12 +117,16 @@ def _recurring_lines(documents: DataFrame, settings: TemplateSettings) -> DataFr
     """Per text: its ``recurring`` lines, those ``borrowed`` from an earlier document, and if it ``lends_prose``."""
     lines = materialize(_parse_lines(documents, settings), "lines")
     uses = _generalize(lines, settings).groupBy("template", "text_key").agg(
-        F.min("doc_id").alias("doc_id"), F.collect_set("line_no").alias("line_nos"), F.max("is_long").alias("is_long")
+        F.min("doc_id").alias("doc_id"),
+        F.collect_set("line_no").alias("line_nos"),
+        F.max("is_short").alias("is_short"),
+        F.max("is_long").alias("is_long"),
     )
     uses = materialize(uses, "template-uses")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"]
-    templates = uses.groupBy("template").agg(F.count("*").alias("documents"), first.alias("first"))
-    recurring = templates.where(F.col("documents") >= settings.min_documents)
+    needed = settings.min_documents * F.when(F.max("is_short"), settings.short_factor).otherwise(1)
+    templates = uses.groupBy("template").agg((F.count("*") >= needed).alias("recurs"), first.alias("first"))
+    recurring = templates.where("recurs")
     is_first = F.col("text_key") == F.col("first")
     return lookup(uses, recurring, ["template"], "inner").groupBy("text_key").agg(
         F.flatten(F.collect_list("line_nos")).alias("recurring"),

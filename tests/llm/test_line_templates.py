@@ -32,14 +32,14 @@ def plain_templates(lines):
 def brute_force(rows, min_documents):
     texts = dict.fromkeys(text for _, text in sorted(rows, key=lambda row: id_order(row[0])) if text is not None)
     parsed = {text: [tuple(re.findall(r"\S+", line, re.ASCII)) for line in text.split("\n")] for text in texts}
-    templates = plain_templates({line for lines in parsed.values() for line in lines if len(line) >= 3})
+    templates = plain_templates({line for lines in parsed.values() for line in lines if line})
     holders, results = defaultdict(list), {None: (None, 0, [])}
     for text, lines in parsed.items():
         for template in {templates[line] for line in lines if line in templates}:
             holders[template].append(text)
     for text, lines in parsed.items():
         raw, users = text.split("\n"), [holders.get(templates.get(line), []) for line in lines]
-        dropped = [n for n in range(len(raw)) if len(users[n]) >= min_documents]
+        dropped = [n for n in range(len(raw)) if len(users[n]) >= min_documents * (5 if len(lines[n]) < 3 else 1)]
         own = {n for n in dropped if users[n][0] == text}
         if any(len(lines[n]) > 20 for n in own) or 2 * sum(len(raw[n].encode()) for n in dropped) > len(text.encode()):
             dropped = [n for n in dropped if n not in own]
@@ -59,6 +59,13 @@ def test_templates_with_numbers_and_with_words_as_fields_go_and_the_rest_stays(s
     assert bag(find_template_lines(documents(spark, rows))) == bag((n, text, 8, [0, 6, 7]) for n, text in own.items())
 
 
+def test_short_lines_go_once_they_recur_too_often_for_chance(spark):
+    own = {n: f"{prose(n, 40)}\n\n \t\n{n}" + "\nYes." * (n > 0) for n in range(50)}
+    rows = [(n, f"Advertisement\n Read  more\nPage {n}\n{text}") for n, text in own.items()]
+    found = find_template_lines(documents(spark, rows)).drop("n_lines")
+    assert bag(found) == bag((n, text, [0, 1, 2]) for n, text in own.items())
+
+
 def test_copies_count_once_and_the_original_of_near_copies_stays_whole(spark):
     copied, reposted = prose("copied", 50), prose("reposted", 50)
     rows = [(n, copied) for n in range(12)] + [(100 + n, f"{reposted}\n{prose(n, 90)}") for n in range(12)]
