@@ -33,7 +33,7 @@ class TemplateSettings:
         min_documents: A template recurs if this many different texts have it. Copies of a document count once.
         depth: The leading tokens that choose a line's leaf.
         min_tokens: Shorter lines, such as ``Yes.`` or ``}``, also recur by chance, so they need more texts.
-        max_tree_tokens: Longer lines are sentences, not forms. They match if equal but for the variable tokens.
+        max_form_tokens: Longer lines are mined alike but may be prose, so the first document with one keeps it.
         min_fixed_share: A template with fewer fixed tokens is too vague. Its lines match only their exact copies.
         min_support: The share of a leaf's different lines that makes a token fixed.
         min_variants: The least number of different lines that does so.
@@ -43,7 +43,7 @@ class TemplateSettings:
     min_documents: int = 10
     depth: int = 2
     min_tokens: int = 3
-    max_tree_tokens: int = 20
+    max_form_tokens: int = 20
     min_fixed_share: float = 0.5
     min_support: float = 0.2
     min_variants: int = 3
@@ -54,63 +54,72 @@ def _text_key() -> Column:
     return F.struct(F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")).alias("text_key")
 
 
-def _n_fixed(tokens: str) -> Column:
-    return F.size(F.array_remove(tokens, WILDCARD))
-
-
 def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each line's first ``template`` and, if it is short enough for the tree, its ``leaf`` and ``masked`` text."""
+    """Each non-blank line's first ``template`` and, if the tree could widen that, its ``leaf`` and ``masked`` text."""
     spaced = F.split(F.regexp_replace("text", _ODD_SPACING, " "), "\n")
     keyed = documents.select("doc_id", _text_key(), "text")
     lines = keyed.select("doc_id", "text_key", F.posexplode(spaced).alias("line_no", "line"))
     lines = lines.withColumn("line", F.trim("line")).where(F.col("line") != "")
     masked = F.when(F.col("line").rlike(_VARIABLE_SIGN), F.regexp_replace("line", _VARIABLE_TOKEN, WILDCARD))
-    lines = lines.withColumn("masked", masked.otherwise(F.col("line")))
-    fits_tree = F.substring_index("masked", " ", settings.max_tree_tokens) == F.col("masked")
-    lines = lines.withColumn("tokens", F.when(fits_tree | (F.col("masked") != F.col("line")), F.split("masked", " ")))
+    lines = lines.withColumn("masked", masked.otherwise(F.col("line"))).withColumn("tokens", F.split("masked", " "))
     n_tokens = F.array_size("tokens")
-    is_vague = _n_fixed("tokens") < settings.min_fixed_share * n_tokens
-    in_tree = ~is_vague & n_tokens.between(settings.depth + 2, settings.max_tree_tokens)
+    n_fixed = F.when(F.col("masked").contains(WILDCARD), F.size(F.array_remove("tokens", WILDCARD))).otherwise(n_tokens)
+    is_vague = n_fixed < settings.min_fixed_share * n_tokens
+    in_tree = ~is_vague & (n_tokens >= settings.depth + 2)
     return lines.select(
         "doc_id",
         "text_key",
         "line_no",
-        (F.substring_index("line", " ", settings.min_tokens - 1) == F.col("line")).alias("is_short"),
-        (~fits_tree).alias("is_long"),
+        (n_tokens < settings.min_tokens).alias("is_short"),
+        (n_tokens > settings.max_form_tokens).alias("is_long"),
         F.xxhash64(F.when(is_vague, F.col("line")).otherwise(F.col("masked"))).alias("template"),
         F.when(in_tree, F.xxhash64(n_tokens, F.slice("tokens", 1, settings.depth))).alias("leaf"),
         F.when(in_tree, F.col("masked")).alias("masked"),
     )
 
 
-def _fixed_tokens(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Per leaf, the ``fixed`` pairs of position and token: at most ``1 / min_support`` for each position."""
-    variants = lines.select("leaf", "masked").distinct()
-    leaves = variants.groupBy("leaf").agg(F.count("*").alias("variants")).where(f"variants >= {settings.min_variants}")
-    tokens = lookup(variants, leaves, ["leaf"], "inner").select(
-        "leaf", "variants", F.posexplode(F.split("masked", " ")).alias("position", "token")
+def _variants(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The different lines of each leaf that has enough such ``variants`` to fix a token.
+
+    Their ``tokens`` are hashes of position and token, without the masked ones.
+    """
+
+    def hashed(token: Column, position: Column) -> Column:
+        return F.when(token != WILDCARD, F.xxhash64(position, token))
+
+    in_tree = lines.where("leaf IS NOT NULL")
+    leaves = in_tree.select("leaf", "template").distinct().groupBy("leaf").agg(F.count("*").alias("variants"))
+    leaves = materialize(leaves.where(F.col("variants") >= settings.min_variants), "leaves")
+    variants = in_tree.join(leaves, "leaf").select("leaf", "variants", "template", "masked").distinct()
+    return variants.withColumn("tokens", F.split("masked", " ")).select(
+        "leaf",
+        "variants",
+        "template",
+        F.array_size("tokens").alias("n_tokens"),
+        F.array_compact(F.transform("tokens", hashed)).alias("tokens"),
     )
-    counted = tokens.where(F.col("position") >= settings.depth).groupBy(*tokens.columns).count()
+
+
+def _fixed_tokens(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Per leaf, the hashes of its ``fixed`` tokens: at most ``1 / min_support`` for each position."""
+    tokens = variants.select("leaf", "variants", F.explode("tokens").alias("token"))
     enough = F.greatest(F.lit(settings.min_variants), settings.min_support * F.col("variants"))
-    fixed = F.collect_list(F.struct("position", "token")).alias("fixed")
-    return counted.where(F.col("count") >= enough).groupBy("leaf").agg(fixed)
+    fixed = tokens.groupBy(*tokens.columns).count().where(F.col("count") >= enough)
+    return fixed.groupBy("leaf").agg(F.collect_list("token").alias("fixed"))
 
 
 def _generalize(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Give each line the template of its leaf, where that fixes enough, and more than the path to the leaf."""
-
-    def generalized(token: Column, position: Column) -> Column:
-        is_fixed = F.array_contains("fixed", F.struct(position.alias("position"), token.alias("token")))
-        return F.when((position < settings.depth) | is_fixed, token).otherwise(WILDCARD)
-
-    in_tree = lines.where("leaf IS NOT NULL")
-    placed = lookup(in_tree, _fixed_tokens(in_tree, settings), ["leaf"])
-    placed = placed.withColumn("tokens", F.when(F.isnotnull("fixed"), F.transform(F.split("masked", " "), generalized)))
-    least = F.greatest(F.lit(settings.depth + 1), settings.min_fixed_share * F.array_size("tokens"))
-    learned = F.when(_n_fixed("tokens") >= least, F.xxhash64(F.array_join("tokens", " ")))
-    columns = ("doc_id", "text_key", "line_no", "is_short", "is_long", "template")
-    placed = placed.withColumn("template", F.coalesce(learned, "template"))
-    return placed.select(*columns).unionByName(lines.where("leaf IS NULL").select(*columns))
+    variants = materialize(_variants(lines, settings), "variants")
+    fixed = _fixed_tokens(variants, settings).where(F.size("fixed") > settings.depth)
+    # An intersection takes linear time, where a search for each token would take the square of a line's length.
+    placed = lookup(variants, fixed, ["leaf"], "inner").withColumn("kept", F.array_intersect("tokens", "fixed"))
+    least = F.greatest(F.lit(settings.depth + 1), settings.min_fixed_share * F.col("n_tokens"))
+    placed = placed.where(F.size("kept") >= least).withColumn("learned", F.xxhash64("leaf", F.sort_array("kept")))
+    learned = materialize(placed.select("template", "learned"), "learned-templates")
+    return lines.join(learned, "template", "left").select(
+        "doc_id", "text_key", "line_no", "is_short", "is_long", F.coalesce("learned", "template").alias("template")
+    )
 
 
 def _recurring_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:

@@ -18,7 +18,7 @@ def plain_templates(lines):
     masked = {line: tokens for line, tokens in masked.items() if 2 * tokens.count("<*>") <= len(tokens)}
     leaves, learned = defaultdict(set), {}
     for tokens in masked.values():
-        if 4 <= len(tokens) <= 20:
+        if len(tokens) >= 4:
             leaves[len(tokens), tokens[:2]].add(tokens)
     for variants in leaves.values():
         support, enough = Counter(pair for tokens in variants for pair in enumerate(tokens)), max(3, len(variants) / 5)
@@ -66,6 +66,15 @@ def test_short_lines_go_once_they_recur_too_often_for_chance(spark):
     assert bag(found) == bag((n, text, [0, 1, 2]) for n, text in own.items())
 
 
+@pytest.mark.parametrize("n_words", [21, 25, 20_000])
+def test_a_long_template_with_a_word_as_its_field_stays_only_in_its_first_document(spark, n_words):
+    words = prose("notice", n_words).split()
+    own = {n: prose(n, 60) for n in range(12)}
+    rows = [(n, " ".join([*words[:9], "Q" + "x" * n, *words[10:]]) + f"\n{text}") for n, text in own.items()]
+    found = find_template_lines(documents(spark, rows)).select("doc_id", "text")
+    assert bag(found) == bag([rows[0], *list(own.items())[1:]])
+
+
 def test_copies_count_once_and_the_original_of_near_copies_stays_whole(spark):
     copied, reposted = prose("copied", 50), prose("reposted", 50)
     rows = [(n, copied) for n in range(12)] + [(100 + n, f"{reposted}\n{prose(n, 90)}") for n in range(12)]
