@@ -27,7 +27,7 @@ class Measured(NamedTuple):
         n_styles: The different sequences of children that it has.
         presentation: The entropy of those styles, from 0 (always the same) to 1 (never twice).
         content: 1 minus the entropy with which its own blocks spread over the pages, weighted by length.
-        fixed_blocks: The ``block_key`` of each text that it holds on nearly every page of the site.
+        fixed_blocks: The ``block_key`` of each text that it holds on nearly every page that has the node.
     """
 
     n_styles: int = 1
@@ -141,7 +141,7 @@ class _Page:
 def main_blocks(outline: Outline, style_tree: Mapping[int, Measured], min_importance: float) -> list[str]:
     """The blocks of a page's article, in page order.
 
-    A paragraph that nearly all pages of the site have in the same place goes too, unless that would take
+    A paragraph that stands on nearly all pages that have its node goes too, unless that would take
     most of the text: such pages are copies of one article.
     """
     page = _Page(outline, style_tree, min_importance)

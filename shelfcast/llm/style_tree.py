@@ -2,7 +2,8 @@
 
 The outlines of a host's pages are merged into one tree. A node whose layout and text are the same on page
 after page has low entropy-based importance and is template; ``page_pruning`` removes such branches. Merging is
-plain aggregation by node, so a host with a third of the pages never meets in one task.
+plain aggregation by node, so a host with a third of the pages never meets in one task. A page is given
+the measurements of its own nodes only, so no task holds a host's whole tree either.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.html_outline import Hint, read_outline
+from shelfcast.llm.html_outline import Hint, Node, read_outline
 from shelfcast.llm.page_pruning import Measured, block_key, main_blocks
 from shelfcast.llm.workers import utf8
 from shelfcast.shipping import ship_package
 from shelfcast.sources.scratch import materialize
 
-_SHAPE = "content long, nodes array<struct<node: long, style: long, blocks: array<struct<block: long, chars: int>>>>"
+_NODE = "struct<node: long, style: long, blocks: array<struct<block: long, chars: int>>>"
+_SHAPE = f"content long, layout long, nodes array<{_NODE}>"
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _FIXED_SHARE = 0.8
 _MIN_PAGES = 3
@@ -37,8 +39,13 @@ def _digest(keys: list[int]) -> int:
     return xxh3_64_intdigest(repr(keys).encode()) >> 1
 
 
-def _shape(html: str) -> tuple[int, list]:
-    """A digest of the page's own text, by which copies count once, and each node's style and distinct blocks."""
+def _layout(nodes: list[Node]) -> int:
+    """Names a page's set of nodes. Pages of one host and layout need the same measurements."""
+    return _digest(sorted(node.key for node in nodes))
+
+
+def _shape(html: str) -> tuple[int, int, list]:
+    """A digest of the page's own text, by which copies count once, its layout, and each node's style and blocks."""
     nodes, blocks = read_outline(html)
     held, plain = {node: {} for node in nodes}, {None}
     for node, text in blocks:
@@ -48,15 +55,11 @@ def _shape(html: str) -> tuple[int, list]:
             plain.add(node)
     own = [node for node in nodes if node in plain and node.chars > 2 * node.link_chars] or nodes
     styled = [(node.key, _digest([child.key for child in node.children]), list(held[node].items())) for node in nodes]
-    return _digest([key for node in own for key in held[node]]), styled
+    return _digest([key for node in own for key in held[node]]), _layout(nodes), styled
 
 
-def build_style_trees(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Measure the nodes of each host's merged pages: ``host``, ``node`` and the fields of ``Measured``.
-
-    A node is measured if it is on ``min_share`` of the host's distinct pages, and on three (or on both, if there
-    are two). A rarer one is no template. So a host's tree is at most ``1 / min_share`` times its mean page.
-    """
+def _shapes(pages: DataFrame) -> DataFrame:
+    """The ``host`` and the fields of ``_shape`` for every page that has a host."""
     ship_package(pages.sparkSession)
     shape_type = to_arrow_type(StructType.fromDDL(_SHAPE))
 
@@ -65,25 +68,29 @@ def build_style_trees(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
         return pa.array([_shape(html.as_py().decode()) for html in htmls], shape_type)
 
     shapes = pages.select(_host(), shapes_of(utf8("html")).alias("shape")).where("host <> ''")
-    shapes = materialize(shapes.groupBy("host", "shape.content").agg(F.min("shape.nodes").alias("nodes")), "shapes")
+    return materialize(shapes.select("host", "shape.*"), "page-shapes")
+
+
+def _measure(shapes: DataFrame) -> DataFrame:
+    shapes = materialize(shapes.groupBy("host", "content").agg(F.min("nodes").alias("nodes")), "shapes")
     sites = materialize(shapes.groupBy("host").agg(F.count("*").alias("site")).where("site > 1"), "sites")
     places = shapes.join(sites, "host").select("host", "site", F.inline("nodes"))
     node, n = ("host", "site", "node"), F.col("count")
 
-    # Styles and blocks are each summed up per node before they meet, so a node's blocks never share a task.
     styles = places.groupBy(*node, "style").count().groupBy(*node).agg(
         F.sum(n).alias("pages"), F.count("*").alias("n_styles"), (F.sum(n * F.log(n)) / F.sum(n)).alias("style_reuse")
     )
+    common = materialize(styles.where(f"pages >= least({_MIN_PAGES}, site)"), "styles")
     blocks = places.select(*node, F.inline("blocks")).groupBy(*node, "block").agg(
         F.count("*").alias("count"), F.sum("chars").alias("chars")
     )
-    is_fixed = n >= F.greatest(F.lit(_MIN_PAGES), _FIXED_SHARE * F.col("site"))
-    contents = blocks.groupBy(*node).agg(
+    is_fixed = n >= F.greatest(F.lit(_MIN_PAGES), _FIXED_SHARE * F.col("pages"))
+    # Grouping by fewer columns than the join has leaves adaptive execution free to split a hot node's blocks.
+    contents = blocks.join(common, list(node)).groupBy("host", "node").agg(
         (F.sum(F.col("chars") * F.log(n)) / F.sum("chars")).alias("block_reuse"),
         F.sort_array(F.collect_list(F.when(is_fixed, F.col("block")))).alias("fixed_blocks"),
     )
-    common = styles.where(f"pages >= greatest(least({_MIN_PAGES}, site), site * {min_share})")
-    return common.join(contents, list(node), "left").select(
+    return common.join(contents, ["host", "node"], "left").select(
         "host",
         "node",
         "n_styles",
@@ -93,6 +100,24 @@ def build_style_trees(pages: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
+def build_style_trees(pages: DataFrame) -> DataFrame:
+    """Measure the nodes of each host's merged pages: ``host``, ``node`` and the fields of ``Measured``.
+
+    A node is measured if it is on three of the host's distinct pages (or on both, if there are two), however many
+    other pages the host has.
+    """
+    return _measure(_shapes(pages))
+
+
+def _layout_trees(shapes: DataFrame, style_trees: DataFrame) -> DataFrame:
+    """Per ``host`` and ``layout``, the measurements of that layout's nodes as one JSON ``tree``."""
+    layouts = shapes.select("host", "layout", F.col("nodes.node").alias("nodes")).distinct()
+    places = layouts.select("host", "layout", F.explode("nodes").alias("node"))
+    measured = places.join(materialize(style_trees, "style-trees"), ["host", "node"])
+    tree = F.to_json(F.collect_list(F.struct("node", *Measured._fields)))
+    return measured.groupBy("host", "layout").agg(tree.alias("tree"))
+
+
 @lru_cache(maxsize=128)
 def _read_tree(encoded: str | None) -> dict[int, Measured]:
     return {node.pop("node"): Measured(**node) for node in json.loads(encoded or "[]")}
@@ -109,9 +134,12 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, style_trees
         min_importance: Branches below it are removed. Text that takes ``k`` forms on ``m`` pages has log k / log m.
         style_trees: From ``build_style_trees``; by default those of ``pages`` themselves.
     """
-    ship_package(pages.sparkSession)
-    nodes = build_style_trees(pages) if style_trees is None else style_trees
-    trees = nodes.groupBy("host").agg(F.to_json(F.collect_list(F.struct("node", *Measured._fields))).alias("tree"))
+    shapes = _shapes(pages)
+    trees = materialize(_layout_trees(shapes, _measure(shapes) if style_trees is None else style_trees), "layout-trees")
+
+    @F.arrow_udf("long")
+    def layouts(htmls: pa.Array) -> pa.Array:
+        return pa.array([_layout(read_outline(html.as_py().decode()).nodes) for html in htmls], pa.int64())
 
     @F.arrow_udf("array<string>")
     def articles(htmls: pa.Array, encoded_trees: pa.Array) -> pa.Array:
@@ -121,5 +149,6 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, style_trees
         ]
         return pa.array(found, pa.list_(pa.string()))
 
-    located = pages.select("page_id", "url", "html", _host()).join(materialize(trees, "style-trees"), "host", "left")
+    located = pages.select("page_id", "url", "html", _host(), layouts(utf8("html")).alias("layout"))
+    located = located.join(trees, ["host", "layout"], "left")
     return located.select("page_id", "url", articles(utf8("html"), "tree").alias("blocks"))

@@ -70,6 +70,19 @@ def test_entropy_removes_a_template_that_has_no_telling_markup(spark):
     assert main_blocks(read_outline(rows[0][2]), {}, 0.5) != unmarked_page(0)[1]
 
 
+def test_a_small_section_of_a_large_host_is_cleaned_like_a_small_host(spark):
+    cases = [unmarked_page(n) for n in range(12)]
+    for n in range(3):
+        title, text = prose(f"headline {n}", 4), prose(f"story {n}", 30)
+        cases.append((f"<header><h1>{title}</h1></header><section><p>{text}</p></section>", [title, text]))
+    cases += [(f"<main><p>{prose(n, 20)}</p></main>", [prose(n, 20)]) for n in range(100, 1400)]
+    rows = [(n, f"https://site.example/{n}", markup) for n, (markup, _) in enumerate(cases)]
+    pages, expected = documents(spark, rows, PAGE_COLUMNS), {n: article for n, (_, article) in enumerate(cases)}
+    assert dict(extract_main_text(pages).drop("url").collect()) == expected
+    lone = extract_main_text(pages.where("page_id = 0"), style_trees=build_style_trees(pages))
+    assert lone.first().blocks == expected[0]
+
+
 def test_importance_is_the_entropy_to_the_base_of_the_page_count(spark):
     pages = [f"<h1>{word}</h1><div>{'xy'[n % 2]}</div><pre>z</pre>{'<ul>' * (n < 1)}" for n, word in enumerate("abcd")]
     table = documents(spark, [(n, "site.example/", page) for n, page in enumerate(pages)], PAGE_COLUMNS)
