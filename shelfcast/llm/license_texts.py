@@ -26,10 +26,17 @@ WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEM
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
-ISC = """
+ISC_OPENING = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
+ISC = ISC_OPENING + """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
 BSD_TWO_CLAUSES = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
@@ -42,6 +49,15 @@ BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 APACHE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -57,11 +73,22 @@ MOZILLA = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
-UNLICENSE = """
+UNLICENSE_OPENING = """
 This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
 compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
 commercial or non-commercial, and by any means.
 """
+UNLICENSE = UNLICENSE_OPENING + """
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to https://unlicense.org/
+"""
 
 # The GNU licences as family, name and version, and the conditions that Creative Commons licences combine.
 _GNU_LICENSES = (
@@ -82,9 +109,9 @@ def default_templates() -> list[LicenseTemplate]:
     """Full texts, standard notices, one-line statements and SPDX tags of the most used licences."""
     templates = [
         LicenseTemplate("MIT", MIT),
-        LicenseTemplate("ISC", ISC),
-        LicenseTemplate("BSD-2-Clause", BSD_TWO_CLAUSES),
-        LicenseTemplate("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE, "endorse"),
+        LicenseTemplate("ISC", ISC, "notice"),
+        LicenseTemplate("BSD-2-Clause", BSD_TWO_CLAUSES + BSD_DISCLAIMER, "binary"),
+        LicenseTemplate("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE + BSD_DISCLAIMER, "endorse"),
         LicenseTemplate("Apache-2.0", APACHE, "Apache"),
         LicenseTemplate("MPL-2.0", MOZILLA, "Mozilla"),
         LicenseTemplate("Unlicense", UNLICENSE),
@@ -107,4 +134,11 @@ def default_templates() -> list[LicenseTemplate]:
                 templates += _statements(f"CC-{conditions}-{version}", name, name)
     for license_id in sorted({template.license_id for template in templates}):
         templates.append(LicenseTemplate(license_id, f"SPDX-License-Identifier: {license_id}", f"SPDX {license_id}"))
+    # An opening quoted without the rest has its own name, so that it does not pass for the whole licence.
+    templates += [
+        LicenseTemplate("LicenseRef-ISC-Opening", ISC_OPENING),
+        LicenseTemplate("LicenseRef-BSD-2-Clause-Opening", BSD_TWO_CLAUSES),
+        LicenseTemplate("LicenseRef-BSD-3-Clause-Opening", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE, "endorse"),
+        LicenseTemplate("LicenseRef-Unlicense-Opening", UNLICENSE_OPENING),
+    ]
     return [*templates, LicenseTemplate("LicenseRef-All-Rights-Reserved", "All rights reserved", "all rights reserved")]

@@ -48,6 +48,14 @@ def test_an_edited_text_reports_its_coverage_and_a_fragment_is_no_match(spark):
     assert (match.license_id, match.coverage, nothing) == ("MIT", pytest.approx(153 / 163), [])
 
 
+def test_a_whole_text_includes_its_disclaimer_and_an_opening_has_its_own_name(spark):
+    whole = [license_texts.ISC, license_texts.BSD_TWO_CLAUSES + license_texts.BSD_DISCLAIMER, license_texts.UNLICENSE]
+    *found, (opening,) = matches_of(spark, [*whole, license_texts.BSD_TWO_CLAUSES])
+    assert [match.license_id for (match,) in found] == ["ISC", "BSD-2-Clause", "Unlicense"]
+    assert all("LIABLE" in text[match.start : match.end] for text, (match,) in zip(whole, found))
+    assert opening.license_id == "LicenseRef-BSD-2-Clause-Opening"
+
+
 def test_near_misses_several_licences_and_repeats(spark):
     texts = [
         "Released under the ACME License. All tables reserved.",
