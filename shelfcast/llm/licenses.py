@@ -2,12 +2,14 @@
 
 Templates and documents are reduced to their letters and digits and winnowed alike. An inverted index from
 the templates' fingerprints proposes a template and a place, and a banded alignment of words measures how much
-of the template is really there. The index is broadcast, and nothing is shuffled.
+of the template is really there. Alignments that follow each other are chained. A short template may share no
+fingerprint with its match, so it is looked up by single words. The index is broadcast, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from shelfcast.llm.alignment import align_in_band
+from shelfcast.llm.alignment import GAP, MATCH, align_in_band
 from shelfcast.llm.license_texts import LicenseTemplate, default_templates
 from shelfcast.llm.strings import Strings, Words, alphabet, ranges
 from shelfcast.llm.winnowing import winnow
@@ -26,7 +28,8 @@ from shelfcast.llm.workers import map_texts
 _WORDS = alphabet(rb"[0-9A-Za-z]")
 # Any shared run of _WINDOW letters and digits is certain to share a fingerprint.
 _GRAM, _WINDOW = 10, 16
-# A place is aligned if it shows this share of the fingerprints that the least accepted match would have.
+_SHORT_WORDS = 16
+# A text is aligned if it shows this share of the fingerprints that the least accepted match would have.
 _SEED_SHARE = 0.4
 _MAX_TEMPLATE_BYTES = 16 << 20
 _MATCHES = "array<struct<license_id: string, coverage: double, start: long, end: long>>"
@@ -46,6 +49,25 @@ def _fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return picks.hash, words.spellings.owner(picks.position)
 
 
+def _chains(parts: list[tuple[int, list]]) -> list[tuple[int, list]]:
+    """For each alignment, the best chain in template and text order that ends with it. Gaps cost as within one."""
+    chains, top = [], 0
+    for score, pairs in sorted(parts, key=lambda part: part[1][-1][::-1]):
+        best = score, pairs
+        for gained, earlier in reversed(chains):
+            place, word = earlier[-1]
+            if top + GAP * (pairs[0][1] - word - 1) <= 0:
+                break
+            if rest := [pair for pair in pairs if pair[0] > place and pair[1] > word]:
+                gap = max(rest[0][0] - place, rest[0][1] - word) - 1
+                total = gained + GAP * gap + score - MATCH * (len(pairs) - len(rest))
+                if total > best[0]:
+                    best = total, earlier + rest
+        chains.append(best)
+        top = max(top, best[0])
+    return chains
+
+
 class _TemplateIndex:
     def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float, band: int):
         self.license_ids, self.min_coverage, self.band = [one.license_id for one in templates], min_coverage, band
@@ -55,6 +77,7 @@ class _TemplateIndex:
         words = texts.words(_WORDS)
         distinct, symbols = words.spellings.distinct()
         self.symbols = {word: symbol for symbol, word in enumerate(distinct)}
+        self.vocabulary, self.is_short = distinct, words.counts <= _SHORT_WORDS
         self.templates = np.split(symbols, words.offsets[1:-1])
         key_words = (template.key_words.encode().translate(_WORDS).split() for template in templates)
         self.keys = [{self.symbols[word] for word in key} for key in key_words]
@@ -66,6 +89,8 @@ class _TemplateIndex:
         self.seeds_needed = _SEED_SHARE * min_coverage * np.bincount(self.holders, minlength=len(templates))
         if not self.seeds_needed.all():
             raise ValueError(f"min_coverage must be positive, and a template needs {_WINDOW} letters or digits")
+        long = ~self.is_short[self.holders]
+        self.hashes, self.holders, self.places = self.hashes[long], self.holders[long], self.places[long]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
         """Each text and template with enough common fingerprints, and these seeds as diagonal and word."""
@@ -84,8 +109,40 @@ class _TemplateIndex:
             seeds = order[start : start + count]
             yield *divmod(pair, len(self.templates)), list(zip(diagonals[seeds].tolist(), places[seeds].tolist()))
 
+    def _short_candidates(self, words: Words, symbols: np.ndarray) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+        """Each text and short template whose key words it has, seeded by those, or by any word if there are none."""
+        known = np.flatnonzero(symbols >= 0)
+        held, owners = np.divmod(np.unique(symbols[known] * len(words.counts) + words.owners[known]), len(words.counts))
+        bounds = np.searchsorted(held, np.arange(len(self.symbols) + 1))
+        for number in np.flatnonzero(self.is_short).tolist():
+            template, keys = self.templates[number], self.keys[number]
+            anchors = list(keys or set(template.tolist()))
+            counts = np.bincount(np.concatenate([owners[bounds[one] : bounds[one + 1]] for one in anchors]))
+            places = np.flatnonzero(np.isin(template, anchors))
+            for owner in np.flatnonzero(counts >= max(len(keys), 1)).tolist():
+                text = symbols[words.offsets[owner] : words.offsets[owner + 1]]
+                at, which = np.nonzero(text[:, None] == template[places])
+                yield owner, number, sorted(zip((at - places[which]).tolist(), at.tolist()), reverse=True)
+
+    def _align_chained(self, text: np.ndarray, number: int, seeds: list[tuple[int, int]]) -> Iterator[_Match]:
+        """Align a long template around each band of its seeds, and test coverage on the chains of these parts."""
+        template, parts = self.templates[number], []
+        while seeds:
+            low, near = seeds[-1][0], []
+            while seeds and seeds[-1][0] <= low + self.band:
+                near.append(seeds.pop())
+            score, pairs = align_in_band(template, text, low - self.band, near[-1][0] + self.band)
+            if pairs:
+                parts.append((score, pairs))
+                first, last = pairs[0][1], pairs[-1][1]
+                seeds += [seed for seed in reversed(near) if seed[0] > low and not first <= seed[1] <= last]
+        for score, pairs in _chains(parts):
+            coverage = len(pairs) / len(template)
+            if coverage >= self.min_coverage and self.keys[number] <= {template[place] for place, _ in pairs}:
+                yield _Match(score, coverage, self.license_ids[number], pairs[0][1], pairs[-1][1])
+
     def _align(self, text: np.ndarray, number: int, seeds: list[tuple[int, int]]) -> Iterator[_Match]:
-        """Align a template around each band of its seeds, which come by falling diagonal, from the lowest on."""
+        """Align a short template around each band of its seeds, which come by falling diagonal, from the lowest on."""
         template, keys = self.templates[number], self.keys[number]
         while seeds:
             low, near = seeds[-1][0], []
@@ -93,7 +150,7 @@ class _TemplateIndex:
                 near.append(seeds.pop())
             around = text[max(low - self.band, 0) : max(near[-1][0] + self.band + len(template), 0)]
             first = last = -1
-            if len(near) >= self.seeds_needed[number] and keys.issubset(around.tolist()):
+            if keys.issubset(around.tolist()):
                 score, pairs = align_in_band(template, text, low - self.band, near[-1][0] + self.band)
                 coverage = len(pairs) / len(template)
                 if coverage >= self.min_coverage and keys <= {template[place] for place, _ in pairs}:
@@ -104,12 +161,12 @@ class _TemplateIndex:
             seeds += [seed for seed in reversed(near) if (seed[0] > low if last < 0 else not first <= seed[1] <= last)]
 
     def scan(self, texts: Strings) -> list[list[tuple]]:
-        words, encoded, found = texts.words(_WORDS), {}, [[] for _ in range(len(texts))]
-        for owner, number, seeds in self._candidates(words):
-            if owner not in encoded:
-                own = words.spellings.slice(words.offsets[owner], words.offsets[owner + 1])
-                encoded = {owner: np.array([self.symbols.get(word, -1) for word in own])}
-            found[owner] += self._align(encoded[owner].copy(), number, seeds)
+        words, found = texts.words(_WORDS), [[] for _ in range(len(texts))]
+        symbols = pc.index_in(words.spellings.to_arrow(), self.vocabulary.to_arrow())
+        symbols = symbols.fill_null(-1).to_numpy().astype(np.int64)
+        for owner, number, seeds in chain(self._candidates(words), self._short_candidates(words, symbols)):
+            align = self._align if self.is_short[number] else self._align_chained
+            found[owner] += align(symbols[words.offsets[owner] : words.offsets[owner + 1]].copy(), number, seeds)
         return [_best_spans(matches, texts, words, owner) if matches else [] for owner, matches in enumerate(found)]
 
 
@@ -141,7 +198,8 @@ def scan_licenses(
 
     Args:
         templates: By default, ``default_templates``.
-        band: By how many words insertions and omissions may shift a passage against its template.
+        band: By how many words insertions and omissions may shift a passage within one alignment. Templates of
+            over 16 words also bridge a longer gap, if the words before it score more than it costs.
     """
     spark = documents.sparkSession
     index = _TemplateIndex(default_templates() if templates is None else templates, min_coverage, band)

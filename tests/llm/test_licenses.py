@@ -56,6 +56,13 @@ def test_a_whole_text_includes_its_disclaimer_and_an_opening_has_its_own_name(sp
     assert opening.license_id == "LicenseRef-BSD-2-Clause-Opening"
 
 
+def test_a_terse_statement_and_a_text_with_a_long_insertion_are_found(spark):
+    parted = [license_texts.MIT.replace("THE SOFTWARE IS", f"{prose(2, n)} THE SOFTWARE IS") for n in (40, 120)]
+    found = matches_of(spark, ["License: CC BY-NC 4.0", *parted])
+    expected = [[("CC-BY-NC-4.0", 5 / 7)], [("MIT", 1.0)], [("MIT", 1.0)]]
+    assert [[match[:2] for match in matches] for matches in found] == expected
+
+
 def test_near_misses_several_licences_and_repeats(spark):
     texts = [
         "Released under the ACME License. All tables reserved.",
