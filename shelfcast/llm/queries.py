@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
 from shelfcast.llm.decontamination import find_benchmark_overlap
 from shelfcast.llm.exact_dedup import group_exact_copies
+from shelfcast.llm.filter_audit import audit_filters
 from shelfcast.llm.language_id import fit_language_model, identify_languages
 from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.line_templates import find_template_lines
@@ -15,10 +17,11 @@ from shelfcast.llm.quality import fit_quality_model, score_quality
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.simhash import group_near_duplicates
 from shelfcast.llm.style_tree import extract_main_text
+from shelfcast.llm.token_alignment import TokenizerPair, align_tokenizers
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages`` or ``benchmark`` of a data folder."""
+    """The table ``documents``, ``pages``, ``labels`` or ``benchmark`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -98,3 +101,29 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     best = F.get("matches", 0)
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", *(best[name].alias(name) for name in ("license_id", "coverage")), "matches")
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens in the multilingual vocabulary, with digests of the ids and of their bytes."""
+    bpe = ByteBpe.from_file()
+    return decode_documents(encode_documents(read_table(spark, data_dir, "documents"), bpe), bpe).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of the five standard filters removes at each step of each of their 120 orders."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, with a digest of their groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), TokenizerPair.from_files(), groups_as=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -102,6 +102,14 @@ class Strings:
         offsets = self.offsets[first : end + 1]
         return Strings(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def take(self, numbers: np.ndarray) -> Strings:
+        """The strings with these numbers, in that order."""
+        return Strings.of(self.to_arrow().take(numbers))
+
+    def joined(self, bounds: np.ndarray) -> Strings:
+        """One string for the strings between each two of ``bounds``, which run from 0 to their number."""
+        return Strings(self.data, self.offsets[bounds])
+
     def chunks(self, max_bytes: int) -> Iterator[Strings]:
         """All strings, whole and in order, at most ``max_bytes`` or one string at a time."""
         return (self.slice(first, end) for first, end in batches(self.offsets, max_bytes))

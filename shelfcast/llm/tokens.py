@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -17,6 +18,21 @@ from shelfcast.llm.strings import SPACE, Strings, offsets_of
 _REMEMBERED_BYTES = 4 << 20
 _WORDS_PER_CALL = 500
 
+_UNPRINTABLE = [code for code in range(256) if code == SPACE or not chr(code).isprintable()]
+LETTER_OF_BYTE = "".join(chr(256 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code) for code in range(256))
+"""The usual byte-level alphabet: a printable byte stands for itself, and the others take the letters from U+0100."""
+_BYTE_OF_LETTER = {ord(letter): code for code, letter in enumerate(LETTER_OF_BYTE)}
+
+
+def to_letters(data: bytes) -> str:
+    """Bytes spelled in the byte-level alphabet."""
+    return data.decode("latin-1").translate(LETTER_OF_BYTE)
+
+
+def from_letters(letters: str) -> bytes:
+    """The inverse of ``to_letters``."""
+    return letters.translate(_BYTE_OF_LETTER).encode("latin-1")
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -25,7 +41,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _cut_into_words(texts: Strings) -> Strings:
+def cut_into_words(texts: Strings) -> Strings:
     """Cut where the byte-level pre-tokenizer always cuts: before white space that borders on visible ASCII."""
     data = texts.data
     visible, spaces = (data > SPACE) & (data < 0x7F), data == SPACE
@@ -50,31 +66,15 @@ def _encodes_word_by_word(definition: dict) -> bool:
     )
 
 
-class WordwiseEncoder:
-    """Gives the ids that the tokenizer gives for whole texts, remembering a bounded number of words."""
+class WordMemory:
+    """Remembers the ids of a bounded number of words. ``encode_new`` gives a list of ids for each unknown one."""
 
-    def __init__(self, definition: str):
-        if not _encodes_word_by_word(json.loads(definition)):
-            raise ValueError("a byte-level BPE tokenizer without a normalizer or a prefix space is needed")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    def __init__(self, encode_new: Callable[[pa.Array], pa.Array]):
+        self._encode_new = encode_new
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
         self._uses = np.zeros(0, np.int64)
 
-    def _encode_new(self, words: pa.Array) -> pa.Array:
-        spelled = words.cast(pa.large_string()).to_pylist()
-        calls = ([spelled[start : start + _WORDS_PER_CALL]] for start in range(0, len(spelled), _WORDS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        encoded = (encode(call, is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        word_starts = np.searchsorted(offsets_of(self._token_bytes[ids]), Strings.of(words).offsets)
-        return pa.LargeListArray.from_arrays(word_starts, ids)
-
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where these distinct words are remembered, once the unknown ones have been added."""
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -96,14 +96,44 @@ class WordwiseEncoder:
             kept = order[np.cumsum(lengths[order]) <= _REMEMBERED_BYTES]
             self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
-    def encode(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after the other, and the offsets of the texts in them."""
+    def encode(self, words: Strings, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many of them precede each of ``bounds``, which are word offsets."""
         self._forget_rare_words()
-        words = _cut_into_words(texts)
         distinct, numbers = words.distinct()
         places = self._places(distinct.to_arrow())
         ids = self._ids.take(places).take(numbers)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(words.offsets, texts.offsets)]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(words.offsets, bounds)]
+
+
+class WordwiseEncoder:
+    """Gives the ids that the tokenizer gives for whole texts, remembering a bounded number of words.
+
+    With ``plain_specials``, the string of a special token is ordinary text.
+    """
+
+    def __init__(self, definition: str, *, plain_specials: bool = False):
+        if not _encodes_word_by_word(json.loads(definition)):
+            raise ValueError("a byte-level BPE tokenizer without a normalizer or a prefix space is needed")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
+        entries = {number: from_letters(entry) for entry, number in self._tokenizer.get_vocab().items()}
+        self.tokens = Strings.of([entries.get(number, b"") for number in range(max(entries) + 1)])
+        self._memory = WordMemory(self._encode_new)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        spelled = words.cast(pa.large_string()).to_pylist()
+        calls = ([spelled[start : start + _WORDS_PER_CALL]] for start in range(0, len(spelled), _WORDS_PER_CALL))
+        encode = self._tokenizer.encode_batch_fast
+        encoded = (encode(call, is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        word_starts = np.searchsorted(offsets_of(self.tokens.lengths[ids]), Strings.of(words).offsets)
+        return pa.LargeListArray.from_arrays(word_starts, ids)
+
+    def encode(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and the offsets of the texts in them."""
+        return self._memory.encode(cut_into_words(texts), texts.offsets)
 
 
 @lru_cache(maxsize=1)

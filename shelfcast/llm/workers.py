@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.strings import Strings
+from shelfcast.llm.strings import Strings, batches, offsets_of
 from shelfcast.shipping import ship_package
 
 # Text handled at once. A task's working arrays are a small multiple of this, or of its longest text.
@@ -31,6 +32,14 @@ def map_texts(spark: SparkSession, function: Callable[[Strings], pa.Array], resu
     return F.arrow_udf(apply, result_type)(utf8("text"))
 
 
+def in_chunks(partition: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows in order, with at most ``size`` bytes or list items of ``column``, or one row, at a time."""
+    for batch in partition:
+        length = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
+        for first, end in batches(offsets_of(length(batch[column]).fill_null(0).to_numpy()), size):
+            yield batch.slice(first, end - first)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow array of structs with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -20,6 +20,7 @@ SYLLABLES = {
 CLASHING = """
     block bits count content digest fingerprint first found group_size host key kept lang_pred layout leaf length line
     mask n_words offset outline piece place rank root row score shard start template text_key tokens votes word
+    before decoded fails filter good groups ids pairs part radix slot step
 """.split()
 
 
