@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,12 +14,16 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StructField, Stru
 from shelfcast.errors import ValidationError
 from shelfcast.periods import ALL_TIME, Period
 from shelfcast.sources import files, schemas
+from shelfcast.sources.csv_records import split_records
 from shelfcast.sources.monthly import read_monthly_outputs
 from shelfcast.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: quotes are doubled, values may span lines, and white space belongs to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+_RECORD_OPTIONS = {**_DIALECT, "header": False, "mode": "FAILFAST"}
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()) -> None:
@@ -29,17 +34,24 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error", partition_by: Seq
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True) -> DataFrame:
     """Read an uncompressed CSV file, or a folder of them, binding columns by header name.
 
-    Empty values become null, and a value that does not fit its declared type fails the read. A file
-    whose values may span lines has to be parsed by one task, and its rows are then spread over many. If
-    no value does, turn ``multi_line`` off and Spark splits the file itself.
+    Empty values become null, and a value that does not fit its declared type fails the read. Values may
+    span lines, and Spark's reader then takes one task per file. So the records of files larger than a split
+    are found by ``split_records`` instead, unless their quotes are irregular. If no value spans lines, turn
+    ``multi_line`` off and Spark splits the files itself, which saves a pass and a shuffle.
     """
-    header = _header(spark, path)
-    if not header:
+    header_line = _header_line(spark, path)
+    if not header_line:
         return empty_table(spark, schema)
+    header = next(csv.reader([header_line]))
     if missing := [name for name in schema.names if name not in header]:
         raise ValidationError(f"{path} lacks the columns {', '.join(missing)}")
     # Spark binds a schema by position, so the file is read in its own order and converted by name.
     as_text = schemas.schema(schemas.typed(schemas.STRING, *header))
+    if multi_line and files.has_several_splits(spark, path):
+        if (records := split_records(spark, path, header_line)) is not None:
+            parsed = F.from_csv("record", F.lit(as_text.toDDL()), _RECORD_OPTIONS)
+            return records.select(F.inline(F.array(parsed))).select(*map(_strict_cast, schema))
+        log.warning("the quotes or headers in %s are irregular, so each of its files is parsed by one task", path)
     rows = spark.read.options(**READ_OPTIONS).csv(path, schema=as_text, multiLine=multi_line)
     return (rows.hint("rebalance") if multi_line else rows).select(*map(_strict_cast, schema))
 
@@ -52,13 +64,13 @@ def read_monthly_csv(
     return read_monthly_outputs(spark, folder, schema, period.touches, read)
 
 
-def _header(spark: SparkSession, export: str) -> tuple[str, ...]:
-    """The column names in an export's first file. Spark checks the other files against them."""
+def _header_line(spark: SparkSession, export: str) -> str:
+    """The first line of an export's first file. The other files are checked against it."""
     is_folder = files.is_folder(spark, export)
     for path in [f"{export}/{name}" for name in files.list_names(spark, export)] if is_folder else [export]:
         if line := files.read_first_line(spark, path).removeprefix("\N{BYTE ORDER MARK}"):
-            return tuple(next(csv.reader([line])))
-    return ()
+            return line
+    return ""
 
 
 def _whole_value_pattern(kind: DataType) -> str | None:

@@ -43,6 +43,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def has_several_splits(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or any in a folder, is larger than Spark likes to give to one task."""
+    system, location = _locate(spark, path)
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return any(status.getLen() > limit for status in system.listStatus(location))
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``column=value`` subfolders of a folder."""
     prefix = f"{column}="
