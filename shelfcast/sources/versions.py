@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.errors import NotStoredError
 from shelfcast.sources import files
+from shelfcast.sources.buckets import BucketedTable
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import ParquetTable, empty_table
 
 _MARKER = "_COMPLETE"
@@ -85,3 +87,17 @@ class VersionedTable(Versions):
 
     def _table(self, folder: str) -> ParquetTable:
         return ParquetTable(self.spark, folder, self.schema, self.partition_by)
+
+
+@dataclass(frozen=True)
+class VersionedBuckets(VersionedTable):
+    """Versions that each hold one table in buckets by ``key``."""
+
+    key: tuple[str, ...] = ()
+
+    def save(self, rows: DataFrame) -> None:
+        with self.new() as folder:
+            self._table(folder).write(materialize(rows, "unbucketed"))
+
+    def _table(self, folder: str) -> BucketedTable:
+        return BucketedTable(self.spark, folder, self.schema, self.key)
