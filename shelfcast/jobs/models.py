@@ -9,26 +9,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast import defaults, keys
+from shelfcast import defaults, features
 from shelfcast.errors import ValidationError
+from shelfcast.jobs.lookback import last_prepared_rows
+from shelfcast.models import smoothing
+from shelfcast.models.boosting import train_trees
 from shelfcast.models.forecaster import Forecaster
-from shelfcast.models.inputs import MODEL_COLUMNS, Encoder, model_rows
+from shelfcast.models.inputs import MODEL_COLUMNS, SCALED_INPUTS, Encoder, model_rows
+from shelfcast.models.network import Network, train_network
+from shelfcast.models.perceptron import PerceptronSettings, train_perceptron
+from shelfcast.models.pipelines import PipelineScorer, fit_input_stages
 from shelfcast.models.predictor import Predictor, train_predictors
-from shelfcast.models.sequences import sequence_samples
-from shelfcast.models.specs import DEMAND_MODELS, SHARDWISE, ModelSpec
-from shelfcast.models.training import Fit, train
+from shelfcast.models.scorer import Scorer
+from shelfcast.models.sequence_training import train_on_runs
+from shelfcast.models.specs import DEMAND_MODELS, HIDDEN_LAYER_SHARDWISE, SHARDWISE, ModelSpec
+from shelfcast.models.stages import CategoryCoder, NumberAssembler, OneHotAssembler, SeriesScalerModel
+from shelfcast.models.stopping import Fit, with_validation
+from shelfcast.models.training import train
 from shelfcast.operators.sampling import stable_slice
 from shelfcast.operators.series import newest_rows
 from shelfcast.periods import Period
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import RawTables
 from shelfcast.sources.warehouse import Warehouse
 
+S = TypeVar("S", bound=Scorer)
+
+_TRAINERS = {"trees": train_trees, "network": train_network}
+_STORED_AS = {"linear": Predictor, "trees": PipelineScorer, "perceptron": PipelineScorer, "network": Network}
+
 
 @dataclass(frozen=True)
 class Split:
@@ -50,9 +68,13 @@ class Split:
         """The rows to be judged on."""
         return rows.where(self.holdout.holds())
 
+    def validates(self) -> Column:
+        """Marks the repeatable random slice of the holdout that decides when training stops."""
+        return self.holdout.holds() & (stable_slice(self.seed) == "validation")
+
     def validation_rows(self, rows: DataFrame) -> DataFrame:
-        """The repeatable random slice of the holdout that decides when training stops."""
-        return self.holdout_rows(rows).where(stable_slice(self.seed) == "validation")
+        """The rows that ``validates`` marks."""
+        return rows.where(self.validates())
 
 
 def stage_model_rows(prepared: DataFrame, period: Period) -> DataFrame:
@@ -66,38 +88,47 @@ def read_model_rows(warehouse: Warehouse, period: Period, earlier_rows: int = 0)
     if not period.start:
         return stage_model_rows(rows, period)
     # One row more is read than is wanted, for the promotion that it hands on to the next.
-    earlier = warehouse.prepared.read(Period(end=period.start))
-    earlier = earlier.select(*(MODEL_COLUMNS if earlier_rows else (*keys.ROW, "action_type")))
-    rows = model_rows(rows.unionByName(newest_rows(earlier, earlier_rows + 1), allowMissingColumns=True))
+    earlier = last_prepared_rows(warehouse, period.start, earlier_rows + 1)
+    rows = model_rows(rows.unionByName(earlier, allowMissingColumns=True))
     wanted = rows.where(period.holds())
     if earlier_rows:
         wanted = wanted.union(newest_rows(rows.where(~period.holds()), earlier_rows))
     return materialize(wanted, "model-rows")
 
 
-def store_model(warehouse: Warehouse, predictor: Predictor) -> Predictor:
-    """Store a model with its encoder as the current version of its name, and return it."""
-    with warehouse.models(predictor.model.spec.name).new() as folder:
-        predictor.save(warehouse.spark, folder)
-    return predictor
+def store_model(warehouse: Warehouse, model: S) -> S:
+    """Store a model with its ranges and encoders as the current version of its name, and return it."""
+    with warehouse.models(model.spec.name).new() as folder:
+        model.save(warehouse.spark, folder)
+    return model
 
 
-def load_model(warehouse: Warehouse, name: str) -> Predictor:
+def load_model(warehouse: Warehouse, name: str) -> Scorer:
     """The current version of any stored model."""
-    return Predictor.load(warehouse.spark, warehouse.models(name).require_current())
+    folder = warehouse.models(name).require_current()
+    return _STORED_AS[ModelSpec.load(warehouse.spark, folder).learner].load(warehouse.spark, folder)
 
 
 def load_forecaster(warehouse: Warehouse, specs: Sequence[ModelSpec] = DEMAND_MODELS) -> Forecaster:
     """The current versions of a will-it-sell and a how-many model."""
-    return Forecaster(*(load_model(warehouse, spec.name) for spec in specs))
+    return Forecaster(*run_together(warehouse.spark, (partial(load_model, warehouse, spec.name) for spec in specs)))
+
+
+def train_models(specs: Sequence[ModelSpec], training: DataFrame, validation: DataFrame) -> list[Scorer]:
+    """Train linear models, or trees and networks, independently but on inputs that are fitted once."""
+    if all(spec.learner == "linear" for spec in specs):
+        return train_predictors(specs, training, validation)
+    inputs, rows = fit_input_stages(training), with_validation(training, validation)
+    trainings = (partial(_TRAINERS[spec.learner], spec, inputs, rows) for spec in specs)
+    return [model for model, _ in run_together(training.sparkSession, trainings)]
 
 
 def train_demand_models(
     warehouse: Warehouse, rows: DataFrame, split: Split = Split(), specs: Sequence[ModelSpec] = DEMAND_MODELS
 ) -> Forecaster:
-    """Train a will-it-sell and a how-many model with early stopping, and store each with their encoder."""
-    predictors = train_predictors(specs, split.training_rows(rows), split.validation_rows(rows))
-    return Forecaster(*run_together(warehouse.spark, (partial(store_model, warehouse, each) for each in predictors)))
+    """Train a will-it-sell and a how-many model of one kind with early stopping, and store each by its name."""
+    models = train_models(specs, split.training_rows(rows), split.validation_rows(rows))
+    return Forecaster(*run_together(warehouse.spark, (partial(store_model, warehouse, each) for each in models)))
 
 
 def train_single_model(
@@ -109,13 +140,22 @@ def train_single_model(
     the training days.
     """
     encoder = Encoder.fit(split.training_rows(rows))
-    samples = encoder.transform(rows)
+    encoded = encoder.transform(rows)
     if spec.sequence_length > 1:
-        samples = sequence_samples(materialize(samples, "steps"), spec.sequence_length)
-    fit = train(spec, split.training_rows(samples), split.validation_rows(samples))
+        fit = train_on_runs(spec, encoded, split.training.holds(), split.validates())
+    else:
+        fit = train(spec, split.training_rows(encoded), split.validation_rows(encoded))
     return store_model(warehouse, Predictor(encoder.finished(), fit.model)), fit
 
 
+def _shards_in_turn(warehouse: Warehouse, spec: ModelSpec) -> dict[int, DataFrame]:
+    shards = warehouse.shards.read()
+    numbers = shards.where(spec.applies()).agg(F.collect_set("shard")).first()[0]
+    if not numbers:
+        raise ValidationError(f"no shard holds a row for model '{spec.name}'")
+    return {number: shards.where(F.col("shard") == number) for number in sorted(numbers)}
+
+
 def train_on_shards(
     warehouse: Warehouse, spec: ModelSpec = SHARDWISE, split: Split = Split()
 ) -> tuple[Predictor, dict[int, Fit]]:
@@ -124,15 +164,42 @@ def train_on_shards(
     Inputs and targets are the normalized ones, without ``action_type``, which would give the label away. A shard
     without a row that meets the model's condition is skipped.
     """
-    shards = warehouse.shards.read()
-    encoder = Encoder.fit(shards, normalized_by=warehouse.ranges.read())
+    encoder = Encoder.fit(warehouse.shards.read(), normalized_by=warehouse.ranges.read())
     validation = split.validation_rows(warehouse.normalized.read(split.holdout)).where(spec.applies())
     validation = materialize(encoder.transform_normalized(validation), "validation")
     model, fits = None, {}
-    for shard in sorted(shards.where(spec.applies()).agg(F.collect_set("shard")).first()[0]):
-        training = encoder.transform_normalized(shards.where(F.col("shard") == shard))
-        fits[shard] = train(spec, training, validation, start=model, first_round=0)
+    for shard, rows in _shards_in_turn(warehouse, spec).items():
+        fits[shard] = train(spec, encoder.transform_normalized(rows), validation, start=model, first_round=0)
         model = fits[shard].model
-    if model is None:
-        raise ValidationError(f"no shard holds a row for model '{spec.name}'")
     return store_model(warehouse, Predictor(encoder.finished(), model)), fits
+
+
+def train_perceptron_on_shards(
+    warehouse: Warehouse,
+    spec: ModelSpec = HIDDEN_LAYER_SHARDWISE,
+    split: Split = Split(),
+    settings: PerceptronSettings = PerceptronSettings(),
+) -> tuple[PipelineScorer, dict[int, Fit]]:
+    """Like ``train_on_shards``, for a will-it-sell model with a hidden layer and one-hot categories.
+
+    The stored pipeline begins with the ranges by which the shards were scaled, so it scores unscaled rows.
+    """
+    categories, shards = features.STOCK_CATEGORIES, _shards_in_turn(warehouse, spec)
+    stages = [NumberAssembler(features.NUMERIC_INPUTS), CategoryCoder(categories), OneHotAssembler(categories)]
+    inputs = Pipeline(stages=stages).fit(warehouse.shards.read())
+    validation = split.validation_rows(warehouse.normalized.read(split.holdout))
+    model, fits = None, {}
+    for shard, rows in shards.items():
+        examples = inputs.transform(with_validation(rows.drop("shard"), validation).where(spec.applies()))
+        examples = materialize(examples.select("features", "validates", *spec.targets), "examples")
+        fits[shard] = train_perceptron(spec, examples, model, settings)
+        model = fits[shard].model
+    scaler = SeriesScalerModel(SCALED_INPUTS, warehouse.ranges.read())
+    return store_model(warehouse, PipelineScorer(spec, PipelineModel([scaler, *inputs.stages, *model]))), fits
+
+
+def fit_smoothing_models(
+    tables: RawTables, warehouse: Warehouse, first_test_day: date, weights: Sequence[float] = smoothing.WEIGHTS
+) -> None:
+    """Choose each stock series' smoothing model, and store it with its errors and its next forecast."""
+    warehouse.smoothing_models.save(smoothing.fit_smoothing(tables["leftovers"], first_test_day, weights))

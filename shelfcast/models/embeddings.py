@@ -1,4 +1,4 @@
-"""A vector for every shop, product, hierarchy level and promotion type: the first layer of the models.
+"""A vector for every shop, product, hierarchy level and promotion type: the first layer of the linear models.
 
 A value's vector says how its rows sell against their series' recent averages, and how that changes with each
 circumstance of the day: weekday, promotion, price, weather, holiday. Each element is a ridge-penalized Newton
@@ -11,6 +11,7 @@ rows of a table that is fitted and joined by Spark; no two values share one, how
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -112,13 +113,21 @@ def effect(column: str, task: str) -> str:
     return f"coalesce({' + '.join(terms)}, 0D)"
 
 
-def final_embeddings(vectors: DataFrame, task: str) -> DataFrame:
-    """Each value's ``bias`` for a task, and its ``embedding``: one response for each of the ``CIRCUMSTANCES``."""
-    first = list(TASKS).index(task) * _WIDTH
-    return vectors.where(f"known_on = DATE'{FINAL}'").selectExpr(
-        "column_name",
-        "value",
-        "row_count",
-        f"double(vector[{first}]) AS bias",
-        f"CAST(slice(vector, {first + 2}, {len(CIRCUMSTANCES)}) AS array<double>) AS embedding",
+def weighted_embeddings(vectors: DataFrame, weights: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Each value's final ``bias``, and its ``embedding``: one response for each of the ``CIRCUMSTANCES``.
+
+    Both are sums over the tasks, for each of which the value's column has one of the ``weights``.
+    """
+    own = F.create_map(*(F.lit(part) for name, each in weights.items() for part in (name, list(each))))
+    shares = [own[F.col("column_name")][task] for task in range(len(TASKS))]
+    bias, *responses = (
+        sum(share * F.col("vector")[task * _WIDTH + place] for task, share in enumerate(shares))
+        for place in range(_WIDTH)
     )
+    final = vectors.where(f"known_on = DATE'{FINAL}'")
+    return final.select("column_name", "value", "row_count", bias.alias("bias"), F.array(*responses).alias("embedding"))
+
+
+def final_embeddings(vectors: DataFrame, task: str) -> DataFrame:
+    """The ``weighted_embeddings`` of one task alone, before any model has weighted them."""
+    return weighted_embeddings(vectors, dict.fromkeys(CATEGORICAL_INPUTS, [float(each == task) for each in TASKS]))

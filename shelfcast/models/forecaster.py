@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from shelfcast.errors import ValidationError
 from shelfcast.functions.losses import SELL_THRESHOLD
 from shelfcast.models.inputs import Encoder
 from shelfcast.models.predictor import Predictor
+from shelfcast.models.scorer import Scorer
 
 Gate = Literal["predicted", "expected", "actual", "none"]
 
@@ -26,20 +27,21 @@ GATES = {
 
 @dataclass(frozen=True)
 class Forecaster:
-    """The will-it-sell and how-many models."""
+    """The will-it-sell and how-many models, of any kind."""
 
-    will_it_sell: Predictor
-    how_many: Predictor
+    will_it_sell: Scorer
+    how_many: Scorer
 
     @property
-    def stages(self) -> tuple[Predictor, Predictor]:
+    def stages(self) -> tuple[Scorer, Scorer]:
         """Both models, in order."""
         return self.will_it_sell, self.how_many
 
     @property
     def trained_together(self) -> bool:
-        """Whether the models share their encoder. They do not once only one of them has been replaced."""
-        return self.will_it_sell.encoder.fit_id == self.how_many.encoder.fit_id
+        """Whether both are linear and share their encoder. They do not once only one has been replaced."""
+        are_linear = all(isinstance(stage, Predictor) for stage in self.stages)
+        return are_linear and self.will_it_sell.encoder.fit_id == self.how_many.encoder.fit_id
 
     @property
     def encoder(self) -> Encoder:
@@ -48,6 +50,12 @@ class Forecaster:
             raise ValidationError("this needs two models that were trained together")
         return self.will_it_sell.encoder
 
+    def narrowed_to(self, rows: DataFrame) -> Forecaster:
+        """Loaded linear models with only the ranges and vectors that a few rows need."""
+        encoders = {stage.encoder.fit_id: stage.encoder for stage in self.stages}
+        encoders = {fit_id: encoder.narrowed_to(rows) for fit_id, encoder in encoders.items()}
+        return Forecaster(*(replace(stage, encoder=encoders[stage.encoder.fit_id]) for stage in self.stages))
+
     def predict(self, rows: DataFrame, gate: Gate = "predicted") -> DataFrame:
         """Add both stages' predictions to ``model_rows``, which may be a stream.
 
@@ -60,7 +68,7 @@ class Forecaster:
         if self.trained_together:
             return self.predict_encoded(self.encoder.transform(rows), gate)
         for stage in self.stages:
-            rows = stage.model.predict(stage.encoder.transform(rows)).drop("inputs")
+            rows = stage.score(rows)
         return self._gated(rows, gate)
 
     def predict_encoded(self, encoded: DataFrame, gate: Gate = "predicted") -> DataFrame:
@@ -69,5 +77,5 @@ class Forecaster:
         return self._gated(encoded.withColumns(first | second).drop("inputs"), gate)
 
     def _gated(self, predicted: DataFrame, gate: Gate) -> DataFrame:
-        names = (f"{target}_predicted" for target in self.how_many.model.spec.targets)
+        names = self.how_many.spec.predicted
         return predicted.withColumns({name: F.expr(f"{name} * {GATES[gate]}") for name in names})

@@ -14,6 +14,7 @@ has the same size for ten products as for a hundred million.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from itertools import combinations
@@ -27,11 +28,13 @@ from shelfcast.functions.calendar import date_features
 from shelfcast.functions.text import promotion_name
 from shelfcast.models import embeddings
 from shelfcast.operators import scaling
+from shelfcast.operators.joins import narrowed
 from shelfcast.operators.series import by_day
+from shelfcast.operators.vocabulary import category_values
 from shelfcast.session import run_together
 from shelfcast.sources import files, schemas
+from shelfcast.sources.buckets import BucketedTable
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import ParquetTable
 
 SCALED_INPUTS = tuple(name for name in features.NUMERIC_INPUTS if name in features.SCALED)
 
@@ -73,6 +76,15 @@ def _input_formulas() -> list[tuple[float, str]]:
     ]
 
 
+def effect_weights(weights: Sequence[float]) -> dict[str, list[float]]:
+    """Of a target's weights, per categorical input, those of its vector's effect for each task, at the newest step."""
+    by_formula = {sql: emphasis * weight for (emphasis, sql), weight in zip(_input_formulas()[::-1], weights[::-1])}
+    return {
+        name: [by_formula[embeddings.effect(name, task)] for task in embeddings.TASKS]
+        for name in features.CATEGORICAL_INPUTS
+    }
+
+
 def model_rows(prepared: DataFrame) -> DataFrame:
     """The columns that models need, with ``action_type`` taken from the series' previous row.
 
@@ -122,6 +134,7 @@ class Encoder:
         fit_id: Is equal for copies of one encoder, so that models which share it can share its work.
         normalized: The model learned from the normalized panel, and sees only scaled figures.
         last_training_day: Rows up to this day see only what earlier days taught. A ``finished`` one has none.
+        folder: Where it was loaded from, if it was.
     """
 
     ranges: DataFrame
@@ -129,6 +142,7 @@ class Encoder:
     fit_id: str
     normalized: bool = False
     last_training_day: date | None = None
+    folder: str | None = None
 
     @classmethod
     def fit(cls, training: DataFrame, normalized_by: DataFrame | None = None) -> Encoder:
@@ -151,6 +165,15 @@ class Encoder:
         """The encoder as it is stored and scores: with the final vectors for rows of any day."""
         return replace(self, last_training_day=None)
 
+    def narrowed_to(self, rows: DataFrame) -> Encoder:
+        """A loaded encoder cut down to the products and values of a few rows. Only their buckets are read."""
+        spark, row_count = rows.sparkSession, rows.count()
+        ranges, vectors = _tables(spark, self.folder, self.ranges.columns)
+        values, value_count = category_values(rows, features.CATEGORICAL_INPUTS), len(features.CATEGORICAL_INPUTS)
+        own_vectors = narrowed(vectors.buckets_of(values), values, vectors.key, row_count * value_count)
+        own_ranges = narrowed(ranges.buckets_of(rows), rows, ranges.key, row_count)
+        return replace(self, ranges=own_ranges, vectors=own_vectors)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join each row's ranges and final category vectors to it, for rows whose features will still change."""
         return scaling.with_ranges(embeddings.with_vectors(rows, self.vectors, None), self.ranges, SCALED_INPUTS)
@@ -172,7 +195,7 @@ class Encoder:
         """Store the ranges and the final vectors in ``folder``."""
         spark, final = self.ranges.sparkSession, self.vectors.where(f"known_on = DATE'{embeddings.FINAL}'")
         ranges, vectors = _tables(spark, folder, self.ranges.columns)
-        run_together(spark, [lambda: ranges.replace(self.ranges), lambda: vectors.replace(final)])
+        run_together(spark, [lambda: ranges.write(self.ranges), lambda: vectors.write(final)])
         described = {"fit_id": self.fit_id, "normalized": self.normalized, "range_columns": self.ranges.columns}
         files.write_json(spark, f"{folder}/encoder.json", described | {"inputs": _input_formulas()})
 
@@ -185,11 +208,11 @@ class Encoder:
         if list(map(tuple, stored["inputs"])) != _input_formulas():
             raise ValidationError(f"the model in {folder} was trained on other inputs; train it again")
         ranges, vectors = _tables(spark, folder, stored["range_columns"])
-        return cls(ranges.read(), vectors.read(), stored["fit_id"], stored["normalized"])
+        return cls(ranges.read(), vectors.read(), stored["fit_id"], stored["normalized"], folder=folder)
 
 
-def _tables(spark: SparkSession, folder: str, range_columns: list[str]) -> tuple[ParquetTable, ParquetTable]:
+def _tables(spark: SparkSession, folder: str, range_columns: list[str]) -> tuple[BucketedTable, BucketedTable]:
     return (
-        ParquetTable(spark, f"{folder}/ranges", schemas.picked(schemas.RANGES, *range_columns)),
-        ParquetTable(spark, f"{folder}/vectors", schemas.CATEGORY_VECTORS, ("column_name",)),
+        BucketedTable(spark, f"{folder}/ranges", schemas.picked(schemas.RANGES, *range_columns), keys.PAIR),
+        BucketedTable(spark, f"{folder}/vectors", schemas.CATEGORY_VECTORS, ("column_name", "value")),
     )

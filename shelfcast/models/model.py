@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import NotStoredError
-from shelfcast.models.specs import ModelSpec
+from shelfcast.models.specs import ModelSpec, read_model_part
 from shelfcast.shipping import ship_package
 from shelfcast.sources import files
 
-# Scores are cut off here, which keeps every prediction finite and above 0.
-_SCORE_LIMIT = 25.0
-
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """Equally long lists of numbers, or of lists of numbers, as the rows of a matrix."""
@@ -44,13 +40,12 @@ class Model:
     def expected(self, inputs: np.ndarray) -> np.ndarray:
         """A probability or a number of units for each row of ``inputs`` and each target."""
         weights = np.array(self.weights).T
-        scores = (weights[0] + inputs @ weights[1:]).clip(-_SCORE_LIMIT, _SCORE_LIMIT)
-        return 1 / (1 + np.exp(-scores)) if self.spec.family == "binomial" else np.exp(scores)
+        return self.spec.expected(weights[0] + inputs @ weights[1:])
 
     def predictions(self, spark: SparkSession) -> dict[str, Column]:
         """``<target>_predicted`` for each target, from one matrix product per batch of ``inputs``."""
         ship_package(spark)
-        names = [f"{target}_predicted" for target in self.spec.targets]
+        names = self.spec.predicted
 
         @F.arrow_udf(", ".join(f"{name} double" for name in names))
         def predicted(inputs: pa.Array) -> pa.Array:
@@ -65,20 +60,11 @@ class Model:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in ``folder``. The metadata goes last, and marks it as complete."""
-        learned = asdict(self)
-        metadata = learned.pop("spec")
+        learned = {name: value for name, value in vars(self).items() if name != "spec"}
         files.write_json(spark, f"{folder}/weights.json", learned)
-        files.write_json(spark, f"{folder}/metadata.json", metadata)
+        self.spec.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Model:
         """The model stored in ``folder``."""
-
-        def read(part: str) -> dict:
-            path = f"{folder}/{part}.json"
-            if not files.exists(spark, path):
-                raise NotStoredError(f"the model's {part} is missing: there is no {path}")
-            return files.read_json(spark, path)
-
-        metadata = read("metadata")
-        return cls(ModelSpec(**metadata | {"targets": tuple(metadata["targets"])}), **read("weights"))
+        return cls(ModelSpec.load(spark, folder), **read_model_part(spark, folder, "weights"))

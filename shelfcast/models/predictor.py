@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast import features, keys
-from shelfcast.models.inputs import Encoder
+from shelfcast import features
+from shelfcast.models.embeddings import weighted_embeddings
+from shelfcast.models.inputs import Encoder, effect_weights
 from shelfcast.models.model import Model
+from shelfcast.models.scorer import Scorer
 from shelfcast.models.sequences import sequence_samples
 from shelfcast.models.specs import ModelSpec
+from shelfcast.models.stopping import with_validation
 from shelfcast.models.training import train, train_on_all_rows
 from shelfcast.operators import scaling
 from shelfcast.periods import ALL_TIME, Period
@@ -21,37 +24,46 @@ from shelfcast.session import run_together
 
 
 @dataclass(frozen=True)
-class Predictor:
-    """A trained model and the encoder that makes its inputs."""
+class Predictor(Scorer):
+    """A trained linear model and the encoder that makes its inputs.
+
+    A sequence model scores only rows that have enough earlier ones among those given. A model of scaled
+    targets predicts null for a product without ranges.
+    """
 
     encoder: Encoder
     model: Model
 
+    @property
+    def spec(self) -> ModelSpec:
+        return self.model.spec
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return self._scored(rows, F.lit(True))
+
     def predict(self, rows: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-        """The period's ``model_rows`` that meet the model's condition, with ``<target>_predicted`` in units.
+        return self._scored(rows, period.holds() & self.spec.applies())
 
-        A sequence model scores only rows that have enough earlier ones among ``rows``. A model of scaled
-        targets predicts null for a product without ranges.
-        """
-        spec, samples = self.model.spec, self.encoder.transform(rows)
+    def _scored(self, rows: DataFrame, wanted: Column) -> DataFrame:
+        spec, samples = self.spec, self.encoder.transform(rows)
         if spec.sequence_length > 1:
             samples = sequence_samples(samples, spec.sequence_length)
-        predicted = self.model.predict(samples.where(period.holds() & spec.applies())).drop("inputs")
+        predicted = self.model.predict(samples.where(wanted)).drop("inputs")
         scaled = {f"{target}_predicted": target for target in spec.targets if target in features.SCALED}
         if self.encoder.normalized and scaled:
             return scaling.unscale(predicted, self.encoder.ranges, scaled)
         return predicted
 
-    def predict_by_target(self, rows: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-        """``predict`` with one row per ``target``, holding its ``actual`` and its ``predicted`` value."""
-        spec = self.model.spec
-        entries = ", ".join(f"'{target}', double({target}), {target}_predicted" for target in spec.targets)
-        return self.predict(rows, period).select(
-            F.lit(spec.name).alias("model_name"),
-            F.lit(spec.condition).alias("row_condition"),
-            *keys.ROW,
-            F.expr(f"stack({len(spec.targets)}, {entries}) AS (target, actual, predicted)"),
-        )
+    def responses(self) -> DataFrame:
+        """Per ``target`` and category value, what the model adds to the score of a row that has the value.
+
+        That is its ``bias``, plus the dot product of its ``embedding`` with the row's ``CIRCUMSTANCES``.
+        """
+        parts = []
+        for target, weights in zip(self.spec.targets, self.model.weights):
+            own = weighted_embeddings(self.encoder.vectors, effect_weights(weights))
+            parts.append(own.select(F.lit(target).alias("target"), "*"))
+        return reduce(DataFrame.union, parts)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the encoder and the model in an empty folder."""
@@ -71,9 +83,7 @@ def train_predictors(
 
     Without ``validation``, the rounds are chosen on the training days themselves.
     """
-    encoder, rows = Encoder.fit(training), training.withColumn("validates", F.lit(False))
-    if validation is not None:
-        rows = rows.unionByName(validation.withColumn("validates", F.lit(True)))
+    encoder, rows = Encoder.fit(training), with_validation(training, validation)
     # Of the columns beside the inputs, only the day and those that a model may name are kept.
     named = [name for name in rows.columns if any(name in spec.targets or name in spec.condition for spec in specs)]
     encoded = encoder.transform(rows).select(*{"oper_day", "validates", "inputs", *named}).persist()

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import features
+from shelfcast.errors import NotStoredError
 from shelfcast.functions import losses
+from shelfcast.functions.losses import PROBABILITY_FLOOR
+from shelfcast.sources import files
+
+# Scores are cut off here, which keeps every prediction finite and above 0.
+SCORE_LIMIT = 25.0
 
 
 @dataclass(frozen=True)
@@ -27,6 +35,7 @@ class ModelSpec:
             from a constant.
         sequence_length: How many consecutive rows of a series make one sample.
         promotions: Whose ``action_type`` a row carries: the ``previous`` row's, or the one ``planned`` for its day.
+        learner: The kind of model. ``penalty``, ``start_input`` and ``sequence_length`` are for ``linear`` ones.
     """
 
     name: str
@@ -38,6 +47,12 @@ class ModelSpec:
     start_input: int | None = None
     sequence_length: int = 1
     promotions: Literal["previous", "planned"] = "previous"
+    learner: Literal["linear", "trees", "network", "perceptron"] = "linear"
+
+    @property
+    def predicted(self) -> list[str]:
+        """The column that holds the prediction of each target."""
+        return [f"{target}_predicted" for target in self.targets]
 
     def applies(self) -> Column:
         """Whether a row meets the condition."""
@@ -51,6 +66,40 @@ class ModelSpec:
         """A row's accuracy or absolute error, which is easier to read than the loss."""
         return (losses.accuracy if self.family == "binomial" else losses.absolute_error)(target, predicted)
 
+    def losses(self, actual: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """``loss`` for values that a task holds."""
+        if self.family == "poisson":
+            return (actual - expected) ** 2
+        return -np.log(np.where(actual == 1, expected, 1 - expected).clip(PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR))
+
+    def expected(self, scores: np.ndarray) -> np.ndarray:
+        """The probabilities whose log odds, or the units whose logarithms, these scores are."""
+        scores = scores.clip(-SCORE_LIMIT, SCORE_LIMIT)
+        return 1 / (1 + np.exp(-scores)) if self.family == "binomial" else np.exp(scores)
+
+    def score_of(self, mean: float) -> float:
+        """The inverse of ``expected``, kept finite."""
+        against = 1 - mean if self.family == "binomial" else 1
+        return math.log(max(mean, PROBABILITY_FLOOR) / max(against, PROBABILITY_FLOOR))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the spec as the metadata of the model in ``folder``."""
+        files.write_json(spark, f"{folder}/metadata.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ModelSpec:
+        """The spec of the model in ``folder``."""
+        metadata = read_model_part(spark, folder, "metadata")
+        return cls(**metadata | {"targets": tuple(metadata["targets"])})
+
+
+def read_model_part(spark: SparkSession, folder: str, part: str) -> dict:
+    """The content of a stored model's ``<part>.json``."""
+    path = f"{folder}/{part}.json"
+    if not files.exists(spark, path):
+        raise NotStoredError(f"the model's {part} is missing: there is no {path}")
+    return files.read_json(spark, path)
+
 
 # An encoder's last two inputs are the scores that a series' recent averages suggest.
 WILL_IT_SELL = ModelSpec("is_sell", ("is_sell",), "", "binomial", max_rounds=5, start_input=-2)
@@ -63,3 +112,14 @@ SEQUENCE_MODEL = replace(WILL_IT_SELL, name="sequence", sequence_length=features
 # Shards hold scaled sales, whose averages suggest no score.
 SHARDWISE = replace(WILL_IT_SELL, name="shardwise", penalty=0.02, start_input=None)
 SHARDWISE_COUNT = replace(HOW_MANY, name="shardwise_count", penalty=0.02, start_input=None)
+
+# These find thresholds and interactions by themselves, and start from a constant.
+BOOSTED_MODELS = tuple(
+    replace(spec, name=f"boosted_{spec.name}", learner="trees", max_rounds=10, start_input=None)
+    for spec in DEMAND_MODELS
+)
+NETWORK_MODELS = tuple(
+    replace(spec, name=f"network_{spec.name}", learner="network", max_rounds=10, start_input=None)
+    for spec in DEMAND_MODELS
+)
+HIDDEN_LAYER_SHARDWISE = replace(SHARDWISE, name="hidden_layer_shardwise", learner="perceptron")

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
+from itertools import islice
 from operator import add
 from typing import NamedTuple
 
@@ -25,16 +26,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ValidationError
-from shelfcast.functions.losses import PROBABILITY_FLOOR
 from shelfcast.models.model import Model, as_matrix
 from shelfcast.models.specs import ModelSpec
+from shelfcast.models.stopping import Fit, Round, until_no_better
 from shelfcast.shipping import ship_package
 
 log = logging.getLogger(__name__)
 
-# Training stops after this many rounds in a row without a better validation loss.
-PATIENCE = 2
-
 # The most that one row may ask a round to move its score. The limit damps the first rounds without
 # changing where training ends up.
 _LONGEST_STEP = {"binomial": 4, "poisson": 2}
@@ -43,36 +41,6 @@ _BLOCK_VALUES = 1 << 22
 _SUMS_PER_TASK = 16
 
 
-@dataclass(frozen=True)
-class Round:
-    """The model after a round, and its losses. The validation loss is None if there were no rows for it."""
-
-    number: int
-    model: Model
-    training_loss: float
-    validation_loss: float | None
-
-
-@dataclass(frozen=True)
-class Fit:
-    """The course of one training run."""
-
-    rounds: Sequence[Round]
-    training_rows: int
-
-    @property
-    def kept(self) -> Round:
-        """The earliest round with the lowest validation loss, or the last one if there was no validation."""
-        if self.rounds[-1].validation_loss is None:
-            return self.rounds[-1]
-        return min(self.rounds, key=lambda each: each.validation_loss)
-
-    @property
-    def model(self) -> Model:
-        """The model of the kept round."""
-        return self.kept.model
-
-
 class _Block(NamedTuple):
     validates: bool
     inputs: np.ndarray
@@ -108,7 +76,9 @@ def _blocks(spec: ModelSpec, training: DataFrame, validation: DataFrame | Column
     return rows.mapInArrow(_pack, "validates boolean, size long, inputs binary, targets binary").rdd.map(_unpack)
 
 
-def _total(parts: RDD, length: int) -> tuple:
+def total(parts: RDD, length: int) -> tuple:
+    """The sums of tuples of that length, added up in a tree."""
+
     def add_up(left: tuple, right: tuple) -> tuple:
         return tuple(map(add, left, right))
 
@@ -116,7 +86,8 @@ def _total(parts: RDD, length: int) -> tuple:
     return parts.treeAggregate((0,) * length, add_up, add_up, depth)
 
 
-def _rough_model(spec: ModelSpec, n_inputs: int) -> Model:
+def rough_model(spec: ModelSpec, n_inputs: int) -> Model:
+    """The model whose score is the spec's ``start_input``, or 0."""
     weights = np.zeros((len(spec.targets), 1 + n_inputs))
     if spec.start_input is not None:
         weights[:, 1:][:, spec.start_input] = 1
@@ -127,48 +98,62 @@ def _first_model(spec: ModelSpec, blocks: RDD) -> Model:
     """The spec's rough score, or a constant, shifted to about each target's training mean."""
 
     def sums(block: _Block) -> tuple:
-        expected = _rough_model(spec, block.inputs.shape[1]).expected(block.inputs)
+        expected = rough_model(spec, block.inputs.shape[1]).expected(block.inputs)
         return len(block.inputs), block.inputs.size, block.targets.sum(axis=0), expected.sum(axis=0)
 
-    def score(mean: np.ndarray) -> np.ndarray:
-        against = 1 - mean if spec.family == "binomial" else 1
-        return np.log(np.maximum(mean, PROBABILITY_FLOOR) / np.maximum(against, PROBABILITY_FLOOR))
-
-    rows, values, actual, expected = _total(blocks.filter(lambda block: not block.validates).map(sums), 4)
+    rows, values, actual, expected = total(blocks.filter(lambda block: not block.validates).map(sums), 4)
     if not rows:
         raise ValidationError(f"model '{spec.name}' has no rows to learn from")
-    weights = np.array(_rough_model(spec, values // rows).weights)
-    weights[:, 0] = score(actual / rows) - score(expected / rows)
+    weights = np.array(rough_model(spec, values // rows).weights)
+    weights[:, 0] = [spec.score_of(wanted / rows) - spec.score_of(got / rows) for wanted, got in zip(actual, expected)]
     return Model(spec, weights.tolist(), rows, (actual / rows).tolist())
 
 
+def step_weights(spec: ModelSpec, actual: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How much each row weighs in a round: the variance that the model gives it, or more if it is far off."""
+    variance = expected * (1 - expected) if spec.family == "binomial" else expected
+    return np.maximum(variance, abs(actual - expected) / _LONGEST_STEP[spec.family])
+
+
+def round_penalty(spec: ModelSpec, rounds_done: int) -> float:
+    """How strongly the next round is held back."""
+    return spec.penalty / _PENALTY_DECAY**rounds_done
+
+
+def penalty_shares(spec: ModelSpec, n_inputs: int) -> np.ndarray:
+    """Each input's multiple of the penalty. In a sequence, the older a step is, the more it is held back."""
+    return np.repeat(np.arange(spec.sequence_length, 0, -1) ** 1.5, n_inputs // spec.sequence_length)
+
+
 def _measure(model: Model, block: _Block) -> tuple:
     """A block's rows and loss, each as training and validation, and its part of the normal equations."""
     actual, expected = block.targets, model.expected(block.inputs)
-    if model.spec.family == "binomial":
-        chance = np.where(actual == 1, expected, 1 - expected).clip(PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)
-        losses, variance = -np.log(chance), expected * (1 - expected)
-    else:
-        losses, variance = (actual - expected) ** 2, expected
     side = np.array([not block.validates, block.validates])
-    rows, loss = side * len(actual), side * losses.mean(axis=1).sum()
+    rows, loss = side * len(actual), side * model.spec.losses(actual, expected).mean(axis=1).sum()
     if block.validates:
         return rows, loss, 0, 0
     design = np.insert(block.inputs, 0, 1, axis=1)
-    weights = np.maximum(variance, abs(actual - expected) / _LONGEST_STEP[model.spec.family])
+    weights = step_weights(model.spec, actual, expected)
     weighted = (design * root[:, None] for root in np.sqrt(weights.T, dtype=np.float32))
     return rows, loss, np.stack([each.T @ each for each in weighted]), (actual - expected).T @ design
 
 
 def _improved(model: Model, curvatures: np.ndarray, gradients: np.ndarray, penalty: float) -> Model:
-    """One ridge step for each target. In a sequence, the older a step is, the more its weights are held back."""
-    steps, weights = model.spec.sequence_length, np.array(model.weights)
-    shares = np.diag(np.append(0.0, np.repeat(np.arange(steps, 0, -1) ** 1.5, (weights.shape[1] - 1) // steps)))
+    """One ridge step for each target."""
+    weights = np.array(model.weights)
+    shares = np.diag(np.append(0.0, penalty_shares(model.spec, weights.shape[1] - 1)))
     for own, curvature, gradient in zip(weights, curvatures, gradients):
         own += np.linalg.solve(curvature + penalty * curvature[0, 0] * shares, gradient)
     return replace(model, weights=weights.tolist())
 
 
+def _rounds(model: Model, blocks: RDD) -> Iterator[Round[Model]]:
+    for number in range(model.spec.max_rounds + 1):
+        rows, loss, curvatures, gradients = total(blocks.map(partial(_measure, model)), 4)
+        yield Round(number, model, *(float(a / n) if n else None for a, n in zip(loss, rows)))
+        model = _improved(model, curvatures, gradients, round_penalty(model.spec, number))
+
+
 def train(
     spec: ModelSpec,
     training: DataFrame,
@@ -189,16 +174,9 @@ def train(
     # Every round reads the same rows. The cache keeps its lineage, so a lost executor only costs time.
     blocks = _blocks(spec, training, validation).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model, rounds = _first_model(spec, blocks), []
-        model = replace(model, weights=start.weights) if start else model
-        fit = Fit(rounds, model.training_rows)
-        for number in range(spec.max_rounds + 1):
-            rows, loss, curvatures, gradients = _total(blocks.map(partial(_measure, model)), 4)
-            if number >= first_round:
-                rounds.append(Round(number, model, *(float(a / n) if n else None for a, n in zip(loss, rows))))
-                if number in (fit.kept.number + PATIENCE, spec.max_rounds):
-                    break
-            model = _improved(model, curvatures, gradients, spec.penalty / _PENALTY_DECAY**number)
+        model = _first_model(spec, blocks)
+        rounds = _rounds(replace(model, weights=start.weights) if start else model, blocks)
+        fit = until_no_better(islice(rounds, first_round, None), model.training_rows)
     finally:
         blocks.unpersist()
     if validation is not None and fit.kept.validation_loss is None:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast import features, keys
 from shelfcast.defaults import HOLDOUT, SEED, TRAINING
@@ -12,6 +14,7 @@ from shelfcast.functions.text import promotion_name
 from shelfcast.jobs.datasets import save_vocabularies, write_training_shards
 from shelfcast.models.export import training_sets
 from shelfcast.models.specs import DEMAND_MODELS, ModelSpec
+from shelfcast.models.stages import CategoryCoderModel, NumberAssembler, OneHotAssembler
 from shelfcast.operators import sampling, vocabulary
 from shelfcast.periods import Period
 from shelfcast.plans import upstream
@@ -71,6 +74,22 @@ def model_inputs(spark: SparkSession, data_dir: str, specs: Sequence[ModelSpec]
     return training_sets(rows, saved, specs)
 
 
+def one_hot_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each normalized row of the training and test months as a sparse ML vector, given as its slots and their values.
+
+    The categories are one-hot by the codes saved from the training months, so the test month has unseen values.
+    """
+    categories = features.CATEGORICAL_INPUTS
+    columns = (*categories, *features.NUMERIC_INPUTS, "is_sell")
+    rows = upstream.normalized_rows(RawTables(spark, data_dir), columns, _MODELLED)
+    saved = save_vocabularies(Warehouse.scratch(spark), rows.where(TRAINING.holds()), categories)
+    coder = CategoryCoderModel.of(saved, categories)
+    stages = PipelineModel([NumberAssembler(features.NUMERIC_INPUTS), coder, OneHotAssembler(categories)])
+    return stages.transform(rows).withColumn("stored", F.unwrap_udt("features")).selectExpr(
+        *keys.ROW, "is_sell", "stored.size AS slot_count", "stored.indices AS slots", "stored.values AS slot_values"
+    )
+
+
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The training months' rows, and the test month's cut into validation and test slices of exact size."""
     rows = RawTables(spark, data_dir).stock(*keys.ROW)

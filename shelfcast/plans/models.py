@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -16,21 +16,23 @@ from shelfcast.jobs import end_to_end, scoring
 from shelfcast.jobs import models as jobs
 from shelfcast.jobs.retraining import Retraining, retrain_on_drift
 from shelfcast.models import evaluation
-from shelfcast.models.embeddings import final_embeddings
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.horizon import forecast_ahead
 from shelfcast.models.importance import permutation_importance
 from shelfcast.models.inputs import Encoder, model_rows
 from shelfcast.models.predictor import Predictor, train_predictors
 from shelfcast.models.specs import (
+    BOOSTED_MODELS,
     DEMAND_MODELS,
     HOW_MANY,
+    NETWORK_MODELS,
     PLANNING_MODELS,
     SEQUENCE_MODEL,
     SHARDWISE_COUNT,
     WILL_IT_SELL,
     ModelSpec,
 )
+from shelfcast.models.stopping import Fit
 from shelfcast.operators.outlook import with_planned_promotions
 from shelfcast.periods import Period
 from shelfcast.plans import upstream
@@ -56,10 +58,27 @@ def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _stored_and_loaded(rows: DataFrame) -> Forecaster:
+def _stored_and_loaded(rows: DataFrame, specs: Sequence[ModelSpec] = DEMAND_MODELS) -> Forecaster:
     warehouse = Warehouse.scratch(rows.sparkSession)
-    jobs.train_demand_models(warehouse, rows)
-    return jobs.load_forecaster(warehouse)
+    jobs.train_demand_models(warehouse, rows, specs=specs)
+    return jobs.load_forecaster(warehouse, specs)
+
+
+def _stored_expected_sales(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    warehouse = Warehouse.scratch(rows.sparkSession)
+    jobs.train_demand_models(warehouse, rows, specs=specs)
+    return scoring.forecast_expected_sales(warehouse, specs, rows).read()
+
+
+def _epochs(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
+    epochs = [
+        (shard, epoch.number, fit.training_rows, epoch.validation_loss, epoch is fit.kept)
+        for shard, fit in fits.items()
+        for epoch in fit.rounds
+    ]
+    return small_table(
+        spark, epochs, "shard int, epoch int, shard_rows bigint, validation_loss double, is_kept boolean"
+    )
 
 
 def _with_predicted_before(scores: DataFrame, trained: Iterable[Predictor], rows: DataFrame) -> DataFrame:
@@ -114,11 +133,35 @@ def nonlinear_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.promotion_forecasts.read()
 
 
+def learned_interactions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected sales of each row of the test month, by boosted trees that were stored and loaded by name."""
+    return _stored_expected_sales(_model_rows(spark, data_dir), BOOSTED_MODELS)
+
+
+def embedding_network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected sales of each row of the test month, by stored networks that learned a vector for each category."""
+    return _stored_expected_sales(_model_rows(spark, data_dir), NETWORK_MODELS)
+
+
+def series_smoothing_forecast(spark: SparkSession, data_dir: str, test_from: date = date(2024, 12, 1)) -> DataFrame:
+    """Each stock series' best smoothing model as stored, its errors before and in the test, and its next forecast."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.fit_smoothing_models(RawTables(spark, data_dir), warehouse, test_from)
+    return warehouse.smoothing_models.read()
+
+
 def forecast_against_naive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the models earn their keep: their error on the test month next to repeating or averaging past sales."""
+    """Whether each kind of model earns its keep: its error on the test month next to repeating or averaging sales."""
     rows = _model_rows(spark, data_dir)
-    forecaster = Forecaster(*train_predictors(DEMAND_MODELS, _SPLIT.training_rows(rows), _SPLIT.validation_rows(rows)))
-    return evaluation.against_naive_forecasts(forecaster, _SPLIT.holdout_rows(rows))
+    train = partial(jobs.train_models, training=_SPLIT.training_rows(rows), validation=_SPLIT.validation_rows(rows))
+    kinds = (DEMAND_MODELS, BOOSTED_MODELS + NETWORK_MODELS)
+    linear, others = run_together(spark, (partial(train, specs) for specs in kinds))
+    return evaluation.against_naive_forecasts(
+        Forecaster(*linear),
+        _SPLIT.holdout_rows(rows),
+        boosted_trees=Forecaster(*others[:2]),
+        embedding_network=Forecaster(*others[2:]),
+    )
 
 
 def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +190,13 @@ def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def shardwise_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation loss of each epoch when one will-it-sell model is trained shard after shard."""
     _, fits = jobs.train_on_shards(upstream.with_training_shards(RawTables(spark, data_dir), _SPLIT.span()))
-    epochs = [
-        (shard, epoch.number, fit.training_rows, epoch.validation_loss, epoch is fit.kept)
-        for shard, fit in fits.items()
-        for epoch in fit.rounds
-    ]
-    return small_table(
-        spark, epochs, "shard int, epoch int, shard_rows bigint, validation_loss double, is_kept boolean"
-    )
+    return _epochs(spark, fits)
+
+
+def hidden_layer_shardwise_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation loss of each epoch when a will-it-sell model with a hidden layer is trained shard after shard."""
+    _, fits = jobs.train_perceptron_on_shards(upstream.with_training_shards(RawTables(spark, data_dir), _SPLIT.span()))
+    return _epochs(spark, fits)
 
 
 def shardwise_count_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +238,7 @@ def stored_models_score(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: jobs.train_on_shards(warehouse),
         ],
     )
-    trained = {predictor.model.spec.name: predictor for predictor in (*forecaster.stages, sequence, shardwise)}
+    trained = {predictor.spec.name: predictor for predictor in (*forecaster.stages, sequence, shardwise)}
     run_together(spark, (partial(scoring.score_stored_model, warehouse, name, HOLDOUT) for name in trained))
     scores = _stacked(warehouse.model_scores(name).read() for name in trained)
     return _with_predicted_before(scores, trained.values(), rows)
@@ -234,12 +276,15 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector by which each stored demand model knows each shop, product, hierarchy level and promotion type."""
-    stages = {stage.model.spec.name: stage for stage in _stored_and_loaded(_model_rows(spark, data_dir)).stages}
-    return _stacked(
-        final_embeddings(stage.encoder.vectors, name).select(F.lit(name).alias("model_name"), "*")
-        for name, stage in stages.items()
-    )
+    """The vector that each stored network learned for each shop, product, hierarchy level and promotion type."""
+    networks = _stored_and_loaded(_model_rows(spark, data_dir), NETWORK_MODELS).stages
+    return _stacked(each.embeddings.select(F.lit(each.spec.name).alias("model_name"), "*") for each in networks)
+
+
+def category_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each stored linear model lets each category value respond to weekday, promotion, price and weather."""
+    stages = _stored_and_loaded(_model_rows(spark, data_dir)).stages
+    return _stacked(stage.responses().select(F.lit(stage.spec.name).alias("model_name"), "*") for stage in stages)
 
 
 def week_ahead_forecast(spark: SparkSession, data_dir: str, origin: date | None = None) -> DataFrame:

@@ -177,6 +177,7 @@ RANGES = schema(
     typed(DOUBLE, *(f"{name}_{bound}" for name in features.SCALED for bound in ("min", "max"))),
 )
 VOCABULARIES = schema(column_name=STRING, value=STRING, code=INT, row_count=BIGINT)
+EMBEDDINGS = schema(VOCABULARIES, embedding=ArrayType(DOUBLE))
 CATEGORY_VECTORS = schema(
     column_name=STRING, value=STRING, known_on=DATE, row_count=BIGINT, vector=ArrayType(FloatType())
 )
@@ -192,3 +193,7 @@ PROMOTION_FORECASTS = schema(
     _PREDICTED,
     typed(DOUBLE, "is_sell_unpromoted", "all_sales_count_unpromoted"),
 )
+SMOOTHING_MODELS = schema(
+    schema(shop=BIGINT, goods_code=STRING, last_day=DATE, method=STRING),
+    typed(DOUBLE, "alpha", "beta", "fit_mse", "test_mse", "next_units"),
+)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfcast import keys
 from shelfcast.sources import schemas
 from shelfcast.sources.monthly import MonthlyStore
 from shelfcast.sources.schemas import BOOLEAN, INT, STRING, schema
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import ParquetTable, RawTables
 from shelfcast.sources.trend_history import TrendHistory
-from shelfcast.sources.versions import VersionedTable, Versions
+from shelfcast.sources.versions import VersionedBuckets, VersionedTable, Versions
 
 
 class Warehouse:
@@ -36,7 +37,7 @@ class Warehouse:
 
         self.enriched = self._monthly("enriched", schemas.ENRICHED)
         self.prepared = self._monthly("prepared", schemas.PREPARED)
-        self.ranges = VersionedTable(spark, f"{root}/ranges", schemas.RANGES)
+        self.ranges = VersionedBuckets(spark, f"{root}/ranges", schemas.RANGES, key=keys.PAIR)
         self.normalized = self._monthly("normalized", schemas.NORMALIZED)
         self.normalized_new = self._monthly("normalized_new", schema(schemas.NORMALIZED, known_series=BOOLEAN))
 
@@ -44,6 +45,7 @@ class Warehouse:
         self.vocabularies = VersionedTable(spark, f"{root}/vocabularies", schemas.VOCABULARIES, ("column_name",))
         self.predictions = self._monthly("predictions", schemas.PREDICTIONS)
         self.promotion_forecasts = self._monthly("promotion_forecasts", schemas.PROMOTION_FORECASTS)
+        self.smoothing_models = VersionedTable(spark, f"{root}/smoothing_models", schemas.SMOOTHING_MODELS)
         self.progress = Versions(spark, f"{root}/progress")
 
         self.rejected_lines = self._monthly("quarantine/lines", schemas.POSITIONS, "date_commit")
@@ -77,6 +79,10 @@ class Warehouse:
         """The predictions of the model of that name."""
         return self._monthly(f"model_scores/{name}", schemas.MODEL_SCORES)
 
+    def expected_sales(self, name: str) -> MonthlyStore:
+        """The forecasts of the how-many model of that name, weighted by its will-it-sell model."""
+        return self._monthly(f"expected_sales/{name}", schemas.PREDICTIONS)
+
     def stream_path(self, name: str) -> str:
         """The folder for a streaming job's output and checkpoint."""
         return f"{self.root}/streams/{name}"
