@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.calendar import month_of
@@ -40,7 +40,12 @@ def on_each_batch(
     With ``every``, such as ``"5 minutes"``, the query keeps running. Without it, it works off what has
     landed and ends. After a failure the last batch is handled again, so ``handle`` must be idempotent.
     """
-    return _start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), output_path, every)
+    spark, writer = stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    # A query copies the session's settings when it starts, so they are needed only that long.
+    with changed_settings(spark, unset):
+        return writer.start(checkpointLocation=f"{output_path}/_checkpoint")
 
 
 def first_deliveries(arrived: DataFrame, seen: KeyedTable, batch: int) -> DataFrame:
@@ -60,21 +65,6 @@ def append_batch(rows: DataFrame, store: MonthlyStore, batch: int) -> None:
     writer.parquet(store.path, mode="overwrite", partitionBy=["ym", "batch"])
 
 
-def append_by_month(stream: DataFrame, store: MonthlyStore, every: str | None) -> StreamingQuery:
-    """Start appending to a store that no other job writes, each row exactly once. Read it with ``appended_rows``."""
-    rows = conform(stream, store.schema).withColumn("ym", month_of(store.day_column))
-    writer = rows.writeStream.format("parquet").partitionBy("ym").option("path", store.path)
-    return _start(stream.sparkSession, writer, store.path, every)
-
-
 def appended_rows(store: MonthlyStore) -> DataFrame:
-    """The rows that a stream has committed to a store. Files left by a failed batch are not among them."""
+    """The rows that ``append_batch`` has added to a store."""
     return store.spark.read.schema(store.schema).parquet(store.path).select(*store.schema.names)
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, output_path: str, every: str | None) -> StreamingQuery:
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    # A query copies the session's settings when it starts, so they are needed only that long.
-    with changed_settings(spark, unset):
-        return writer.start(checkpointLocation=f"{output_path}/_checkpoint")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -19,12 +19,15 @@ from shelfcast.operators.joins import narrowed
 from shelfcast.periods import Period
 from shelfcast.session import run_together
 from shelfcast.sources import schemas
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.buckets import BucketedTable
 from shelfcast.sources.tables import RawTables, empty_table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.runtime import first_deliveries, on_each_batch
 from shelfcast.streaming.upserts import KeyedTable
 
+_BUCKET_RECEIPTS = 1_000_000
+_STATUS_BUCKETS = 32
+
 _SOLD_LINES = schemas.schema(
     schemas.picked(schemas.POSITIONS, *sales.LINE, "amount", "discount_value"),
     schemas.picked(schemas.DAILY_SALES, *keys.PAIR_DAY, "action_type"),
@@ -64,27 +67,25 @@ def keep_daily_sales_current(
 ) -> StreamingQuery:
     """Update the warehouse's daily sales from a stream of receipt lines, in place of the batch export.
 
-    The other till tables are read once, at the start. Sold lines are stored by their key, so a copy changes
-    nothing. A batch sums up again only the days, shops and products that it touches, from their complete
-    lines, and only months with such a day are stored again.
+    The other till tables are read once, at the start, into buckets by receipt, of which a batch opens its own. Sold
+    lines are stored by their key, so a copy changes nothing. A batch sums up again only the days, shops and products
+    that it touches, from their complete lines, and only months with such a day are stored again.
     """
     spark, path = warehouse.spark, warehouse.stream_path("daily_sales")
     receipts = sales.paid_receipts(tables["purchases"], tables["shops"], period)
     promotions = sales.line_promotions(tables["loy_transactions"], tables["loy_discount_position"], period)
-    static = run_together(
-        spark,
-        [
-            lambda: materialize(receipts.select("uid_purchase", "oper_day", "shop"), "receipts"),
-            lambda: materialize(sales.promotions_by_line(promotions, receipts), "promotions"),
-        ],
-    )
+    size = {"row_count": tables["purchases"].count(), "bucket_rows": _BUCKET_RECEIPTS}
+    by_receipt = (receipts.select("uid_purchase", "oper_day", "shop"), sales.promotions_by_line(promotions, receipts))
+    writes = (partial(BucketedTable.scratch, rows, ("uid_purchase",), **size) for rows in by_receipt)
+    static = run_together(spark, writes)
     lines = KeyedTable(spark, f"{path}/lines", _SOLD_LINES, sales.LINE, day_column="oper_day")
     figures = KeyedTable(spark, f"{path}/figures", schemas.DAILY_SALES, keys.PAIR_DAY, day_column="oper_day")
     if not warehouse.daily_sales.exists():
         warehouse.daily_sales.write_months(empty_table(spark, warehouse.daily_sales.schema))
 
     def store(arrived: DataFrame, batch: int) -> None:
-        sold = lines.upsert(resolve_batch(arrived, *static, tables["goods"], period), batch)
+        own = run_together(spark, (partial(table.buckets_of, arrived) for table in static))
+        sold = lines.upsert(resolve_batch(arrived, *own, tables["goods"], period), batch)
         changed = figures.upsert(sales.daily_sales(lines.sharing(sold, keys.PAIR_DAY)), batch)
         if months := changed.agg(F.collect_set(month_of())).first()[0]:
             current = figures.read().where(reduce(or_, (Period.months(month).holds() for month in months)))
@@ -95,7 +96,8 @@ def keep_daily_sales_current(
 
 def receipt_status(warehouse: Warehouse) -> KeyedTable:
     """The table that ``match_receipts`` keeps: one row per receipt id seen on either side."""
-    return KeyedTable(warehouse.spark, warehouse.stream_path("receipt_status"), _RECEIPT_STATUS, ("uid_purchase",))
+    path = warehouse.stream_path("receipt_status")
+    return KeyedTable(warehouse.spark, path, _RECEIPT_STATUS, ("uid_purchase",), n_buckets=_STATUS_BUCKETS)
 
 
 def match_receipts(

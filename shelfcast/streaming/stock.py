@@ -12,7 +12,9 @@ from shelfcast.functions.recent import next_row_features
 from shelfcast.functions.stock import known, row_measures
 from shelfcast.operators import scaling
 from shelfcast.operators.enrich import with_day_signals
+from shelfcast.operators.joins import narrowed
 from shelfcast.operators.series import recent_history
+from shelfcast.sources.buckets import BucketedTable
 from shelfcast.sources.monthly import MonthlyStore
 from shelfcast.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, ENRICHED, LEFTOVERS, STRING, picked, schema, typed
 from shelfcast.sources.warehouse import Warehouse
@@ -108,11 +110,18 @@ def watch_range_drift(
 ) -> StreamingQuery:
     """Keep running ranges next to the saved ``measure_ranges``, and flag those that have drifted from them.
 
-    The saved ranges are only read. A copy cannot move a bound, so the state is one row per product.
+    The saved ranges are only read, once, into buckets, of which a batch opens those of its own products. A copy cannot
+    move a bound, so the state is one row per product.
     """
-    table = running_ranges(warehouse)
+    table, saved = running_ranges(warehouse), BucketedTable.scratch(saved_ranges, keys.PAIR)
 
     def update(widened: DataFrame, batch: int) -> None:
-        table.upsert(scaling.compare_ranges(saved_ranges, widened, threshold, WATCHED_MEASURES), batch)
+        # The batch comes out of the stream's state, which would be loaded again for each use.
+        row_count = widened.persist().count()
+        try:
+            own = narrowed(saved.buckets_of(widened), widened, keys.PAIR, row_count)
+            table.upsert(scaling.compare_ranges(own, widened, threshold, WATCHED_MEASURES), batch)
+        finally:
+            widened.unpersist()
 
     return on_each_batch(measure_ranges(stock), update, table.path, every)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.joins import narrowed
 from shelfcast.periods import on_days
 from shelfcast.sources import files, schemas
+from shelfcast.sources.buckets import bucket_of
 from shelfcast.sources.tables import ParquetTable, conform, empty_table
 
 _MARKER = "_COMPLETE"
@@ -31,6 +32,8 @@ class KeyedTable:
         lowest_wins: Columns by which a row with a lower value beats a newer one.
         day_column: A date or time that never changes for a key. Files are sorted by it, so that a look-up
             skips the row groups and pages of other days.
+        n_buckets: For keys without such a day: each folder is parted by their hash, and a look-up by the whole
+            key opens only its own parts. It must stay the same for the life of the table.
     """
 
     spark: SparkSession
@@ -40,6 +43,7 @@ class KeyedTable:
     lowest_wins: tuple[str, ...] = ()
     day_column: str | None = None
     compact_every: int = 16
+    n_buckets: int = 1
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows, or those that were current when a batch began."""
@@ -47,11 +51,13 @@ class KeyedTable:
 
     def sharing(self, rows: DataFrame, columns: Sequence[str], before_batch: int | None = None) -> DataFrame:
         """Like ``read``, but ``narrowed`` to the values that ``rows`` have in ``columns``, which no upsert changes."""
-        days = [F.collect_set(F.to_date(self.day_column))] if self.day_column else []
-        row_count, *days = rows.agg(F.count("*"), *days).first()
-        versions = self._versions(before_batch)
+        day = F.to_date(self.day_column) if self.day_column else F.lit(0)
+        in_buckets = self.n_buckets > 1 and tuple(columns) == self.key
+        bucket = bucket_of(self.schema, self.key, self.n_buckets) if in_buckets else F.lit(0)
+        row_count, days, buckets = rows.agg(F.count("*"), F.collect_set(day), F.collect_set(bucket)).first()
+        versions = self._versions(before_batch, buckets=buckets if in_buckets else None)
         if self.day_column:
-            versions = versions.where(on_days(self.day_column, *days))
+            versions = versions.where(on_days(self.day_column, days))
         return self._winners(narrowed(versions, rows, columns, row_count))
 
     def upsert(self, changes: DataFrame, batch: int) -> DataFrame:
@@ -63,15 +69,20 @@ class KeyedTable:
         if span > 1:
             rows = self._winners(self._versions(batch, batch + 1 - span).unionByName(rows), "_batch")
         written = ParquetTable(self.spark, self._folder(batch), self._numbered)
+        if self.n_buckets > 1:
+            bucket = bucket_of(self.schema, self.key, self.n_buckets)
+            rows = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+            with_bucket = schemas.schema(self._numbered, bucket=schemas.INT)
+            written = replace(written, schema=with_bucket, partition_by=("bucket",))
         written.replace(rows.sortWithinPartitions(self.day_column) if self.day_column else rows)
         files.write_json(self.spark, f"{written.path}/{_MARKER}", {"first_batch": batch + 1 - span})
-        return written.read().where(F.col("_batch") == batch).drop("_batch")
+        return written.read().where(F.col("_batch") == batch).select(*self.schema.names)
 
     @property
     def _numbered(self) -> StructType:
         return schemas.schema(self.schema, _batch=schemas.BIGINT)
 
-    def _versions(self, before_batch: int | None, first_batch: int = 0) -> DataFrame:
+    def _versions(self, before_batch: int | None, first_batch: int = 0, buckets: list[int] | None = None) -> DataFrame:
         folders = []
         for batch in reversed(files.partition_numbers(self.spark, self.path, "batch")):
             marker = f"{self._folder(batch)}/{_MARKER}"
@@ -81,7 +92,11 @@ class KeyedTable:
                 before_batch = files.read_json(self.spark, marker)["first_batch"]
         if not folders:
             return empty_table(self.spark, self._numbered)
-        return self.spark.read.schema(self._numbered).parquet(*folders)
+        versions = self.spark.read.schema(self._numbered).option("basePath", self.path).parquet(*folders)
+        # Folders without any row have no parts either.
+        if buckets is not None and "bucket" in versions.columns:
+            versions = versions.where(F.col("bucket").isin(buckets))
+        return versions.select(*self._numbered.names)
 
     def _winners(self, versions: DataFrame, *more_columns: str) -> DataFrame:
         standing = F.row_number().over(Window.partitionBy(*self.key).orderBy(*self.lowest_wins, F.desc("_batch")))
