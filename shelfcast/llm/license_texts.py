@@ -6,11 +6,19 @@ from typing import NamedTuple
 
 
 class LicenseTemplate(NamedTuple):
-    """A licence's text or notice. A match must include the ``key_words``, which tell it from its relatives."""
+    """A licence's text or notice.
+
+    Attributes:
+        key_phrases: What tells it from its relatives. A match must hold each of these unbroken, and not as the mere
+            beginning of a longer name or number.
+        needs_grant: The first key phrase is a name that may just be mentioned. It counts only after ``under``, or
+            after a label such as ``License:``.
+    """
 
     license_id: str
     text: str
-    key_words: str = ""
+    key_phrases: tuple[str, ...] = ()
+    needs_grant: bool = False
 
 
 # The published texts and standard notices, without their copyright lines.
@@ -101,44 +109,55 @@ _GNU_LICENSES = (
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 
 
-def _statements(license_id: str, name: str, key_words: str) -> list[LicenseTemplate]:
-    return [LicenseTemplate(license_id, f"{verb} under {name}", key_words) for verb in ("Licensed", "Released")]
+def _statements(license_id: str, wording: str, *names: str) -> list[LicenseTemplate]:
+    """One-line grants. ``wording`` has a place for each of the spellings in ``names``."""
+    return [
+        LicenseTemplate(license_id, f"{verb} under {wording.format(name)}", (name,), needs_grant=True)
+        for name in names
+        for verb in ("Licensed", "Released")
+    ]
 
 
 def default_templates() -> list[LicenseTemplate]:
-    """Full texts, standard notices, one-line statements and SPDX tags of the most used licences."""
+    """Full texts, standard notices, one-line statements, labels and SPDX tags of the most used licences."""
     templates = [
         LicenseTemplate("MIT", MIT),
-        LicenseTemplate("ISC", ISC, "notice"),
-        LicenseTemplate("BSD-2-Clause", BSD_TWO_CLAUSES + BSD_DISCLAIMER, "binary"),
-        LicenseTemplate("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE + BSD_DISCLAIMER, "endorse"),
-        LicenseTemplate("Apache-2.0", APACHE, "Apache"),
-        LicenseTemplate("MPL-2.0", MOZILLA, "Mozilla"),
+        LicenseTemplate("ISC", ISC, ("notice",)),
+        LicenseTemplate("BSD-2-Clause", BSD_TWO_CLAUSES + BSD_DISCLAIMER, ("binary",)),
+        LicenseTemplate("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE + BSD_DISCLAIMER, ("endorse",)),
+        LicenseTemplate("Apache-2.0", APACHE, ("Apache",)),
+        LicenseTemplate("MPL-2.0", MOZILLA, ("Mozilla",)),
         LicenseTemplate("Unlicense", UNLICENSE),
-        *_statements("MIT", "the MIT License", "MIT License"),
-        *_statements("ISC", "the ISC License", "ISC License"),
-        *_statements("BSD-2-Clause", "the BSD 2-Clause License", "BSD 2"),
-        *_statements("BSD-3-Clause", "the BSD 3-Clause License", "BSD 3"),
-        *_statements("Apache-2.0", "the Apache License, Version 2.0", "Apache 2"),
-        *_statements("MPL-2.0", "the Mozilla Public License, Version 2.0", "Mozilla 2"),
-        *_statements("CC0-1.0", "CC0 1.0", "CC0"),
+        *_statements("MIT", "the {}", "MIT License"),
+        *_statements("ISC", "the {}", "ISC License"),
+        *_statements("BSD-2-Clause", "the {} License", "BSD 2-Clause"),
+        *_statements("BSD-3-Clause", "the {} License", "BSD 3-Clause"),
+        *_statements("Apache-2.0", "the {}", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
+        *_statements("MPL-2.0", "the {}", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
+        *_statements("CC0-1.0", "{}", "CC0 1.0"),
     ]
     for family, name, version in _GNU_LICENSES:
-        license_id = f"{family}-{float(version)}"
-        templates.append(LicenseTemplate(license_id, GNU.format(name=name, version=version), f"{name} {version}"))
-        templates += _statements(license_id, f"the {name}, version {version}", f"{name} {version}")
+        license_id, notice = f"{family}-{float(version)}", GNU.format(name=name, version=version)
+        templates.append(LicenseTemplate(license_id, notice, (name, f"version {version}")))
+        for number in sorted({version, str(float(version))}):
+            templates += _statements(license_id, "the {}", f"{name}, version {number}", f"{name} v{number}")
+    for name in sorted({template.license_id for template in templates}):
+        templates.append(LicenseTemplate(name, f"License: {name}", (name,), needs_grant=True))
     for conditions in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
         spelled = "-".join(_CONDITIONS[condition] for condition in conditions.split("-"))
         for version in ("3.0", "4.0"):
-            for name in (f"CC {conditions} {version}", f"Creative Commons {spelled} {version}"):
-                templates += _statements(f"CC-{conditions}-{version}", name, name)
-    for license_id in sorted({template.license_id for template in templates}):
-        templates.append(LicenseTemplate(license_id, f"SPDX-License-Identifier: {license_id}", f"SPDX {license_id}"))
+            names = (f"CC {conditions} {version}", f"Creative Commons {spelled} {version}")
+            templates += _statements(f"CC-{conditions}-{version}", "{}", *names)
+    tags = {template.license_id for template in templates}
+    tags |= {f"{tag}-{reach}" for tag in tags if "GPL" in tag for reach in ("only", "or-later")}
+    for tag in sorted(tags):
+        templates.append(LicenseTemplate(tag, f"SPDX-License-Identifier: {tag}", (f"SPDX-License-Identifier: {tag}",)))
     # An opening quoted without the rest has its own name, so that it does not pass for the whole licence.
     templates += [
         LicenseTemplate("LicenseRef-ISC-Opening", ISC_OPENING),
         LicenseTemplate("LicenseRef-BSD-2-Clause-Opening", BSD_TWO_CLAUSES),
-        LicenseTemplate("LicenseRef-BSD-3-Clause-Opening", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE, "endorse"),
+        LicenseTemplate("LicenseRef-BSD-3-Clause-Opening", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE, ("endorse",)),
         LicenseTemplate("LicenseRef-Unlicense-Opening", UNLICENSE_OPENING),
     ]
-    return [*templates, LicenseTemplate("LicenseRef-All-Rights-Reserved", "All rights reserved", "all rights reserved")]
+    reserved = "All rights reserved"
+    return [*templates, LicenseTemplate("LicenseRef-All-Rights-Reserved", reserved, (reserved,))]

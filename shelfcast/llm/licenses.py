@@ -2,14 +2,14 @@
 
 Templates and documents are reduced to their letters and digits and winnowed alike. An inverted index from
 the templates' fingerprints proposes a template and a place, and a banded alignment of words measures how much
-of the template is really there. Alignments that follow each other are chained. A short template may share no
-fingerprint with its match, so it is looked up by single words. The index is broadcast, and nothing is shuffled.
+of the template is really there. Alignments that follow each other are chained. The grams are short enough for a
+one-line statement, so all templates take this one way. The index is broadcast, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +21,21 @@ from pyspark.sql.types import DataType
 
 from shelfcast.llm.alignment import GAP, MATCH, align_in_band
 from shelfcast.llm.license_texts import LicenseTemplate, default_templates
-from shelfcast.llm.strings import Strings, Words, alphabet, ranges
+from shelfcast.llm.strings import Strings, Words, alphabet, batches, offsets_of, ranges
 from shelfcast.llm.winnowing import winnow
 from shelfcast.llm.workers import map_texts
 
 _WORDS = alphabet(rb"[0-9A-Za-z]")
 # Any shared run of _WINDOW letters and digits is certain to share a fingerprint.
-_GRAM, _WINDOW = 10, 16
-_SHORT_WORDS = 16
-# A text is aligned if it shows this share of the fingerprints that the least accepted match would have.
-_SEED_SHARE = 0.4
+_GRAM, _WINDOW = 5, 6
+# A text is aligned if it shows this share of the fingerprints that the least accepted match would have, less a few.
+_SEED_SHARE, _SEED_SLACK = 0.4, 2
+# A lone common word is chance. Seeds count if so many share a diagonal, or a quarter of those needed.
+_SEEDS_IN_LINE = 8
+_GRANT = re.compile(rb"(?:\bunder|\blicen[cs]e\W*[:=])(?:\W+(?:an?|and|conditions|of|terms|the))*\W*\Z", re.IGNORECASE)
+_GRANT_WORDS = 8
+_GOES_ON = re.compile(rb"-(?!licen[cs]e)[0-9a-z]|\.[0-9]", re.IGNORECASE)
+_SEEDS_AT_ONCE = 1 << 20
 _MAX_TEMPLATE_BYTES = 16 << 20
 _MATCHES = "array<struct<license_id: string, coverage: double, start: long, end: long>>"
 
@@ -68,105 +73,115 @@ def _chains(parts: list[tuple[int, list]]) -> list[tuple[int, list]]:
     return chains
 
 
-class _TemplateIndex:
-    def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float, band: int):
-        self.license_ids, self.min_coverage, self.band = [one.license_id for one in templates], min_coverage, band
+def _key_places(template: LicenseTemplate) -> list[range]:
+    """Which of a template's words each of its key phrases is."""
+    words, places = template.text.encode().translate(_WORDS).split(), []
+    for phrase in template.key_phrases:
+        key = phrase.encode().translate(_WORDS).split()
+        firsts = [first for first in range(len(words)) if key and words[first : first + len(key)] == key]
+        if not firsts:
+            raise ValueError(f"the template of {template.license_id} lacks its key phrase '{phrase}'")
+        places.append(range(firsts[0], firsts[0] + len(key)))
+    return places
+
+
+class TemplateIndex:
+    """The templates as words, and their winnowed fingerprints in ascending order with where each comes from."""
+
+    def __init__(self, templates: Sequence[LicenseTemplate], min_coverage: float = 0.6, band: int = 16):
+        self.templates, self.min_coverage, self.band = templates, min_coverage, band
         texts = Strings.of([template.text.encode() for template in templates])
         if len(texts.data) > _MAX_TEMPLATE_BYTES:
             raise ValueError(f"the templates exceed {_MAX_TEMPLATE_BYTES} bytes; scan for some of them at a time")
         words = texts.words(_WORDS)
-        distinct, symbols = words.spellings.distinct()
-        self.symbols = {word: symbol for symbol, word in enumerate(distinct)}
-        self.vocabulary, self.is_short = distinct, words.counts <= _SHORT_WORDS
-        self.templates = np.split(symbols, words.offsets[1:-1])
-        key_words = (template.key_words.encode().translate(_WORDS).split() for template in templates)
-        self.keys = [{self.symbols[word] for word in key} for key in key_words]
+        self.vocabulary, symbols = words.spellings.distinct()
+        self.spelled, self.keys = np.split(symbols, words.offsets[1:-1]), list(map(_key_places, templates))
 
         hashes, places = _fingerprints(words)
         order = np.argsort(hashes)
         self.hashes, self.holders = hashes[order], words.owners[places[order]]
         self.places = places[order] - words.offsets[self.holders]
-        self.seeds_needed = _SEED_SHARE * min_coverage * np.bincount(self.holders, minlength=len(templates))
-        if not self.seeds_needed.all():
-            raise ValueError(f"min_coverage must be positive, and a template needs {_WINDOW} letters or digits")
-        long = ~self.is_short[self.holders]
-        self.hashes, self.holders, self.places = self.hashes[long], self.holders[long], self.places[long]
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
-        """Each text and template with enough common fingerprints, and these seeds as diagonal and word."""
+        if min_coverage <= 0 or (np.diff(words.spellings.offsets[words.offsets]) < 2 * _GRAM).any():
+            raise ValueError(f"min_coverage must be positive, and a template needs {2 * _GRAM} letters or digits")
+        least = _SEED_SHARE * min_coverage * np.bincount(self.holders, minlength=len(templates))
+        self.seeds_needed = np.maximum(least - _SEED_SLACK, 1)
+        phrases = (Strings.of([phrase.encode() for phrase in template.key_phrases]) for template in templates)
+        self.key_hashes = [set(_fingerprints(own.words(_WORDS))[0].tolist()) for own in phrases]
+
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+        """Each text and template with enough common fingerprints, and these seeds as falling diagonal and word.
+
+        An unbroken key phrase has the same fingerprints wherever it stands, so all of those must be there.
+        """
         hashes, places = _fingerprints(words)
         indexed = pc.is_in(hashes, pa.array(self.hashes)).to_numpy(zero_copy_only=False)
-        firsts = np.searchsorted(self.hashes, hashes[indexed])
-        sizes = np.searchsorted(self.hashes, hashes[indexed], "right") - firsts
-        postings, places = ranges(firsts, sizes), np.repeat(places[indexed], sizes)
+        hashes, places = hashes[indexed], places[indexed]
+        firsts, ends = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        by_text = np.searchsorted(places, words.offsets)
+        for first, end in batches(offsets_of(ends - firsts)[by_text], _SEEDS_AT_ONCE):
+            own = slice(by_text[first], by_text[end])
+            sizes = ends[own] - firsts[own]
+            yield from self._well_seeded(words, ranges(firsts[own], sizes), np.repeat(places[own], sizes))
+
+    def _well_seeded(self, words: Words, postings: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, list]]:
         owners = words.owners[places]
-        places -= words.offsets[owners]
+        places = places - words.offsets[owners]
         diagonals, pairs = places - self.places[postings], owners * len(self.templates) + self.holders[postings]
         order = np.lexsort([-diagonals, pairs])
         pairs, starts, counts = np.unique(pairs[order], return_index=True, return_counts=True)
-        enough = counts >= self.seeds_needed[pairs % len(self.templates)]
+        enough = counts >= self.seeds_needed[pairs % max(len(self.templates), 1)]
         for pair, start, count in zip(pairs[enough].tolist(), starts[enough], counts[enough]):
-            seeds = order[start : start + count]
-            yield *divmod(pair, len(self.templates)), list(zip(diagonals[seeds].tolist(), places[seeds].tolist()))
-
-    def _short_candidates(self, words: Words, symbols: np.ndarray) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
-        """Each text and short template whose key words it has, seeded by those, or by any word if there are none."""
-        known = np.flatnonzero(symbols >= 0)
-        held, owners = np.divmod(np.unique(symbols[known] * len(words.counts) + words.owners[known]), len(words.counts))
-        bounds = np.searchsorted(held, np.arange(len(self.symbols) + 1))
-        for number in np.flatnonzero(self.is_short).tolist():
-            template, keys = self.templates[number], self.keys[number]
-            anchors = list(keys or set(template.tolist()))
-            counts = np.bincount(np.concatenate([owners[bounds[one] : bounds[one + 1]] for one in anchors]))
-            places = np.flatnonzero(np.isin(template, anchors))
-            for owner in np.flatnonzero(counts >= max(len(keys), 1)).tolist():
-                text = symbols[words.offsets[owner] : words.offsets[owner + 1]]
-                at, which = np.nonzero(text[:, None] == template[places])
-                yield owner, number, sorted(zip((at - places[which]).tolist(), at.tolist()), reverse=True)
-
-    def _align_chained(self, text: np.ndarray, number: int, seeds: list[tuple[int, int]]) -> Iterator[_Match]:
-        """Align a long template around each band of its seeds, and test coverage on the chains of these parts."""
-        template, parts = self.templates[number], []
+            (owner, number), seeds = divmod(pair, len(self.templates)), order[start : start + count]
+            if self.key_hashes[number].issubset(self.hashes[postings[seeds]].tolist()):
+                _, lines, in_line = np.unique(diagonals[seeds], return_inverse=True, return_counts=True)
+                seeds = seeds[in_line[lines] >= min(_SEEDS_IN_LINE, self.seeds_needed[number] / 4)]
+                if len(np.unique(postings[seeds])) >= self.seeds_needed[number]:
+                    yield owner, number, list(zip(diagonals[seeds].tolist(), places[seeds].tolist()))
+
+    def _alignments(self, text: np.ndarray, number: int, seeds: list[tuple[int, int]]) -> list[tuple[int, list]]:
+        """Align a template around each band of its seeds, from the lowest diagonal on, and chain these parts."""
+        template, parts, unused = self.spelled[number], [], text.copy()
         while seeds:
             low, near = seeds[-1][0], []
             while seeds and seeds[-1][0] <= low + self.band:
                 near.append(seeds.pop())
-            score, pairs = align_in_band(template, text, low - self.band, near[-1][0] + self.band)
+            score, pairs = align_in_band(template, unused, low - self.band, near[-1][0] + self.band)
             if pairs:
+                # A part uses up its seeds. One that is a match alone uses up its words too, as the template may
+                # follow again in the same band. After any other, the lowest diagonal is given up.
                 parts.append((score, pairs))
-                first, last = pairs[0][1], pairs[-1][1]
-                seeds += [seed for seed in reversed(near) if seed[0] > low and not first <= seed[1] <= last]
-        for score, pairs in _chains(parts):
-            coverage = len(pairs) / len(template)
-            if coverage >= self.min_coverage and self.keys[number] <= {template[place] for place, _ in pairs}:
-                yield _Match(score, coverage, self.license_ids[number], pairs[0][1], pairs[-1][1])
-
-    def _align(self, text: np.ndarray, number: int, seeds: list[tuple[int, int]]) -> Iterator[_Match]:
-        """Align a short template around each band of its seeds, which come by falling diagonal, from the lowest on."""
-        template, keys = self.templates[number], self.keys[number]
-        while seeds:
-            low, near = seeds[-1][0], []
-            while seeds and seeds[-1][0] <= low + self.band:
-                near.append(seeds.pop())
-            around = text[max(low - self.band, 0) : max(near[-1][0] + self.band + len(template), 0)]
-            first = last = -1
-            if keys.issubset(around.tolist()):
-                score, pairs = align_in_band(template, text, low - self.band, near[-1][0] + self.band)
-                coverage = len(pairs) / len(template)
-                if coverage >= self.min_coverage and keys <= {template[place] for place, _ in pairs}:
-                    first, last = pairs[0][1], pairs[-1][1]
-                    yield _Match(score, coverage, self.license_ids[number], first, last)
-                    text[first : last + 1] = -1
-            # A match uses up its words and their seeds. Without one, the lowest diagonal is given up.
-            seeds += [seed for seed in reversed(near) if (seed[0] > low if last < 0 else not first <= seed[1] <= last)]
+                first, last, is_whole = pairs[0][1], pairs[-1][1], len(pairs) >= self.min_coverage * len(template)
+                if is_whole:
+                    unused[first : last + 1] = -1
+                seeds += [one for one in reversed(near) if (is_whole or one[0] > low) and not first <= one[1] <= last]
+        return _chains(parts)
+
+    def _names_it(self, number: int, pairs: list, data: bytes, words: Words, owner: int) -> bool:
+        """Whether an alignment holds the template's key phrases unbroken, whole and, if need be, granted."""
+        paired, base = dict(pairs), words.offsets[owner]
+        for key in self.keys[number]:
+            if not all(place in paired for place in key) or paired[key[-1]] - paired[key[0]] >= len(key):
+                return False
+            last = base + paired[key[-1]]
+            end = words.starts[last] + words.spellings.lengths[last]
+            if last + 1 < words.offsets[owner + 1] and _GOES_ON.match(data, end):
+                return False
+        if not self.templates[number].needs_grant:
+            return True
+        name = base + paired[self.keys[number][0][0]]
+        return bool(_GRANT.search(data[words.starts[max(name - _GRANT_WORDS, base)] : words.starts[name]]))
 
     def scan(self, texts: Strings) -> list[list[tuple]]:
-        words, found = texts.words(_WORDS), [[] for _ in range(len(texts))]
+        """The matches of each text, as ``scan_licenses`` describes them."""
+        words, data, found = texts.words(_WORDS), texts.data.tobytes(), [[] for _ in range(len(texts))]
         symbols = pc.index_in(words.spellings.to_arrow(), self.vocabulary.to_arrow())
         symbols = symbols.fill_null(-1).to_numpy().astype(np.int64)
-        for owner, number, seeds in chain(self._candidates(words), self._short_candidates(words, symbols)):
-            align = self._align if self.is_short[number] else self._align_chained
-            found[owner] += align(symbols[words.offsets[owner] : words.offsets[owner + 1]].copy(), number, seeds)
+        for owner, number, seeds in self.candidates(words):
+            text, license_id = symbols[words.offsets[owner] : words.offsets[owner + 1]], self.templates[number][0]
+            for score, pairs in self._alignments(text, number, seeds):
+                coverage = len(pairs) / len(self.spelled[number])
+                if coverage >= self.min_coverage and self._names_it(number, pairs, data, words, owner):
+                    found[owner].append(_Match(score, coverage, license_id, pairs[0][1], pairs[-1][1]))
         return [_best_spans(matches, texts, words, owner) if matches else [] for owner, matches in enumerate(found)]
 
 
@@ -189,20 +204,22 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the passages that hold at least ``min_coverage`` of a template's words, in order.
 
-    Case, punctuation, line breaks and characters outside ASCII are ignored.
+    Case, punctuation, line breaks and characters outside ASCII are ignored. A licence's name and version must
+    stand together and end there, and a name counts only if it is granted or labelled, not if it is mentioned.
 
     Returns one row per input row, whatever its id: ``doc_id`` and ``matches``, best first, each with
     ``license_id``, ``coverage``, and ``start`` and ``end`` in code points. Of overlapping matches the one of highest
     score stays, then of highest coverage, then of first identifier. A null or empty text has no matches, repeated
-    rows get the same answer, and no rows give no rows.
+    rows get the same answer, and a long text is scanned whole. Other columns are ignored, whatever their names, and
+    no rows give no rows.
 
     Args:
         templates: By default, ``default_templates``.
-        band: By how many words insertions and omissions may shift a passage within one alignment. Templates of
-            over 16 words also bridge a longer gap, if the words before it score more than it costs.
+        band: By how many words insertions and omissions may shift a passage within one alignment. A longer gap
+            is bridged too, if the words before it score more than it costs.
     """
     spark = documents.sparkSession
-    index = _TemplateIndex(default_templates() if templates is None else templates, min_coverage, band)
+    index = TemplateIndex(default_templates() if templates is None else templates, min_coverage, band)
     shared, match_type = spark.sparkContext.broadcast(index), to_arrow_type(DataType.fromDDL(_MATCHES))
     matches = map_texts(spark, lambda texts: pa.array(shared.value.scan(texts), match_type), _MATCHES)
     return documents.select("doc_id", matches.alias("matches"))

@@ -1,5 +1,7 @@
 """Banded alignment against the full table, and licence scans on planted passages."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,8 +10,9 @@ from hypothesis import strategies as st
 from shelfcast.llm import license_texts
 from shelfcast.llm.alignment import GAP, MATCH, MISMATCH, align_in_band
 from shelfcast.llm.license_texts import LicenseTemplate, default_templates
-from shelfcast.llm.licenses import scan_licenses
+from shelfcast.llm.licenses import TemplateIndex, scan_licenses
 from shelfcast.llm.queries import document_licenses
+from shelfcast.llm.strings import Strings
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 SYMBOLS = st.lists(st.integers(0, 3), min_size=1, max_size=14)
@@ -75,6 +78,57 @@ def test_near_misses_several_licences_and_repeats(spark):
     assert found == [[], [], ["Apache-2.0", reserved], [reserved] * 500]
 
 
+def names_in(index, texts):
+    return [{match[0] for match in matches} for matches in index.scan(Strings.of([text.encode() for text in texts]))]
+
+
+def test_a_name_counts_only_whole_with_its_own_version_and_when_granted():
+    cases = {
+        "Licensed under CC BY-SA 2.5, photo 3.0": None,
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "SPDX-License-Identifier: MIT-0": None,
+        "SPDX-License-Identifier: BSD-3-Clause-Clear": None,
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "-0 We compared the MIT License with others.": None,
+        "Our license MIT rejected.": None,
+        '"license": "MIT",': "MIT",
+        "Distributed under the terms of the MIT license.": "MIT",
+        "Licensed under the GNU General Public License, version 2.5": None,
+        "Released under the GNU General Public License v3.0": "GPL-3.0",
+        "License: CC BY 4.0": "CC-BY-4.0",
+    }
+    found = names_in(TemplateIndex(default_templates()), cases)
+    assert dict(zip(cases, found)) == {text: {name} - {None} for text, name in cases.items()}
+
+
+def test_without_its_fingerprints_the_index_finds_nothing():
+    index = TemplateIndex(default_templates())
+    index.hashes = index.hashes[:0]
+    assert not any(names_in(index, [template.text for template in index.templates]))
+
+
+def test_recall_against_aligning_every_template_with_every_text():
+    class EveryPair(TemplateIndex):
+        def candidates(self, words):
+            return ((owner, number, None) for owner in range(len(words.counts)) for number in range(len(templates)))
+
+        def _alignments(self, text, number, seeds):
+            return [align_in_band(self.spelled[number], text, -len(self.spelled[number]), len(text))]
+
+    def edited(text):
+        return " ".join(chance.choices([word, "", "other", f"{word} more"], [17, 1, 1, 1])[0] for word in text.split())
+
+    chance, templates = random.Random(0), default_templates()
+    planted = 3 * [each for each in templates if len(each.text) > 150] + templates[::2]
+    texts = [f"{prose(n, 15)} {edited(template.text)} {prose(-n, 15)}" for n, template in enumerate(planted)]
+    found, expected = (names_in(kind(templates), texts) for kind in (TemplateIndex, EveryPair))
+    n_expected = sum(map(len, expected))
+    recall = sum(len(ours & theirs) for ours, theirs in zip(found, expected)) / n_expected
+    print(f"recall {recall:.3f} of {n_expected}")
+    assert n_expected > 60 and recall >= 0.95
+
+
 def test_own_templates_and_ties(spark):
     templates = [LicenseTemplate(name, "free for any purpose whatsoever") for name in "BA"]
     assert matches_of(spark, ["Free for any purpose whatsoever!"], templates=templates) == [[("A", 1.0, 0, 31)]]
