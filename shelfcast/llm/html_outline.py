@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -10,6 +11,7 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
+import zstandard
 from xxhash import xxh3_64_intdigest
 
 # Element names of the HTML standard, by the part they play here.
@@ -33,13 +35,19 @@ _ENDS_OPEN = {
 # ARIA roles, and words in class names and ids, by which sites mark the parts of a page.
 _FURNITURE_ROLES = frozenset("alert alertdialog complementary contentinfo dialog menu navigation search".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
-_ARTICLE_WORDS = frozenset("article content entry post story".split())
-_FURNITURE_WORDS = frozenset(
+_ARTICLE_WORDS = frozenset("article blog content entry post story".split())
+_ASIDE_WORDS = frozenset(
     """
-    ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disclaimer discussion disqus footer gdpr login menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar widget
+    ad ads adsense advert advertisement advertising adverts breadcrumb breadcrumbs comment comments consent cookie
+    cookies disqus footer gdpr login nav navbar navigation newsletter pager pagination replies reply sidebar signup
+    sponsor sponsored subscribe
+    """.split()
+)
+# Articles use these words for their own parts too.
+_DOUBTFUL_WORDS = frozenset(
+    """
+    banner copyright disclaimer discussion menu modal notice popup promo recommended related share sharing social
+    toolbar widget
     """.split()
 )
 
@@ -58,7 +66,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits. Eight that count are already beyond the last code point.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*|\w+-(?:closed|enabled|open)\b")
 
 
 class Hint(Enum):
@@ -68,6 +76,7 @@ class Hint(Enum):
     ARTICLE = auto()
     MAIN = auto()
     HEADER = auto()
+    DOUBTFUL = auto()
     LIKELY_FURNITURE = auto()
     FURNITURE = auto()
 
@@ -104,6 +113,23 @@ class Outline(NamedTuple):
     nodes: list[Node]
     blocks: list[tuple[Node, str]]
 
+    def to_bytes(self) -> bytes:
+        """A compressed form that is far quicker to read than the HTML."""
+        numbers = {node: number for number, node in enumerate(self.nodes)}
+        nodes = [(n.key, numbers.get(n.parent), n.tag, n.label, n.hint.name, n.chars, n.link_chars) for n in self.nodes]
+        blocks = [(numbers[node], text) for node, text in self.blocks]
+        return zstandard.compress(json.dumps([nodes, blocks], ensure_ascii=False).encode(), 1)
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Outline:
+        """The inverse of ``to_bytes``."""
+        (described, blocks), nodes = json.loads(zstandard.decompress(stored)), []
+        for key, parent, tag, label, hint, *sizes in described:
+            nodes.append(Node(key, None if parent is None else nodes[parent], tag, label, Hint[hint], [], *sizes))
+            if parent is not None:
+                nodes[parent].children.append(nodes[-1])
+        return cls(nodes, [(nodes[number], text) for number, text in blocks])
+
 
 class _Open(NamedTuple):
     tag: str
@@ -113,30 +139,32 @@ class _Open(NamedTuple):
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, markup: str) -> tuple[str, Hint]:
+def _describe(tag: str, markup: str, class_words: bool) -> tuple[str, Hint]:
     """The label and hint of an element with these attributes."""
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(markup)}
     # A heading's id is an anchor made from its text, and says nothing about its role.
     names = _STATE_CLASS.sub("", f"{given.get('class', '')} {'' if tag in HEADINGS else given.get('id', '')}")
     words, role = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}, given.get("role")
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", ""))
+    telling = words if class_words else set()
     if hidden or tag in _FURNITURE or role in _FURNITURE_ROLES:
         hint = Hint.FURNITURE
     elif "main" in (tag, role):
         hint = Hint.MAIN
-    elif tag == "form" or words & _FURNITURE_WORDS:
+    elif tag == "form" or telling & _ASIDE_WORDS:
         hint = Hint.LIKELY_FURNITURE
     elif "article" in (tag, role):
         hint = Hint.ARTICLE
-    elif tag == "header" or role == "banner" or words & _HEADER_WORDS and tag not in PARAGRAPHS:
-        hint = Hint.NONE if words & _ARTICLE_WORDS else Hint.HEADER
+    elif tag == "header" or role == "banner" or telling & _HEADER_WORDS and tag not in PARAGRAPHS:
+        hint = Hint.NONE if telling & _ARTICLE_WORDS else Hint.HEADER
     else:
-        hint = Hint.NONE
+        hint = Hint.DOUBTFUL if telling & _DOUBTFUL_WORDS else Hint.NONE
     return " ".join([tag, *sorted(words)]), hint
 
 
 class _Builder:
-    def __init__(self):
+    def __init__(self, class_words: bool):
+        self._class_words = class_words
         self.outline = Outline([Node(0, None, "body", "body", Hint.NONE)], [])
         self._open = [_Open("", self.outline.nodes[0], False, False)]
         self._open_tags, self._siblings, self._parts = Counter(), {}, []
@@ -157,7 +185,7 @@ class _Builder:
                 self.outline.blocks.append((node, text))
 
     def _child(self, parent: Node, tag: str, attributes: str) -> Node:
-        label, hint = _describe(tag, attributes)
+        label, hint = _describe(tag, attributes, self._class_words)
         alike = self._siblings.setdefault((parent, label, hint), [])
         if not (alike and tag in PARAGRAPHS):
             key = xxh3_64_intdigest(f"{label} {hint.name} {len(alike)}".encode(), parent.key) >> 1
@@ -182,10 +210,8 @@ class _Builder:
         elif tag not in _NEVER_OPEN and (tag == "a" or not attributes.endswith("/")):
             if tag == "a":
                 self.end("a")
-            top, (_, hint) = self._open[-1], _describe(tag, attributes)
-            # In a code listing, a class such as ``comment`` only colours the text.
-            marked = hint is Hint.FURNITURE or hint is Hint.LIKELY_FURNITURE and top.node.tag != "pre"
-            unread = top.unread or tag in _UNREAD or marked
+            top, (_, hint) = self._open[-1], _describe(tag, attributes, False)
+            unread = top.unread or tag in _UNREAD or hint is Hint.FURNITURE
             if unread or tag == "a":
                 self._push(_Open(tag, top.node, unread, top.linked or "href" in attributes.lower()))
 
@@ -197,9 +223,12 @@ class _Builder:
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def read_outline(html: str) -> Outline:
-    """The outline of a page. Character references are decoded, and white space in a block becomes one space."""
-    builder, position = _Builder(), 1 if html.startswith("\ufeff") else 0
+def read_outline(html: str, class_words: bool = True) -> Outline:
+    """The outline of a page. Character references are decoded, and white space in a block becomes one space.
+
+    Without ``class_words``, classes and ids still tell nodes apart, but give no hints.
+    """
+    builder, position = _Builder(class_words), 1 if html.startswith("\ufeff") else 0
     for match in _MARKUP.finditer(html):
         if match.start() > position:
             builder.text(html[position : match.start()])

@@ -1,7 +1,9 @@
 """Cutting one page down to its article, by the importance that its site's style tree gives to each branch.
 
 Entropy cannot expose what changes from page to page, such as adverts and comments, and says nothing about a
-site with one page. So a branch also counts as unimportant if its markup says so or it is mostly links.
+site with one page. So a branch also counts as unimportant if its markup says so or it is mostly links. Words in
+classes and ids are the weakest evidence: they never remove the branch that holds the running text, and a doubtful one
+yields to paragraphs that are measured as important.
 """
 
 from __future__ import annotations
@@ -12,12 +14,14 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.html_outline import PARAGRAPHS, PROSE, Hint, Node, Outline
+from shelfcast.llm.html_outline import HEADINGS, PARAGRAPHS, PROSE, Hint, Node, Outline
 
 # How fast a node's own variety takes over from its children's importance as it shows more styles.
 _ATTENUATION = 0.9
 _MAX_LINK_SHARE = 0.7
 _LEAST_WEIGHT = 0.05
+# In the search for the running text, what a character counts in a branch with such a hint.
+_PRIORS = {Hint.DOUBTFUL: 0.25, Hint.LIKELY_FURNITURE: 0.02}
 
 
 class Measured(NamedTuple):
@@ -27,7 +31,7 @@ class Measured(NamedTuple):
         n_styles: The different sequences of children that it has.
         presentation: The entropy of those styles, from 0 (always the same) to 1 (never twice).
         content: 1 minus the entropy with which its own blocks spread over the pages, weighted by length.
-        fixed_blocks: The ``block_key`` of each text that it holds on nearly every page that has the node.
+        fixed_blocks: The ``block_key`` of each text that it holds on many pages, and on nearly all that have it.
     """
 
     n_styles: int = 1
@@ -36,9 +40,9 @@ class Measured(NamedTuple):
     fixed_blocks: Sequence[int] = ()
 
 
-def block_key(text: str) -> int:
-    """Names a block's text. Digits are ignored, so that dates and counters do not make it new."""
-    return xxh3_64_intdigest(text.encode().translate(None, b"0123456789")) >> 1
+def block_key(node: Node, text: str) -> int:
+    """Names a block's text. Outside prose, digits are ignored, so that dates and counters do not make it new."""
+    return xxh3_64_intdigest(text.encode().translate(None, b"" if node.tag in PARAGRAPHS else b"0123456789")) >> 1
 
 
 def _subtree_totals(nodes: list[Node], own: Mapping[Node, int]) -> Counter:
@@ -59,25 +63,38 @@ class _Page:
         self.measured = {node: style_tree.get(node.key, unmeasured) for node in self.nodes}
         self.chars = _subtree_totals(self.nodes, {node: node.chars for node in self.nodes})
         self.link_chars = _subtree_totals(self.nodes, {node: node.link_chars for node in self.nodes})
-        self.furniture, self.page_header = self._marked_branches()
+        self.priors, self.page_header = self._marked_branches()
+        self.body = self._body()
+        self.furniture = self._furniture()
 
-    def _marked_branches(self) -> tuple[set[Node], set[Node]]:
-        """The nodes in branches marked as furniture, and in headers that are not the article's own."""
+    def _marked_branches(self) -> tuple[dict[Node, float], set[Node]]:
+        """How likely its markup makes each node to be article, and the nodes in headers that are not the article's."""
         titles = _subtree_totals(self.nodes, {node: 1 for node in self.nodes if node.tag == "h1"})
         sure = (node for node in self.nodes if node.hint is Hint.MAIN or node.tag == "article" and titles[node])
         landmarks = _subtree_totals(self.nodes, dict.fromkeys(sure, 1))
-        root, furniture, header, content = self.nodes[0], set(), set(), set()
+        paragraphs = (node for node in self.nodes if node.tag == "p" and self._varies(node))
+        important_prose = _subtree_totals(self.nodes, {node: node.chars - 2 * node.link_chars for node in paragraphs})
+        root, priors, header, content = self.nodes[0], {None: 1}, set(), set()
         for node in self.nodes:
             holds_most = 2 * self.chars[node] > self.chars[root]
             wraps_article = landmarks[node] or holds_most and (titles[node] or node.tag == "form" and not titles[root])
-            marked = node.hint is Hint.FURNITURE or node.hint is Hint.LIKELY_FURNITURE and not wraps_article
-            if marked or node.parent in furniture:
-                furniture.add(node)
-            elif node.parent in content or node.hint in (Hint.ARTICLE, Hint.MAIN):
+            is_judged = node.hint is Hint.DOUBTFUL and (node.key in self.style_tree or _nearest(node, Hint.ARTICLE))
+            own = 1 if wraps_article or is_judged and important_prose[node] > 0 else _PRIORS.get(node.hint, 1)
+            priors[node] = 0 if node.hint is Hint.FURNITURE else min(own, priors[node.parent])
+            if node.parent in content or node.hint in (Hint.ARTICLE, Hint.MAIN):
                 content.add(node)
             elif node.parent in header or node.hint is Hint.HEADER:
                 header.add(node)
-        return furniture, header
+        return priors, header
+
+    def _furniture(self) -> set[Node]:
+        """The nodes in marked branches, except those that are, or are named like, the way to the running text."""
+        trusted, furniture = {node.label for node in self.body.lineage()}, set()
+        for node in self.nodes:
+            is_marked = node.hint in _PRIORS and self.priors[node] <= _PRIORS[node.hint] and node.label not in trusted
+            if is_marked or node.hint is Hint.FURNITURE or node.parent in furniture:
+                furniture.add(node)
+        return furniture
 
     def _varies(self, node: Node) -> bool:
         return node.chars > 0 and self.measured[node].content >= self.min_importance
@@ -89,12 +106,18 @@ class _Page:
         return min(titles, key=lambda node: (not _nearest(node, Hint.ARTICLE), node in self.page_header), default=None)
 
     def _body(self) -> Node:
-        """The element that directly holds the most important running text."""
-        weights = Counter({self.nodes[0]: 0})
-        for node in self.nodes:
-            if node.tag != "h1" and node not in self.furniture and node not in self.page_header:
+        """The element that directly holds the most important running text.
+
+        Adverts, comments and the like can be that only if the page has no unmarked article or main part with text.
+        """
+        weights, least = Counter({self.nodes[0]: 0}), _PRIORS[Hint.LIKELY_FURNITURE]
+        likely = [node for node in self.nodes if self.priors[node] > least]
+        has_content = any(node.hint in (Hint.ARTICLE, Hint.MAIN) and self.chars[node] for node in likely)
+        for node in likely if has_content else self.nodes:
+            if node.tag != "h1" and node not in self.page_header:
                 holder = node.parent if node.tag in PARAGRAPHS else node
-                weights[holder] += (node.chars - node.link_chars) * (self.measured[node].content + _LEAST_WEIGHT)
+                worth = self.priors[node] * (self.measured[node].content + _LEAST_WEIGHT)
+                weights[holder] += (node.chars - node.link_chars) * worth
         return max(weights, key=weights.get)
 
     def _scope(self, title: Node | None, body: Node) -> Node:
@@ -120,15 +143,15 @@ class _Page:
 
     def kept_nodes(self) -> set[Node]:
         """The nodes that are in no pruned branch."""
-        title, body, importance = self._title(), self._body(), self._importance()
+        title, body, importance = self._title(), self.body, self._importance()
         scope, spine = self._scope(title, body), {*body.lineage(), *(title.lineage() if title else ())}
         kept, prose = {scope}, set()
-        # Bare headings, lists and tables among running text belong to it, even if every article has the same.
+        # Paragraphs and bare headings, lists and tables among running text belong to it, even if they never vary.
         running = {body} | {node.parent for node in self.nodes if node.tag == "p" and self._varies(node)}
         for node in self.nodes:
             if node.parent not in kept or node in self.furniture or node in self.page_header:
                 continue
-            if node.label in PROSE and (node.parent in running or node.parent in prose):
+            if (node.label in PROSE or node.tag == "p") and (node.parent in running or node.parent in prose):
                 prose.add(node)
             may_be_menu = node.tag in ("ul", "ol") or node not in prose
             is_menu = may_be_menu and self.link_chars[node] > _MAX_LINK_SHARE * self.chars[node]
@@ -137,20 +160,21 @@ class _Page:
                 kept.add(node)
         return kept | {title} if title else kept
 
+    def is_own_article(self) -> bool:
+        """Whether the running text here differs from page to page. If not, the pages are versions of one article."""
+        return any(self._varies(node) and node.tag not in HEADINGS for node in (self.body, *self.body.children))
+
 
 def main_blocks(outline: Outline, style_tree: Mapping[int, Measured], min_importance: float) -> list[str]:
     """The blocks of a page's article, in page order.
 
-    A paragraph that stands on nearly all pages that have its node goes too, unless that would take
-    most of the text: such pages are copies of one article.
+    Where a site's articles differ, a paragraph that is among the ``fixed_blocks`` of its node goes too.
     """
     page = _Page(outline, style_tree, min_importance)
-    kept = page.kept_nodes()
-    blocks = [(node, text) for node, text in outline.blocks if node in kept]
+    kept, is_own_article = page.kept_nodes(), page.is_own_article()
 
     def is_fixed(node: Node, text: str) -> bool:
         fixed = page.measured[node].fixed_blocks
-        return bool(fixed) and (node.tag == "p" or node.tag not in PROSE) and block_key(text) in fixed
+        return bool(fixed) and (node.tag == "p" or node.tag not in PROSE) and block_key(node, text) in fixed
 
-    own, whole = [text for node, text in blocks if not is_fixed(node, text)], [text for _, text in blocks]
-    return own if 2 * sum(map(len, own)) > sum(map(len, whole)) else whole
+    return [text for node, text in outline.blocks if node in kept and not (is_own_article and is_fixed(node, text))]

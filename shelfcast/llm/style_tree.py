@@ -3,7 +3,8 @@
 The outlines of a host's pages are merged into one tree. A node whose layout and text are the same on page
 after page has low entropy-based importance and is template; ``page_pruning`` removes such branches. Merging is
 plain aggregation by node, so a host with a third of the pages never meets in one task. A page is given
-the measurements of its own nodes only, so no task holds a host's whole tree either.
+the measurements of its own nodes only, so no task holds a host's whole tree either. Each page is parsed once,
+and its outline waits in a scratch table meanwhile.
 """
 
 from __future__ import annotations
@@ -18,17 +19,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.html_outline import Hint, Node, read_outline
+from shelfcast.llm.html_outline import Hint, Node, Outline, read_outline
 from shelfcast.llm.page_pruning import Measured, block_key, main_blocks
 from shelfcast.llm.workers import utf8
 from shelfcast.shipping import ship_package
 from shelfcast.sources.scratch import materialize
 
 _NODE = "struct<node: long, style: long, blocks: array<struct<block: long, chars: int>>>"
-_SHAPE = f"content long, layout long, nodes array<{_NODE}>"
+_SHAPE = f"content long, layout long, nodes array<{_NODE}>, outline binary"
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_FIXED_SHARE = 0.8
 _MIN_PAGES = 3
+# A few versions of a story share paragraphs too, so one block of a node needs more evidence than a whole node.
+_FIXED_PAGES, _FIXED_SHARE = 10, 0.8
+_SALTS = 32
 
 
 def _host() -> Column:
@@ -44,35 +47,36 @@ def _layout(nodes: list[Node]) -> int:
     return _digest(sorted(node.key for node in nodes))
 
 
-def _shape(html: str) -> tuple[int, int, list]:
-    """A digest of the page's own text, by which copies count once, its layout, and each node's style and blocks."""
-    nodes, blocks = read_outline(html)
+def _shape(outline: Outline) -> tuple[int, int, list, bytes]:
+    """A digest of the page's own text, by which copies count once; its layout; its nodes; its stored outline."""
+    nodes, blocks = outline
     held, plain = {node: {} for node in nodes}, {None}
     for node, text in blocks:
-        held[node][block_key(text)] = len(text)
+        held[node][block_key(node, text)] = len(text)
     for node in nodes:
         if node.parent in plain and node.hint not in (Hint.FURNITURE, Hint.LIKELY_FURNITURE):
             plain.add(node)
     own = [node for node in nodes if node in plain and node.chars > 2 * node.link_chars] or nodes
     styled = [(node.key, _digest([child.key for child in node.children]), list(held[node].items())) for node in nodes]
-    return _digest([key for node in own for key in held[node]]), _layout(nodes), styled
+    return _digest([key for node in own for key in held[node]]), _layout(nodes), styled, outline.to_bytes()
 
 
-def _shapes(pages: DataFrame) -> DataFrame:
-    """The ``host`` and the fields of ``_shape`` for every page that has a host."""
+def _shapes(pages: DataFrame, class_words: bool) -> DataFrame:
+    """Every page's ``page_id``, ``url`` and ``host``, and the fields of ``_shape``."""
     ship_package(pages.sparkSession)
     shape_type = to_arrow_type(StructType.fromDDL(_SHAPE))
 
     @F.arrow_udf(_SHAPE)
     def shapes_of(htmls: pa.Array) -> pa.Array:
-        return pa.array([_shape(html.as_py().decode()) for html in htmls], shape_type)
+        return pa.array([_shape(read_outline(html.as_py().decode(), class_words)) for html in htmls], shape_type)
 
-    shapes = pages.select(_host(), shapes_of(utf8("html")).alias("shape")).where("host <> ''")
-    return materialize(shapes.select("host", "shape.*"), "page-shapes")
+    shapes = pages.select("page_id", "url", _host(), shapes_of(utf8("html")).alias("shape"))
+    return materialize(shapes.select("page_id", "url", "host", "shape.*"), "page-shapes")
 
 
 def _measure(shapes: DataFrame) -> DataFrame:
-    shapes = materialize(shapes.groupBy("host", "content").agg(F.min("nodes").alias("nodes")), "shapes")
+    distinct = shapes.where("host <> ''").groupBy("host", "content").agg(F.min("nodes").alias("nodes"))
+    shapes = materialize(distinct, "shapes")
     sites = materialize(shapes.groupBy("host").agg(F.count("*").alias("site")).where("site > 1"), "sites")
     places = shapes.join(sites, "host").select("host", "site", F.inline("nodes"))
     node, n = ("host", "site", "node"), F.col("count")
@@ -84,7 +88,7 @@ def _measure(shapes: DataFrame) -> DataFrame:
     blocks = places.select(*node, F.inline("blocks")).groupBy(*node, "block").agg(
         F.count("*").alias("count"), F.sum("chars").alias("chars")
     )
-    is_fixed = n >= F.greatest(F.lit(_MIN_PAGES), _FIXED_SHARE * F.col("pages"))
+    is_fixed = n >= F.greatest(F.lit(_FIXED_PAGES), _FIXED_SHARE * F.col("pages"))
     # Grouping by fewer columns than the join has leaves adaptive execution free to split a hot node's blocks.
     contents = blocks.join(common, list(node)).groupBy("host", "node").agg(
         (F.sum(F.col("chars") * F.log(n)) / F.sum("chars")).alias("block_reuse"),
@@ -100,20 +104,24 @@ def _measure(shapes: DataFrame) -> DataFrame:
     )
 
 
-def build_style_trees(pages: DataFrame) -> DataFrame:
+def build_style_trees(pages: DataFrame, *, class_words: bool = True) -> DataFrame:
     """Measure the nodes of each host's merged pages: ``host``, ``node`` and the fields of ``Measured``.
 
     A node is measured if it is on three of the host's distinct pages (or on both, if there are two), however many
     other pages the host has.
     """
-    return _measure(_shapes(pages))
+    return _measure(_shapes(pages, class_words))
 
 
 def _layout_trees(shapes: DataFrame, style_trees: DataFrame) -> DataFrame:
-    """Per ``host`` and ``layout``, the measurements of that layout's nodes as one JSON ``tree``."""
-    layouts = shapes.select("host", "layout", F.col("nodes.node").alias("nodes")).distinct()
-    places = layouts.select("host", "layout", F.explode("nodes").alias("node"))
-    measured = places.join(materialize(style_trees, "style-trees"), ["host", "node"])
+    """Per ``host`` and ``layout``, the measurements of that layout's nodes as one JSON ``tree``.
+
+    All layouts of a host have its root, so each is dealt a salt, and a node is copied once for each salt that wants it.
+    """
+    layouts = shapes.where("host <> ''").select("host", "layout", F.col("nodes.node").alias("nodes")).distinct()
+    places = layouts.selectExpr("host", "layout", f"layout % {_SALTS} AS salt", "explode(nodes) AS node")
+    salted = places.drop("layout").distinct().join(materialize(style_trees, "style-trees"), ["host", "node"])
+    measured = places.join(salted, ["host", "node", "salt"])
     tree = F.to_json(F.collect_list(F.struct("node", *Measured._fields)))
     return measured.groupBy("host", "layout").agg(tree.alias("tree"))
 
@@ -123,32 +131,31 @@ def _read_tree(encoded: str | None) -> dict[int, Measured]:
     return {node.pop("node"): Measured(**node) for node in json.loads(encoded or "[]")}
 
 
-def extract_main_text(pages: DataFrame, min_importance: float = 0.5, style_trees: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_importance: float = 0.5, style_trees: DataFrame | None = None, *, class_words: bool = True
+) -> DataFrame:
     """The article of every page (``page_id``, ``url``, ``html``), without the site's template, adverts or comments.
 
     Returns one row per input row, whatever its id: ``page_id``, ``url``, and ``blocks`` in page order. Null or
     empty HTML has no blocks. A page without a host, or alone on its host, is judged by its markup only. Copies
-    of a page count once, so repeating a page never makes its article a template. No rows give no rows.
+    of a page count once, so repeating a page never makes its article a template. A long page is read whole. Other
+    columns are ignored, whatever their names, and no rows give no rows.
 
     Args:
         min_importance: Branches below it are removed. Text that takes ``k`` forms on ``m`` pages has log k / log m.
         style_trees: From ``build_style_trees``; by default those of ``pages`` themselves.
+        class_words: Whether words like ``ad`` or ``comments`` in classes and ids count. The trees must agree in this.
     """
-    shapes = _shapes(pages)
+    shapes = _shapes(pages, class_words)
     trees = materialize(_layout_trees(shapes, _measure(shapes) if style_trees is None else style_trees), "layout-trees")
 
-    @F.arrow_udf("long")
-    def layouts(htmls: pa.Array) -> pa.Array:
-        return pa.array([_layout(read_outline(html.as_py().decode()).nodes) for html in htmls], pa.int64())
-
     @F.arrow_udf("array<string>")
-    def articles(htmls: pa.Array, encoded_trees: pa.Array) -> pa.Array:
+    def articles(outlines: pa.Array, encoded_trees: pa.Array) -> pa.Array:
         found = [
-            main_blocks(read_outline(html.as_py().decode()), _read_tree(tree.as_py()), min_importance)
-            for html, tree in zip(htmls, encoded_trees)
+            main_blocks(Outline.from_bytes(outline.as_py()), _read_tree(tree.as_py()), min_importance)
+            for outline, tree in zip(outlines, encoded_trees)
         ]
         return pa.array(found, pa.list_(pa.string()))
 
-    located = pages.select("page_id", "url", "html", _host(), layouts(utf8("html")).alias("layout"))
-    located = located.join(trees, ["host", "layout"], "left")
-    return located.select("page_id", "url", articles(utf8("html"), "tree").alias("blocks"))
+    located = shapes.join(trees, ["host", "layout"], "left")
+    return located.select("page_id", "url", articles("outline", "tree").alias("blocks"))

@@ -3,11 +3,12 @@
 import html
 import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from shelfcast.llm.html_outline import read_outline
-from shelfcast.llm.page_pruning import main_blocks
+from shelfcast.llm.page_pruning import Measured, block_key, main_blocks
 from shelfcast.llm.queries import page_articles, read_table
 from shelfcast.llm.style_tree import build_style_trees, extract_main_text
 from tests.llm.corpus import bag, documents, prose
@@ -44,6 +45,10 @@ def test_blocks_of_broken_markup(markup, blocks):
         '<div role="dialog">We use cookies</div>{h1}{p}<form><p>Join<input></form>',
         '<div id="header">Site</div><div><div class="post-header">{h1}</div><div>{p}</div></div>',
         '<table><tr><td class="header">Site<tr><td><a href="/">Home</a><td>{h1}{p}<tr><td>Imprint</table>',
+        '<article class="post comments-open"><h2>Title</h2>{p}</article><div class="comments"><p>{long}</div>',
+        '<header><h1>Site</h1></header><div class="widget Blog"><h2>Title</h2>{p}</div><div class="widget">Tags</div>',
+        '<article>{h1}<div class="builder-widget-container">{p}</div><div class="ad"><p>{long}</div></article>',
+        '<div class="content-sidebar-wrap"><h2>Title</h2>{p}<div class="sidebar">Archive</div></div>',
     ],
 )
 def test_a_lone_page_is_judged_by_its_markup(markup):
@@ -51,6 +56,60 @@ def test_a_lone_page_is_judged_by_its_markup(markup):
     assert main_blocks(read_outline(page), {}, 0.5) == ["Title", BODY]
 
 
+def test_class_words_cut_neither_a_section_of_the_article_nor_part_of_a_sentence():
+    sentence = 'It closed at <span class="share-price ad">41 dollars</span> today'
+    page = f'<article><p>{BODY}</p><section id="discussion"><h2>Discussion</h2><p>{sentence}</p></section></article>'
+    assert main_blocks(read_outline(page), {}, 0.5) == [BODY, "Discussion", "It closed at 41 dollars today"]
+    only_a_title = f'<div class="ad">{BODY}</div><article><h1>Title</h1></article>'
+    assert main_blocks(read_outline(only_a_title), {}, 0.5) == ["Title"]
+
+
+def test_versions_keep_their_shared_lead_and_articles_their_figures(spark):
+    articles = {("versions", n): [BODY, prose(n, 90)] for n in range(3)}
+    articles |= {("figures", n): [prose(n, 60), f"Revenue was {n + 3} million in {2000 + n}."] for n in range(12)}
+    rows = [(n, f"{host}.example/{n}", "<p>".join(["", *blocks])) for (host, n), blocks in articles.items()]
+    found = extract_main_text(documents(spark, rows, PAGE_COLUMNS))
+    assert bag(found) == bag((*row[:2], blocks) for row, blocks in zip(rows, articles.values()))
+
+
+def plain_style_tree(outlines):
+    """The measurements of one host's distinct pages, by the definitions of entropy."""
+    styles, holders, chars = (defaultdict(Counter) for _ in range(3))
+    for nodes, blocks in outlines:
+        for node in nodes:
+            styles[node.key][tuple(child.key for child in node.children)] += 1
+        for (key, block), size in {(node.key, block_key(node, text)): len(text) for node, text in blocks}.items():
+            holders[key][block] += 1
+            chars[key][block] += size
+    tree = {}
+    for key, counts in styles.items():
+        if (pages := counts.total()) >= 3:
+            presentation = -sum(n / pages * math.log(n / pages, pages) for n in counts.values())
+            spread = sum(size * math.log(holders[key][block], pages) for block, size in chars[key].items())
+            fixed = [block for block, n in holders[key].items() if n >= max(10, 0.8 * pages)]
+            tree[key] = Measured(len(counts), presentation, 1 - spread / max(chars[key].total(), 1), fixed)
+    return tree
+
+
+def test_without_class_words_the_tree_alone_cleans_several_layouts_as_the_plain_one_does(spark):
+    layouts = {
+        "news": '<div class="cookie">{a}</div><div><h1>{t}</h1><p>{p}<div class="share">{b}</div></div>',
+        "blog": '<div class="masthead">{b}</div><div><h2>{t}</h2><p>{p}</div><div class="footer"><p>{a}</div>',
+        "shop": '<table><tr><td class="sidebar">{a}<td><h2>{t}</h2><p>{p}</table><div class="ad">{b} {n}</div>',
+        "wiki": '<article><h1>{t}</h1><div class="newsletter"><p>{a}</p><ul><li>{b}</ul></div><p>{p}</article>',
+    }
+    rows, expected = [], []
+    for host, layout in layouts.items():
+        articles = [[prose(f"{host} {n}", 4), prose(f"{n} {host}", 30)] for n in range(6)]
+        pages = [layout.format(a=BODY, b=prose(host, 8), t=t, p=p, n=n) for n, (t, p) in enumerate(articles)]
+        outlines = [read_outline(page, class_words=False) for page in pages]
+        assert [main_blocks(outline, plain_style_tree(outlines), 0.5) for outline in outlines] == articles
+        assert main_blocks(outlines[0], {}, 0.5) != articles[0]
+        rows += [(n, f"{host}.example", page) for n, page in enumerate(pages)]
+        expected += [(n, f"{host}.example", article) for n, article in enumerate(articles)]
+    assert bag(extract_main_text(documents(spark, rows, PAGE_COLUMNS), class_words=False)) == bag(expected)
+
+
 def unmarked_page(number):
     """A page whose template only the other pages of its site can expose, and its article."""
     article = [prose(f"title {number}", 4), "Background", prose(number, 30), prose(-number - 1, 25)]
