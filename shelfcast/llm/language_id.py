@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.piece_lattice import PieceVocabulary
-from shelfcast.llm.strings import SPACE, Strings, alphabet, ranges
+from shelfcast.llm.strings import SPACE, Strings, alphabet, offsets_of
 from shelfcast.llm.tokens import tokenizer_file
 from shelfcast.llm.workers import CHUNK_BYTES, map_texts, struct_array, utf8
 from shelfcast.shipping import ship_package
@@ -27,20 +27,14 @@ from shelfcast.sources.scratch import materialize
 
 UNDETERMINED = "und"
 _LETTERS = alphabet(rb"[A-Za-z\x80-\xFF]")
-# A longer word is scored in parts of this many bytes, which bounds the depth of the lattice.
-_PART_BYTES = 256
-_LATTICE_CELLS = 1 << 21
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
 
 
-def _spell(words: Strings) -> tuple[Strings, np.ndarray]:
-    """Words as the models see them, in lower case after a space: their parts, and each word's first part."""
+def _spell(words: Strings) -> Strings:
+    """Words as the models see them: in lower case, after a space."""
     lowered = Strings.of(pc.utf8_lower(words.to_arrow().cast(pa.large_string())))
-    data, n_parts = np.insert(lowered.data, lowered.offsets[:-1], SPACE), lowered.lengths // _PART_BYTES + 1
-    word_starts = np.repeat(lowered.offsets[:-1] + np.arange(len(words)), n_parts)
-    starts = word_starts + _PART_BYTES * ranges(np.zeros_like(n_parts), n_parts)
-    return Strings(data, np.append(starts, len(data))), np.cumsum(n_parts) - n_parts
+    return Strings(np.insert(lowered.data, lowered.offsets[:-1], SPACE), offsets_of(lowered.lengths + 1))
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,10 +51,7 @@ class LanguageModel:
         log_probs = np.column_stack([self.log_probs, np.full(len(self.log_probs), -np.log(len(self.log_probs)))])
         words = texts.words(_LETTERS)
         distinct, numbers = words.spellings.distinct()
-        parts, first_parts = _spell(distinct)
-        chunks = parts.chunks(_LATTICE_CELLS // log_probs.shape[1])
-        by_part = np.concatenate([log_probs[:0], *(self.vocabulary.log_likelihoods(one, log_probs) for one in chunks)])
-        by_word = np.add.reduceat(by_part, first_parts).T.copy()
+        by_word = self.vocabulary.log_likelihoods(_spell(distinct), log_probs).T.copy()
         return np.column_stack([np.bincount(words.owners, column[numbers], len(texts)) for column in by_word])
 
     def predict(self, texts: Strings) -> pa.Array:
@@ -86,10 +77,8 @@ def _count_words(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for lang, rows in _by_language(partition):
         for texts in Strings.of(rows["text"]).chunks(CHUNK_BYTES):
             distinct, numbers = texts.words(_LETTERS).spellings.distinct()
-            parts, first_parts = _spell(distinct)
-            counts = np.repeat(np.bincount(numbers), np.diff(first_parts, append=len(parts)))
-            words = parts.to_arrow().cast(pa.binary())
-            yield pa.record_batch({"lang": pa.repeat(lang, len(parts)), "word": words, "count": counts})
+            words = _spell(distinct).to_arrow().cast(pa.binary())
+            yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words, "count": np.bincount(numbers)})
 
 
 def _count_pieces(shared: Broadcast, partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +134,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is looked at. A text that is null or has no letter gets ``und`` and 0, as do all texts if the
     model knows no language. A text in a language that the model never saw scores near 0. A tie goes to the
-    first language in alphabetical order. No rows give no rows.
+    first language in alphabetical order. Texts and words of any length are scored whole. Other columns are ignored,
+    whatever their names, and no rows give no rows.
     """
     found = documents.select("doc_id", _prediction(documents.sparkSession, model).alias("found"))
     return found.select("doc_id", "found.*")

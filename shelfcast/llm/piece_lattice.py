@@ -1,17 +1,79 @@
-"""All the ways to spell words from a vocabulary of pieces, summed by the forward algorithm (Kudo, 2018)."""
+"""All the ways to spell words from a vocabulary of pieces, summed by the forward algorithm (Kudo, 2018).
+
+The sum steps through many words at once, so its cost follows the longest. A long word, such as a line in a script
+without spaces, is therefore worked out in parts. Pieces may cross from one part into the next: a part is summed once
+for each place at which a piece can enter it, and those sums are chained. The result is that of the uncut word.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from sentencepiece import SentencePieceProcessor
 
-from shelfcast.llm.strings import Strings
+from shelfcast.llm.strings import Strings, batches, offsets_of, ranges
 
 # Adding a probability this much smaller, in logarithms, does not change a double.
 _NEGLIGIBLE = -40.0
+_PART_BYTES = 256
+_LATTICE_CELLS = 1 << 21
+
+
+class _Legs(NamedTuple):
+    """Stretches of the words' bytes. A leg's pieces begin from ``start`` up to ``stop``, and end by ``end``.
+
+    A path through a word takes one leg of each ``rank``, and leaves it at one of its *exits*, from stop to end.
+    """
+
+    word: np.ndarray
+    rank: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    end: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> _Legs:
+        return _Legs(*(column[chosen] for column in self))
+
+    def chunks(self, n_cells: int) -> Iterator[slice]:
+        return (slice(*bounds) for bounds in batches(offsets_of(self.end - self.start + 1), n_cells))
+
+    def exits(self, starts: np.ndarray) -> np.ndarray:
+        """The exits of one leg after the other, as states, if these are the states at which the legs start."""
+        return ranges(starts + self.stop - self.start, self.end - self.stop + 1)
+
+    def own_starts(self) -> np.ndarray:
+        """The first state of each leg, if every leg has its own states."""
+        return offsets_of(self.end - self.start + 1)[:-1]
+
+
+class _Chain:
+    """The lattice whose arcs lead from a leg's start to its exits, with the given log probabilities."""
+
+    def __init__(self, legs: _Legs, weights: np.ndarray, word_ends: np.ndarray):
+        starts, n_exits, self._weights = legs.start + legs.word, legs.end - legs.stop + 1, weights
+        states = np.unique(np.concatenate([starts, legs.exits(starts)]))
+        self.starts, self.exits = np.searchsorted(states, starts), np.searchsorted(states, legs.exits(starts))
+        self.word_ends = np.searchsorted(states, word_ends[legs.word] + legs.word)
+        self._word_starts, self._origins = self.starts[legs.rank == 0], np.repeat(self.starts, n_exits)
+        ranks = np.repeat(legs.rank, n_exits)
+        self._by_rank = np.split(np.argsort(ranks, kind="stable"), np.cumsum(np.bincount(ranks))[:-1])
+        self._shape = (len(states), *weights.shape[1:])
+
+    def _sum(self, sources: np.ndarray, before: np.ndarray, after: np.ndarray, steps: Iterable) -> np.ndarray:
+        totals = np.full(self._shape, -np.inf)
+        totals[sources] = 0
+        for arcs in steps:
+            np.logaddexp.at(totals, after[arcs], totals[before[arcs]] + self._weights[arcs])
+        return totals
+
+    def forward(self) -> np.ndarray:
+        return self._sum(self._word_starts, self._origins, self.exits, self._by_rank)
+
+    def backward(self) -> np.ndarray:
+        return self._sum(self.word_ends, self.exits, self._origins, reversed(self._by_rank))
 
 
 class PieceVocabulary:
@@ -28,6 +90,7 @@ class PieceVocabulary:
         self._edges = pd.Index(list(edges))
         self._piece_at = np.full(len(edges) + 1, -1)
         self._piece_at[ends] = np.arange(len(ends))
+        self._overhang = max(map(len, self.pieces)) - 1
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> PieceVocabulary:
@@ -37,26 +100,47 @@ class PieceVocabulary:
         ordinary = (n for n in range(len(model)) if not any(is_special(n) for is_special in special))
         return cls(model.id_to_piece(n).replace("▁", " ").encode() for n in ordinary)
 
-    def _arcs(self, words: Strings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _arcs(self, data: np.ndarray, legs: _Legs) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The lattice as batches of (from state, to state, piece). All arcs into a state precede those out of it.
 
-        Word ``i`` has a state before each byte and one at its end, numbered from ``offsets[i] + i``.
+        Each leg has a state before each of its bytes and one at its end.
         """
-        for offset in range(words.lengths.max(initial=0)):
-            alive = np.flatnonzero(words.lengths > offset)
+        n_starts, lengths, firsts = legs.stop - legs.start, legs.end - legs.start, legs.own_starts()
+        for offset in range(n_starts.max(initial=0)):
+            alive = np.flatnonzero(n_starts > offset)
             nodes, end = np.zeros(len(alive), np.int64), offset
             while len(alive):
-                nodes = self._edges.get_indexer(nodes << 8 | words.data[words.offsets[alive] + end]) + 1
+                nodes = self._edges.get_indexer(nodes << 8 | data[legs.start[alive] + end]) + 1
                 pieces, end = self._piece_at[nodes], end + 1
-                origins = (words.offsets[alive] + alive)[pieces >= 0]
+                origins = firsts[alive][pieces >= 0]
                 yield origins + offset, origins + end, pieces[pieces >= 0]
-                going_on = (nodes > 0) & (words.lengths[alive] > end)
+                going_on = (nodes > 0) & (lengths[alive] > end)
                 alive, nodes = alive[going_on], nodes[going_on]
 
+    def _legs(self, words: Strings) -> tuple[_Legs, _Legs]:
+        """The only leg of each short word, and the legs of the long ones."""
+        part_bytes = max(_PART_BYTES, self._overhang + 1)
+        n_parts = -(-words.lengths // part_bytes)
+        word, rank = np.repeat(np.arange(len(words)), n_parts), ranges(np.zeros_like(n_parts), n_parts)
+        start, word_end = words.offsets[word] + rank * part_bytes, words.offsets[word + 1]
+        stop = np.minimum(start + part_bytes, word_end)
+        parts = _Legs(word, rank, start, stop, np.minimum(stop + self._overhang, word_end))
+
+        cut = np.flatnonzero(stop < word_end)
+        around = parts.take(cut)._replace(start=stop[cut] - self._overhang)
+        reached = np.unique(np.concatenate([cut[:0], *(after for _, after, _ in self._arcs(words.data, around))]))
+        which = np.searchsorted(around.own_starts(), reached, "right") - 1
+        following, entry = parts.take(cut[which] + 1), around.start[which] + reached - around.own_starts()[which]
+        entered = following._replace(start=entry).take((following.start < entry) & (entry < following.stop))
+        is_short = n_parts[word] == 1
+        return parts.take(is_short), _Legs(*map(np.concatenate, zip(parts.take(~is_short), entered)))
+
     @staticmethod
-    def _sum_paths(words: Strings, sources: np.ndarray, arcs: Iterable, log_probs: np.ndarray) -> np.ndarray:
-        totals = np.full((len(words.data) + len(words), *log_probs.shape[1:]), -np.inf)
-        totals[sources] = 0
+    def _sum_paths(
+        legs: _Legs, sources: np.ndarray, values: np.ndarray | int, arcs: Iterable, log_probs: np.ndarray
+    ) -> np.ndarray:
+        totals = np.full(((legs.end - legs.start + 1).sum(), *log_probs.shape[1:]), -np.inf)
+        totals[sources] = values
         for before, after, pieces in arcs:
             # This is ``np.logaddexp``, from functions that NumPy vectorizes.
             known, added = totals.take(after, axis=0), totals.take(before, axis=0) + log_probs.take(pieces, axis=0)
@@ -64,17 +148,42 @@ class PieceVocabulary:
             totals[after] = larger + np.log(1 + np.exp(np.maximum(np.minimum(known, added) - larger, _NEGLIGIBLE)))
         return totals
 
+    def _at_exits(self, data: np.ndarray, all_legs: _Legs, log_probs: np.ndarray) -> np.ndarray:
+        """The log probability of all paths from each leg's start to each of its exits."""
+        found = [log_probs[:0]]
+        for legs in map(all_legs.take, all_legs.chunks(_LATTICE_CELLS // log_probs[0].size)):
+            firsts = legs.own_starts()
+            found.append(self._sum_paths(legs, firsts, 0, self._arcs(data, legs), log_probs)[legs.exits(firsts)])
+        return np.concatenate(found)
+
     def log_likelihoods(self, words: Strings, log_probs: np.ndarray) -> np.ndarray:
         """Each word's log probability over all segmentations, under each column of piece log probabilities."""
-        firsts = words.offsets[:-1] + np.arange(len(words))
-        return self._sum_paths(words, firsts, self._arcs(words), log_probs)[firsts + words.lengths]
+        (short, long), found = self._legs(words), np.zeros((len(words), *log_probs.shape[1:]))
+        found[short.word] = self._at_exits(words.data, short, log_probs)
+        chain = _Chain(long, self._at_exits(words.data, long, log_probs), words.offsets[1:])
+        found[long.word] = chain.forward()[chain.word_ends]
+        return found
+
+    def _uses(
+        self, data: np.ndarray, all_legs: _Legs, log_times: np.ndarray, onwards: np.ndarray, log_probs: np.ndarray
+    ) -> np.ndarray:
+        """The expected pieces of legs that are taken so many times, given the log probability after each exit."""
+        counts, exit_offsets = np.zeros(len(self.pieces)), offsets_of(all_legs.end - all_legs.stop + 1)
+        for chunk in all_legs.chunks(_LATTICE_CELLS // 8):
+            legs, after_exits = all_legs.take(chunk), onwards[exit_offsets[chunk.start] : exit_offsets[chunk.stop]]
+            firsts, arcs = legs.own_starts(), list(self._arcs(data, legs))
+            turned = ((after, before, pieces) for before, after, pieces in reversed(arcs))
+            backward = self._sum_paths(legs, legs.exits(firsts), after_exits, turned, log_probs)
+            forward = self._sum_paths(legs, firsts, log_times[chunk] - backward[firsts], arcs, log_probs)
+            before, after, pieces = map(np.concatenate, zip(*arcs))
+            counts += np.bincount(pieces, np.exp(forward[before] + log_probs[pieces] + backward[after]), len(counts))
+        return counts
 
     def expected_counts(self, words: Strings, word_counts: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
         """How often each piece is used, in expectation over the segmentations of the counted words."""
-        firsts, arcs = words.offsets[:-1] + np.arange(len(words)), list(self._arcs(words))
-        lasts = firsts + words.lengths
-        forward = self._sum_paths(words, firsts, arcs, log_probs)
-        backward = self._sum_paths(words, lasts, ((b, a, pieces) for a, b, pieces in reversed(arcs)), log_probs)
-        forward += np.repeat(np.log(word_counts) - forward[lasts], words.lengths + 1)
-        before, after, pieces = map(np.concatenate, zip(*arcs))
-        return np.bincount(pieces, np.exp(forward[before] + log_probs[pieces] + backward[after]), len(self.pieces))
+        (short, long), log_counts = self._legs(words), np.log(word_counts)
+        chain = _Chain(long, self._at_exits(words.data, long, log_probs), words.offsets[1:])
+        forward, backward = chain.forward(), chain.backward()
+        taken = log_counts[long.word] + forward[chain.starts] + backward[chain.starts] - forward[chain.word_ends]
+        in_short = self._uses(words.data, short, log_counts[short.word], np.zeros(len(short.word)), log_probs)
+        return in_short + self._uses(words.data, long, taken, backward[chain.exits], log_probs)

@@ -1,10 +1,13 @@
 """The forward algorithm against listing all segmentations, and language identification on held-out texts."""
 
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from shelfcast.llm import piece_lattice
 from shelfcast.llm.language_id import fit_language_model, identify_languages, keep_identified
 from shelfcast.llm.piece_lattice import PieceVocabulary
 from shelfcast.llm.queries import document_languages, read_table
@@ -23,6 +26,20 @@ def segmentations(word, pieces):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :], pieces))
 
 
+def forward_backward(word, log_probs):
+    """A word's log probability and its expected pieces, one byte after the other."""
+    spans = ((start, end) for start in range(len(word)) for end in range(start + 1, min(start + 50, len(word)) + 1))
+    arcs = [(start, end, word[start:end]) for start, end in spans if word[start:end] in log_probs]
+    forward, backward = [0] + [-np.inf] * len(word), [-np.inf] * len(word) + [0]
+    for start, end, piece in arcs:
+        forward[end] = np.logaddexp(forward[end], forward[start] + log_probs[piece])
+    counts = Counter()
+    for start, end, piece in reversed(arcs):
+        backward[start] = np.logaddexp(backward[start], backward[end] + log_probs[piece])
+        counts[piece] += np.exp(forward[start] + log_probs[piece] + backward[end] - forward[-1])
+    return forward[-1], counts
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 80, LANGUAGES[n % 3]), LANGUAGES[n % 3]) for n in range(30)]
@@ -43,6 +60,50 @@ def test_forward_and_backward_sum_over_every_segmentation():
     assert vocabulary.expected_counts(Strings.of(words), np.arange(1, 4), np.log(probs[:, 0])) == pytest.approx(counts)
 
 
+@pytest.mark.parametrize("part_bytes", [5, 7, 256])
+def test_a_word_of_any_length_scores_as_it_does_uncut(monkeypatch, part_bytes):
+    monkeypatch.setattr(piece_lattice, "_PART_BYTES", part_bytes)
+    monkeypatch.setattr(piece_lattice, "_LATTICE_CELLS", 20_000)
+    chance, vocabulary = np.random.default_rng(0), PieceVocabulary([b"ab", b"ba", b"aaa", b"ababa", "文".encode()])
+    words = ["".join(chance.choice([*"aab文"], size)).encode() for size in (2000, 1, 5, 9, 12, 200)] + [b"a" * 257]
+    log_probs = np.log(chance.dirichlet(np.ones(len(vocabulary.pieces)))) / 4
+    scores, counts = zip(*(forward_backward(word, dict(zip(vocabulary.pieces, log_probs))) for word in words))
+    assert vocabulary.log_likelihoods(Strings.of(words), log_probs) == pytest.approx(scores, rel=1e-12)
+    found = vocabulary.expected_counts(Strings.of(words), np.full(len(words), 2), log_probs)
+    assert found == pytest.approx([2 * sum(own[piece] for own in counts) for piece in vocabulary.pieces])
+
+
+def test_training_and_scores_equal_the_plain_ones(spark):
+    def words(text):
+        return [f" {word}".encode() for word in re.findall("[A-Za-z\x80-\U0010ffff]+", text.lower())]
+
+    rows = [(n, prose(n, 25, lang), lang) for n, lang in enumerate(["de", "en", "en"])]
+    rows.append((3, re.sub("[ .]", "", prose(3, 90, "de")), "de"))
+    fitted, plain = fit_language_model(documents(spark, [*rows, rows[1]], LABELLED)), []
+    pieces = fitted.vocabulary.pieces
+    even = dict.fromkeys(pieces, -np.log(len(pieces)))
+    for own in ([rows[0], rows[3]], [rows[1], rows[1], rows[2]]):
+        log_probs = even
+        for _ in range(3):
+            counts = sum((forward_backward(word, log_probs)[1] for row in own for word in words(row[1])), Counter())
+            shares = np.array([counts[piece] for piece in pieces]) / counts.total()
+            log_probs = dict(zip(pieces, np.log(0.99 * shares + 0.01 / len(pieces))))
+        plain.append((len(own) / 5, log_probs))
+
+    texts = ["st", "Ge he, ver!", "x", "ein ing 12 Ä", "ç"]
+    found = sorted(identify_languages(documents(spark, list(enumerate(texts))), fitted).collect())
+    for text, row in zip(texts, found, strict=True):
+        models = (*plain, (0.01, even))
+        joint = [prior * np.exp(sum(forward_backward(word, own)[0] for word in words(text))) for prior, own in models]
+        assert row[1:] == (("de", "en")[np.argmax(joint[:2])], pytest.approx(max(joint[:2]) / sum(joint)))
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")], LABELLED)
+    found = identify_languages(twins, fit_language_model(twins)).collect()
+    assert [row[1:] for row in found] == [("aa", pytest.approx(0.5))] * 2
+
+
 def test_each_language_has_a_distribution_over_the_pieces(model):
     assert model.languages == list(LANGUAGES)
     assert np.exp(model.log_probs).sum(axis=0) == pytest.approx(1)
