@@ -13,10 +13,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.vectors import sparse_vector
 from shelfcast.llm.label_model import LabelModel, fit_label_model, logistic
 from shelfcast.llm.strings import Strings, lists_by_owner
 from shelfcast.llm.text_signals import LABELLERS, TextSignals
@@ -83,9 +83,9 @@ def fit_quality_model(
     n_examples = examples.count()
     if n_examples == 0:
         return QualityModel(label_model, np.zeros(n_features), 0.0)
-    vector = F.udf(lambda features, values: SparseVector(n_features, features, values), VectorUDT())
+    vector = sparse_vector(str(n_features), "features", "values")
     # A soft label is the same example as a good and as a bad one, weighted by its posterior.
-    weighted = examples.repartition(n_examples // _EXAMPLES_PER_TASK + 1).withColumn("x", vector("features", "values"))
+    weighted = examples.repartition(n_examples // _EXAMPLES_PER_TASK + 1).withColumn("x", vector)
     weighted = weighted.selectExpr("x", "stack(2, 1d, good, 0d, 1 - good) AS (label, weight)")
     fitted = LogisticRegression(
         featuresCol="x", weightCol="weight", regParam=penalty, standardization=False, maxIter=60
@@ -97,7 +97,7 @@ def score_quality(documents: DataFrame, model: QualityModel, min_score: float =
     """One row per input row, whatever its id: ``doc_id``, ``quality_score`` from 0 to 1, and ``keep``.
 
     A score of exactly ``min_score`` is kept. A null or blank text scores 0. Repeated rows get the same answer,
-    and no rows give no rows.
+    and a long text is judged whole. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     score = map_texts(documents.sparkSession, lambda texts: shared.value.predict(texts), "double")

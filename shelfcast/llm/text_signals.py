@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import re
+import unicodedata
+from functools import cache
 from math import inf
 from typing import NamedTuple
 
@@ -14,19 +15,24 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 
 
 class Labeller(NamedTuple):
-    """Votes ``GOOD`` if a measure is within ``usual``, ``BAD`` if it is outside ``possible``, and else abstains."""
+    """Votes ``GOOD`` if a measure is within ``usual``, ``BAD`` if it is outside ``possible``, and else abstains.
+
+    It also abstains on too few words and, if it ``needs_spaces``, on scripts whose words are not made of single
+    letters between spaces.
+    """
 
     measure: str
     usual: tuple[float, float]
     possible: tuple[float, float]
     min_words: int = 1
+    needs_spaces: bool = True
 
 
 # What running prose looks like, after the filters of Raffel and others (2020) and Rae and others (2021).
 LABELLERS = (
     Labeller("letter_share", (0.9, 1), (0.8, 1), min_words=10),
-    Labeller("symbol_share", (0, 0.01), (0, 0.05)),
-    Labeller("digit_share", (0, 0.05), (0, 0.3), min_words=10),
+    Labeller("symbol_share", (0, 0.01), (0, 0.05), needs_spaces=False),
+    Labeller("digit_share", (0, 0.05), (0, 0.3), min_words=10, needs_spaces=False),
     Labeller("capital_share", (0, 0.15), (0, 0.6)),
     Labeller("plain_word_share", (0.95, 1), (0.75, 1)),
     Labeller("shouted_word_share", (0, 0.05), (0, 0.3)),
@@ -41,17 +47,32 @@ LABELLERS = (
 # The features of a shorter text are scaled down, or its few words would look like one word said over and over.
 _FULL_WEIGHT_WORDS = 30
 _WORDS = alphabet(rb"\S", fold_case=False)
-_KINDS = {
-    "lower": rb"[a-z\x80-\xFF]",
-    "capital": rb"[A-Z]",
-    "digit": rb"[0-9]",
-    "stop": rb"[.?]",
-    "shout": rb"!",
-    "mark": rb"[-,;:'\"()]",
-    "symbol": rb"(?s).",
-}
-_KIND_OF_BYTE = np.array([[bool(re.match(kind, bytes([code]))) for kind in _KINDS.values()] for code in range(256)])
-_KIND_OF_BYTE = _KIND_OF_BYTE.argmax(axis=1)
+_KINDS = ("lower", "capital", "digit", "stop", "shout", "mark", "symbol", "syllable")
+_SIGNS = {"stop": ".?…。？।؟۔", "shout": "!！", "mark": "-,;:'\"()"}
+# How Unicode's names of characters begin in the scripts that write syllables, or no spaces between words.
+_SYLLABIC_SCRIPTS = ("CJK", "HANGUL", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI", "TIBETAN")
+_MAX_SYLLABLE_SHARE = 0.2
+
+
+@cache
+def _kind(character: str) -> str:
+    category = unicodedata.category(character)
+    if category[0] in "LM":
+        is_syllable = unicodedata.name(character, "").startswith(_SYLLABIC_SCRIPTS)
+        return "syllable" if is_syllable else "capital" if category == "Lu" else "lower"
+    is_mark = (category[0] in "PZ" or category == "Cf") and not character.isascii()
+    otherwise = "digit" if category == "Nd" else "mark" if is_mark else "symbol"
+    return next((kind for kind, signs in _SIGNS.items() if character in signs), otherwise)
+
+
+def _count_kinds(words: Strings) -> np.ndarray:
+    """How many characters of each kind each word has."""
+    points = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), "<u4")
+    kinds = np.bincount(points, minlength=1)
+    for point in np.flatnonzero(kinds):
+        kinds[point] = _KINDS.index(_kind(chr(point)))
+    cells = kinds[points] * len(words) + np.repeat(np.arange(len(words)), words.sums(words.data & 0xC0 != 0x80))
+    return np.bincount(cells, minlength=len(words) * len(_KINDS)).reshape(len(_KINDS), len(words))
 
 
 class TextSignals:
@@ -60,9 +81,7 @@ class TextSignals:
     def __init__(self, texts: Strings):
         self.words = texts.words(_WORDS)
         self._distinct, self._numbers = self.words.spellings.distinct()
-        n_distinct, kinds = len(self._distinct), _KIND_OF_BYTE[self._distinct.data]
-        cells = kinds * n_distinct + np.repeat(np.arange(n_distinct), self._distinct.lengths)
-        self._kinds = np.bincount(cells, minlength=n_distinct * len(_KINDS)).reshape(len(_KINDS), n_distinct)
+        self._kinds = _count_kinds(self._distinct)
         self._follows = np.diff(self.words.owners, prepend=-1) == 0
         self._echoes = self._follows & (self._numbers == np.roll(self._numbers, 1))
 
@@ -75,24 +94,25 @@ class TextSignals:
         """The measures that the labellers look at, for each text."""
         n_texts, n_words = len(self.words.counts), np.maximum(self.words.counts, 1)
         owners, numbers, counts = self._tally(self._numbers)
-        kinds, lengths = dict(zip(_KINDS, self._kinds)), self._distinct.lengths
-        letters, top_counts = kinds["lower"] + kinds["capital"], np.zeros(n_texts, np.int64)
+        kinds, lengths = dict(zip(_KINDS, self._kinds)), self._kinds.sum(axis=0)
+        letters, top_counts = kinds["lower"] + kinds["capital"] + kinds["syllable"], np.zeros(n_texts, np.int64)
         np.maximum.at(top_counts, owners, counts)
 
         def total(per_distinct_word: np.ndarray) -> np.ndarray:
             return np.bincount(owners, counts * per_distinct_word[numbers], n_texts)
 
-        n_bytes, n_letters = np.maximum(total(lengths), 1), total(letters)
+        n_chars, n_letters = np.maximum(total(lengths), 1), total(letters)
         return {
-            "letter_share": n_letters / n_bytes,
-            "symbol_share": total(kinds["symbol"]) / n_bytes,
-            "digit_share": total(kinds["digit"]) / n_bytes,
+            "syllable_share": total(kinds["syllable"]) / np.maximum(n_letters, 1),
+            "letter_share": n_letters / n_chars,
+            "symbol_share": total(kinds["symbol"]) / n_chars,
+            "digit_share": total(kinds["digit"]) / n_chars,
             "capital_share": total(kinds["capital"] * (letters > 1)) / np.maximum(n_letters, 1),
             "plain_word_share": total((kinds["symbol"] == 0) & (kinds["shout"] < 2)) / n_words,
             "shouted_word_share": total(kinds["shout"] > 0) / n_words,
             "short_word_share": total((letters > 0) & (letters <= 3)) / n_words,
             "sentence_end_share": total(kinds["stop"] + kinds["shout"] > 0) / n_words,
-            "mean_word_length": n_bytes / n_words,
+            "mean_word_length": n_chars / n_words,
             "echo_share": np.bincount(self.words.owners[self._echoes], minlength=n_texts) / n_words,
             "top_word_share": top_counts / n_words,
             "word_variety": np.log1p(np.bincount(owners, minlength=n_texts)) / np.log1p(n_words),
@@ -101,9 +121,10 @@ class TextSignals:
     def votes(self) -> np.ndarray:
         """One row per text and one column per labeller."""
         measures, columns = self.measures(), []
-        for measure, usual, possible, min_words in LABELLERS:
-            value = measures[measure]
-            cases = [self.words.counts < min_words, value == value.clip(*usual), value != value.clip(*possible)]
+        for measure, usual, possible, min_words, needs_spaces in LABELLERS:
+            value, is_unspaced = measures[measure], measures["syllable_share"] > _MAX_SYLLABLE_SHARE
+            cannot_tell = (self.words.counts < min_words) | needs_spaces & is_unspaced
+            cases = [cannot_tell, value == value.clip(*usual), value != value.clip(*possible)]
             columns.append(np.select(cases, [ABSTAIN, GOOD, BAD], ABSTAIN))
         return np.column_stack(columns).astype(np.int8)
 
@@ -116,8 +137,8 @@ class TextSignals:
         distinct = self._distinct
         places = ranges(np.ones_like(distinct.lengths), distinct.lengths)
         spellings = distinct.sums(scramble(places << 8 | distinct.data).view(np.int64))
-        shapes = np.minimum(distinct.lengths // 4, 3) + 4 * (3 ** np.arange(len(_KINDS)) @ np.minimum(self._kinds, 2))
-        shapes = shapes[self._numbers]
+        mixtures = 3 ** np.arange(len(_KINDS)) @ np.minimum(self._kinds, 2)
+        shapes = (np.minimum(self._kinds.sum(axis=0) // 4, 3) + 4 * mixtures)[self._numbers]
         pairs = (np.roll(shapes, 1) * self._follows << 1 | self._echoes) + 1 << 16 | shapes
         families = (spellings[self._numbers], shapes, pairs)
         tallies = [self._tally(scramble(family).view(np.int64) % n_features) for family in families]

@@ -1,5 +1,8 @@
 """The label model on votes of known accuracy, and the scorer on texts and labels that it never saw."""
 
+from dataclasses import replace
+from math import prod
+
 import numpy as np
 import pytest
 
@@ -49,6 +52,54 @@ def test_several_labellers_see_each_kind_of_junk_and_none_condemns_prose():
     assert all(count == 0 if n % 5 else count >= 2 for n, count in enumerate(objections))
 
 
+def test_clean_prose_in_other_scripts_gets_no_objection_but_shouting_does():
+    # Made-up news.
+    russian = (
+        "Городской совет во вторник утвердил новый план развития общественного транспорта. По словам представителя "
+        "администрации, в ближайшие три года в городе появятся две трамвайные линии — «Северная» и «Речная». Жители "
+        "смогут высказать свои предложения на открытых слушаниях, которые пройдут в конце месяца."
+    )
+    chinese = "市议会周二批准了新的公共交通计划。据政府代表介绍，未来三年将新建两条有轨电车线路！\n居民可以在月底提出建议。"
+    japanese, thai = "市議会は火曜日、新しいバスの計画を承認しました。", "สภาเมืองอนุมัติแผนขนส่งใหม่ เมื่อวันอังคาร"
+    texts = [russian, chinese, japanese, thai, russian.upper()]
+    votes = TextSignals(Strings.of([text.encode() for text in texts])).votes()
+    assert (votes == BAD).any(axis=1).tolist() == [False, False, False, False, True]
+
+
+def plain_posteriors(votes):
+    """Expectation-maximization over every text's own votes, with the label model's priors."""
+    good = [float(BAD not in row) for row in votes]
+    for _ in range(200):
+        sides = []
+        for weights, right, prior in ((good, 1, 0.95), ([1 - each for each in good], -1, 0.4)):
+            cast = [[(weight, vote) for weight, vote in zip(weights, column) if vote] for column in zip(*votes)]
+            rates = [(sum(w for w, v in own if v == right) + 2 * prior) / (sum(w for w, _ in own) + 2) for own in cast]
+            sides.append([prod(r if v == right else 1 - r for r, v in zip(rates, row) if v) for row in votes])
+        share = (sum(good) + 2 * 0.8) / (len(good) + 2)
+        good = [share * a / (share * a + (1 - share) * b) for a, b in zip(*sides)]
+    return np.array(good)
+
+
+def test_scores_equal_those_of_a_plain_fit_and_a_tie_is_kept(spark):
+    rows, n_features, penalty = mixed_rows(range(60)), 32, 0.01
+    signals = TextSignals(Strings.of([text.encode() for _, text in rows]))
+    good, (owners, features, values) = plain_posteriors(signals.votes().tolist()), signals.features(n_features)
+    design, weights = np.zeros((len(rows), n_features + 1)), np.zeros(n_features + 1)
+    np.add.at(design, (owners, features), values)
+    design[:, -1], ridge = 1, len(rows) * penalty * np.diag([1] * n_features + [0])
+    for _ in range(20):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * chance * (1 - chance) @ design + ridge
+        weights += np.linalg.solve(curvature, design.T @ (good - chance) - ridge @ weights)
+
+    table = documents(spark, rows)
+    model = fit_quality_model(table, n_features=n_features, penalty=penalty)
+    found = sorted(score_quality(table, model).collect())
+    assert [row.quality_score for row in found] == pytest.approx(chance, abs=1e-3)
+    undecided = replace(model, weights=0 * model.weights, intercept=0.0)
+    assert {row[1:] for row in score_quality(table, undecided).collect()} == {(0.5, True)}
+
+
 def test_a_scorer_fitted_on_a_sample_sorts_new_texts(spark):
     model = fit_quality_model(documents(spark, mixed_rows(range(600))), training_rows=300)
     found = score_quality(documents(spark, mixed_rows(range(1000, 1100))), model)
