@@ -30,17 +30,26 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
     return [tuple(content) for bins in bins_by_room.values() for content in bins]
 
 
-def fewest_possible_bins(sizes: Sequence[int], capacity: int) -> int:
-    """A lower bound: the items' total, plus the room beside the large ones that the small ones cannot fill."""
-    counts, rooms = np.bincount(sizes, minlength=capacity + 1), np.arange((capacity + 1) // 2)
+def fewest_bins_for(counts: np.ndarray) -> int:
+    """A lower bound, from the number of items of each size from 0 to the capacity.
+
+    It is the items' total, plus the room beside the large ones that the small ones cannot fill.
+    """
+    capacity = len(counts) - 1
+    rooms = np.arange((capacity + 1) // 2)
     waste = np.cumsum(rooms * (counts[capacity - rooms] - counts[rooms])).max()
-    return -(-(sum(sizes) + int(waste)) // capacity)
+    return -(-int(counts @ np.arange(capacity + 1) + waste) // capacity)
+
+
+def fewest_possible_bins(sizes: Sequence[int], capacity: int) -> int:
+    """``fewest_bins_for`` these items."""
+    return fewest_bins_for(np.bincount(sizes, minlength=capacity + 1))
 
 
 class _Stock:
     """The items not yet in a bin. While one of its generators is suspended, the items it yielded are taken out."""
 
-    def __init__(self, sizes: Sequence[int], capacity: int, steps: int):
+    def __init__(self, sizes: Sequence[int], capacity: int, steps: float):
         self.capacity, self.steps_left = capacity, steps
         self.counts = np.bincount(sizes, minlength=capacity + 1).tolist()
         self.present = sum(1 << size for size in set(sizes))
@@ -97,15 +106,16 @@ class _Stock:
         self._add(largest, 1)
 
 
-def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
+def complete_bins(sizes: Sequence[int], capacity: int, max_steps: float, known: list[Bin] | None = None) -> list[Bin]:
     """Pack items of 1 to ``capacity`` into as few bins as a search of ``max_steps`` steps finds.
 
-    Best fit gives the first incumbent. A branch is cut once it wastes so much that it cannot save a bin. The
-    result holds every item and is optimal unless the steps ran out.
+    Best fit gives the first incumbent, unless a ``known`` packing is better. A branch is cut once it wastes so much
+    that it cannot save a bin. The result holds every item and is optimal unless the steps ran out.
     """
     if not sizes:
         return []
-    best, fewest, total = best_fit_decreasing(sizes, capacity), fewest_possible_bins(sizes, capacity), sum(sizes)
+    best = min(filter(None, [best_fit_decreasing(sizes, capacity), known]), key=len)
+    fewest, total = fewest_possible_bins(sizes, capacity), sum(sizes)
     stock, filled, wasted = _Stock(sizes, capacity, max_steps), [], 0
 
     def spare() -> int:

@@ -1,12 +1,16 @@
 """Packing tokenized documents into training sequences without cutting any that fits into one.
 
 Full pieces are sequences by themselves. The others are dealt at random into shards, so that each shard sees
-the corpus's mix of lengths, and each shard is packed by bin completion. Only lengths and checksums are shuffled.
+the corpus's mix of lengths, and each shard is packed by bin completion. What a shard loses by being alone shows in
+its emptiest sequences, so those of several shards are packed again together, until one shard is left. Only lengths and
+checksums are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bin_completion import complete_bins
+from shelfcast.llm.bin_completion import complete_bins, fewest_bins_for
 from shelfcast.llm.strings import Strings, lists_by_owner, offsets_of, ranges
 from shelfcast.llm.tokens import shared_encoder, tokenizer_file
 from shelfcast.llm.workers import map_texts, struct_array
@@ -25,6 +29,9 @@ _PIECE = "piece int, start long, length long, ids_crc32 long"
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
 # The copies of one piece are numbered in runs of this length, which are spread over the tasks.
 _COPIES_PER_RUN = 10_000
+# So many shards pack their emptiest sequences together. Each gives at most that fraction of its pieces.
+_SHARDS_PER_MERGE = 8
+_PACKED = f"doc_id long, {_PIECE}, sequence_id long, offset long, shard long, is_left_over boolean"
 
 
 def _cut(texts: Strings, definition: str, max_tokens: int, end_id: int, with_ids: bool) -> pa.Array:
@@ -85,42 +92,71 @@ def deal_pieces(pieces: DataFrame, n_shards: int) -> DataFrame:
     return numbered.select(*_PIECE_COLUMNS, shard.alias("shard"))
 
 
-def _pack_shard(pieces: pa.Table, max_tokens: int, steps_per_piece: int, n_shards: int) -> pa.Table:
+def _pack_shard(pieces: pa.Table, max_tokens: int, steps_per_piece: float, n_ids: int, left_over: int) -> pa.Table:
+    """Pack one shard, no worse than it came. Its emptiest sequences, of ``left_over`` pieces at most, are marked."""
     pieces = pieces.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "start", "ids_crc32")])
-    lengths = pieces["length"].to_numpy()
+    lengths, known = pieces["length"].to_numpy(), None
     if lengths[-1] > max_tokens:
         raise ValueError(f"a piece of {lengths[-1]} tokens does not fit into a sequence of {max_tokens}")
+    if "sequence_id" in pieces.column_names:
+        earlier = pieces.group_by("sequence_id", use_threads=False).aggregate([("length", "list")])
+        known = sorted(map(tuple, earlier["length_list"].to_pylist()))
     partial = lengths[lengths < max_tokens].tolist()
-    bins = complete_bins(partial, max_tokens, steps_per_piece * max(len(partial), 1000))
-    bins += [(max_tokens,)] * (len(lengths) - len(partial))
-    places = np.concatenate(bins)
-    sequences = np.repeat(np.arange(len(bins)), list(map(len, bins)))
-    offsets = offsets_of(places)[:-1] - offsets_of(list(map(sum, bins)))[sequences]
+    bins = complete_bins(partial, max_tokens, steps_per_piece * max(len(partial), 1000), known)
+    bins = sorted(bins, key=sum) + [(max_tokens,)] * (len(lengths) - len(partial))
+    places, sizes, fills = np.concatenate(bins), list(map(len, bins)), np.array(list(map(sum, bins)))
+    sequences = np.repeat(np.arange(len(bins)), sizes)
+    placed = {
+        "sequence_id": sequences * n_ids + pieces["shard"][0].as_py(),
+        "offset": offsets_of(places)[:-1] - offsets_of(fills)[sequences],
+        "is_left_over": ((np.cumsum(sizes) <= left_over) & (fills < max_tokens))[sequences],
+    }
     by_length = np.argsort(places, kind="stable")
-    sequence_ids = sequences[by_length] * n_shards + pieces["shard"][0].as_py()
-    columns = {name: pieces[name] for name in _PIECE_COLUMNS}
-    return pa.table({**columns, "sequence_id": sequence_ids, "offset": offsets[by_length]})
+    columns = {name: pieces[name] for name in (*_PIECE_COLUMNS, "shard")}
+    return pa.table(columns | {name: values[by_length] for name, values in placed.items()})
 
 
 def pack_pieces(
-    pieces: DataFrame, max_tokens: int = 2048, *, shard_pieces: int = 10_000, steps_per_piece: int = 30
+    pieces: DataFrame, max_tokens: int = 2048, *, shard_pieces: int = 10_000, steps_per_piece: int | None = 30
 ) -> DataFrame:
     """Place the rows of ``cut_into_pieces`` in as few sequences of at most ``max_tokens`` as can be found.
 
     Returns every piece once, repeated ones each time, with ``sequence_id`` and its ``offset`` there. Offsets
-    have no gaps, and the result does not depend on how the input is ordered or split. No rows give no rows.
+    have no gaps, and the result does not depend on how the input is ordered or split. Other columns are ignored,
+    whatever their names, and no rows give no rows. ``packing_gap`` says how far the result can be from the best.
 
     Args:
-        shard_pieces: About how many pieces are packed together. A shard can cost one partly filled sequence.
-        steps_per_piece: The effort of the search. When it runs out, the best packing so far stands.
+        shard_pieces: About how many pieces are packed together.
+        steps_per_piece: The effort of the search. When it runs out, the best packing so far stands. With None,
+            each shard is searched until its packing is proven best, which can take exponentially long.
     """
     ship_package(pieces.sparkSession)
     pieces = materialize(pieces.select(*_PIECE_COLUMNS), "pieces")
-    n_shards = pieces.count() // shard_pieces + 1
-    return deal_pieces(pieces, n_shards).groupBy("shard").applyInArrow(
-        lambda shard: _pack_shard(shard, max_tokens, steps_per_piece, n_shards),
-        f"doc_id long, {_PIECE}, sequence_id long, offset long",
-    )
+    first, n_shards, settled = 0, pieces.count() // shard_pieces + 1, []
+    # The shards of all rounds are numbered in one run, and each numbers its sequences by its own remainder.
+    settings = (max_tokens, math.inf if steps_per_piece is None else steps_per_piece, 2 * n_shards)
+
+    def pack(dealt: DataFrame) -> DataFrame:
+        left_over = shard_pieces // _SHARDS_PER_MERGE
+        return dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, *settings, left_over), _PACKED)
+
+    packed = pack(deal_pieces(pieces, n_shards))
+    while n_shards > 1:
+        packed = materialize(packed, "packed")
+        settled.append(packed.where("NOT is_left_over"))
+        merged = F.expr(f"{first + n_shards} + (shard - {first}) DIV {_SHARDS_PER_MERGE}")
+        first, n_shards = first + n_shards, -(-n_shards // _SHARDS_PER_MERGE)
+        packed = pack(packed.where("is_left_over").withColumn("shard", merged))
+    return reduce(DataFrame.union, settled, packed).drop("shard", "is_left_over")
+
+
+def packing_gap(packed: DataFrame, max_tokens: int = 2048) -> tuple[int, int]:
+    """How many sequences a packing uses, and a number below which no packing of its pieces can go."""
+    counts, n_sequences = np.zeros(max_tokens + 1, np.int64), 0
+    by_length = packed.groupBy("length").agg(F.count("*"), F.count_if(F.col("offset") == 0))
+    for length, n_pieces, n_first in by_length.collect():
+        counts[length], n_sequences = n_pieces, n_sequences + n_first
+    return n_sequences, fewest_bins_for(counts)
 
 
 def training_sequences(documents: DataFrame, max_tokens: int = 2048, tokenizer_path: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import tokens
 from shelfcast.llm.bin_completion import best_fit_decreasing, complete_bins, fewest_possible_bins
-from shelfcast.llm.packing import cut_into_pieces, deal_pieces, pack_pieces, training_sequences
+from shelfcast.llm.packing import cut_into_pieces, deal_pieces, pack_pieces, packing_gap, training_sequences
 from shelfcast.llm.queries import packed_pieces
 from shelfcast.llm.strings import Strings
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
@@ -104,6 +104,26 @@ def test_odd_tables_in_several_shards(spark, rows):
     assert_well_packed(pack_pieces(cut_into_pieces(documents(spark, rows)), shard_pieces=40).collect(), rows)
 
 
+def pieces_of(spark, lengths):
+    return documents(spark, list(enumerate(lengths)), "doc_id long, length long").selectExpr(
+        "doc_id", "0 AS piece", "0L AS start", "length", "1L AS ids_crc32"
+    )
+
+
+def test_the_emptiest_sequences_of_all_shards_are_packed_again_together(spark):
+    pieces = pieces_of(spark, [512] * 2000)
+    packed = pack_pieces(pieces, shard_pieces=100)
+    assert packing_gap(packed) == (500, 500)
+    assert bag(packed.select(*pieces.columns)) == bag(pieces)
+    assert packed.select("sequence_id", "offset").distinct().count() == 2000
+
+
+def test_the_gap_shows_a_search_that_ran_out_and_an_unlimited_one_closes_it(spark):
+    pieces = pieces_of(spark, [51] * 6 + [27] * 6 + [26] * 6 + [23] * 12)
+    gaps = [packing_gap(pack_pieces(pieces, 100, steps_per_piece=steps), 100) for steps in (0, None)]
+    assert gaps == [(11, 9), (9, 9)]
+
+
 def test_sequences_hold_every_document_whole(spark):
     rows = [(number % 30, prose(number % 30, 10 + number % 30)) for number in range(33)]
     found = []
