@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.language_id import fit_language_model, keep_identified
-from shelfcast.llm.line_templates import drop_template_lines
+from shelfcast.llm.line_templates import TemplateSettings, drop_template_lines
 from shelfcast.llm.packing import cut_into_pieces, pack_pieces
 from shelfcast.llm.queries import is_held_out, read_table
 from shelfcast.llm.simhash import drop_near_duplicates
@@ -29,8 +29,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines of recurring templates and bring ``n_chars`` up to date. Documents left blank by that go."""
-    return drop_template_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove lines of recurring templates and bring any ``n_chars`` up to date. Documents left blank by that go.
+
+    Near copies stay whole, so that the next stage can keep one of them instead of a stub of each.
+    """
+    cleaned = drop_template_lines(docs, TemplateSettings(keep_near_copies=True))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

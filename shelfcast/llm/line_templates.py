@@ -1,9 +1,11 @@
 """Dropping boilerplate lines by their templates, mined with a fixed-depth tree (after He and others, 2017).
 
 Tokens with a digit, an ``@`` or a URL scheme are variable from the start. A line then descends the tree by its
-number of tokens and its leading tokens. In its leaf, a token stays fixed if enough of the leaf's different
-lines have it in the same place; the others become variable too. Unlike the sequential original, this does not
-depend on the order of the lines. Lines whose template recurs in many documents are dropped.
+number of tokens and its leading tokens. A leaf can hold any number of templates. A line ranks its other tokens by how
+many of the leaf's different lines have them in the same place, and its template is the fewest of the commonest that
+make up enough of it and belong together: most lines with the rarest of them have them all. Its other tokens become
+variable. So unrelated lines in a leaf do not hide a template, and unlike in the sequential original, the order of the
+lines does not matter. Lines whose template recurs in many documents are dropped.
 
 Everything here is built-in Spark SQL. Counts are combined before they are shuffled, and they are joined back
 in a way that lets adaptive execution split a hot leaf or template.
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup
@@ -35,9 +37,12 @@ class TemplateSettings:
         min_tokens: Shorter lines, such as ``Yes.`` or ``}``, also recur by chance, so they need more texts.
         max_form_tokens: Longer lines are mined alike but may be prose, so the first document with one keeps it.
         min_fixed_share: A template with fewer fixed tokens is too vague. Its lines match only their exact copies.
-        min_support: The share of a leaf's different lines that makes a token fixed.
-        min_variants: The least number of different lines that does so.
+        min_cohesion: Of a leaf's different lines with a template's rarest token, this share must have all its tokens.
+        min_support: A template with one fixed token past the leading ones needs this share of the whole leaf instead.
+        min_variants: The least number of different lines that make a template.
         short_factor: A line of under ``min_tokens`` recurs if this many times ``min_documents`` texts have it.
+        keep_near_copies: Leave whole a document that consists mostly of long recurring lines. It is a near copy of
+            others, and a later search for those could no longer link what would remain of it.
     """
 
     min_documents: int = 10
@@ -45,9 +50,11 @@ class TemplateSettings:
     min_tokens: int = 3
     max_form_tokens: int = 20
     min_fixed_share: float = 0.5
+    min_cohesion: float = 0.5
     min_support: float = 0.2
     min_variants: int = 3
     short_factor: int = 5
+    keep_near_copies: bool = False
 
 
 def _text_key() -> Column:
@@ -79,51 +86,57 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 
 def _variants(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The different lines of each leaf that has enough such ``variants`` to fix a token.
+    """The different lines of each leaf that has enough such ``variants`` to make a template.
 
-    Their ``tokens`` are hashes of position and token, without the masked ones.
+    Their ``tokens`` are hashes of leaf, position and token, without the leading and the masked ones. A template
+    must fix so many of them as are ``needed``.
     """
 
     def hashed(token: Column, position: Column) -> Column:
-        return F.when(token != WILDCARD, F.xxhash64(position, token))
+        return F.when((token != WILDCARD) & (position >= settings.depth), F.xxhash64("leaf", position, token))
 
     in_tree = lines.where("leaf IS NOT NULL")
     leaves = in_tree.select("leaf", "template").distinct().groupBy("leaf").agg(F.count("*").alias("variants"))
     leaves = materialize(leaves.where(F.col("variants") >= settings.min_variants), "leaves")
     variants = in_tree.join(leaves, "leaf").select("leaf", "variants", "template", "masked").distinct()
+    needed = F.ceil(settings.min_fixed_share * F.array_size("tokens")) - settings.depth
     return variants.withColumn("tokens", F.split("masked", " ")).select(
-        "leaf",
-        "variants",
         "template",
-        F.array_size("tokens").alias("n_tokens"),
+        "variants",
+        F.greatest(needed, F.lit(1)).alias("needed"),
         F.array_compact(F.transform("tokens", hashed)).alias("tokens"),
     )
 
 
-def _fixed_tokens(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Per leaf, the hashes of its ``fixed`` tokens: at most ``1 / min_support`` for each position."""
-    tokens = variants.select("leaf", "variants", F.explode("tokens").alias("token"))
-    enough = F.greatest(F.lit(settings.min_variants), settings.min_support * F.col("variants"))
-    fixed = tokens.groupBy(*tokens.columns).count().where(F.col("count") >= enough)
-    return fixed.groupBy("leaf").agg(F.collect_list("token").alias("fixed"))
+def _proposals(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each line's possible ``learned`` templates: for any count, its ``n_fixed`` tokens that are at least so common.
+
+    ``wanted`` is how many lines must propose the same.
+    """
+    tokens = variants.select("template", F.explode("tokens").alias("token"))
+    common = materialize(tokens.groupBy("token").count().where(F.col("count") >= settings.min_variants), "tokens")
+    by_count = tokens.join(common, "token").groupBy("template", "count")
+    levels = by_count.agg(F.count("*").alias("n_tokens"), F.bit_xor("token").alias("tokens"))
+    so_far = Window.partitionBy("template").orderBy(F.desc("count"))
+    fixed = levels.withColumns({"n_fixed": F.sum("n_tokens").over(so_far), "learned": F.bit_xor("tokens").over(so_far)})
+    enough = fixed.join(variants.drop("tokens"), "template").where("n_fixed >= needed")
+    by_leaf, by_rarest = settings.min_support * F.col("variants"), settings.min_cohesion * F.col("count")
+    wanted = F.greatest(F.when(F.col("n_fixed") > 1, by_rarest).otherwise(by_leaf), F.lit(settings.min_variants))
+    return enough.select("template", "learned", "n_fixed", wanted.alias("wanted"))
 
 
 def _generalize(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Give each line the template of its leaf, where that fixes enough, and more than the path to the leaf."""
-    variants = materialize(_variants(lines, settings), "variants")
-    fixed = _fixed_tokens(variants, settings).where(F.size("fixed") > settings.depth)
-    # An intersection takes linear time, where a search for each token would take the square of a line's length.
-    placed = lookup(variants, fixed, ["leaf"], "inner").withColumn("kept", F.array_intersect("tokens", "fixed"))
-    least = F.greatest(F.lit(settings.depth + 1), settings.min_fixed_share * F.col("n_tokens"))
-    placed = placed.where(F.size("kept") >= least).withColumn("learned", F.xxhash64("leaf", F.sort_array("kept")))
-    learned = materialize(placed.select("template", "learned"), "learned-templates")
+    """Give each line the most general of its possible templates that enough lines of its leaf propose."""
+    proposals = materialize(_proposals(materialize(_variants(lines, settings), "variants"), settings), "proposals")
+    backed = lookup(proposals, proposals.groupBy("learned").count(), ["learned"], "inner").where("count >= wanted")
+    learned = materialize(backed.groupBy("template").agg(F.min_by("learned", "n_fixed").alias("learned")), "learned")
     return lines.join(learned, "template", "left").select(
         "doc_id", "text_key", "line_no", "is_short", "is_long", F.coalesce("learned", "template").alias("template")
     )
 
 
 def _recurring_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Per text: its ``recurring`` lines, those ``borrowed`` from an earlier document, and if it ``lends_prose``."""
+    """Per text: its ``recurring`` lines, the long ones, those ``borrowed`` from earlier, and if it ``lends_prose``."""
     lines = materialize(_parse_lines(documents, settings), "lines")
     uses = _generalize(lines, settings).groupBy("template", "text_key").agg(
         F.min("doc_id").alias("doc_id"),
@@ -139,6 +152,7 @@ def _recurring_lines(documents: DataFrame, settings: TemplateSettings) -> DataFr
     is_first = F.col("text_key") == F.col("first")
     return lookup(uses, recurring, ["template"], "inner").groupBy("text_key").agg(
         F.flatten(F.collect_list("line_nos")).alias("recurring"),
+        F.flatten(F.collect_list(F.when(F.col("is_long"), F.col("line_nos")))).alias("prose"),
         F.flatten(F.collect_list(F.when(~is_first, F.col("line_nos")))).alias("borrowed"),
         F.max(is_first & F.col("is_long")).alias("lends_prose"),
     )
@@ -151,9 +165,14 @@ def _cleaned(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), _text_key()).join(verdicts, "text_key", "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     lines = F.col("lines")
-    loss = F.aggregate("recurring", F.lit(0).cast("long"), lambda total, n: total + F.octet_length(lines[n]))
-    is_original = F.col("lends_prose") | (2 * loss > F.octet_length("row.text"))
-    dropped = F.when(is_original, F.col("borrowed")).otherwise(F.col("recurring"))
+
+    def is_mostly(numbers: str) -> Column:
+        size = F.aggregate(numbers, F.lit(0).cast("long"), lambda total, n: total + F.octet_length(lines[n]))
+        return 2 * size > F.octet_length("row.text")
+
+    dropped = F.when(F.col("lends_prose") | is_mostly("recurring"), F.col("borrowed")).otherwise(F.col("recurring"))
+    if settings.keep_near_copies:
+        dropped = F.when(~is_mostly("prose"), dropped)
     rows = rows.withColumn("dropped", F.sort_array(F.coalesce(dropped, F.array())))
     remaining = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda n: lines[n])
     text = F.when(F.size("dropped") > 0, F.array_join(remaining, "\n")).otherwise(F.col("row.text"))
@@ -170,7 +189,8 @@ def find_template_lines(documents: DataFrame, settings: TemplateSettings = Templ
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``dropped_lines`` (their
     numbers, from 0). Lines end at line feeds; other white space is ignored in matching and kept in the text.
     Equal texts, repeated rows included, get the same answer. A null text stays null and has no lines, an empty
-    one stays empty, and no rows give no rows.
+    one stays empty, and texts and lines of any length are mined whole. Other columns are ignored, whatever their
+    names, and no rows give no rows.
     """
     return _cleaned(documents.select("doc_id", "text"), settings).select(
         "row.doc_id",
@@ -186,4 +206,4 @@ def drop_template_lines(documents: DataFrame, settings: TemplateSettings = Templ
     row = F.col("row").withField("text", F.col("text"))
     # As a filter, this condition would be pushed down and rebuild every text a second time.
     kept = F.when((F.size("dropped") == 0) | F.col("text").rlike(r"\S"), F.array(row))
-    return cleaned.select(F.inline(kept))
+    return cleaned.select(F.explode(kept).alias("row")).select("row.*")

@@ -21,11 +21,16 @@ def plain_templates(lines):
         if len(tokens) >= 4:
             leaves[len(tokens), tokens[:2]].add(tokens)
     for variants in leaves.values():
-        support, enough = Counter(pair for tokens in variants for pair in enumerate(tokens)), max(3, len(variants) / 5)
-        for tokens in variants:
-            general = tuple(word if at < 2 or support[at, word] >= enough else "<*>" for at, word in enumerate(tokens))
-            if len(general) - general.count("<*>") >= max(3, len(general) / 2):
-                learned[tokens] = general
+        own = {tokens: {pair for pair in list(enumerate(tokens))[2:] if pair[1] != "<*>"} for tokens in variants}
+        support = Counter(pair for pairs in own.values() for pair in pairs)
+        for tokens, pairs in own.items():
+            for least in sorted({support[pair] for pair in pairs}, reverse=True):
+                fixed = {pair for pair in pairs if support[pair] >= least}
+                alike = sum({pair for pair in other if support[pair] >= least} == fixed for other in own.values())
+                wanted = max(3, least / 2 if len(fixed) > 1 else 0.2 * len(variants))
+                if 2 * (len(fixed) + 2) >= len(tokens) and alike >= wanted:
+                    learned[tokens] = (len(tokens), tokens[:2], frozenset(fixed))
+                    break
     return {line: learned.get(masked[line], masked[line]) if line in masked else line for line in lines}
 
 
@@ -59,6 +64,20 @@ def test_templates_with_numbers_and_with_words_as_fields_go_and_the_rest_stays(s
     assert bag(find_template_lines(documents(spark, rows))) == bag((n, text, 8, [0, 6, 7]) for n, text in own.items())
 
 
+@pytest.mark.parametrize("n_unrelated", [0, 130, 1500])
+def test_a_leaf_holds_several_templates_whatever_else_shares_it(spark, n_unrelated):
+    chance = random.Random(0)
+
+    def words(count):
+        return " ".join(chance.choice(["the", *["".join(chance.choices("abcdefg", k=7))] * 9]) for _ in range(count))
+
+    forms = ("This is Q{} reporting from the newsroom", "This is a paid message by Q{}")
+    rows = [(n, f"{prose(n, 40)}\n{forms[n % 2].format(words(1))}") for n in range(60)]
+    rows += [(100 + n, f"{prose(-n - 1, 12)}\nThis is {words(5)}") for n in range(n_unrelated)]
+    found = find_template_lines(documents(spark, rows)).select("doc_id", "dropped_lines")
+    assert bag(found) == bag((n, [1] if n < 60 else []) for n, _ in rows)
+
+
 def test_short_lines_go_once_they_recur_too_often_for_chance(spark):
     own = {n: f"{prose(n, 40)}\n\n \t\n{n}" + "\nYes." * (n > 0) for n in range(50)}
     rows = [(n, f"Advertisement\n Read  more\nPage {n}\n{text}") for n, text in own.items()]

@@ -34,6 +34,18 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert bag(packed.drop("sequence_id", "offset")) == bag(cut_into_pieces(docs))
 
 
+def test_any_number_of_near_copies_leaves_one_document_and_no_stubs(spark):
+    rows = []
+    for n_copies in (9, 12, 100):
+        text = "\n".join(prose(f"{n_copies} {line}", 90) for line in range(120))
+        rows += [(1000 * n_copies + n, f"{text}\nQ{'x' * n}") for n in range(n_copies)]
+    docs = documents(spark, rows)
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, "unused"), name)
+    assert "n_chars" not in docs.columns
+    assert bag(docs.select("doc_id", "text")) == bag(row for row in rows if row[0] % 1000 == 0)
+
+
 def test_odd_rows_without_labels_come_through_once_each(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, [(*row, None) for row in ODD_ROWS]))
     assert bag(packed.where("piece = 0").select("doc_id")) == bag([(-7,), (4,), (5,), (5,), (8,), (9,), (None,)])
