@@ -11,6 +11,9 @@ matters, so the array is built in shards that each hold all occurrences of their
 
 Hashes only route; bytes decide. Copies of a piece are combined before they leave a block, and the windows of
 an anchor too common for one task are dealt singly, by all their bytes. The documents are shuffled once.
+
+With ``one_array``, steps 2 and 3 give way to a single suffix array of all text that step 1 leaves, which
+``suffix_ranks`` builds across the cluster. That moves every suffix many times, and gives the same result.
 """
 
 from __future__ import annotations
@@ -21,18 +24,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelfcast.llm.difference_cover import later_occurrences
-from shelfcast.llm.strings import Strings, batches, lists_by_owner, merge_spans, offsets_of
+from shelfcast.llm.strings import Strings, batches, lists_by_owner, merge_spans, offsets_of, ranges
+from shelfcast.llm.suffix_ranks import rank_suffixes, running_sums
 from shelfcast.llm.winnowing import Picks, winnow
 from shelfcast.llm.workers import CHUNK_BYTES, struct_array, utf8
 from shelfcast.shipping import ship_package
+from shelfcast.sources.scratch import materialize
 
 _ROW_BYTES = 32
 _SORTED_AT_ONCE = 1 << 17
+_BLOCKS_PER_TASK = 2
+_RANKS_AT_ONCE = 1 << 14
 
 
 def _in_order(block: pa.Table) -> tuple[pa.Array, Strings]:
@@ -96,13 +103,30 @@ class _Steps:
                     windows.add(window)
                     yield xxh3_64_intdigest(window) >> 1, start + offset, window
 
+    def _shared_picks(self, texts: Strings, shared: pa.Table) -> tuple[Picks, np.ndarray]:
+        """The picks whose anchors occur more than once, and whether each is crowded."""
+        picks = self._picks(texts)
+        found = pc.index_in(picks.hash, pa.array(_unpacked(shared, "anchors"))).fill_null(-1).to_numpy()
+        return Picks(*(column[found >= 0] for column in picks)), _unpacked(shared, "crowded")[found[found >= 0]]
+
+    def cut_stretches(self, block: pa.Table, shared: pa.Table) -> pa.Table:
+        """The ``text`` of each longest run of windows whose anchors are shared, in parts of a bounded length."""
+        doc_ids, texts = _in_order(block)
+        picks, _ = self._shared_picks(texts, shared)
+        firsts, ends = picks.first_window, picks.first_window + picks.n_windows
+        starts, ends, _ = merge_spans(firsts, ends, texts.owner(firsts) + firsts // _RANKS_AT_ONCE)
+        lengths = ends - starts + self.window - 1
+        return pa.table({
+            "doc_id": doc_ids.take(texts.owner(starts)),
+            "block": pa.repeat(block["block"][0], len(starts)),
+            "start": starts,
+            "text": Strings(texts.data[ranges(starts, lengths)], offsets_of(lengths)).to_arrow().cast(pa.binary()),
+        })
+
     def cut_pieces(self, block: pa.Table, shared: pa.Table) -> pa.Table:
         """The pieces whose anchors are shared. Later copies of a piece travel as a stretch without its bytes."""
         doc_ids, texts = _in_order(block)
-        picks = self._picks(texts)
-        found = pc.index_in(picks.hash, pa.array(_unpacked(shared, "anchors"))).fill_null(-1).to_numpy()
-        picks = Picks(*(column[found >= 0] for column in picks))
-        crowded = _unpacked(shared, "crowded")[found[found >= 0]]
+        picks, crowded = self._shared_picks(texts, shared)
         distinct = list(self._distinct_pieces(texts.data.tobytes(), picks, crowded))
         keys, starts = (np.array([row[field] for row in distinct], np.int64) for field in (0, 1))
         pieces = pa.array([row[2] for row in distinct], pa.binary())
@@ -164,6 +188,30 @@ class _Steps:
         })
 
 
+def _repeats_in_one_array(stretches: DataFrame, window: int) -> DataFrame:
+    """The windows that also occur earlier, from comparing neighbours in the suffix array of all stretches in a row."""
+    sized = materialize(stretches, "stretches").withColumn("size", F.length("text"))
+    laid = running_sums(sized, ["block", "start"], sized.columns, end="size")
+    places = laid.selectExpr("*", "explode(sequence(0, size - 1)) AS at").withColumn("i", F.expr("end - size + at"))
+    symbols = places.selectExpr("i", "bigint(conv(hex(substring(text, at + 1, 1)), 16, 10)) + 1 AS s")
+    ranks = rank_suffixes(symbols, laid.agg(F.max("end")).first()[0] or 0, window)
+    windows = places.where(f"at + {window} <= size").selectExpr(
+        "i", "doc_id", "block", "start + at AS start", f"substring(text, at + 1, {window}) AS bytes"
+    )
+    array = running_sums(windows.join(ranks, "i"), ["r", "i"], windows.columns, place="true")
+
+    # The last suffix of each part of the array is seen again by the next part.
+    own_and_next = F.expr(f"sequence((place - 1) DIV {_RANKS_AT_ONCE}, place DIV {_RANKS_AT_ONCE})")
+    parts = array.withColumn("part", F.explode(own_and_next))
+    previous = F.lag("bytes").over(Window.partitionBy("part").orderBy("place"))
+    compared = parts.withColumn("opens", ~previous.eqNullSafe(F.col("bytes"))).where(f"place > part * {_RANKS_AT_ONCE}")
+    runs = running_sums(compared, ["place"], ["i", "doc_id", "block", "start"], run="opens")
+    earliest = runs.groupBy("run").agg(F.expr("min(struct(doc_id IS NULL, doc_id, i)).i AS i"))
+    later = runs.join(earliest, "i", "left_anti").groupBy("block", F.expr(f"start DIV {_RANKS_AT_ONCE}"))
+    found = later.agg(F.collect_list("start").alias("starts"))
+    return found.selectExpr("block", "starts", "array_repeat(1L, size(starts)) AS n_windows")
+
+
 def deal_into_blocks(documents: DataFrame, n_blocks: int) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` as bytes, the ``checksum`` of both, and its ``block``.
 
@@ -176,7 +224,12 @@ def deal_into_blocks(documents: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 100, *, block_bytes: int = CHUNK_BYTES, max_anchor_count: int = 10_000
+    documents: DataFrame,
+    min_bytes: int = 100,
+    *,
+    block_bytes: int = CHUNK_BYTES,
+    max_anchor_count: int = 10_000,
+    one_array: bool = False,
 ) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_bytes`` bytes which also starts earlier in the corpus.
 
@@ -186,11 +239,13 @@ def remove_repeats(
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``removed`` (maximal runs, as ``start`` and ``end``
     byte offsets) and ``kept`` (the remaining bytes; a cut may split a character). A null text is empty. Null ids
     come last, rows with one id are ordered by the CRC-32 of id and text and then by text, and a repeated row is a
-    later copy of itself. No rows give no rows.
+    later copy of itself. A long text is searched whole. Other columns are ignored, whatever their names, and no rows
+    give no rows.
 
     Args:
         block_bytes: The text that one task holds at a time. It does not change the result.
         max_anchor_count: An anchor that occurs more often is spread over all shards. Nor does this.
+        one_array: Build a single suffix array instead of one for each shard. Nor does this, but it costs far more.
     """
     if min_bytes < 2:
         raise ValueError("a repeated passage must be at least 2 bytes long")
@@ -198,23 +253,36 @@ def remove_repeats(
     n_blocks = (documents.agg(F.sum(F.octet_length(utf8("text")) + _ROW_BYTES)).first()[0] or 0) // block_bytes + 1
     steps = _Steps(min_bytes, n_blocks, max_anchor_count)
 
-    def blocks():
-        return deal_into_blocks(documents, n_blocks).groupBy("block")
+    def by(key: str, rows: DataFrame) -> GroupedData:
+        """The tasks grow in number with the bytes, and not in size, whatever the session's settings."""
+        n_tasks = max(n_blocks // _BLOCKS_PER_TASK, documents.sparkSession.sparkContext.defaultParallelism)
+        return rows.repartition(n_tasks, key).groupBy(key)
+
+    def blocks() -> GroupedData:
+        return by("block", deal_into_blocks(documents, n_blocks))
 
     counted = blocks().applyInArrow(
         lambda block: steps.count_anchors(block), "shard long, anchors array<long>, counts array<int>, block long"
     )
-    shared = counted.groupBy("shard").applyInArrow(
+    shared = by("shard", counted).applyInArrow(
         lambda parcels: steps.find_shared_anchors(parcels), "block long, anchors array<long>, crowded array<boolean>"
     )
-    pieces = blocks().cogroup(shared.groupBy("block")).applyInArrow(
-        lambda block, parcels: steps.cut_pieces(block, parcels),
-        "shard long, key int, doc_id long, block long, start long, n_windows long, piece binary",
-    )
-    repeats = pieces.groupBy("shard").applyInArrow(
-        lambda shard: steps.find_repeats(shard), "block long, starts array<long>, n_windows array<long>"
-    )
-    return blocks().cogroup(repeats.groupBy("block")).applyInArrow(
+    informed = blocks().cogroup(by("block", shared))
+    if one_array:
+        stretches = informed.applyInArrow(
+            lambda block, parcels: steps.cut_stretches(block, parcels),
+            "doc_id long, block long, start long, text binary",
+        )
+        repeats = _repeats_in_one_array(stretches, min_bytes)
+    else:
+        pieces = informed.applyInArrow(
+            lambda block, parcels: steps.cut_pieces(block, parcels),
+            "shard long, key int, doc_id long, block long, start long, n_windows long, piece binary",
+        )
+        repeats = by("shard", pieces).applyInArrow(
+            lambda shard: steps.find_repeats(shard), "block long, starts array<long>, n_windows array<long>"
+        )
+    return blocks().cogroup(by("block", repeats)).applyInArrow(
         lambda block, parcels: steps.cut_repeats(block, parcels),
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )

@@ -4,16 +4,21 @@ import hashlib
 import random
 import re
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.llm import repeats
 from shelfcast.llm.difference_cover import later_occurrences, suffix_array
 from shelfcast.llm.queries import repeated_passages
 from shelfcast.llm.repeats import deal_into_blocks, remove_repeats
 from shelfcast.llm.strings import Strings
+from shelfcast.llm.suffix_ranks import rank_suffixes
+from shelfcast.session import run_together
+from shelfcast.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, id_order, prose
 
 
@@ -80,6 +85,24 @@ def test_rows_with_one_id_or_none_spread_over_blocks_and_keep_their_order(spark)
     assert removed(spark, rows, 100, block_bytes=9000) == brute_force(rows, 100)
 
 
+def test_ranks_from_spark_equal_sorting_the_suffixes_to_the_given_depth(spark):
+    def check(n, depth):
+        symbols = random.Random(n).choices([1, 2], [4, 1], k=n)
+        ranks = dict(rank_suffixes(small_table(spark, enumerate(symbols), "i long, s long"), n, depth).collect())
+        prefixes = [symbols[start : start + depth] for start in range(n)]
+        assert all(ranks[i] < ranks[j] for i in range(n) for j in range(n) if prefixes[i] < prefixes[j])
+        assert depth < n or sorted(ranks.values()) == list(range(1, n + 1))
+
+    run_together(spark, (partial(check, *sizes) for sizes in [(1, 1), (22, 22), (200, 7), (99, 3)]))
+
+
+def test_one_array_for_the_whole_corpus_gives_the_exact_result_too(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_RANKS_AT_ONCE", 64)
+    rows = [*ODD_ROWS[:-2], *((20 + n, f"{prose(n, 3)} {'ab' * n} {prose(n % 4, 5)}") for n in range(30))]
+    runs = (partial(removed, spark, each, 20, block_bytes=1500, one_array=True) for each in (rows, []))
+    assert run_together(spark, runs) == [brute_force(rows, 20), []]
+
+
 def test_the_documents_are_shuffled_once(spark, sample_dir, capsys):
     result = repeated_passages(spark, sample_dir)
     result.collect()
