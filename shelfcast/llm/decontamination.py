@@ -112,7 +112,7 @@ def find_benchmark_overlap(
     Returns one row per input row, whatever its id: ``doc_id``, ``n_words``, ``hit_words`` (the positions, from 0,
     of the words inside an occurrence) and ``item_ids`` (sorted strings). A null text has no words. A repeated
     item counts once; one with a null id marks words but is not listed. An empty benchmark hits nothing, and no
-    documents give no rows.
+    documents give no rows. Long texts and items are searched whole. Other columns are ignored, whatever their names.
 
     Args:
         block_bytes: The benchmark text that is broadcast at a time. It does not change the result.

@@ -47,7 +47,8 @@ def group_exact_copies(
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the
     text without white space). A null text is empty, and a null id loses every tie. Repeated rows each count in
-    ``group_size`` and get the same answer. No rows give no rows.
+    ``group_size`` and get the same answer. Texts are compared whole, however long. Other columns are ignored,
+    whatever their names, and no rows give no rows.
 
     Args:
         shard_rows: About the most fingerprints that one task merges.

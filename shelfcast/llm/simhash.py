@@ -116,7 +116,8 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dist
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` (see ``simhash``) and ``component_id``, the
     group's smallest id. Null and blank texts have fingerprint 0 and link like any other. A null id names a group
-    only if it has no other id. Repeated rows get the same answer, and no rows give no rows.
+    only if it has no other id. Repeated rows get the same answer, and a long text is hashed whole. Other columns are
+    ignored, whatever their names, and no rows give no rows.
     """
     signed, linked, firsts = _group(documents, shingle_words, max_distance)
     named = lookup(linked, firsts, ["root"], "inner").select("fingerprint", F.col("first.doc_id").alias("component_id"))
