@@ -17,7 +17,6 @@ from shelfcast.operators.series import newest_rows
 from shelfcast.periods import Period
 from shelfcast.plans import upstream
 from shelfcast.session import changed_settings
-from shelfcast.sources import schemas
 from shelfcast.sources.buckets import BucketedTable
 from shelfcast.sources.scratch import materialize
 from shelfcast.streaming import sales, stock
