@@ -63,29 +63,35 @@ class _Page:
         self.measured = {node: style_tree.get(node.key, unmeasured) for node in self.nodes}
         self.chars = _subtree_totals(self.nodes, {node: node.chars for node in self.nodes})
         self.link_chars = _subtree_totals(self.nodes, {node: node.link_chars for node in self.nodes})
-        self.priors, self.page_header = self._marked_branches()
+        self.content = self._below(Hint.ARTICLE, Hint.MAIN)
+        self.page_header = self._below(Hint.HEADER) - self.content
+        self.priors = self._priors()
         self.body = self._body()
         self.furniture = self._furniture()
 
-    def _marked_branches(self) -> tuple[dict[Node, float], set[Node]]:
-        """How likely its markup makes each node to be article, and the nodes in headers that are not the article's."""
+    def _below(self, *hints: Hint) -> set[Node]:
+        """The nodes in branches that have one of these hints."""
+        found = set()
+        for node in self.nodes:
+            if node.hint in hints or node.parent in found:
+                found.add(node)
+        return found
+
+    def _priors(self) -> dict[Node, float]:
+        """How likely its markup makes each node to be part of the article."""
         titles = _subtree_totals(self.nodes, {node: 1 for node in self.nodes if node.tag == "h1"})
         sure = (node for node in self.nodes if node.hint is Hint.MAIN or node.tag == "article" and titles[node])
         landmarks = _subtree_totals(self.nodes, dict.fromkeys(sure, 1))
         paragraphs = (node for node in self.nodes if node.tag == "p" and self._varies(node))
         important_prose = _subtree_totals(self.nodes, {node: node.chars - 2 * node.link_chars for node in paragraphs})
-        root, priors, header, content = self.nodes[0], {None: 1}, set(), set()
+        root, priors, in_article = self.nodes[0], {None: 1}, self._below(Hint.ARTICLE)
         for node in self.nodes:
             holds_most = 2 * self.chars[node] > self.chars[root]
             wraps_article = landmarks[node] or holds_most and (titles[node] or node.tag == "form" and not titles[root])
-            is_judged = node.hint is Hint.DOUBTFUL and (node.key in self.style_tree or _nearest(node, Hint.ARTICLE))
+            is_judged = node.hint is Hint.DOUBTFUL and (node.key in self.style_tree or node in in_article)
             own = 1 if wraps_article or is_judged and important_prose[node] > 0 else _PRIORS.get(node.hint, 1)
             priors[node] = 0 if node.hint is Hint.FURNITURE else min(own, priors[node.parent])
-            if node.parent in content or node.hint in (Hint.ARTICLE, Hint.MAIN):
-                content.add(node)
-            elif node.parent in header or node.hint is Hint.HEADER:
-                header.add(node)
-        return priors, header
+        return priors
 
     def _furniture(self) -> set[Node]:
         """The nodes in marked branches, except those that are, or are named like, the way to the running text."""
@@ -108,12 +114,14 @@ class _Page:
     def _body(self) -> Node:
         """The element that directly holds the most important running text.
 
-        Adverts, comments and the like can be that only if the page has no unmarked article or main part with text.
+        What is marked as adverts or comments can be that only for want of unmarked running text in the page's
+        article or main part, and only inside that part if there is one.
         """
         weights, least = Counter({self.nodes[0]: 0}), _PRIORS[Hint.LIKELY_FURNITURE]
-        likely = [node for node in self.nodes if self.priors[node] > least]
-        has_content = any(node.hint in (Hint.ARTICLE, Hint.MAIN) and self.chars[node] for node in likely)
-        for node in likely if has_content else self.nodes:
+        has_text = any(node.chars and node.tag not in HEADINGS and self.priors[node] > least for node in self.content)
+        for node in self.nodes:
+            if self.priors[node] <= least and (has_text or self.content and node not in self.content):
+                continue
             if node.tag != "h1" and node not in self.page_header:
                 holder = node.parent if node.tag in PARAGRAPHS else node
                 worth = self.priors[node] * (self.measured[node].content + _LEAST_WEIGHT)

@@ -64,6 +64,12 @@ def test_made_up_ranks_with_gaps_ties_and_unreachable_tokens_under_another_patte
     assert found.to_pylist() == [[], rank_encoder(ranks, "[ab ]+")(text)]
 
 
+@pytest.mark.parametrize("unit", [" ", "\n", "ab", "文"])
+def test_one_very_long_pre_token_comes_back(codec, unit):
+    text = f"x{unit * 1_000_000}y".encode()
+    assert codec.decode(codec.encode(Strings.of([text]))).to_pylist() == [text]
+
+
 def test_unusable_vocabularies_are_refused():
     with pytest.raises(ValueError, match="no token for the byte 0x00"):
         ByteBpe.from_ranks({b"a": 0})

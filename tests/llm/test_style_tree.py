@@ -27,7 +27,7 @@ BODY = prose("body", 40)
         ("<p>seen<span hidden>no</span><svg><title/><text>no</text></svg><button>no</button> too", ["seen too"]),
         ('<p>cut off<a href="x', ["cut off"]),
         ('<h2 id="related">Related</h2><pre>x <i class="comment"># why</i></pre>', ["Related", "x # why"]),
-        ("<div>" * 20_000 + "deep", ["deep"]),
+        ('<div><div class="widget">' * 10_000 + "deep", ["deep"]),
     ],
     ids=["references", "implied ends", "raw text", "table", "unread", "truncated", "false hints", "deep"],
 )
@@ -49,6 +49,7 @@ def test_blocks_of_broken_markup(markup, blocks):
         '<header><h1>Site</h1></header><div class="widget Blog"><h2>Title</h2>{p}</div><div class="widget">Tags</div>',
         '<article>{h1}<div class="builder-widget-container">{p}</div><div class="ad"><p>{long}</div></article>',
         '<div class="content-sidebar-wrap"><h2>Title</h2>{p}<div class="sidebar">Archive</div></div>',
+        '<div class="ad">{long}</div><main>{h1}<div class="post comments">{p}</div></main>',
     ],
 )
 def test_a_lone_page_is_judged_by_its_markup(markup):
