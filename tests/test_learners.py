@@ -147,6 +147,20 @@ def test_trained_vectors_tell_opposite_products_apart_however_the_rows_are_split
     assert as_lent == pytest.approx(as_known) and as_unseen != pytest.approx(as_known, abs=0.05)
 
 
+def test_a_round_of_the_network_shuffles_vectors_but_no_rows(spark, monkeypatch, capsys):
+    def explained(rows, label):
+        if label == "mixed":
+            rows.explain()
+        return materialize(rows, label)
+
+    rows = planted(spark, "weekend = 1")
+    monkeypatch.setattr("shelfcast.models.network.materialize", explained)
+    spec, inputs = replace(NETWORK_MODELS[0], max_rounds=1), fit_input_stages(SPLIT.training_rows(rows))
+    train_network(spec, inputs, marked(rows), NetworkSettings(block_rows=2000))
+    feeders = re.findall(r"FlatMapCoGroupsInArrow(.*?)InMemoryTableScan", capsys.readouterr().out, re.DOTALL)
+    assert len(feeders) == 2 and not any("Exchange" in feeder for feeder in feeders)
+
+
 def test_another_process_loads_the_trees_by_name_and_scores_alike_in_the_jvm(spark, warehouse, trained, capsys):
     spec = replace(BOOSTED_MODELS[1], max_rounds=2)
     (model,) = jobs.train_models([spec], SPLIT.training_rows(trained.rows), SPLIT.validation_rows(trained.rows))
