@@ -5,6 +5,9 @@ Newton step of that score, on all training rows, and adds a share of it (Friedma
 trees of a forest grow in the same passes over the data, and their mean is steady enough for long steps, so ten rounds
 do the work of many dozens of single trees. MLlib's own booster has neither a Poisson loss nor any patience in
 stopping. The kept trees of a target become one of its ensembles all the same, which scores in the JVM.
+
+A category reaches the trees as its code, and those of a probability also get its lift. Trees of units do not: their
+lifts mostly repeat a series' averages, and raised the error on held-out months.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import SEED
 from shelfcast.features import CATEGORICAL_INPUTS
+from shelfcast.models.lifts import daily_lifts, final_lifts, with_lifts
 from shelfcast.models.pipelines import PipelineScorer
-from shelfcast.models.specs import SCORE_LIMIT, ModelSpec
-from shelfcast.models.stages import DenseAssembler
+from shelfcast.models.specs import ModelSpec
+from shelfcast.models.stages import CategoryLiftModel, DenseAssembler
 from shelfcast.models.stopping import Fit, Round, mean_losses_by_side, target_means, until_no_better
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize
@@ -39,6 +43,7 @@ class TreeSettings:
         bins: The thresholds tried for an input lie at this many of its quantiles.
         leaf_rows: The fewest rows in a leaf.
         step: The share of a round's forest that is added to the score.
+        prior_rows: The lift of a category value counts half once the value has had so many rows.
     """
 
     trees: int = 4
@@ -47,15 +52,10 @@ class TreeSettings:
     bins: int = 128
     leaf_rows: int = 40
     step: float = 0.5
+    prior_rows: int = 20
     seed: int = SEED
 
 
-def _expected(spec: ModelSpec, score: str) -> str:
-    """SQL for the probability or the units that a score stands for."""
-    bounded = f"least(greatest({score}, -{SCORE_LIMIT}D), {SCORE_LIMIT}D)"
-    return f"1 / (1 + exp(-{bounded}))" if spec.family == "binomial" else f"exp({bounded})"
-
-
 def _curvature(spec: ModelSpec, actual: str, expected: str) -> str:
     """SQL for a row's weight in a Newton step. It is raised for a row far off, which bounds the step that it asks."""
     if spec.family == "binomial":
@@ -78,7 +78,7 @@ def _rounds(spec: ModelSpec, examples: DataFrame, means: dict[str, float], setti
     """The stages that add the predictions to ``features`` after each round."""
     spark, grown = examples.sparkSession, {target: [] for target in spec.targets}
     scores = {target: f"{spec.score_of(mean)!r}D + {target}_score" for target, mean in means.items()}
-    links = (f"{_expected(spec, score)} AS {target}_predicted" for target, score in scores.items())
+    links = (f"{spec.expected_sql(score)} AS {target}_predicted" for target, score in scores.items())
     link = SQLTransformer(statement=f"SELECT *, {', '.join(links)} FROM __THIS__")
     scored = link.transform(examples.withColumns({f"{target}_score": F.lit(0.0) for target in spec.targets}))
 
@@ -106,6 +106,16 @@ def _rounds(spec: ModelSpec, examples: DataFrame, means: dict[str, float], setti
         yield Round(number, stages, *mean_losses_by_side(spec, scored))
 
 
+def _lifted(inputs: PipelineModel, rows: DataFrame, label: str, prior_rows: int) -> tuple[PipelineModel, DataFrame]:
+    """The stages followed by the final lifts, and the rows' inputs. Training rows get the lifts of earlier days."""
+    training, validation = rows.where("NOT validates"), rows.where("validates")
+    daily = materialize(daily_lifts(training, CATEGORICAL_INPUTS, label, prior_rows), "daily-lifts")
+    final = CategoryLiftModel(CATEGORICAL_INPUTS, materialize(final_lifts(daily), "lifts"))
+    stages = PipelineModel([*inputs.stages, final])
+    training = with_lifts(inputs.transform(training), daily, CATEGORICAL_INPUTS, "oper_day")
+    return stages, training.unionByName(stages.transform(validation))
+
+
 def train_trees(
     spec: ModelSpec, inputs: PipelineModel, rows: DataFrame, settings: TreeSettings = TreeSettings()
 ) -> tuple[PipelineScorer, Fit]:
@@ -115,9 +125,12 @@ def train_trees(
         inputs: From ``fit_input_stages``.
         rows: Those marked by ``validates`` only decide when to stop.
     """
-    assembled = PipelineModel([*inputs.stages, DenseAssembler(CATEGORICAL_INPUTS)])
-    examples = assembled.transform(rows.where(spec.applies())).select("features", "validates", *spec.targets)
-    examples = materialize(examples, "examples")
+    rows, assembler = rows.where(spec.applies()), DenseAssembler(CATEGORICAL_INPUTS)
+    if spec.family == "binomial":
+        inputs, rows = _lifted(inputs, rows, spec.targets[0], settings.prior_rows)
+    else:
+        rows = inputs.transform(rows)
+    examples = materialize(assembler.transform(rows).select("features", "validates", *spec.targets), "examples")
     training_rows, means = target_means(spec, examples)
     fit = until_no_better(_rounds(spec, examples, means, settings), training_rows)
-    return PipelineScorer(spec, PipelineModel([*assembled.stages, *fit.model])), fit
+    return PipelineScorer(spec, PipelineModel([*inputs.stages, assembler, *fit.model])), fit

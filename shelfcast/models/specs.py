@@ -77,6 +77,11 @@ class ModelSpec:
         scores = scores.clip(-SCORE_LIMIT, SCORE_LIMIT)
         return 1 / (1 + np.exp(-scores)) if self.family == "binomial" else np.exp(scores)
 
+    def expected_sql(self, score: str) -> str:
+        """``expected`` as SQL."""
+        bounded = f"least(greatest({score}, -{SCORE_LIMIT}D), {SCORE_LIMIT}D)"
+        return f"1 / (1 + exp(-{bounded}))" if self.family == "binomial" else f"exp({bounded})"
+
     def score_of(self, mean: float) -> float:
         """The inverse of ``expected``, kept finite."""
         against = 1 - mean if self.family == "binomial" else 1

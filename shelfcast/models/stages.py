@@ -1,7 +1,7 @@
 """The steps from prepared rows to model inputs, as stages of a Spark ML ``Pipeline``.
 
 Every stage only builds SQL expressions and joins, so a pipeline of them runs wholly in the JVM, on a stream too.
-What a stage learns, ranges or vocabularies, is a table. It is saved as Parquet inside the pipeline's folder and is
+What a stage learns, ranges, codes or lifts, is a table. It is saved as Parquet inside the pipeline's folder and is
 never collected, which MLlib's own scaler and indexer could not offer for a large catalogue.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast import features
 from shelfcast.functions.calendar import date_features
 from shelfcast.functions.vectors import sparse_vector
+from shelfcast.models.lifts import with_lifts
 from shelfcast.operators import scaling, vocabulary
 from shelfcast.sources import files
 from shelfcast.sources.scratch import materialize
@@ -130,6 +131,13 @@ class NumberAssembler(_Stage, Transformer):
         return rows.withColumns(date_features()).select(*rows.columns, numbers.alias("numbers"))
 
 
+class CategoryLiftModel(_TableStage, Model):
+    """Appends to ``numbers`` the lift of the row's value in each of some categories, from ``final_lifts``."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return with_lifts(rows, self.table, self.getInputCols())
+
+
 class DenseAssembler(_Stage, Transformer):
     """Adds the ML vector ``features``: the ``numbers``, then the code of each of some categories as one more."""
 
