@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.errors import NotStoredError
 from shelfcast.functions.calendar import month_of
-from shelfcast.periods import ALL_TIME, Period, month_name, month_start
+from shelfcast.periods import ALL_TIME, Period, month_name, month_start, on_days
 from shelfcast.sources import files, schemas
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import ParquetTable, conform, empty_table
@@ -23,6 +23,9 @@ _OUTPUT_NAME = re.compile(r"(?:ym=)?([0-9]{4}-(?:0[1-9]|1[0-2]))(?:\.\w+)?")
 # Is there once a write has succeeded. The folder alone may be what a failed first write left behind.
 _MARKER = "_COMPLETE"
 
+# A month may hold a ``dd=DD`` folder for each day instead of files. It gets this marker once all of them are there.
+_DAY_FOLDER, _BY_DAY = "dd", "_BY_DAY"
+
 
 @dataclass(frozen=True)
 class MonthlyStore:
@@ -48,7 +51,7 @@ class MonthlyStore:
 
     def file_names(self, period: Period = ALL_TIME) -> dict[str, list[str]]:
         """The files of each stored month that touches the period. Every write gives its files new names."""
-        return {month: files.list_names(self.spark, self._folder(month)) for month in self.months(period)}
+        return {month: self._files_in(self._folder(month)) for month in self.months(period)}
 
     def read(self, period: Period = ALL_TIME, *, skip_unreadable: bool = False) -> DataFrame:
         """The rows of the period. Files of other months are neither listed nor opened."""
@@ -60,7 +63,7 @@ class MonthlyStore:
         if not self.exists():
             raise NotStoredError(f"nothing is stored at {self.path}; run the job that writes it first")
         reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", skip_unreadable)
-        return reader.parquet(*map(self._folder, months))
+        return reader.parquet(*map(self._folder, months), recursiveFileLookup=True)
 
     def unreadable_files(self, period: Period = ALL_TIME) -> DataFrame:
         """The ``path`` of each file of the period that has no valid footer, or fewer readable rows than it states."""
@@ -69,8 +72,8 @@ class MonthlyStore:
         stated = per_file.agg(F.count("*").alias("rows"))
         # Any hash is at least the least integer; the test is there to make Spark decode every column.
         decoded = per_file.agg(F.count_if(F.hash(*self.schema.names) >= -(2**31)).alias("rows"))
-        listed = self.spark.read.format("binaryFile").load(list(map(self._folder, months))).select(path)
-        return listed.join(stated.intersect(decoded), "path", "left_anti")
+        listed = self.spark.read.load(list(map(self._folder, months)), "binaryFile", recursiveFileLookup=True)
+        return listed.select(path).join(stated.intersect(decoded), "path", "left_anti")
 
     def replace(self, rows: DataFrame, period: Period = ALL_TIME, *, order_by: Sequence[str] = ()) -> None:
         """Store the period's ``rows`` in place of those stored before, and leave every other day as it is.
@@ -100,11 +103,38 @@ class MonthlyStore:
             rows = rows.orderBy("ym", *order_by)
         elif self.few_files:
             rows = rows.hint("rebalance", "ym")
+        self._overwrite(rows, "ym")
+
+    def write_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace the given days, on each of which ``rows`` has a row, and leave the files of all other days alone.
+
+        For that, a month is kept as one folder per day. A month of the given days that is not, because it is new, was
+        last written whole or was left half done, is replaced by all its ``rows``. So a failed write can be repeated.
+        """
+        months = sorted(set(map(month_name, days)))
+        whole = [month for month in months if not files.exists(self.spark, f"{self._folder(month)}/{_BY_DAY}")]
+        wanted, stored = on_days(self.day_column, days), self.months()
+        for month in whole:
+            wanted |= Period.months(month).holds(self.day_column)
+            if month in stored:
+                self._write_empty(month)
+        folders = {"ym": month_of(self.day_column), _DAY_FOLDER: F.date_format(self.day_column, "dd")}
+        rows = conform(rows, self.schema).where(wanted).withColumns(folders)
+        self._overwrite(rows.hint("rebalance", *folders), *folders)
+        for month in whole:
+            files.write_json(self.spark, f"{self._folder(month)}/{_BY_DAY}", {})
+
+    def _overwrite(self, rows: DataFrame, *folders: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="ym")
+        writer.parquet(self.path, mode="overwrite", partitionBy=folders)
         if not self.exists():
             files.write_json(self.spark, f"{self.path}/{_MARKER}", {})
 
+    def _files_in(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, folder)
+        days = [name for name in names if name.startswith(f"{_DAY_FOLDER}=")]
+        return [f"{day}/{name}" for day in days for name in self._files_in(f"{folder}/{day}")] or names
+
     def _write_empty(self, month: str) -> None:
         """Without rows, a partitioned write leaves no file, where a plain one would leave an empty file."""
         table = ParquetTable(self.spark, self._folder(month), self.schema, partition_by=(self.day_column,))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from pyspark.sql.types import DecimalType
 
 from shelfcast import keys
 from shelfcast.defaults import SALES_PERIOD
-from shelfcast.functions.calendar import month_of
 from shelfcast.functions.text import base_code
 from shelfcast.operators import sales
 from shelfcast.operators.joins import narrowed
@@ -69,7 +67,7 @@ def keep_daily_sales_current(
 
     The other till tables are read once, at the start, into buckets by receipt, of which a batch opens its own. Sold
     lines are stored by their key, so a copy changes nothing. A batch sums up again only the days, shops and products
-    that it touches, from their complete lines, and only months with such a day are stored again.
+    that it touches, from their complete lines, and only those days are stored again.
     """
     spark, path = warehouse.spark, warehouse.stream_path("daily_sales")
     receipts = sales.paid_receipts(tables["purchases"], tables["shops"], period)
@@ -87,9 +85,8 @@ def keep_daily_sales_current(
         own = run_together(spark, (partial(table.buckets_of, arrived) for table in static))
         sold = lines.upsert(resolve_batch(arrived, *own, tables["goods"], period), batch)
         changed = figures.upsert(sales.daily_sales(lines.sharing(sold, keys.PAIR_DAY)), batch)
-        if months := changed.agg(F.collect_set(month_of())).first()[0]:
-            current = figures.read().where(reduce(or_, (Period.months(month).holds() for month in months)))
-            warehouse.daily_sales.write_months(current.withColumn("run_no", F.lit(batch + 1)))
+        if days := changed.agg(F.collect_set("oper_day")).first()[0]:
+            warehouse.daily_sales.write_days(figures.read().withColumn("run_no", F.lit(batch + 1)), days)
 
     return on_each_batch(positions, store, path, every)
 

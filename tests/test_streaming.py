@@ -88,6 +88,18 @@ def test_seventeen_batches_leave_an_untouched_month_alone(spark, tmp_path, wareh
     assert data_files(f"{warehouse.daily_sales.path}/ym=2024-03") == march_files
 
 
+def test_a_late_line_stores_only_its_own_day_again(spark, tmp_path, warehouse):
+    later = {"uid_purchase": "r2", "oper_day": datetime(2024, 1, 11)}
+    tables, inbox = raw_tables(spark, tmp_path / "raw", purchases=[{}, later]), Inbox(spark, tmp_path, "positions")
+    stored = []
+    for lines in ([{}, {"uid_purchase": "r2"}], [{"position_order": 2}]):
+        inbox.land(lines)
+        sales.keep_daily_sales_current(inbox.stream, tables, warehouse).awaitTermination()
+        stored.append(set(data_files(warehouse.daily_sales.path)))
+    assert {str(Path(name).parent) for name in stored[0] ^ stored[1]} == {"ym=2024-01/dd=10"}
+    assert values(warehouse.daily_sales.read(), "till_count", "run_no") == [(2, 2), (1, 1)]
+
+
 def test_streamed_daily_sales_equal_the_batch_ones(spark, tmp_path, chain_dir, warehouse):
     tables, inbox = RawTables(spark, chain_dir), Inbox(spark, tmp_path, "positions")
     lines = pq.read_table(tables.path("positions"))
@@ -109,7 +121,7 @@ def test_a_batch_that_fails_midway_is_repaired_on_resume(spark, tmp_path, wareho
     march_files = data_files(f"{warehouse.daily_sales.path}/ym=2024-03")
     inbox.land([{"quantity": 0.004}, {"quantity": 0.004, "position_order": 2, "date_commit": datetime(2024, 9, 1)}])
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.delattr(MonthlyStore, "write_months")
+        broken.delattr(MonthlyStore, "write_days")
         run()
     run()
     assert values(warehouse.daily_sales.read(), "till_count", "amount") == [(0.01, 200), (1, 100)]
