@@ -14,7 +14,7 @@ from shelfcast.models.embeddings import weighted_embeddings
 from shelfcast.models.inputs import Encoder, effect_weights
 from shelfcast.models.model import Model
 from shelfcast.models.scorer import Scorer
-from shelfcast.models.sequences import sequence_samples
+from shelfcast.models.sequences import score_runs
 from shelfcast.models.specs import ModelSpec
 from shelfcast.models.stopping import with_validation
 from shelfcast.models.training import train, train_on_all_rows
@@ -47,8 +47,9 @@ class Predictor(Scorer):
     def _scored(self, rows: DataFrame, wanted: Column) -> DataFrame:
         spec, samples = self.spec, self.encoder.transform(rows)
         if spec.sequence_length > 1:
-            samples = sequence_samples(samples, spec.sequence_length)
-        predicted = self.model.predict(samples.where(wanted)).drop("inputs")
+            predicted = score_runs(self.model, samples).where(wanted)
+        else:
+            predicted = self.model.predict(samples.where(wanted)).drop("inputs")
         scaled = {f"{target}_predicted": target for target in spec.targets if target in features.SCALED}
         if self.encoder.normalized and scaled:
             return scaling.unscale(predicted, self.encoder.ranges, scaled)

@@ -23,11 +23,12 @@ from shelfcast.models import sequence_training
 from shelfcast.models.boosting import train_trees
 from shelfcast.models.inputs import MODEL_COLUMNS
 from shelfcast.models.layers import Layers, NetworkSettings
+from shelfcast.models.model import Model
 from shelfcast.models.network import train_network
 from shelfcast.models.perceptron import PerceptronSettings
 from shelfcast.models.pipelines import fit_input_stages
 from shelfcast.models.sequence_training import cached_runs, conjugate_gradients, train_on_runs
-from shelfcast.models.sequences import sequence_samples
+from shelfcast.models.sequences import score_runs, sequence_samples
 from shelfcast.models.specs import BOOSTED_MODELS, HIDDEN_LAYER_SHARDWISE, NETWORK_MODELS, ModelSpec
 from shelfcast.models.stopping import mean_losses_by_side, with_validation
 from shelfcast.models.training import train
@@ -236,3 +237,20 @@ def test_sliding_over_the_series_gives_the_weights_of_laid_out_runs_and_sends_on
     cached = cached_runs(spec, steps, trains, validates)
     assert cached.map(lambda runs: len(runs.rows)).sum() == len(rows)
     cached.unpersist()
+
+
+@pytest.mark.parametrize("family, targets", [("binomial", ("y",)), ("poisson", ("y", "z"))])
+def test_runs_are_scored_as_if_laid_out_but_in_one_window_and_without_lists(spark, capsys, family, targets):
+    random = np.random.default_rng(0)
+    days = [(day(3 * n), shop) for shop, n_days in enumerate([3, 4, 25]) for n in range(n_days)]
+    rows = [(*key, "001", random.normal(size=3).tolist()) for key in days]
+    steps = small_table(spark, rows, "oper_day date, shop int, goods_code string, inputs array<double>")
+    spec = ModelSpec("toy", targets, "", family, max_rounds=1, sequence_length=4)
+    model = Model(spec, random.normal(0, 0.3, (len(targets), 1 + 4 * 3)).tolist(), 0, [])
+
+    scored = score_runs(model, steps)
+    scored.explain()
+    steps_of_plan = re.findall("Window |Exchange|ArrowEvalPython|collect_list", capsys.readouterr().out)
+    assert steps_of_plan == ["Window ", "Exchange", "ArrowEvalPython"]
+    assert_same_rows(scored, model.predict(sequence_samples(steps, 4)).drop("inputs"))
+    assert scored.count() == 1 + 22 and score_runs(model, steps.limit(0)).isEmpty()
