@@ -147,12 +147,20 @@ def _add_up(parts: pa.Table) -> pa.Table:
     return pa.table({"block": pa.repeat(parts["block"][0], len(slots)), "slot": slots, **sums})
 
 
-def sum_pair_counts(runs: DataFrame, fan_in: int) -> DataFrame:
-    """From stored runs with their ``block``: per ``block`` and ``slot``, sums over that document's occurrences.
-
-    ``count_sum`` adds up the holders of their pairs, and ``n_best`` counts those whose pair has the most holders of
-    its first id. A block without a run has no rows. About ``fan_in`` runs are merged at a time.
-    """
+def _as_rows(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of merged runs, a frame at a time."""
+    for runs in partition:
+        for run in zip(runs["pairs"], runs["holders"], runs["is_best"]):
+            last = 0
+            for steps, holders, is_best in zip(*map(_frames, run)):
+                pairs = last + np.cumsum(steps)
+                (a, b), last = np.divmod(pairs, 1 << ID_BITS), pairs[-1]
+                columns = [a.astype(np.int32), b.astype(np.int32), holders, is_best.astype(bool)]
+                yield pa.record_batch(columns, names=["a", "b", "holders", "is_best"])
+
+
+def _merge_tree(runs: DataFrame, fan_in: int) -> tuple[list[DataFrame], DataFrame]:
+    """The runs of each level, from the leaves up, with their ``parent``; and the one run that is left of each radix."""
     if fan_in < 2:
         raise ValueError("a merge needs at least two runs at a time")
     level, n_nodes, levels = runs.withColumnRenamed("block", "node"), runs.select("block").distinct().count(), []
@@ -161,8 +169,22 @@ def sum_pair_counts(runs: DataFrame, fan_in: int) -> DataFrame:
         levels.append(level.withColumn("parent", F.pmod(F.xxhash64("node"), F.lit(n_nodes))))
         counts = levels[-1].select("radix", "parent", "pairs", "holders")
         level = materialize(counts.groupBy("radix", "parent").applyInArrow(merge_runs, _TOTALS), "merged-runs")
+    return levels, level
+
+
+def pair_counts(runs: DataFrame, fan_in: int) -> DataFrame:
+    """From stored runs with their ``block``: each pair ``a``, ``b``, its ``holders`` in all, and if it ``is_best``."""
+    _, totals = _merge_tree(runs, fan_in)
+    return totals.mapInArrow(_as_rows, "a int, b int, holders long, is_best boolean")
 
-    totals = level
+
+def sum_pair_counts(runs: DataFrame, fan_in: int) -> DataFrame:
+    """From stored runs with their ``block``: per ``block`` and ``slot``, sums over that document's occurrences.
+
+    ``count_sum`` adds up the holders of their pairs, and ``n_best`` counts those whose pair has the most holders of
+    its first id. A block without a run has no rows. About ``fan_in`` runs are merged at a time.
+    """
+    levels, totals = _merge_tree(runs, fan_in)
     for children in reversed(levels):
         inherited = totals.selectExpr("radix", "node AS parent", "pairs", "holders", "is_best")
         families = children.groupBy("radix", "parent").cogroup(inherited.groupBy("radix", "parent"))

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from shelfcast.llm.pair_runs import ID_BITS, RUN_COLUMNS, spill_runs, sum_pair_counts
+from shelfcast.llm.pair_runs import ID_BITS, RUN_COLUMNS, pair_counts, spill_runs, sum_pair_counts
 from shelfcast.llm.piece_models import without_added_space
 from shelfcast.llm.strings import SPACE, Strings, offsets_of, ranges
 from shelfcast.llm.tokens import WordMemory, WordwiseEncoder, tokenizer_file
@@ -176,6 +176,10 @@ def _spill(documents: DataFrame, pair: TokenizerPair, block_bytes: int, radix_bi
     return documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(spill, _SPILL)
 
 
+def _runs(spilled: DataFrame) -> DataFrame:
+    return spilled.where("radix IS NOT NULL").select("block", *StructType.fromDDL(RUN_COLUMNS).names)
+
+
 def parsed_groups(groups: Column) -> Column:
     """Written groups as an array of structs, each with the arrays of ids ``a`` and ``b``."""
 
@@ -214,7 +218,24 @@ def align_tokenizers(
     """
     spilled = _spill(documents, pair, block_bytes, radix_bits).withColumn("groups", groups_as(F.col("groups")))
     spilled = materialize(spilled, "alignment-runs")
-    runs = spilled.where("radix IS NOT NULL").select("block", *StructType.fromDDL(RUN_COLUMNS).names)
-    aligned = spilled.where("slot IS NOT NULL").join(sum_pair_counts(runs, fan_in), ["block", "slot"], "left")
+    aligned = spilled.where("slot IS NOT NULL").join(sum_pair_counts(_runs(spilled), fan_in), ["block", "slot"], "left")
     sums = (F.zeroifnull(name).alias(name) for name in ("n_best", "count_sum"))
     return aligned.select("doc_id", *_SIZES, *sums, "groups")
+
+
+def count_linked_pairs(
+    documents: DataFrame,
+    pair: TokenizerPair,
+    *,
+    block_bytes: int = CHUNK_BYTES // 2,
+    radix_bits: int = 4,
+    fan_in: int = 64,
+) -> DataFrame:
+    """The map from one vocabulary to the other, as the corpus has it: a row for each pair of ids that is ever linked.
+
+    ``holders`` is the number of rows that link ``a`` with ``b``, and ``is_best`` marks the pairs with the most holders
+    of their ``a``, ties included. Odd texts, repeated rows, other columns and the three sizes are treated as by
+    ``align_tokenizers``. Without any link there are no rows.
+    """
+    runs = materialize(_runs(_spill(documents, pair, block_bytes, radix_bits)), "alignment-runs")
+    return pair_counts(runs, fan_in)

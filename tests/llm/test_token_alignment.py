@@ -12,10 +12,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfcast.llm import pair_runs
-from shelfcast.llm.pair_runs import ID_BITS, merge_runs, spill_runs, unpack
+from shelfcast.llm.pair_runs import ID_BITS, RUN_COLUMNS, merge_runs, pair_counts, spill_runs, unpack
 from shelfcast.llm.piece_models import bpe_model
 from shelfcast.llm.queries import tokenizer_alignments
-from shelfcast.llm.token_alignment import TokenizerPair, align_tokenizers
+from shelfcast.llm.token_alignment import TokenizerPair, align_tokenizers, count_linked_pairs
 from shelfcast.llm.tokens import from_letters, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
@@ -101,6 +101,24 @@ def test_odd_rows_and_awkward_spacing_at_any_block_size_and_depth_of_merging(spa
     assert bag(found) == brute_force(rows)
 
 
+def test_the_pair_table_counts_the_rows_that_link_each_pair(spark):
+    rows, pair = [*ODD_ROWS, (10, "a mark▁inside"), (11, prose("other", 80, "ru"))], TokenizerPair.from_files()
+    counts, highest = Counter(link for _, text in rows for link in set(aligned(text or "")[1])), Counter()
+    for (a, _), count in counts.items():
+        highest[a] = max(highest[a], count)
+    found = count_linked_pairs(documents(spark, rows), pair, block_bytes=900, radix_bits=2, fan_in=3)
+    assert bag(found) == bag((a, b, count, count == highest[a]) for (a, b), count in counts.items())
+    for unlinked in ([], [(1, None), (2, ""), (3, "▁")]):
+        assert count_linked_pairs(documents(spark, unlinked), pair).count() == 0
+
+
+def test_the_pair_table_of_a_run_of_several_frames(spark):
+    numbers = np.arange(40_000)
+    (run,) = spill_runs(numbers // 2 << ID_BITS | numbers, numbers, 0 * numbers, 1, radix_bits=0)
+    runs = spark.createDataFrame([run | {"block": block} for block in range(3)], f"block long, {RUN_COLUMNS}")
+    assert bag(pair_counts(runs, fan_in=4)) == bag((n // 2, n, 3, True) for n in range(40_000))
+
+
 def test_no_rows_and_no_tokens(spark):
     pair = TokenizerPair.from_files()
     assert align_tokenizers(documents(spark, []), pair).count() == 0
