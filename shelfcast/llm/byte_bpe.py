@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from pathlib import Path
 
@@ -44,6 +44,7 @@ class ByteBpe:
     model: bytes
     ranks: tuple[int, ...]
     pattern: str = SPLIT_PATTERN
+    specials: tuple[tuple[str, int], ...] = ()
 
     @classmethod
     def from_ranks(cls, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -63,6 +64,16 @@ class ByteBpe:
         entries = (line.split() for line in lines if line.strip())
         return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def with_specials(self, ids: Mapping[str, int]) -> ByteBpe:
+        """The same vocabulary with special tokens, such as the separator in packed sequences, under ids that are free.
+
+        They are only ever decoded. Their strings in a text stay ordinary text, so no document can forge one.
+        """
+        free = set(ids.values()) - set(self.ranks)
+        if len(free) < len(ids) or not all(0 <= number <= _MAX_RANK for number in free):
+            raise ValueError(f"special tokens need distinct ids from 0 to {_MAX_RANK} that no other token has")
+        return replace(self, specials=tuple(ids.items()))
+
 
 class Codec:
     """A ``ByteBpe`` loaded into one process."""
@@ -73,8 +84,9 @@ class Codec:
         self._splits_at_words = bpe.pattern == SPLIT_PATTERN
         pieces = self._processor.id_to_piece(list(range(len(bpe.ranks))))
         self._piece_numbers = {piece: number for number, piece in enumerate(pieces)}
-        self._tokens = Strings.of(list(map(from_letters, pieces)))
-        self._ranks = np.array(bpe.ranks, np.uint32)
+        specials = dict(bpe.specials)
+        self._tokens = Strings.of([*map(from_letters, pieces), *map(str.encode, specials)])
+        self._ranks = np.array([*bpe.ranks, *specials.values()], np.uint32)
         self._memory = WordMemory(self._encode_new)
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
@@ -113,7 +125,7 @@ def _codec(bpe: ByteBpe) -> Codec:
 def encode_documents(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
     """One row per input row, whatever its id: ``doc_id`` and the ``ids`` of its whole text, however long.
 
-    There are no special tokens, so their strings are ordinary text. A null or empty text has no ids, broken UTF-8
+    No special token is made, so their strings are ordinary text. A null or empty text has no ids, broken UTF-8
     counts as U+FFFD, and what the pattern does not match is left out. Repeated rows get the same answer, other
     columns are ignored whatever their names, and no rows give no rows.
     """
@@ -134,7 +146,7 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     """One row per input row: ``doc_id``, ``ids``, and the bytes that these stand for as ``decoded``.
 
     They are bytes because a run of ids may end inside a character. Null or empty ids give no bytes, and an id
-    that is null or outside the vocabulary fails the job. Other columns are ignored, and no rows give no rows.
+    that is null, or neither a rank nor special, fails the job. Other columns are ignored, and no rows give no rows.
     """
     spark = encoded.sparkSession
     ship_package(spark)

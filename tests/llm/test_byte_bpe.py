@@ -91,6 +91,18 @@ def test_decoding_gives_bytes_and_refuses_unknown_ids(spark):
         decode_documents(documents(spark, [(1, [1, 256])], columns), bpe).collect()
 
 
+def test_a_separator_is_decoded_but_no_text_can_forge_it(spark, bpe, expected_ids):
+    text, separated = "one<|endoftext|> two", bpe.with_specials({"<|endoftext|>": 50256})
+    encoded = encode_documents(documents(spark, [(1, text), (2, None)]), separated)
+    found = decode_documents(encoded.selectExpr("doc_id", "array_append(ids, 50256) AS ids"), separated)
+    assert bag(found) == [
+        (1, [*expected_ids(text), 50256], b"one<|endoftext|> two<|endoftext|>"), (2, [50256], b"<|endoftext|>"),
+    ]
+    for taken in ({"<a>": 7}, {"<a>": 50256, "<b>": 50256}, {"<a>": -1}):
+        with pytest.raises(ValueError, match="that no other token has"):
+            bpe.with_specials(taken)
+
+
 def test_the_query_on_the_sample(spark, sample_dir, sample_rows, expected_ids):
     def described(doc_id, text):
         ids = expected_ids(text)
