@@ -147,6 +147,28 @@ def audit_filters(
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float] | None = None) -> DataFrame:
+    """From ``audit_filters``, per ``part``: the ``filter_order`` of the least ``cost``, and the ``highest_cost``.
+
+    All orders keep the same documents, but a filter has to judge only those that reach it. Among equally cheap
+    orders the first by name wins. No rows give no rows.
+
+    Args:
+        costs: By name, what it costs a filter to judge one document, to six decimal places. It is 1 unless given.
+    """
+    price = F.lit(1.0)
+    for name, cost in (costs or {}).items():
+        price = F.when(F.col("filter") == name, cost).otherwise(price)
+    # Decimals add up exactly, so ties do not depend on the order of the rows.
+    spent = (F.col("kept") + F.col("removed")) * price.cast("decimal(17, 6)")
+    orders = audit.groupBy("part", "filter_order").agg(F.sum(spent).alias("cost"))
+    return orders.groupBy("part").agg(
+        F.min(F.struct("cost", "filter_order"))["filter_order"].alias("filter_order"),
+        F.min("cost").cast("double").alias("cost"),
+        F.max("cost").cast("double").alias("highest_cost"),
+    )
+
+
 # The audit of the standard filters in DuckDB's SQL, by running every order on every document.
 FILTER_AUDIT_SQL = r"""
 WITH texts AS (
