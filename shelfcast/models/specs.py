@@ -54,6 +54,10 @@ class ModelSpec:
         """The column that holds the prediction of each target."""
         return [f"{target}_predicted" for target in self.targets]
 
+    def for_planning(self) -> ModelSpec:
+        """The same model under a name of its own, to be trained on planned promotions."""
+        return replace(self, name=f"planned_{self.name}", promotions="planned")
+
     def applies(self) -> Column:
         """Whether a row meets the condition."""
         return F.expr(self.condition.strip() or "true")
@@ -111,7 +115,7 @@ WILL_IT_SELL = ModelSpec("is_sell", ("is_sell",), "", "binomial", max_rounds=5,
 HOW_MANY = ModelSpec("count", features.COUNT_TARGETS, "is_sell == 1", "poisson", max_rounds=10, start_input=-1)
 DEMAND_MODELS = (WILL_IT_SELL, HOW_MANY)
 
-PLANNING_MODELS = tuple(replace(spec, name=f"planned_{spec.name}", promotions="planned") for spec in DEMAND_MODELS)
+PLANNING_MODELS = tuple(spec.for_planning() for spec in DEMAND_MODELS)
 SEQUENCE_MODEL = replace(WILL_IT_SELL, name="sequence", sequence_length=features.HISTORY_ROWS)
 
 # Shards hold scaled sales, whose averages suggest no score.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast import keys
 from shelfcast.defaults import HOLDOUT, TRAINING, YEAR
-from shelfcast.jobs import end_to_end, scoring
+from shelfcast.errors import ValidationError
+from shelfcast.jobs import end_to_end, planning, scoring
 from shelfcast.jobs import models as jobs
 from shelfcast.jobs.retraining import Retraining, retrain_on_drift
 from shelfcast.models import evaluation
@@ -34,7 +35,7 @@ from shelfcast.models.specs import (
 )
 from shelfcast.models.stopping import Fit
 from shelfcast.operators.outlook import with_planned_promotions
-from shelfcast.periods import Period
+from shelfcast.periods import ONE_DAY, Period
 from shelfcast.plans import upstream
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize, scratch_folder
@@ -93,6 +94,23 @@ def _holdout_predictions(spec: ModelSpec, rows: DataFrame) -> DataFrame:
     return scored.select(*keys.ROW, *spec.targets, *(f"{target}_predicted" for target in spec.targets))
 
 
+def _last_stock_day(tables: RawTables) -> date:
+    last_day = tables["leftovers"].agg(F.max("oper_day")).first()[0]
+    if last_day is None:
+        raise ValidationError("there are no rows to learn from")
+    return last_day
+
+
+def _with_planned_weeks(tables: RawTables, origins: Sequence[date]) -> Warehouse:
+    """A scratch warehouse with a week's forecast from each origin, by models that learned up to the earliest."""
+    warehouse, known = Warehouse.scratch(tables.spark), Period(end=min(origins) + ONE_DAY)
+    warehouse.enriched.replace(upstream.enriched_rows(tables))
+    rows = model_rows(upstream.prepare(warehouse.enriched.read(known)))
+    planning.train_planning_models(tables, warehouse, rows, min(origins))
+    planning.forecast_coming_days(tables, warehouse, origins, days=_WEEK.days)
+    return warehouse
+
+
 def sell_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of selling for each row of the test month, which takes no part in the fit."""
     return _holdout_predictions(WILL_IT_SELL, _model_rows(spark, data_dir))
@@ -293,7 +311,7 @@ def week_ahead_forecast(spark: SparkSession, data_dir: str, origin: date | None
     The models learn from all days before the last week, which decides when they stop.
     """
     tables = RawTables(spark, data_dir)
-    origin = origin or tables["leftovers"].agg(F.max("oper_day")).first()[0]
+    origin = origin or _last_stock_day(tables)
     last_week = Period.days(origin - _WEEK + timedelta(days=1), origin)
     training = Period(end=last_week.start)
     enriched = upstream.stored_enriched_rows(tables, Period(end=last_week.end))
@@ -302,6 +320,24 @@ def week_ahead_forecast(spark: SparkSession, data_dir: str, origin: date | None
     return forecast_ahead(Forecaster(*stages), enriched, upstream.day_sheets(tables), origin, _WEEK.days)
 
 
+def planned_week_forecast(spark: SparkSession, data_dir: str, origin: date | None = None) -> DataFrame:
+    """Every series' stored forecast for the week after the last day, given the promotion plan and weather outlook."""
+    tables = RawTables(spark, data_dir)
+    return _with_planned_weeks(tables, [origin or _last_stock_day(tables)]).planned_forecasts.read()
+
+
+def horizon_backtest(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
+    """How the error of the planned forecast grows with the days ahead, next to that of a series' recent means.
+
+    Each of the data's last ``weeks`` is forecast from the day before it, by models that saw none of them. Prices
+    are repaired once for all days, so a series without any price by an origin may be lent a later one.
+    """
+    tables = RawTables(spark, data_dir)
+    last_day = _last_stock_day(tables)
+    origins = [last_day - number * _WEEK for number in range(weeks, 0, -1)]
+    return planning.report_horizon_errors(_with_planned_weeks(tables, origins), Period(start=origins[0]))
+
+
 def receipts_to_forecast_run(spark: SparkSession, data_dir: str, stop_after: str = "enriched_panel_build") -> DataFrame:
     """The rows per month that each stage has stored, after a run that stopped once and was started again."""
     config = end_to_end.RunConfig(data_dir, scratch_folder(spark, "warehouse"))

@@ -193,6 +193,13 @@ PROMOTION_FORECASTS = schema(
     _PREDICTED,
     typed(DOUBLE, "is_sell_unpromoted", "all_sales_count_unpromoted"),
 )
+PLANNED_FORECASTS = schema(
+    schema(origin_day=DATE, days_ahead=INT),
+    _ROW,
+    schema(last_day=DATE, is_active=BOOLEAN, action_type=STRING),
+    _PREDICTED,
+    typed(DOUBLE, "ma_7", "ma_30"),
+)
 SMOOTHING_MODELS = schema(
     schema(shop=BIGINT, goods_code=STRING, last_day=DATE, method=STRING),
     typed(DOUBLE, "alpha", "beta", "fit_mse", "test_mse", "next_units"),

@@ -45,6 +45,7 @@ class Warehouse:
         self.vocabularies = VersionedTable(spark, f"{root}/vocabularies", schemas.VOCABULARIES, ("column_name",))
         self.predictions = self._monthly("predictions", schemas.PREDICTIONS)
         self.promotion_forecasts = self._monthly("promotion_forecasts", schemas.PROMOTION_FORECASTS)
+        self.planned_forecasts = self._monthly("planned_forecasts", schemas.PLANNED_FORECASTS, "origin_day")
         self.smoothing_models = VersionedTable(spark, f"{root}/smoothing_models", schemas.SMOOTHING_MODELS)
         self.progress = Versions(spark, f"{root}/progress")
 
