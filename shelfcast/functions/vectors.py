@@ -1,9 +1,12 @@
-"""Spark ML vectors from SQL values."""
+"""Spark ML vectors from SQL values, and matrix products that stay in the JVM."""
 
 from __future__ import annotations
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+import numpy as np
+from pyspark.ml.feature import PCAModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector, VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,3 +19,18 @@ def sparse_vector(size: str, indices: str, values: str) -> Column:
     stored = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
     written = F.expr(f"to_json(named_struct('vector', {stored}))")
     return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def with_product(rows: DataFrame, name: str, numbers: str, matrix: np.ndarray) -> DataFrame:
+    """Add the array ``name``: the product of the SQL array ``numbers`` with a matrix that has a row for each.
+
+    MLlib's projection on principal components is that product and nothing else, by the JVM's own BLAS. The plan stays
+    small however large the matrix is, where SQL would need a term for each weight. Only the Java API has the
+    constructor that takes a given matrix.
+    """
+    width = matrix.shape[1]
+    weights, variances = DenseMatrix(*matrix.shape, matrix.ravel("F")), DenseVector(np.zeros(width))
+    projection = PCAModel(PCAModel._new_java_obj("org.apache.spark.ml.feature.PCAModel", name, weights, variances))
+    projection._set(k=width, inputCol="_factor", outputCol="_product")
+    projected = projection.transform(rows.withColumn("_factor", array_to_vector(F.expr(numbers))))
+    return projected.withColumn(name, vector_to_array("_product")).drop("_factor", "_product")

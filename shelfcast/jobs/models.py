@@ -7,7 +7,7 @@ the former version stays current until the new one is complete.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -32,7 +32,7 @@ from shelfcast.models.scorer import Scorer
 from shelfcast.models.sequence_training import train_on_runs
 from shelfcast.models.specs import DEMAND_MODELS, HIDDEN_LAYER_SHARDWISE, SHARDWISE, ModelSpec
 from shelfcast.models.stages import CategoryCoder, NumberAssembler, OneHotAssembler, SeriesScalerModel
-from shelfcast.models.stopping import Fit, with_validation
+from shelfcast.models.stopping import Fit, target_means, with_validation
 from shelfcast.models.training import train
 from shelfcast.operators.sampling import stable_slice
 from shelfcast.operators.series import newest_rows
@@ -103,9 +103,10 @@ def store_model(warehouse: Warehouse, model: S) -> S:
     return model
 
 
-def load_model(warehouse: Warehouse, name: str) -> Scorer:
-    """The current version of any stored model."""
-    folder = warehouse.models(name).require_current()
+def load_model(warehouse: Warehouse, name: str, version: int | None = None) -> Scorer:
+    """A version of any stored model, by default the current one."""
+    versions = warehouse.models(name)
+    folder = versions.require_current() if version is None else versions.folder(version)
     return _STORED_AS[ModelSpec.load(warehouse.spark, folder).learner].load(warehouse.spark, folder)
 
 
@@ -114,19 +115,34 @@ def load_forecaster(warehouse: Warehouse, specs: Sequence[ModelSpec] = DEMAND_MO
     return Forecaster(*run_together(warehouse.spark, (partial(load_model, warehouse, spec.name) for spec in specs)))
 
 
-def train_models(specs: Sequence[ModelSpec], training: DataFrame, validation: DataFrame) -> list[Scorer]:
-    """Train linear models, or trees and networks, independently but on inputs that are fitted once."""
-    if all(spec.learner == "linear" for spec in specs):
-        return train_predictors(specs, training, validation)
-    inputs, rows = fit_input_stages(training), with_validation(training, validation)
-    trainings = (partial(_TRAINERS[spec.learner], spec, inputs, rows) for spec in specs)
-    return [model for model, _ in run_together(training.sparkSession, trainings)]
+def train_models(
+    specs: Sequence[ModelSpec], training: DataFrame, validation: DataFrame, starts: Mapping[str, Network] | None = None
+) -> list[Scorer]:
+    """Train linear models, trees and networks independently, but on inputs that are fitted once.
+
+    A network goes on from the one of its name among the ``starts``, if there is one.
+    """
+    spark, trainers = training.sparkSession, {spec.name: _TRAINERS.get(spec.learner) for spec in specs}
+    trainers |= {name: partial(train_network, start=start) for name, start in (starts or {}).items()}
+    linear, others = ([spec for spec in specs if (spec.learner == "linear") == side] for side in (True, False))
+    if unfit := [spec.name for spec in others if spec.learner not in _TRAINERS]:
+        raise ValidationError(f"model '{unfit[0]}' learns only from the stored shards")
+
+    def train_others() -> list[Scorer]:
+        inputs, rows = fit_input_stages(training), with_validation(training, validation)
+        trainings = (partial(trainers[spec.name], spec, inputs, rows) for spec in others)
+        return [model for model, _ in run_together(spark, trainings)]
+
+    kinds = ((linear, partial(train_predictors, linear, training, validation)), (others, train_others))
+    trained = run_together(spark, (train_kind for own, train_kind in kinds if own))
+    by_name = {model.spec.name: model for models in trained for model in models}
+    return [by_name[spec.name] for spec in specs]
 
 
 def train_demand_models(
     warehouse: Warehouse, rows: DataFrame, split: Split = Split(), specs: Sequence[ModelSpec] = DEMAND_MODELS
 ) -> Forecaster:
-    """Train a will-it-sell and a how-many model of one kind with early stopping, and store each by its name."""
+    """Train a will-it-sell and a how-many model of any kind with early stopping, and store each by its name."""
     models = train_models(specs, split.training_rows(rows), split.validation_rows(rows))
     return Forecaster(*run_together(warehouse.spark, (partial(store_model, warehouse, each) for each in models)))
 
@@ -195,7 +211,8 @@ def train_perceptron_on_shards(
         fits[shard] = train_perceptron(spec, examples, model, settings)
         model = fits[shard].model
     scaler = SeriesScalerModel(SCALED_INPUTS, warehouse.ranges.read())
-    return store_model(warehouse, PipelineScorer(spec, PipelineModel([scaler, *inputs.stages, *model]))), fits
+    pipeline = PipelineModel([scaler, *inputs.stages, *model])
+    return store_model(warehouse, PipelineScorer(spec, pipeline, target_means(spec, examples))), fits
 
 
 def fit_smoothing_models(

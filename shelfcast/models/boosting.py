@@ -131,6 +131,6 @@ def train_trees(
     else:
         rows = inputs.transform(rows)
     examples = materialize(assembler.transform(rows).select("features", "validates", *spec.targets), "examples")
-    training_rows, means = target_means(spec, examples)
-    fit = until_no_better(_rounds(spec, examples, means, settings), training_rows)
-    return PipelineScorer(spec, PipelineModel([*inputs.stages, assembler, *fit.model])), fit
+    trained_on = target_means(spec, examples)
+    fit = until_no_better(_rounds(spec, examples, trained_on.target_means, settings), trained_on.row_count)
+    return PipelineScorer(spec, PipelineModel([*inputs.stages, assembler, *fit.model]), trained_on), fit

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ValidationError
 from shelfcast.functions.losses import SELL_THRESHOLD
 from shelfcast.models.inputs import Encoder
+from shelfcast.models.model import with_predictions
 from shelfcast.models.predictor import Predictor
 from shelfcast.models.scorer import Scorer
 
@@ -51,10 +52,11 @@ class Forecaster:
         return self.will_it_sell.encoder
 
     def narrowed_to(self, rows: DataFrame) -> Forecaster:
-        """Loaded linear models with only the ranges and vectors that a few rows need."""
-        encoders = {stage.encoder.fit_id: stage.encoder for stage in self.stages}
-        encoders = {fit_id: encoder.narrowed_to(rows) for fit_id, encoder in encoders.items()}
-        return Forecaster(*(replace(stage, encoder=encoders[stage.encoder.fit_id]) for stage in self.stages))
+        """Loaded models with only those ranges, codes and vectors that a few rows need."""
+        if not self.trained_together:
+            return Forecaster(*(stage.narrowed_to(rows) for stage in self.stages))
+        shared = self.encoder.narrowed_to(rows)
+        return Forecaster(*(replace(stage, encoder=shared) for stage in self.stages))
 
     def predict(self, rows: DataFrame, gate: Gate = "predicted") -> DataFrame:
         """Add both stages' predictions to ``model_rows``, which may be a stream.
@@ -73,8 +75,7 @@ class Forecaster:
 
     def predict_encoded(self, encoded: DataFrame, gate: Gate = "predicted") -> DataFrame:
         """Like ``predict``, for rows that already have their ``inputs``."""
-        first, second = (stage.model.predictions(encoded.sparkSession) for stage in self.stages)
-        return self._gated(encoded.withColumns(first | second).drop("inputs"), gate)
+        return self._gated(with_predictions(encoded, [stage.model for stage in self.stages]).drop("inputs"), gate)
 
     def _gated(self, predicted: DataFrame, gate: Gate) -> DataFrame:
         names = self.how_many.spec.predicted

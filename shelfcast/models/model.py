@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from shelfcast.functions.vectors import with_product
 from shelfcast.models.specs import ModelSpec, read_model_part
-from shelfcast.shipping import ship_package
 from shelfcast.sources import files
 
 
@@ -42,21 +44,9 @@ class Model:
         weights = np.array(self.weights).T
         return self.spec.expected(weights[0] + inputs @ weights[1:])
 
-    def predictions(self, spark: SparkSession) -> dict[str, Column]:
-        """``<target>_predicted`` for each target, from one matrix product per batch of ``inputs``."""
-        ship_package(spark)
-        names = self.spec.predicted
-
-        @F.arrow_udf(", ".join(f"{name} double" for name in names))
-        def predicted(inputs: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(list(self.expected(as_matrix(inputs)).T), names)
-
-        together = predicted("inputs")
-        return {name: together[name] for name in names}
-
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add the ``predictions`` to rows that have ``inputs``. They may be a stream."""
-        return encoded.withColumns(self.predictions(encoded.sparkSession))
+        """Add ``<target>_predicted`` for each target to rows that have ``inputs``. They may be a stream."""
+        return with_predictions(encoded, [self])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in ``folder``. The metadata goes last, and marks it as complete."""
@@ -68,3 +58,19 @@ class Model:
     def load(cls, spark: SparkSession, folder: str) -> Model:
         """The model stored in ``folder``."""
         return cls(ModelSpec.load(spark, folder), **read_model_part(spark, folder, "weights"))
+
+
+def with_predictions(encoded: DataFrame, models: Sequence[Model], *, numbered: bool = False) -> DataFrame:
+    """Add the predictions of models that read the same ``inputs``, by one matrix product in the JVM.
+
+    If they are ``numbered``, the columns of model ``n`` are ``<target>_predicted_<n>``.
+    """
+    has_steps = isinstance(encoded.schema["inputs"].dataType.elementType, ArrayType)
+    inputs = f"concat(array(1F), {'flatten(inputs)' if has_steps else 'inputs'})"
+    scored = with_product(encoded, "_scores", inputs, np.vstack([model.weights for model in models]).T)
+    predictions = {}
+    for number, model in enumerate(models):
+        for name in model.spec.predicted:
+            expected = model.spec.expected_sql(f"_scores[{len(predictions)}]")
+            predictions[f"{name}_{number}" if numbered else name] = F.expr(expected)
+    return scored.withColumns(predictions).drop("_scores")

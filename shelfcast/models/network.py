@@ -9,35 +9,40 @@ and Mann, 2010):
 3. It improves both by a pass of gradient steps over its rows.
 4. Spark averages the results per value, weighted by the rows that had it. Sums are combined before they are
    shuffled, so a value that is in every block is no hot key.
+
+The trained network is a Spark ML ``PipelineModel``, and scores in the JVM.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import keys
 from shelfcast.features import CATEGORICAL_INPUTS
+from shelfcast.functions.vectors import with_product
 from shelfcast.models.layers import Block, Layers, NetworkSettings, descend
 from shelfcast.models.model import as_matrix
-from shelfcast.models.pipelines import transform_beside
-from shelfcast.models.scorer import Scorer
+from shelfcast.models.pipelines import PipelineScorer
 from shelfcast.models.specs import ModelSpec
+from shelfcast.models.stages import CategoryEmbeddingModel, Stage
 from shelfcast.models.stopping import Fit, Round, target_means, until_no_better
-from shelfcast.operators.vocabulary import embedding_width, with_entries
+from shelfcast.operators.vocabulary import embedding_width
 from shelfcast.shipping import ship_package
-from shelfcast.sources import files, schemas
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import ParquetTable, small_table
+from shelfcast.sources.tables import small_table
 
 # In training, a value's key is its code times the number of columns, plus its column's place. A block reports its
 # two mean losses and its layers in the same form, under negative keys, so that one aggregation averages everything.
@@ -61,55 +66,75 @@ class Weights:
         """Numbers in standard deviations from their training means, and within the training rows' bounds."""
         return (as_matrix(numbers).clip(self.lowest, self.highest) - self.means) / self.spreads
 
-
-@dataclass(frozen=True, eq=False)
-class Network(Scorer):
-    """A trained network.
-
-    Attributes:
-        inputs: The stages that make a row's ``numbers``.
-        embeddings: The vocabularies, with the ``embedding`` by which the network knows each value. That of a null
-            or unseen value is all zeros.
-    """
-
-    spec: ModelSpec
-    inputs: PipelineModel
-    embeddings: DataFrame
-    weights: Weights
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        ship_package(rows.sparkSession)
-        spec, weights = self.spec, self.weights
-
-        @F.arrow_udf(", ".join(f"{name} double" for name in spec.predicted))
-        def predicted(numbers: pa.Array, vectors: pa.Array) -> pa.Array:
-            scores = weights.layers.scores(np.hstack([weights.standardized(numbers), as_matrix(vectors)]))
-            return pa.StructArray.from_arrays(list(spec.expected(scores).T), spec.predicted)
-
-        known = with_entries(transform_beside(self.inputs, rows), self.embeddings, CATEGORICAL_INPUTS, "embedding")
-        vectors = (F.coalesce(f"{name}_embedding", F.lit([0.0] * width)) for name, width in weights.widths.items())
-        return known.select("given", predicted("numbers", F.concat(*vectors)).alias("own")).select("given.*", "own.*")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.inputs.write().session(spark).save(f"{folder}/inputs")
-        _embedding_table(spark, folder).replace(self.embeddings)
-        arrays = {name: value for name, value in vars(self.weights).items() if isinstance(value, np.ndarray)}
-        stored = {name: value.tolist() for name, value in (arrays | self.weights.layers._asdict()).items()}
-        files.write_json(spark, f"{folder}/weights.json", {"widths": self.weights.widths, "arrays": stored})
-        self.spec.save(spark, folder)
+    def to_json(self) -> str:
+        """The weights as text that loses no digit."""
+        arrays = {name: value for name, value in vars(self).items() if isinstance(value, np.ndarray)}
+        lists = {name: value.tolist() for name, value in (arrays | self.layers._asdict()).items()}
+        return json.dumps({"widths": self.widths, "arrays": lists})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Network:
-        spec, stored = ModelSpec.load(spark, folder), files.read_json(spark, f"{folder}/weights.json")
+    def from_json(cls, text: str) -> Weights:
+        """The inverse of ``to_json``."""
+        stored = json.loads(text)
         arrays = {name: np.array(value) for name, value in stored["arrays"].items()}
         layers = Layers(*map(arrays.pop, Layers._fields))
-        inputs = PipelineModel.read().session(spark).load(f"{folder}/inputs")
-        weights = Weights(stored["widths"], **arrays, layers=layers)
-        return cls(spec, inputs, _embedding_table(spark, folder).read(), weights)
+        return cls(stored["widths"], **arrays, layers=layers)
 
 
-def _embedding_table(spark: SparkSession, folder: str) -> ParquetTable:
-    return ParquetTable(spark, f"{folder}/embeddings", schemas.EMBEDDINGS, ("column_name",))
+class NetworkLayers(Stage, Transformer):
+    """Adds the array ``scores``, with one for each target, to rows that have their ``numbers`` and embeddings."""
+
+    weights_json = Param(Params._dummy(), "weights_json", "all weights but the vectors", TypeConverters.toString)
+
+    @classmethod
+    def of(cls, weights: Weights) -> NetworkLayers:
+        """The stage for trained weights."""
+        return cls(list(weights.widths))._set(weights_json=weights.to_json())
+
+    def weights(self) -> Weights:
+        """The weights that the stage applies."""
+        return Weights.from_json(self.getOrDefault(self.weights_json))
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        weights = self.weights()
+        layers, (_, n_cells) = weights.layers, weights.layers.blends.shape
+        mean, spread, lowest, highest = (
+            f"array({', '.join(f'{value!r}D' for value in values.tolist())})[place]"
+            for values in (weights.means, weights.spreads, weights.lowest, weights.highest)
+        )
+        # Training saw the numbers as floats, so they are rounded alike.
+        standard = f"(least(greatest(double(float(value)), {lowest}), {highest}) - {mean}) / {spread}"
+        cells = f"concat({', '.join(f'{name}_embedding' for name in weights.widths)})"
+        inputs = F.expr(f"concat(array(1D), transform(numbers, (value, place) -> {standard}), {cells})")
+
+        blends = np.pad(layers.blends, [(1, n_cells), (0, 0)])
+        first = np.hstack([blends, np.vstack([layers.hidden_bias, layers.hidden])])
+        summed = with_product(rows.withColumn("_inputs", inputs), "_sums", "_inputs", first)
+        products = f"zip_with({cells}, slice(_sums, 1, {n_cells}), (cell, blend) -> cell * blend)"
+        rectified = f"transform(slice(_sums, {n_cells + 1}, {len(layers.hidden_bias)}), unit -> greatest(unit, 0D))"
+        second = np.vstack([layers.output_bias, layers.output])
+        scored = with_product(summed, "scores", f"concat(_inputs, {products}, {rectified})", second)
+        return scored.drop("_inputs", "_sums")
+
+
+class Network(PipelineScorer):
+    """A trained network. Its last three stages look up the vectors, apply the layers, and make the predictions."""
+
+    @property
+    def embeddings(self) -> DataFrame:
+        """The vocabularies, with the ``embedding`` by which the network knows each value."""
+        return self.pipeline.stages[-3].table
+
+    @property
+    def weights(self) -> Weights:
+        """All that it has learned besides."""
+        return self.pipeline.stages[-2].weights()
+
+    def with_embeddings(self, embeddings: DataFrame) -> Network:
+        """The network with other vectors, such as those of known products lent to their successors."""
+        *inputs, _, layers, link = self.pipeline.stages
+        vectors = CategoryEmbeddingModel.of(embeddings, self.weights.widths)
+        return replace(self, pipeline=PipelineModel([*inputs, vectors, layers, link]))
 
 
 def _learn_from_block(
@@ -138,11 +163,10 @@ def _learn_from_block(
 
 
 def _rounds(
-    spec: ModelSpec, settings: NetworkSettings, weights: Weights, blocks: DataFrame, n_blocks: int
+    spec: ModelSpec, settings: NetworkSettings, weights: Weights, vectors: DataFrame, blocks: DataFrame, n_blocks: int
 ) -> Iterator[Round[tuple[Weights, DataFrame]]]:
     """The weights and the table of vectors after each round. A pass also measures the round before it."""
     routes = materialize(blocks.select("block", F.explode("keys").alias("key")).distinct(), "routes")
-    vectors = small_table(blocks.sparkSession, [], "key long, vector array<double>")
     means = (f"sum(weight * vector[{place}]) / sum(weight)" for place in range(max(weights.widths.values())))
     mean_vector = F.expr(f"array({', '.join(means)}) AS vector")
     for number in range(spec.max_rounds + 1):
@@ -170,14 +194,24 @@ def _first_weights(
     return Weights(widths, means, np.where(highest > lowest, spreads, 1), lowest, highest, layers)
 
 
+def _padded(vector: str, width: int) -> Column:
+    return F.expr(f"slice(concat({vector}, array_repeat(0D, {width})), 1, {width})")
+
+
 def train_network(
-    spec: ModelSpec, inputs: PipelineModel, rows: DataFrame, settings: NetworkSettings = NetworkSettings()
+    spec: ModelSpec,
+    inputs: PipelineModel,
+    rows: DataFrame,
+    settings: NetworkSettings = NetworkSettings(),
+    start: Network | None = None,
 ) -> tuple[Network, Fit]:
     """Train a network and its vectors on the ``model_rows`` that meet the condition, and keep the best round.
 
     Args:
         inputs: From ``fit_input_stages``.
         rows: Those marked by ``validates`` only decide when to stop.
+        start: A network of the same targets to go on from, with its layers and widths. A value starts from the vector
+            that it had there, whatever its code is now, and a new one from zeros. Values that are gone are dropped.
     """
     ship_package(rows.sparkSession)
     *number_stages, coder = inputs.stages
@@ -191,23 +225,31 @@ def train_network(
         *spec.targets,
     )
     examples = materialize(examples, "examples")
-    training_rows, means = target_means(spec, examples)
+    trained_on = training_rows, means = target_means(spec, examples)
     first = _first_weights(examples, coder.value_counts(), list(map(spec.score_of, means.values())), settings)
+    column = F.array_position(F.lit(list(CATEGORICAL_INPUTS)), F.col("column_name")).cast("int") - 1
+    entries = coder.table.withColumn("key", F.col("code").cast("long") * _N_COLUMNS + column)
+    vectors = small_table(rows.sparkSession, [], "key long, vector array<double>")
+    if start:
+        # The numbers are standardized afresh. Later days lie wholly outside the bounds of the former ones.
+        first = replace(first, widths=start.weights.widths, layers=start.weights.layers)
+        known = entries.join(start.embeddings.select(*coder.key, "embedding"), list(coder.key))
+        vectors = known.select("key", _padded("embedding", max(first.widths.values())).alias("vector"))
 
     n_blocks = -(-training_rows // settings.block_rows)
     dealt = examples.withColumns({"block": F.pmod("series", F.lit(n_blocks)), "targets": F.array(*spec.targets)})
     # The cache keeps its lineage, so a lost executor only costs time.
     blocks = dealt.drop("series", *spec.targets).repartition(n_blocks, "block").sortWithinPartitions("block").persist()
     try:
-        fit = until_no_better(_rounds(spec, settings, first, blocks, n_blocks), training_rows)
+        fit = until_no_better(_rounds(spec, settings, first, vectors, blocks, n_blocks), training_rows)
     finally:
         blocks.unpersist()
 
     weights, vectors = fit.model
-    column = F.array_position(F.lit(list(CATEGORICAL_INPUTS)), F.col("column_name")).cast("int") - 1
     width = F.lit(list(weights.widths.values()))[column]
-    entries = coder.table.withColumn("key", F.col("code").cast("long") * _N_COLUMNS + column)
-    entries = entries.join(vectors, "key", "left")
-    embedding = F.coalesce(F.slice("vector", 1, width), F.array_repeat(F.lit(0.0), width))
-    embeddings = materialize(entries.select(*coder.table.columns, embedding.alias("embedding")), "embeddings")
-    return Network(spec, PipelineModel(number_stages), embeddings, weights), fit
+    embedding = F.coalesce(F.slice("vector", 1, width), F.array_repeat(F.lit(0.0), width)).alias("embedding")
+    embeddings = materialize(entries.join(vectors, "key", "left").select(*coder.table.columns, embedding), "embeddings")
+    links = (f"{spec.expected_sql(f'scores[{place}]')} AS {name}" for place, name in enumerate(spec.predicted))
+    link = SQLTransformer(statement=f"SELECT *, {', '.join(links)} FROM __THIS__")
+    stages = [*number_stages, CategoryEmbeddingModel.of(embeddings, weights.widths), NetworkLayers.of(weights), link]
+    return Network(spec, PipelineModel(stages), trained_on), fit

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features import CATEGORICAL_INPUTS, NUMERIC_INPUTS
-from shelfcast.models.scorer import Scorer
-from shelfcast.models.specs import ModelSpec
-from shelfcast.models.stages import SCALED_SIGNALS, CategoryCoder, NumberAssembler, SeriesScaler
+from shelfcast.models.scorer import Received, Scorer, TrainingSummary
+from shelfcast.models.specs import ModelSpec, read_model_part
+from shelfcast.models.stages import (
+    SCALED_SIGNALS,
+    CategoryCoder,
+    CategoryLiftModel,
+    NumberAssembler,
+    SeriesScaler,
+    TableStage,
+)
 from shelfcast.session import run_together
+from shelfcast.sources import files
 
 
 def fit_input_stages(training: DataFrame) -> PipelineModel:
@@ -26,25 +34,47 @@ def fit_input_stages(training: DataFrame) -> PipelineModel:
     return PipelineModel([scaler, NumberAssembler(NUMERIC_INPUTS), coder])
 
 
-def transform_beside(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The pipeline's result, with each row as it was before any stage changed it in the struct ``given``."""
-    return pipeline.transform(rows.withColumn("given", F.struct("*")))
-
-
 @dataclass(frozen=True)
 class PipelineScorer(Scorer):
     """A pipeline whose last stage adds the predictions. ``PipelineModel.load`` can read it from ``pipeline/``."""
 
     spec: ModelSpec
     pipeline: PipelineModel
+    trained_on: TrainingSummary
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return transform_beside(self.pipeline, rows).select("given.*", *self.spec.predicted)
+        # Stages replace some columns, so each row also travels as it was given.
+        return self.pipeline.transform(rows.withColumn("given", F.struct("*"))).select("given.*", *self.spec.predicted)
+
+    def receive(self, rows: DataFrame) -> Received:
+        stages = self.pipeline.stages
+        first_local = 1 + max(place for place, stage in enumerate(stages) if isinstance(stage, TableStage))
+        received = PipelineModel(stages[:first_local]).transform(rows)
+        columns = {
+            name: [column for column in (f"{name}_code", f"{name}_embedding") if column in received.columns]
+            for name in (*CATEGORICAL_INPUTS, *NUMERIC_INPUTS)
+        }
+        numbers, makers = {}, (stage for stage in stages if isinstance(stage, (NumberAssembler, CategoryLiftModel)))
+        for place, name in enumerate(name for stage in makers for name in stage.getInputCols()):
+            numbers[f"{name}_number"] = F.col("numbers")[place]
+            columns[name].append(f"{name}_number")
+
+        def score(changed: DataFrame) -> DataFrame:
+            return PipelineModel(stages[first_local:]).transform(changed.withColumn("numbers", F.array(*numbers)))
+
+        return Received(received.withColumns(numbers), columns, score)
+
+    def narrowed_to(self, rows: DataFrame) -> PipelineScorer:
+        row_count, stages = rows.count(), self.pipeline.stages
+        stages = [stage.narrowed_to(rows, row_count) if isinstance(stage, TableStage) else stage for stage in stages]
+        return replace(self, pipeline=PipelineModel(stages))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.pipeline.write().session(spark).save(f"{folder}/pipeline")
+        files.write_json(spark, f"{folder}/training.json", self.trained_on._asdict())
         self.spec.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PipelineScorer:
-        return cls(ModelSpec.load(spark, folder), PipelineModel.read().session(spark).load(f"{folder}/pipeline"))
+        spec, trained_on = ModelSpec.load(spark, folder), TrainingSummary(**read_model_part(spark, folder, "training"))
+        return cls(spec, PipelineModel.read().session(spark).load(f"{folder}/pipeline"), trained_on)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import features
+from shelfcast.errors import ValidationError
 from shelfcast.models.embeddings import weighted_embeddings
-from shelfcast.models.inputs import Encoder, effect_weights
+from shelfcast.models.inputs import Encoder, as_received, effect_weights, received_columns, with_inputs
 from shelfcast.models.model import Model
-from shelfcast.models.scorer import Scorer
+from shelfcast.models.scorer import Received, Scorer, TrainingSummary
 from shelfcast.models.sequences import score_runs
 from shelfcast.models.specs import ModelSpec
 from shelfcast.models.stopping import with_validation
@@ -38,6 +39,10 @@ class Predictor(Scorer):
     def spec(self) -> ModelSpec:
         return self.model.spec
 
+    @property
+    def trained_on(self) -> TrainingSummary:
+        return TrainingSummary(self.model.training_rows, dict(zip(self.spec.targets, self.model.target_means)))
+
     def score(self, rows: DataFrame) -> DataFrame:
         return self._scored(rows, F.lit(True))
 
@@ -55,6 +60,18 @@ class Predictor(Scorer):
             return scaling.unscale(predicted, self.encoder.ranges, scaled)
         return predicted
 
+    def receive(self, rows: DataFrame) -> Received:
+        if self.spec.sequence_length > 1 or self.encoder.normalized:
+            raise ValidationError(f"model '{self.spec.name}' needs more than a row's own inputs to predict in units")
+        return Received(
+            as_received(self.encoder.attach(rows)),
+            {name: received_columns(name) for name in (*features.CATEGORICAL_INPUTS, *features.NUMERIC_INPUTS)},
+            lambda received: self.model.predict(with_inputs(received)),
+        )
+
+    def narrowed_to(self, rows: DataFrame) -> Predictor:
+        return replace(self, encoder=self.encoder.narrowed_to(rows))
+
     def responses(self) -> DataFrame:
         """Per ``target`` and category value, what the model adds to the score of a row that has the value.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +14,44 @@ from shelfcast.models.specs import ModelSpec
 from shelfcast.periods import ALL_TIME, Period
 
 
+class TrainingSummary(NamedTuple):
+    """How many rows a model last learned from, and their mean of each target: the constant that it has to beat."""
+
+    row_count: int
+    target_means: Mapping[str, float]
+
+
+class Received(NamedTuple):
+    """Rows after all of a model's look-ups.
+
+    Attributes:
+        columns: By input, those columns of ``rows`` through which it reaches the model.
+        score: Adds the predictions to rows that have all these columns. It needs no join.
+    """
+
+    rows: DataFrame
+    columns: Mapping[str, Sequence[str]]
+    score: Callable[[DataFrame], DataFrame]
+
+
 class Scorer(ABC):
     """A trained model with all that it needs to score ``model_rows``. Its ``spec`` says what it predicts."""
 
     spec: ModelSpec
+    trained_on: TrainingSummary
 
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``<target>_predicted`` for each target, in units, whether or not a row meets the model's condition."""
 
+    @abstractmethod
+    def receive(self, rows: DataFrame) -> Received:
+        """``score`` in two steps, between which the inputs can be changed."""
+
+    @abstractmethod
+    def narrowed_to(self, rows: DataFrame) -> Scorer:
+        """A loaded model cut down to the products and values of a few rows. Only their buckets are read."""
+
     @abstractmethod
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in an empty folder. Its spec goes last, and marks it as complete."""

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import features
-from shelfcast.models.model import Model, as_matrix
+from shelfcast.functions.vectors import with_product
+from shelfcast.models.model import Model
 from shelfcast.operators.series import by_day, over_full_runs
-from shelfcast.shipping import ship_package
 
 
 def sequence_samples(steps: DataFrame, length: int = features.HISTORY_ROWS) -> DataFrame:
@@ -29,19 +28,13 @@ def score_runs(model: Model, steps: DataFrame) -> DataFrame:
     No run is laid out. A score is a sum with one term for each step, so a row is multiplied once by the weights of
     all positions, and a run then takes from each of its rows the term for that row's position.
     """
-    ship_package(steps.sparkSession)
     spec, weights = model.spec, np.array(model.weights)
     length = spec.sequence_length
     by_position = weights[:, 1:].reshape(len(spec.targets) * length, -1).T
-
-    @F.arrow_udf("array<double>")
-    def terms(inputs: pa.Array) -> pa.Array:
-        products = as_matrix(inputs) @ by_position
-        return pa.ListArray.from_arrays(np.arange(0, products.size + 1, products.shape[1], np.int32), products.ravel())
-
+    terms = with_product(steps, "inputs", "inputs", by_position)
     scores = {}
     for number, (name, (intercept, *_)) in enumerate(zip(spec.predicted, model.weights)):
         own = (F.lag(F.col("inputs")[(number + 1) * length - 1 - back], back).over(by_day()) for back in range(length))
         scores[name] = sum(own, F.lit(intercept))
-    runs = over_full_runs(steps.withColumn("inputs", terms("inputs")).withColumns(scores), length, {})
+    runs = over_full_runs(terms.withColumns(scores), length, {})
     return runs.withColumns({name: F.expr(spec.expected_sql(name)) for name in scores}).drop("inputs")

@@ -1,13 +1,13 @@
 """The steps from prepared rows to model inputs, as stages of a Spark ML ``Pipeline``.
 
 Every stage only builds SQL expressions and joins, so a pipeline of them runs wholly in the JVM, on a stream too.
-What a stage learns, ranges, codes or lifts, is a table. It is saved as Parquet inside the pipeline's folder and is
-never collected, which MLlib's own scaler and indexer could not offer for a large catalogue.
+What a stage learns, ranges, codes, lifts or vectors, is a table. It is saved in buckets by its key inside the
+pipeline's folder and is never collected, which MLlib's own scaler and indexer could not offer for a large catalogue.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,14 +16,18 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast import features
+from shelfcast import features, keys
 from shelfcast.functions.calendar import date_features
 from shelfcast.functions.vectors import sparse_vector
 from shelfcast.models.lifts import with_lifts
 from shelfcast.operators import scaling, vocabulary
+from shelfcast.operators.joins import narrowed
 from shelfcast.sources import files
+from shelfcast.sources.buckets import BucketedTable
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import conform
 
 SCALED_SIGNALS = tuple(
     name
@@ -37,13 +41,16 @@ class _StageWriter(DefaultParamsWriter):
     """Writes MLlib's own layout. Its default writer would start a job, with Python workers, for one line of text."""
 
     def saveImpl(self, path: str) -> None:
-        if isinstance(self.instance, _TableStage):
-            self.instance.table.write.parquet(f"{path}/table")
-        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
-        files.write_bytes(self.sparkSession, f"{path}/metadata/part-00000", metadata.encode())
+        spark, stage = self.sparkSession, self.instance
+        if isinstance(stage, TableStage):
+            BucketedTable(spark, f"{path}/table", stage.table.schema, stage.key).write(stage.table)
+            files.write_json(spark, f"{path}/schema.json", stage.table.schema.jsonValue())
+        files.write_bytes(spark, f"{path}/metadata/part-00000", self._get_metadata_to_save(stage, spark).encode())
 
 
-class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """A step on some columns that can be saved and loaded as part of a pipeline."""
+
     def __init__(self, columns: Sequence[str] = ()):
         super().__init__()
         self._set(inputCols=list(columns))
@@ -53,23 +60,42 @@ class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class _TableReader(DefaultParamsReader):
-    def load(self, path: str) -> _TableStage:
-        stage = super().load(path)
-        stage.table = self.sparkSession.read.parquet(f"{path}/table")
+    def load(self, path: str) -> TableStage:
+        spark, stage = self.sparkSession, super().load(path)
+        schema = StructType.fromJson(files.read_json(spark, f"{path}/schema.json"))
+        stage.stored = BucketedTable(spark, f"{path}/table", schema, stage.key)
+        stage.table = stage.stored.read()
         return stage
 
 
-class _TableStage(_Stage):
+class TableStage(Stage):
+    """A stage that looks rows up in a ``table`` by ``key``. Once it is loaded, it knows where that is ``stored``."""
+
+    key = ("column_name", "value")
+
     def __init__(self, columns: Sequence[str] = (), table: DataFrame | None = None):
         super().__init__(columns)
         self.table = table
+        self.stored: BucketedTable | None = None
 
     @classmethod
     def read(cls) -> _TableReader:
         return _TableReader(cls)
 
+    def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The keys that rows look up, and the most that one row has."""
+        return vocabulary.category_values(rows, self.getInputCols()), len(self.getInputCols())
+
+    def narrowed_to(self, rows: DataFrame, row_count: int) -> TableStage:
+        """The stage with only the entries that so many ``rows`` need. A loaded one opens only their buckets."""
+        wanted, per_row = self._keys_of(rows)
+        wanted, stage = conform(wanted, self.table.select(*self.key).schema), self.copy()
+        entries = self.stored.buckets_of(wanted) if self.stored else self.table
+        stage.table = narrowed(entries, wanted, self.key, row_count * per_row)
+        return stage
+
 
-class SeriesScaler(_Stage, Estimator):
+class SeriesScaler(Stage, Estimator):
     """Learns the range of some columns for each shop and product."""
 
     def _fit(self, rows: DataFrame) -> SeriesScalerModel:
@@ -77,16 +103,21 @@ class SeriesScaler(_Stage, Estimator):
         return SeriesScalerModel(columns, materialize(scaling.fit_ranges(rows, columns), "ranges"))
 
 
-class SeriesScalerModel(_TableStage, Model):
+class SeriesScalerModel(TableStage, Model):
     """Replaces each column by its place in its range, held within 0 and 1. Without a range, that is the middle."""
 
+    key = keys.PAIR
+
+    def _keys_of(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        return rows, 1
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         columns = self.getInputCols()
         places = {name: F.expr(f"least(greatest(coalesce({scaling.scaled(name)}, 0.5D), 0D), 1D)") for name in columns}
         return scaling.with_ranges(rows, self.table, columns).withColumns(places).select(*rows.columns)
 
 
-class CategoryCoder(_Stage, Estimator):
+class CategoryCoder(Stage, Estimator):
     """Learns the vocabularies of some columns."""
 
     def _fit(self, rows: DataFrame) -> CategoryCoderModel:
@@ -94,7 +125,7 @@ class CategoryCoder(_Stage, Estimator):
         return CategoryCoderModel.of(materialize(vocabulary.build_vocabularies(rows, columns), "codes"), columns)
 
 
-class CategoryCoderModel(_TableStage, Model):
+class CategoryCoderModel(TableStage, Model):
     """Adds ``X_code`` for each column X. A null or unseen value gets the code after the last real one.
 
     The columns are marked as nominal, with their number of codes, as MLlib's own indexer marks them.
@@ -119,7 +150,7 @@ class CategoryCoderModel(_TableStage, Model):
         return vocabulary.with_entries(rows, self.table, self.getInputCols(), "code").select(*rows.columns, *codes)
 
 
-class NumberAssembler(_Stage, Transformer):
+class NumberAssembler(Stage, Transformer):
     """Adds the array ``numbers``: the inverse hyperbolic sine of some columns or date features, with 0 for a null.
 
     That keeps the order of the values, leaves small ones nearly as they are, and is a logarithm for large ones.
@@ -131,14 +162,32 @@ class NumberAssembler(_Stage, Transformer):
         return rows.withColumns(date_features()).select(*rows.columns, numbers.alias("numbers"))
 
 
-class CategoryLiftModel(_TableStage, Model):
+class CategoryLiftModel(TableStage, Model):
     """Appends to ``numbers`` the lift of the row's value in each of some categories, from ``final_lifts``."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return with_lifts(rows, self.table, self.getInputCols())
 
 
-class DenseAssembler(_Stage, Transformer):
+class CategoryEmbeddingModel(TableStage, Model):
+    """Adds ``X_embedding`` for each column X: its value's vector, which is all zeros if that is null or unseen."""
+
+    widths = Param(Params._dummy(), "widths", "the length of each column's vectors", TypeConverters.toListInt)
+
+    @classmethod
+    def of(cls, embeddings: DataFrame, widths: Mapping[str, int]) -> CategoryEmbeddingModel:
+        """The stage for vectors that are already trained."""
+        return cls(list(widths), embeddings)._set(widths=list(widths.values()))
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        vectors = {
+            f"{name}_embedding": F.expr(f"coalesce({name}_embedding, array_repeat(0D, {width}))")
+            for name, width in zip(self.getInputCols(), self.getOrDefault(self.widths))
+        }
+        return vocabulary.with_entries(rows, self.table, self.getInputCols(), "embedding").withColumns(vectors)
+
+
+class DenseAssembler(Stage, Transformer):
     """Adds the ML vector ``features``: the ``numbers``, then the code of each of some categories as one more."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
@@ -146,7 +195,7 @@ class DenseAssembler(_Stage, Transformer):
         return rows.withColumn("features", array_to_vector(F.concat("numbers", codes)))
 
 
-class OneHotAssembler(_Stage, Transformer):
+class OneHotAssembler(Stage, Transformer):
     """Adds the sparse ML vector ``features``: a slot for each code of some categories, then the ``numbers``.
 
     A category's slots follow those of the one before, and its last is for unseen values. No slot is shared or named,
@@ -163,7 +212,7 @@ class OneHotAssembler(_Stage, Transformer):
         return rows.withColumn("features", sparse_vector(f"{first} + size(numbers)", slots, values))
 
 
-class ChanceOfOne(_Stage, Transformer):
+class ChanceOfOne(Stage, Transformer):
     """Adds ``X_predicted`` for the label X: the ``probability`` that the classifier before it gives to 1."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:

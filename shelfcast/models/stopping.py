@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ValidationError
+from shelfcast.models.scorer import TrainingSummary
 from shelfcast.models.specs import ModelSpec
 
 M = TypeVar("M")
@@ -64,12 +65,12 @@ def with_validation(training: DataFrame, validation: DataFrame | None) -> DataFr
     return rows if validation is None else rows.unionByName(validation.withColumn("validates", F.lit(True)))
 
 
-def target_means(spec: ModelSpec, examples: DataFrame) -> tuple[int, dict[str, float]]:
+def target_means(spec: ModelSpec, examples: DataFrame) -> TrainingSummary:
     """How many examples do not validate, and their mean of each target. It is an error if there are none."""
     row_count, *means = examples.where("NOT validates").agg(F.count("*"), *map(F.avg, spec.targets)).first()
     if not row_count:
         raise ValidationError(f"model '{spec.name}' has no rows to learn from")
-    return row_count, dict(zip(spec.targets, means))
+    return TrainingSummary(row_count, dict(zip(spec.targets, means)))
 
 
 def mean_losses_by_side(spec: ModelSpec, scored: DataFrame) -> tuple[float, float | None]:

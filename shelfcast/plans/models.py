@@ -19,7 +19,7 @@ from shelfcast.jobs.retraining import Retraining, retrain_on_drift
 from shelfcast.models import evaluation
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.horizon import forecast_ahead
-from shelfcast.models.importance import permutation_importance
+from shelfcast.models.importance import SIGNALS, permutation_importance
 from shelfcast.models.inputs import Encoder, model_rows
 from shelfcast.models.predictor import Predictor, train_predictors
 from shelfcast.models.specs import (
@@ -269,6 +269,25 @@ def drift_retrain_run(spark: SparkSession, data_dir: str, plan: Retraining = _AU
     return retrain_on_drift(warehouse, plan)
 
 
+def network_retrain_run(spark: SparkSession, data_dir: str, plan: Retraining = _AUTUMN_RETRAINING) -> DataFrame:
+    """How the spring networks do in December, next to themselves trained on in autumn, and which ones serve."""
+    warehouse = upstream.with_prepared_panel(RawTables(spark, data_dir))
+    jobs.train_demand_models(warehouse, jobs.read_model_rows(warehouse, _SPLIT.span()), specs=NETWORK_MODELS)
+    return retrain_on_drift(warehouse, plan, NETWORK_MODELS)
+
+
+def signal_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each kind of will-it-sell model does on the test month when a whole signal is permuted.
+
+    A signal, such as the weather or the search interest, is worth collecting if some kind of model relies on it.
+    """
+    rows, specs = _model_rows(spark, data_dir), (WILL_IT_SELL, BOOSTED_MODELS[0], NETWORK_MODELS[0])
+    trained = jobs.train_models(specs, _SPLIT.training_rows(rows), _SPLIT.validation_rows(rows))
+    measure = partial(permutation_importance, rows=_SPLIT.holdout_rows(rows), groups=SIGNALS)
+    measured = _stacked(run_together(spark, (partial(measure, model) for model in trained)))
+    return measured.withColumnRenamed("input_name", "signal")
+
+
 def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much worse each stored demand model does on the test month when one of its 48 inputs is permuted."""
     rows = _model_rows(spark, data_dir)

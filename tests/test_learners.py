@@ -139,7 +139,7 @@ def test_trained_vectors_tell_opposite_products_apart_however_the_rows_are_split
 
     # The exported vectors are all that the model knows of a product: with 0's, an unseen one is scored as 0 is.
     renamed = F.expr("if(column_name = 'goods_code_1c' AND value = '0', 'new', value)")
-    lent = replace(stored, embeddings=stored.embeddings.withColumn("value", renamed))
+    lent = stored.with_embeddings(stored.embeddings.withColumn("value", renamed))
     own = april.where("product = 0")
     new = own.withColumn("goods_code_1c", F.lit("new"))
     as_known, as_lent, as_unseen = (
@@ -251,6 +251,6 @@ def test_runs_are_scored_as_if_laid_out_but_in_one_window_and_without_lists(spar
     scored = score_runs(model, steps)
     scored.explain()
     steps_of_plan = re.findall("Window |Exchange|ArrowEvalPython|collect_list", capsys.readouterr().out)
-    assert steps_of_plan == ["Window ", "Exchange", "ArrowEvalPython"]
+    assert steps_of_plan == ["Window ", "Exchange"]
     assert_same_rows(scored, model.predict(sequence_samples(steps, 4)).drop("inputs"))
     assert scored.count() == 1 + 22 and score_runs(model, steps.limit(0)).isEmpty()
