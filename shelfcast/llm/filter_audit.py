@@ -108,6 +108,28 @@ def audit_edges(failures: DataFrame, names: Sequence[str]) -> DataFrame:
     return figures.withColumns({"filter": F.lit(list(names))[F.col("number")], "shapley": shapley}).drop("number")
 
 
+def filter_overlaps(edges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """From ``audit_edges``, per ``part``, ``filter`` and ``other`` filter: how much of its work the other does too.
+
+    ``fail_both`` counts the documents that fail both. ``interaction`` is how many more the filter removes ahead of the
+    other than behind it, in the mean over those orders; it is smaller where a third filter fails the same documents.
+    The filter ``is_covered`` if it fails nothing that the other passes, so that it can be left out. A single filter
+    and no rows give no rows.
+    """
+    pairs = edges.select("*", F.posexplode(F.lit(list(names))).alias("number", "other")).where("filter <> other")
+    behind = "bit_get(before, number) = 1"
+
+    def mean_removed(condition: str) -> str:
+        return f"sum(orders * removed) FILTER (WHERE {condition}) / sum(orders) FILTER (WHERE {condition})"
+
+    right_behind = "FILTER (WHERE before = shiftleft(1, number))"
+    return pairs.groupBy("part", "filter", "other").agg(
+        F.expr(f"max(redundant) {right_behind} AS fail_both"),
+        F.expr(f"{mean_removed(f'NOT {behind}')} - {mean_removed(behind)} AS interaction"),
+        F.expr(f"max(removed) {right_behind} = 0 AS is_covered"),
+    )
+
+
 def audit_filters(
     documents: DataFrame,
     labels: DataFrame | None = None,
