@@ -27,9 +27,9 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfcast.llm.pair_runs import ID_BITS, RUN_COLUMNS, pair_counts, spill_runs, sum_pair_counts
 from shelfcast.llm.piece_models import without_added_space
-from shelfcast.llm.strings import SPACE, Strings, offsets_of, ranges
+from shelfcast.llm.strings import SPACE, Strings, lists_by_owner, offsets_of, ranges
 from shelfcast.llm.tokens import WordMemory, WordwiseEncoder, tokenizer_file
-from shelfcast.llm.workers import CHUNK_BYTES, in_chunks, utf8
+from shelfcast.llm.workers import CHUNK_BYTES, in_chunks, struct_array, utf8
 from shelfcast.shipping import ship_package
 from shelfcast.sources.scratch import materialize
 
@@ -37,6 +37,7 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 # A row of the spill describes either a document or a run.
 _SPILL = f"block long, slot int, doc_id long, {' long, '.join(_SIZES)} long, groups string, {RUN_COLUMNS}"
+_LINKED = "doc_id long, a_ids array<int>, b_ids array<int>, links array<struct<a int, b int, start int, end int>>"
 
 
 @dataclass(frozen=True)
@@ -126,16 +127,41 @@ class _Aligner:
         labels = np.concatenate([3 * a.ids + a_closes, 3 * b.ids + 2 * b_closes])
         return self._labels.take(labels[np.argsort(halves, kind="stable")]).joined(offsets_of(a.counts + b.counts))
 
-    def align(self, texts: Strings, radix_bits: int) -> tuple[dict, list[dict]]:
-        """The columns that describe each text of a block, and the block's runs."""
+    def _aligned_words(self, texts: Strings) -> tuple[_Tokens, _Tokens, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens and lengths of the distinct words, and their numbers in the texts, with each text's first.
+
+        A text has no words unless both tokenizers spell all of them exactly.
+        """
         words, bounds = _words_after_a_space(texts)
         distinct, numbers = words.distinct()
         a, b, is_exact = self._tokenize(distinct)
         is_aligned = np.diff(offsets_of(~is_exact[numbers])[bounds]) == 0
         numbers, bounds = numbers[np.repeat(is_aligned, np.diff(bounds))], offsets_of(np.diff(bounds) * is_aligned)
+        return a, b, distinct.lengths * is_exact, numbers, bounds
+
+    def link(self, texts: Strings) -> dict[str, pa.Array]:
+        """Each text's ids on both sides, and its links."""
+        *sides, lengths, numbers, bounds = self._aligned_words(texts)
+        columns, ends, firsts = {}, {}, {}
+        for name, tokens, encoder in zip("ab", sides, self._encoders):
+            counts = tokens.counts[numbers]
+            ids = tokens.ids[ranges(offsets_of(tokens.counts)[numbers], counts)]
+            ends[name], firsts[name] = np.cumsum(encoder.tokens.lengths[ids]), offsets_of(counts)[bounds]
+            columns[f"{name}_ids"] = pa.ListArray.from_arrays(firsts[name].astype(np.int32), ids.astype(np.int32))
+        cuts, text_starts = np.append(0, np.union1d(*ends.values())), offsets_of(lengths[numbers])[bounds]
+        owners = np.searchsorted(text_starts, cuts[:-1], "right") - 1
+        fields = {name: np.searchsorted(ends[name], cuts[1:]) - firsts[name][owners] for name in "ab"}
+        after_space = text_starts[owners] + 1
+        fields |= {"start": np.maximum(cuts[:-1] - after_space, 0), "end": cuts[1:] - after_space}
+        links = struct_array(**{name: values.astype(np.int32) for name, values in fields.items()})
+        return columns | {"links": lists_by_owner(links, owners, len(texts))}
+
+    def align(self, texts: Strings, radix_bits: int) -> tuple[dict, list[dict]]:
+        """The columns that describe each text of a block, and the block's runs."""
+        a, b, lengths, numbers, bounds = self._aligned_words(texts)
 
         # Between two neighbouring token ends of either side lies exactly one token of each: one link.
-        word_offsets = offsets_of(distinct.lengths * is_exact)
+        word_offsets = offsets_of(lengths)
         ends_a, ends_b = np.zeros((2, word_offsets[-1] + 1), bool)
         ends_a[a.ends] = ends_b[b.ends] = True
         link_ends, is_cut = np.flatnonzero(ends_a | ends_b), ends_a & ends_b
@@ -239,3 +265,22 @@ def count_linked_pairs(
     """
     runs = materialize(_runs(_spill(documents, pair, block_bytes, radix_bits)), "alignment-runs")
     return pair_counts(runs, fan_in)
+
+
+def link_tokens(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
+    """The links themselves, along which a label or a loss of each token can be carried to the other side.
+
+    Returns one row per input row: ``doc_id``, ``a_ids``, ``b_ids`` and the ``links`` in the order of the text. A link
+    has the places ``a`` and ``b`` of its two tokens, from 0, and the bytes of the text that they share, from ``start``
+    up to ``end``. The space that is put in front is not among those. Odd texts, repeated rows and other columns are
+    treated as by ``align_tokenizers``, with empty lists for no tokens. Nothing is shuffled.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(pair)
+
+    def link(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_chunks(partition, "text", CHUNK_BYTES // 2):
+            yield pa.record_batch({"doc_id": rows["doc_id"], **_aligner(shared.value).link(Strings.of(rows["text"]))})
+
+    return documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(link, _LINKED)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from functools import cache
 from hashlib import sha256
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from shelfcast.llm import pair_runs
 from shelfcast.llm.pair_runs import ID_BITS, RUN_COLUMNS, merge_runs, pair_counts, spill_runs, unpack
 from shelfcast.llm.piece_models import bpe_model
 from shelfcast.llm.queries import tokenizer_alignments
-from shelfcast.llm.token_alignment import TokenizerPair, align_tokenizers, count_linked_pairs
+from shelfcast.llm.token_alignment import TokenizerPair, align_tokenizers, count_linked_pairs, link_tokens
 from shelfcast.llm.tokens import from_letters, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
@@ -27,8 +28,8 @@ def libraries():
     return byte_level, SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
 
 
-def aligned(text):
-    """A text's groups and its links."""
+def tokenized(text):
+    """A text's ids on both sides, and for each byte, the places of the two tokens that hold it."""
     byte_level, pieces = libraries()
 
     def piece_bytes(number):
@@ -38,8 +39,14 @@ def aligned(text):
     a, b = byte_level.encode(" " + text, add_special_tokens=False).ids, pieces.encode(text)
     spelled = [from_letters(byte_level.id_to_token(number)) for number in a], list(map(piece_bytes, b))
     if any(b"".join(side) != f" {text}".encode() for side in spelled):
-        return [], []
-    overlaps = sorted(set(zip(*([n for n, token in enumerate(side) for _ in token] for side in spelled))))
+        return [], [], []
+    return a, b, list(zip(*([n for n, token in enumerate(side) for _ in token] for side in spelled)))
+
+
+def aligned(text):
+    """A text's groups and its links."""
+    a, b, holders = tokenized(text)
+    overlaps = sorted(set(holders))
     groups = []
     for (last_i, last_j), (i, j) in zip([(-1, -1), *overlaps], overlaps):
         if i > last_i and j > last_j:
@@ -119,6 +126,21 @@ def test_the_pair_table_of_a_run_of_several_frames(spark):
     assert bag(pair_counts(runs, fan_in=4)) == bag((n // 2, n, 3, True) for n in range(40_000))
 
 
+def test_links_name_the_two_tokens_that_hold_each_byte(spark):
+    def linked(doc_id, text):
+        a, b, holders = tokenized(text or "")
+        links, end = [], -1
+        for places, shared in groupby(holders):
+            start, end = max(end, 0), end + len(list(shared))
+            links.append((*places, start, end))
+        return doc_id, a, b, links
+
+    pair = TokenizerPair.from_files()
+    for rows in ([*ODD_ROWS, (10, "a mark▁inside"), (11, "2024 文🙂\n\n  x")], [(1, None), (2, "▁")], []):
+        found = link_tokens(documents(spark, rows), pair).collect()
+        assert bag((*row[:3], list(map(tuple, row.links))) for row in found) == bag(linked(*row) for row in rows)
+
+
 def test_no_rows_and_no_tokens(spark):
     pair = TokenizerPair.from_files()
     assert align_tokenizers(documents(spark, []), pair).count() == 0
