@@ -106,14 +106,25 @@ class Codec:
         ids, offsets = self._memory.encode(cut_into_words(texts) if self._splits_at_words else texts, texts.offsets)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The bytes that each list of ids stands for."""
+    def _pieces(self, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The piece of each id of all lists in a row, and the offsets of the lists in them."""
         ids = pc.list_flatten(lists)
         pieces = pc.index_in(ids, pa.array(self._ranks, ids.type))
         if pieces.null_count:
             raise ValueError(f"the vocabulary has no id {ids.filter(pieces.is_null())[0]}")
-        bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return self._tokens.take(pieces.to_numpy()).joined(bounds).to_arrow().cast(pa.binary())
+        return pieces.to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        pieces, bounds = self._pieces(lists)
+        return self._tokens.take(pieces).joined(bounds).to_arrow().cast(pa.binary())
+
+    def ends(self, lists: pa.Array) -> pa.Array:
+        """For each list of ids, the offset in its bytes at which each token ends."""
+        pieces, bounds = self._pieces(lists)
+        offsets = offsets_of(self._tokens.lengths[pieces])
+        ends = offsets[1:] - np.repeat(offsets[bounds[:-1]], np.diff(bounds))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ends.astype(np.int32))
 
 
 @lru_cache(maxsize=1)
@@ -122,12 +133,17 @@ def _codec(bpe: ByteBpe) -> Codec:
     return Codec(bpe)
 
 
-def encode_documents(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
+def encode_documents(documents: DataFrame, bpe: ByteBpe, *, ends: bool = False, decoded: bool = False) -> DataFrame:
     """One row per input row, whatever its id: ``doc_id`` and the ``ids`` of its whole text, however long.
 
     No special token is made, so their strings are ordinary text. A null or empty text has no ids, broken UTF-8
     counts as U+FFFD, and what the pattern does not match is left out. Repeated rows get the same answer, other
     columns are ignored whatever their names, and no rows give no rows.
+
+    Args:
+        ends: Adds ``ends``, the offset in the decoded bytes at which each token ends, to turn byte spans into tokens.
+        decoded: Adds what ``decode_documents`` makes of the ids, to prove that nothing was lost. That happens in the
+            same Python worker, so a task holds one vocabulary instead of two.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -135,11 +151,17 @@ def encode_documents(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
 
     def encode(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_chunks(partition, "text"):
-            ids = _codec(shared.value).encode(Strings.of(rows["text"]))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+            codec = _codec(shared.value)
+            columns = {"doc_id": rows["doc_id"], "ids": codec.encode(Strings.of(rows["text"]))}
+            if ends:
+                columns["ends"] = codec.ends(columns["ids"])
+            if decoded:
+                columns["decoded"] = codec.decode(columns["ids"])
+            yield pa.record_batch(columns)
 
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    added = (", ends array<int>" if ends else "") + (", decoded binary" if decoded else "")
+    return texts.mapInArrow(encode, f"doc_id long, ids array<int>{added}")
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:

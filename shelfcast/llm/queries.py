@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from shelfcast.llm.byte_bpe import ByteBpe, encode_documents
 from shelfcast.llm.decontamination import find_benchmark_overlap
 from shelfcast.llm.exact_dedup import group_exact_copies
 from shelfcast.llm.filter_audit import audit_filters
@@ -105,8 +105,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens in the multilingual vocabulary, with digests of the ids and of their bytes."""
-    bpe = ByteBpe.from_file()
-    return decode_documents(encode_documents(read_table(spark, data_dir, "documents"), bpe), bpe).select(
+    return encode_documents(read_table(spark, data_dir, "documents"), ByteBpe.from_file(), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

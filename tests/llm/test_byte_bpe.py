@@ -2,6 +2,7 @@
 
 import base64
 from hashlib import sha256
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -25,9 +26,14 @@ def rank_encoder(ranks, pattern=SPLIT_PATTERN):
 
 
 @pytest.fixture(scope="module")
-def expected_ids():
+def ranks():
     lines = Path(tokenizer_file("byte_bpe_multi_50k.tiktoken")).read_bytes().splitlines()
-    return rank_encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@pytest.fixture(scope="module")
+def expected_ids(ranks):
+    return rank_encoder(ranks)
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +89,20 @@ def test_odd_rows_and_no_rows(spark, bpe, expected_ids):
     assert decode_documents(encode_documents(documents(spark, []), bpe), bpe).count() == 0
 
 
+def test_one_worker_gives_the_ids_their_ends_and_their_bytes(spark, bpe, ranks, expected_ids, capsys):
+    def described(doc_id, text):
+        ids = expected_ids(text)
+        return doc_id, ids, list(accumulate(map(lengths.get, ids))), text.encode()
+
+    lengths = {rank: len(token) for token, rank in ranks.items()}
+    found = encode_documents(documents(spark, ODD_ROWS), bpe, ends=True, decoded=True)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert bag(found) == bag(described(doc_id, text or "") for doc_id, text in ODD_ROWS)
+    assert bag(encode_documents(documents(spark, [(1, None)]), bpe, ends=True)) == [(1, [], [])]
+    assert encode_documents(documents(spark, []), bpe, decoded=True).count() == 0
+
+
 def test_decoding_gives_bytes_and_refuses_unknown_ids(spark):
     bpe, columns = ByteBpe.from_ranks(SINGLE_BYTES), "doc_id long, ids array<int>"
     found = decode_documents(documents(spark, [(1, [0x61, 0xC3]), (2, None), (3, [])], columns), bpe)
