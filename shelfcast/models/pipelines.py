@@ -18,6 +18,7 @@ from shelfcast.models.stages import (
     CategoryLiftModel,
     NumberAssembler,
     SeriesScaler,
+    SeriesScalerModel,
     TableStage,
 )
 from shelfcast.session import run_together
@@ -42,6 +43,10 @@ class PipelineScorer(Scorer):
     pipeline: PipelineModel
     trained_on: TrainingSummary
 
+    @property
+    def ranges(self) -> DataFrame:
+        return next(stage.table for stage in self.pipeline.stages if isinstance(stage, SeriesScalerModel))
+
     def score(self, rows: DataFrame) -> DataFrame:
         # Stages replace some columns, so each row also travels as it was given.
         return self.pipeline.transform(rows.withColumn("given", F.struct("*"))).select("given.*", *self.spec.predicted)

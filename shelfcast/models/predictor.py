@@ -43,6 +43,10 @@ class Predictor(Scorer):
     def trained_on(self) -> TrainingSummary:
         return TrainingSummary(self.model.training_rows, dict(zip(self.spec.targets, self.model.target_means)))
 
+    @property
+    def ranges(self) -> DataFrame:
+        return self.encoder.ranges
+
     def score(self, rows: DataFrame) -> DataFrame:
         return self._scored(rows, F.lit(True))
 

@@ -40,6 +40,11 @@ class Scorer(ABC):
     spec: ModelSpec
     trained_on: TrainingSummary
 
+    @property
+    @abstractmethod
+    def ranges(self) -> DataFrame:
+        """The ranges by which it scales, with a row for each shop and product that it knows."""
+
     @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``<target>_predicted`` for each target, in units, whether or not a row meets the model's condition."""

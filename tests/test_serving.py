@@ -17,6 +17,7 @@ from shelfcast.errors import ValidationError
 from shelfcast.functions.vectors import with_product
 from shelfcast.jobs import models as jobs
 from shelfcast.jobs.retraining import Retraining, retrain_on_drift
+from shelfcast.jobs.scoring import forecast_months
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.importance import SIGNALS, permutation_importance
 from shelfcast.models.layers import NetworkSettings
@@ -132,6 +133,14 @@ def test_a_stream_of_trees_and_a_network_gives_the_batch_scores_in_a_store_of_it
     assert scoring.live_scores(store, specs).path != scoring.live_scores(store).path
 
 
+def test_the_monthly_forecast_takes_whatever_kinds_serve_under_its_names(served, warehouse):
+    for kind, name in (("trees", "is_sell"), ("count_network", "count")):
+        jobs.store_model(warehouse, replace(served.trained[kind], spec=replace(SPECS[kind], name=name)))
+    forecast_months(warehouse, served.rows.withColumn("shop", F.expr("if(shop = 3 AND goods_code = '7', 9, shop)")))
+    assert warehouse.predictions.read().dropna().count() == 80 * 30
+    assert values(warehouse.report("unknown_series"), *keys.PAIR, "row_count") == [(9, "7", 30)]
+
+
 def test_a_network_goes_on_from_each_values_own_vector_although_the_codes_have_moved(served):
     def product_vectors(network):
         return dict(network.embeddings.where("column_name = 'goods_code_1c'").select("value", "embedding").collect())
