@@ -6,6 +6,7 @@ from pathlib import Path
 from time import monotonic, sleep
 
 from shelfcast.operators.joins import join_daily
+from shelfcast.operators.outlook import with_planned_promotions
 from shelfcast.operators.prices import repair_prices
 from shelfcast.plans import upstream
 from shelfcast.session import changed_settings, run_together
@@ -41,6 +42,17 @@ def test_the_prepared_panel_is_shuffled_before_it_is_wide(spark, chain_dir, caps
         assert [shuffles_of(name, prepared, capsys) for name in ("price_level", "sell_ratio")] == [1, 0]
 
 
+def test_planned_promotions_are_joined_without_tearing_a_series_into_days(spark, capsys):
+    rows = spark.range(40).selectExpr("date_from_unix_date(int(id)) AS oper_day", "id DIV 40 AS shop", "id")
+    rows = rows.selectExpr("*", "string(shop) AS goods_code_1c", "string(id) AS action_type")
+    with changed_settings(spark, NOTHING_IS_SMALL):
+        planned = with_planned_promotions(rows, rows.where("id = 33").drop("id"))
+        planned.explain()
+        assert not re.search(r"SortMergeJoin \[[^\]]*(?<!\()oper_day", capsys.readouterr().out)
+        found = dict(planned.select("id", "action_type").collect())
+    assert found == dict.fromkeys(range(40), "") | {33: "33"}
+
+
 def test_writes_give_back_their_shuffle_files_and_leave_the_session_as_it_was(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
 
