@@ -2,8 +2,12 @@
 
 import pytest
 
+from shelfcast.features import CATEGORICAL_INPUTS
+from shelfcast.models.inputs import Encoder
 from shelfcast.models.stages import CategoryCoderModel
 from shelfcast.operators import joins
+from shelfcast.sources import schemas
+from shelfcast.sources.tables import empty_table
 
 
 @pytest.fixture(autouse=True)
@@ -22,3 +26,12 @@ def test_a_stage_looks_up_a_large_batch_without_sifting_its_table_first(spark, c
     coded = CategoryCoderModel.of(codes, ["shop"]).narrowed_to(rows, 15).transform(rows)
     assert not has_semi_join(coded, capsys)
     assert sorted(coded.collect()) == [(shop, shop) for shop in range(15)]
+
+
+def test_an_encoder_is_sifted_only_for_a_small_batch(spark, tmp_path, capsys):
+    ranges, vectors = (empty_table(spark, columns) for columns in (schemas.RANGES, schemas.CATEGORY_VECTORS))
+    Encoder(ranges, vectors, "fit").save(str(tmp_path))
+    for row_count, sifted in ((1, True), (15, False)):
+        rows = spark.range(row_count).selectExpr(*(f"id AS {name}" for name in CATEGORICAL_INPUTS))
+        encoder = Encoder.load(spark, str(tmp_path)).narrowed_to(rows)
+        assert [has_semi_join(table, capsys) for table in (encoder.ranges, encoder.vectors)] == [sifted] * 2
