@@ -13,7 +13,7 @@ from shelfcast import keys
 from shelfcast.defaults import SALES_PERIOD
 from shelfcast.functions.text import base_code
 from shelfcast.operators import sales
-from shelfcast.operators.joins import narrowed
+from shelfcast.operators.joins import narrowed, worth_narrowing
 from shelfcast.periods import Period
 from shelfcast.session import run_together
 from shelfcast.sources import schemas
@@ -47,11 +47,13 @@ def resolve_batch(
 ) -> DataFrame:
     """A batch's sold lines with their day, shop, product and promotion; ``promotions`` are keyed by line.
 
-    Each static table is cut down to the batch's keys in its scan, so only what the batch needs is shuffled.
+    Each static table is cut down to a small batch's keys in its scan, so only what the batch needs is shuffled.
     """
     row_count, codes = positions.count(), positions.select(base_code().alias("goods_code"))
-    receipts, promotions = (narrowed(table, positions, ["uid_purchase"], row_count) for table in (receipts, promotions))
-    goods = narrowed(goods, codes, ["goods_code"], row_count)
+    if worth_narrowing(row_count):
+        receipts = narrowed(receipts, positions, ["uid_purchase"], row_count)
+        promotions = narrowed(promotions, positions, ["uid_purchase"], row_count)
+        goods = narrowed(goods, codes, ["goods_code"], row_count)
     lines = sales.resolve_lines(sales.unpacked_lines(positions, period), receipts, goods)
     return lines.join(promotions, list(sales.LINE), "left")
 

@@ -6,8 +6,10 @@ from shelfcast.features import CATEGORICAL_INPUTS
 from shelfcast.models.inputs import Encoder
 from shelfcast.models.stages import CategoryCoderModel
 from shelfcast.operators import joins
+from shelfcast.periods import ALL_TIME
 from shelfcast.sources import schemas
 from shelfcast.sources.tables import empty_table
+from shelfcast.streaming.sales import resolve_batch
 
 
 @pytest.fixture(autouse=True)
@@ -35,3 +37,17 @@ def test_an_encoder_is_sifted_only_for_a_small_batch(spark, tmp_path, capsys):
         rows = spark.range(row_count).selectExpr(*(f"id AS {name}" for name in CATEGORICAL_INPUTS))
         encoder = Encoder.load(spark, str(tmp_path)).narrowed_to(rows)
         assert [has_semi_join(table, capsys) for table in (encoder.ranges, encoder.vectors)] == [sifted] * 2
+
+
+def test_a_large_batch_of_lines_is_resolved_without_sifting_the_till_tables_first(spark, capsys):
+    numbers, line = spark.range(15), ("string(id) AS uid_purchase", "1 AS position_order")
+    figures = ("1 AS quantity", "id AS amount", "0 AS discount_value", "DATE'2024-01-01' AS date_commit")
+    resolved = resolve_batch(
+        numbers.selectExpr(*line, "string(id) AS goods_code", *figures),
+        numbers.selectExpr(line[0], "DATE'2024-01-01' AS oper_day", "1 AS shop"),
+        numbers.selectExpr(*line, "'A' AS action_type"),
+        numbers.selectExpr("string(id) AS goods_code", "'P' AS goods_code_1c"),
+        ALL_TIME,
+    )
+    assert not has_semi_join(resolved, capsys)
+    assert sorted(resolved.select("amount", "action_type").collect()) == [(amount, "A") for amount in range(15)]
