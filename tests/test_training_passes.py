@@ -36,3 +36,25 @@ def test_the_method_limit_is_lent_only_to_a_session_without_its_own(spark):
                 pass
             assert spark.conf.get(name) == "8000"
         assert spark.conf.get(name, None) is None
+
+
+def test_models_trained_together_share_one_compressed_cache(spark, monkeypatch):
+    rows = spark.range(0, 4000, numPartitions=1).selectExpr(
+        "array(float(sin(id % 9)), float(cos(id % 7))) AS inputs",
+        "int(sin(id % 9) + cos(id % 5) > 0) AS y",
+        "if(y = 1, 1 + id % 3, NULL) AS units",
+        "id % 10 = 0 AS validates",
+    )
+    specs = [
+        ModelSpec("whether", ("y",), "", "binomial", max_rounds=2),
+        ModelSpec("how_much", ("units",), "y = 1", "poisson", max_rounds=2),
+    ]
+    alone = [training.train(spec, rows.where("NOT validates"), rows.where("validates")) for spec in specs]
+    packed = training._blocks(specs, rows, [rows.validates] * 2).collect()
+    assert sum(len(block.cells) for block in packed) < 4000
+    blocks = Mock(wraps=training._blocks)
+    monkeypatch.setattr(training, "_blocks", blocks)
+    for shared, own in zip(training.train_together(specs, rows, rows.validates), alone, strict=True):
+        assert (shared.training_rows, shared.model.spec) == (own.training_rows, own.model.spec)
+        assert shared.model.weights[0] == pytest.approx(own.model.weights[0], abs=1e-6)
+    assert blocks.call_count == 1

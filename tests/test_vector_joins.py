@@ -25,3 +25,19 @@ def test_six_daily_vectors_reach_a_row_in_three_shuffles_even_beside_nulls(spark
     for row in found:
         day = row.oper_day if row.oper_day in days else FINAL
         assert all(row[f"{name}_vector"] == known.get((name, row[name], day)) for name in CATEGORICAL_INPUTS)
+
+
+def test_few_shop_and_promotion_vectors_never_travel_with_the_rows(spark, capsys, monkeypatch):
+    day = date(2024, 3, 1)
+    named = f"explode(array{CATEGORICAL_INPUTS}) AS column_name"
+    vectors = spark.range(3).selectExpr(named, "string(id) AS value", f"DATE'{day}' AS known_on")
+    vectors = vectors.selectExpr("*", "array(double(hash(column_name, value))) AS vector")
+    values = (f"string(nullif(pmod(hash(id, '{name}'), 5), 4)) AS {name}" for name in CATEGORICAL_INPUTS)
+    rows = spark.range(100).selectExpr("id AS price", f"DATE'{day}' AS oper_day", *values)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        joined = with_vectors(rows, vectors, day)
+        assert [shuffles_of(name, joined, capsys) for name in ("price", "shop_vector")] == [1, 0]
+        monkeypatch.setattr("shelfcast.models.embeddings.MAX_BROADCAST_VECTORS", 2)
+        too_many = with_vectors(rows, vectors, day)
+        assert shuffles_of("price", too_many, capsys) == 3
+        assert sorted(joined.collect()) == sorted(too_many.collect())
