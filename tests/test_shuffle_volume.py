@@ -2,10 +2,13 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.sales import promoted_lines, resolved_lines
+from shelfcast.jobs.scaling import fit_saved_ranges, normalize_new_months
 from shelfcast.operators import baskets, sales
 from shelfcast.operators.joins import bring_daily
 from shelfcast.operators.prices import repair_prices
@@ -13,6 +16,7 @@ from shelfcast.periods import Period
 from shelfcast.plans import upstream
 from shelfcast.session import changed_settings
 from shelfcast.sources.monthly import MonthlyStore
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RawTables
 from tests.compare import assert_same_rows
 from tests.rows import values
@@ -70,3 +74,15 @@ def test_a_year_is_written_without_sorting_it_by_month(spark, tmp_path, monkeypa
     rows = spark.range(366).selectExpr("date_add(DATE'2024-01-01', int(id)) AS oper_day")
     MonthlyStore(spark, str(tmp_path), rows.schema).write_months(rows)
     assert seen[0] > 12 and spark.conf.get(name, None) is None
+
+
+def test_rows_are_scaled_without_being_sorted(spark, trained, warehouse, capsys, monkeypatch):
+    warehouse.prepared.replace(upstream.prepare(trained.enriched))
+    fit_saved_ranges(warehouse)
+    many = warehouse.prepared.read().selectExpr("*", "explode(sequence(1, 100)) AS copy").withColumn("price", F.rand(1))
+    warehouse.prepared.replace(materialize(many, "many"))
+    size = sum(path.stat().st_size for path in Path(warehouse.ranges.current()).glob("part-*"))
+    monkeypatch.setattr(MonthlyStore, "replace", lambda store, rows, period: rows.explain())
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": size // 2}):
+        normalize_new_months(warehouse, Period())
+    assert re.findall(r"(\w+)Join", capsys.readouterr().out) == ["ShuffledHash"]
