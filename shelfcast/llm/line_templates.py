@@ -7,8 +7,9 @@ make up enough of it and belong together: most lines with the rarest of them hav
 variable. So unrelated lines in a leaf do not hide a template, and unlike in the sequential original, the order of the
 lines does not matter. Lines whose template recurs in many documents are dropped.
 
-Everything here is built-in Spark SQL. Counts are combined before they are shuffled, and they are joined back
-in a way that lets adaptive execution split a hot leaf or template.
+Everything here is built-in Spark SQL. A small leaf is mined where its lines meet. In a large one, counts are combined
+before they are shuffled, and they are joined back in a way that lets adaptive execution split a hot leaf or template.
+Texts without a recurring line stay where they are read.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import distinct_within, lookup, sifted
 from shelfcast.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -26,6 +27,9 @@ _VARIABLE_SIGN = "[0-9@]|://"
 _VARIABLE_TOKEN = f"(?<![^ ])[^ ]*?(?:{_VARIABLE_SIGN})[^ ]*"
 _ODD_SPACING = r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]"
 
+# One task mines a leaf whose different lines have up to this many tokens in all. Larger ones are spread over many.
+MAX_LEAF_TOKENS = 50_000
+
 
 @dataclass(frozen=True)
 class TemplateSettings:
@@ -77,6 +81,7 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
         "doc_id",
         "text_key",
         "line_no",
+        n_tokens.alias("n_tokens"),
         (n_tokens < settings.min_tokens).alias("is_short"),
         (n_tokens > settings.max_form_tokens).alias("is_long"),
         F.xxhash64(F.when(is_vague, F.col("line")).otherwise(F.col("masked"))).alias("template"),
@@ -85,52 +90,84 @@ def _parse_lines(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     )
 
 
-def _variants(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The different lines of each leaf that has enough such ``variants`` to make a template.
+def _in_shared_leaves(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The lines of each leaf that has enough different ones, its ``variants``, to make a template."""
+    in_tree = lines.where("leaf IS NOT NULL")
+    leaves = in_tree.select("leaf", "template").distinct().groupBy("leaf").agg(F.count("*").alias("variants"))
+    leaves = materialize(leaves.where(F.col("variants") >= settings.min_variants), "leaves")
+    candidates, _ = sifted(in_tree, leaves, ["leaf"])
+    return candidates.join(leaves, "leaf").select("leaf", "variants", "n_tokens", "template", "masked")
+
+
+def _with_tokens(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Different lines with their ``tokens``: hashes of leaf, position and token, without the leading and masked ones.
 
-    Their ``tokens`` are hashes of leaf, position and token, without the leading and the masked ones. A template
-    must fix so many of them as are ``needed``.
+    A template must fix so many of them as are ``needed``.
     """
 
     def hashed(token: Column, position: Column) -> Column:
         return F.when((token != WILDCARD) & (position >= settings.depth), F.xxhash64("leaf", position, token))
 
-    in_tree = lines.where("leaf IS NOT NULL")
-    leaves = in_tree.select("leaf", "template").distinct().groupBy("leaf").agg(F.count("*").alias("variants"))
-    leaves = materialize(leaves.where(F.col("variants") >= settings.min_variants), "leaves")
-    variants = in_tree.join(leaves, "leaf").select("leaf", "variants", "template", "masked").distinct()
-    needed = F.ceil(settings.min_fixed_share * F.array_size("tokens")) - settings.depth
-    return variants.withColumn("tokens", F.split("masked", " ")).select(
+    needed = F.ceil(settings.min_fixed_share * F.col("n_tokens")) - settings.depth
+    return variants.select(
+        "leaf",
         "template",
         "variants",
         F.greatest(needed, F.lit(1)).alias("needed"),
-        F.array_compact(F.transform("tokens", hashed)).alias("tokens"),
+        F.array_compact(F.transform(F.split("masked", " "), hashed)).alias("tokens"),
     )
 
 
-def _proposals(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each line's possible ``learned`` templates: for any count, its ``n_fixed`` tokens that are at least so common.
+def _levels(common: DataFrame, *line: str) -> DataFrame:
+    """Each line's possible ``learned`` templates: for any count, its ``n_fixed`` tokens that are at least so common."""
+    levels = common.groupBy(*line, "count").agg(F.count("*").alias("n_tokens"), F.bit_xor("token").alias("tokens"))
+    so_far = Window.partitionBy(*line).orderBy(F.desc("count"))
+    return levels.withColumns({"n_fixed": F.sum("n_tokens").over(so_far), "learned": F.bit_xor("tokens").over(so_far)})
 
-    ``wanted`` is how many lines must propose the same.
-    """
-    tokens = variants.select("template", F.explode("tokens").alias("token"))
-    common = materialize(tokens.groupBy("token").count().where(F.col("count") >= settings.min_variants), "tokens")
-    by_count = tokens.join(common, "token").groupBy("template", "count")
-    levels = by_count.agg(F.count("*").alias("n_tokens"), F.bit_xor("token").alias("tokens"))
-    so_far = Window.partitionBy("template").orderBy(F.desc("count"))
-    fixed = levels.withColumns({"n_fixed": F.sum("n_tokens").over(so_far), "learned": F.bit_xor("tokens").over(so_far)})
-    enough = fixed.join(variants.drop("tokens"), "template").where("n_fixed >= needed")
+
+def _proposals(levels: DataFrame, settings: TemplateSettings, *line: str) -> DataFrame:
+    """The levels that fix enough tokens. ``wanted`` is how many lines must propose the same."""
     by_leaf, by_rarest = settings.min_support * F.col("variants"), settings.min_cohesion * F.col("count")
     wanted = F.greatest(F.when(F.col("n_fixed") > 1, by_rarest).otherwise(by_leaf), F.lit(settings.min_variants))
-    return enough.select("template", "learned", "n_fixed", wanted.alias("wanted"))
+    return levels.where("n_fixed >= needed").select(*line, "learned", "n_fixed", wanted.alias("wanted"))
+
+
+def _most_general(counted: DataFrame, *line: str) -> DataFrame:
+    """Per line, the most general of its proposals that enough lines of its leaf make."""
+    return counted.where("count >= wanted").groupBy(*line).agg(F.min_by("learned", "n_fixed").alias("learned"))
+
+
+def _mine_small_leaves(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``learned`` templates after one shuffle of the lines. All later steps group by leaf, and so need none."""
+
+    def counted(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn("count", F.count("*").over(Window.partitionBy(column, "leaf")))
+
+    line = ("template", "leaf", "variants", "needed")
+    tokens = _with_tokens(distinct_within(lines, "leaf"), settings).select(*line, F.explode("tokens").alias("token"))
+    common = counted(tokens, "token").where(F.col("count") >= settings.min_variants)
+    proposals = _proposals(_levels(common, *line), settings, "template", "leaf")
+    return _most_general(counted(proposals, "learned"), "template", "leaf").drop("leaf")
+
+
+def _mine_large_leaves(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The same for leaves of any size, at the price of shuffling their tokens one by one."""
+    variants = materialize(_with_tokens(lines.distinct(), settings), "variants")
+    tokens = variants.select("template", F.explode("tokens").alias("token"))
+    common = materialize(tokens.groupBy("token").count().where(F.col("count") >= settings.min_variants), "tokens")
+    levels = _levels(tokens.join(common, "token"), "template").join(variants.drop("tokens"), "template")
+    proposals = materialize(_proposals(levels, settings, "template"), "proposals")
+    return _most_general(lookup(proposals, proposals.groupBy("learned").count(), ["learned"], "inner"), "template")
 
 
 def _generalize(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Give each line the most general of its possible templates that enough lines of its leaf propose."""
-    proposals = materialize(_proposals(materialize(_variants(lines, settings), "variants"), settings), "proposals")
-    backed = lookup(proposals, proposals.groupBy("learned").count(), ["learned"], "inner").where("count >= wanted")
-    learned = materialize(backed.groupBy("template").agg(F.min_by("learned", "n_fixed").alias("learned")), "learned")
-    return lines.join(learned, "template", "left").select(
+    shared, is_small = _in_shared_leaves(lines, settings), F.expr(f"variants * n_tokens <= {MAX_LEAF_TOKENS}")
+    learned = _mine_small_leaves(shared.where(is_small), settings)
+    learned = materialize(learned.union(_mine_large_leaves(shared.where(~is_small), settings)), "learned")
+    widened, others = sifted(lines, learned, ["template"])
+    lines = widened.join(learned, "template", "left").unionByName(others, allowMissingColumns=True)
+    return lines.select(
         "doc_id", "text_key", "line_no", "is_short", "is_long", F.coalesce("learned", "template").alias("template")
     )
 
@@ -162,7 +199,9 @@ def _cleaned(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Each input ``row`` with its ``lines``, the numbers of the ``dropped`` ones, and the remaining ``text``."""
     documents = documents.withColumn("text", F.col("text").cast("string"))
     verdicts = materialize(_recurring_lines(documents, settings), "recurring-lines")
-    rows = documents.select(F.struct("*").alias("row"), _text_key()).join(verdicts, "text_key", "left")
+    touched, others = sifted(documents.select(F.struct("*").alias("row"), _text_key()), verdicts, ["text_key"])
+    # Verdicts grow with the corpus and take many times their stored size in memory, so they are never broadcast.
+    rows = touched.join(verdicts.hint("merge"), "text_key", "left").unionByName(others, allowMissingColumns=True)
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
     lines = F.col("lines")
 
